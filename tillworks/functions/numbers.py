@@ -34,7 +34,7 @@ def whole_number(text: Column) -> Column:
 
 
 def plain_decimal_text(value: Column) -> Column:
-    """A double's shortest text with a fraction and without an exponent: ``2.0``, ``0.0004``."""
+    """A double's shortest text without an exponent: ``2.0``, ``0.0004``, ``nan``, ``inf``."""
     text = value.cast("string")
     sign = F.when(value < 0, "-").otherwise("")
     digits = F.regexp_replace(text, r"^-|\.|0?E.*", "")
@@ -42,7 +42,11 @@ def plain_decimal_text(value: Column) -> Column:
     below_one = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
     above_one = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, 0))
-    return F.when(text.contains("E-"), below_one).when(text.contains("E"), above_one).otherwise(text)
+    return (
+        F.when(text.contains("E-"), below_one)
+        .when(text.contains("E"), above_one)
+        .otherwise(F.lower(F.replace(text, F.lit("Infinity"), F.lit("inf"))))
+    )
 
 
 def nan_to_null(value: Column) -> Column:

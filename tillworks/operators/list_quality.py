@@ -108,7 +108,7 @@ def coverage(documents: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.count("known").alias("products"), F.count("*").alias("codes"))
     )
     times, products, size = F.col("times"), F.col("products"), F.col("catalogue_size")
-    below = F.sum(products).over(Window.partitionBy("run_day").orderBy(times)) - products
+    below = size - F.sum(products).over(Window.partitionBy("run_day").orderBy(times.desc()))
     known_offers = sum_counts(times * products)
     return (
         attach_summary(levels, catalogue.agg(F.count("*").cast("double").alias("catalogue_size")))

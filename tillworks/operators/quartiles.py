@@ -13,16 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import any_of
-from tillworks.operators.joins import attach_summary
+from tillworks.functions.columns import any_of, random_share
 from tillworks.operators.ranking import number_rows
 
 MEASURES = ("recency", "frequency", "monetary")
 SHARES = (0.25, 0.5, 0.75)
 
-# An approximate edge is off by at most about 2 / SKETCH_ACCURACY + 1 / ID_STEPS of the customers.
+# A sketched edge is off by at most one in this many customers.
 SKETCH_ACCURACY = 2_000
-ID_STEPS = 400
+# An edge from a sample of this size is off by 0.16% of the customers (one standard deviation).
+SAMPLE_SIZE = 100_000
 
 
 def quartile(measure: str) -> Column:
@@ -54,36 +54,26 @@ def exact_edges(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def approximate_edges(measures: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """The edges of all measures, in one row, from two passes with quantile sketches.
+def approximate_edges(
+    measures: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 42
+) -> DataFrame:
+    """The edges of all measures, in one row, from one aggregation with bounded state.
 
-    The first pass finds the values. The second finds, among the customers who have just the
-    frequency of an edge, the id at which that edge's share is reached.
+    Recency and monetary value go into quantile sketches. Those hold single doubles, and so cannot
+    order by frequency and 64-bit id; these edges come from a uniform sample of the sort keys.
     """
-    values = measures.agg(
-        *(F.percentile_approx(name, SHARES, accuracy).alias(f"{name}_values") for name in MEASURES)
-    )
-
-    def id_at_edge(index: int) -> Column:
-        frequency, edge = F.col("frequency"), F.col("frequency_values")[index]
-        steps = [(step + 0.5) / ID_STEPS for step in range(ID_STEPS)]
-        ids = F.percentile_approx(
-            F.when(frequency == edge, F.col("customer_id")), F.expr(f"array{tuple(steps)}"), accuracy
-        )
-        place = F.floor((F.count("*") - 1) * SHARES[index]) + 0.5 - F.count_if(frequency < edge)
-        step = F.floor(F.try_divide(place * ID_STEPS, F.count_if(frequency == edge)))
-        return F.get(ids, F.least(F.greatest(step, F.lit(0)), F.lit(ID_STEPS - 1)).cast("int"))
-
-    def edges_of(name: str) -> Column:
-        return F.array(
-            *(
-                _key(F.max(F.col(f"{name}_values")[i]), id_at_edge(i) if name == "frequency" else F.lit(0))
-                for i in range(len(SHARES))
-            )
-        )
-
-    return attach_summary(measures, values).agg(
-        *(edges_of(name).alias(f"{name}_edges") for name in MEASURES)
+    drawn = random_share(seed, "customer_id") * measures.count() < sample_size
+    sample = F.sort_array(F.collect_list(F.when(drawn, _sort_key("frequency"))))
+    places = (F.floor((F.size(sample) - 1) * share).cast("int") for share in SHARES)
+
+    def sketched(name: str) -> Column:
+        values = F.percentile_approx(name, SHARES, SKETCH_ACCURACY)
+        return F.transform(values, lambda value: _key(value, F.lit(0)))
+
+    return measures.agg(
+        sketched("recency").alias("recency_edges"),
+        F.array(*(F.get(sample, place) for place in places)).alias("frequency_edges"),
+        sketched("monetary").alias("monetary_edges"),
     )
 
 

@@ -2,6 +2,8 @@
 
 The tests compare each job with the statement of the same name. A first line such as
 ``-- uses: ratings, clean_lines`` names the statements in ``shared/`` that a file builds on.
+
+NaN is recognised by its text, because DuckDB concludes from Parquet statistics that there is none.
 """
 
 from pathlib import Path

@@ -1,7 +1,7 @@
 -- uses: judged_lines
 WITH priced AS (
     SELECT *, quantity * unit_price AS amount FROM judged_lines
-    WHERE quantity IS NOT NULL AND unit_price > 0 AND NOT isnan(unit_price)
+    WHERE quantity IS NOT NULL AND unit_price > 0 AND unit_price::VARCHAR <> 'nan'
 )
 SELECT coalesce(strftime(sold_at, '%Y-%m'), 'unknown') AS month,
     sum(if(clean, amount, 0)) AS kept_amount,

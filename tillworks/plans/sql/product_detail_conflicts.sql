@@ -9,12 +9,12 @@ WITH named AS (
 ), priced AS (
     SELECT stock_code, unit_price AS usual_price, count(*) OVER (PARTITION BY stock_code) AS prices
     FROM sale_documents
-    WHERE NOT isnan(unit_price)
+    WHERE unit_price::VARCHAR <> 'nan'
     GROUP BY stock_code, unit_price
     QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, unit_price) = 1
 )
 SELECT stock_code, description AS shown_description, usual_description,
-    nullif(unit_price, 'NaN'::DOUBLE) AS shown_price, usual_price,
+    nullif(unit_price::VARCHAR, 'nan')::DOUBLE AS shown_price, usual_price,
     coalesce(descriptions, 0) AS descriptions, coalesce(prices, 0) AS prices
 FROM first_sales LEFT JOIN named USING (stock_code) LEFT JOIN priced USING (stock_code)
 WHERE description IS DISTINCT FROM usual_description OR shown_price IS DISTINCT FROM usual_price

@@ -8,7 +8,7 @@ SELECT * EXCLUDE (complete, clean, sold_at),
         if(description IS NULL, 'description', NULL),
         if(quantity IS NULL, 'quantity', NULL),
         if(invoice_date IS NULL, 'invoice_date', NULL),
-        if(unit_price IS NULL OR isnan(unit_price), 'unit_price', NULL),
+        if(unit_price IS NULL OR unit_price::VARCHAR = 'nan', 'unit_price', NULL),
         if(customer_id IS NULL, 'customer_id', NULL),
         if(country IS NULL, 'country', NULL)) AS missing_columns
 FROM judged_lines

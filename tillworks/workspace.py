@@ -59,17 +59,18 @@ def workspace(spark: SparkSession) -> str:
         return _workspaces[key]
 
 
+def fallback_folder(master: str) -> str:
+    """The system's temporary folder, which will do only if everything runs on this machine."""
+    if master != "local" and not master.startswith(("local[", "local-cluster[")):
+        raise ValueError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
+
+
 def _create_workspace(spark: SparkSession, configured: str | None) -> str:
     context = spark.sparkContext
-    parent = configured or context.getCheckpointDir() or _local_parent(context.master)
+    parent = configured or context.getCheckpointDir() or fallback_folder(context.master)
     folder = f"{parent.rstrip('/')}/tillworks-{uuid.uuid4().hex}"
     files.make_application_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(f"{folder}/checkpoints")
     return folder
-
-
-def _local_parent(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
-        raise ValueError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    return f"file:{tempfile.gettempdir()}"

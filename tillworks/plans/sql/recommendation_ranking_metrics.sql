@@ -3,7 +3,7 @@ WITH later AS (
     SELECT DISTINCT customer_id, stock_code
     FROM stored_sales
     JOIN (SELECT DISTINCT customer_id, run_day FROM current_lists) USING (customer_id)
-    WHERE sold_at::DATE > run_day
+    WHERE sold_at::DATE > run_day AND stock_code IS NOT NULL
 )
 SELECT customer_id, count(*) AS relevant, count(position) AS hits,
     count(position) / 10 AS precision_at_10, count(position) / count(*) AS recall_at_10,

@@ -102,11 +102,13 @@ class _Draw(random.Random):
     def recommendation(self) -> tuple:
         stored_at = START + timedelta(days=self.choice([-40, 0, 0, 1]), hours=self.choice([0, 21]))
         rating = self.choice([2.125, 2.375, 0.5, 0.5, 3.14159, -1.0, math.nan])
-        return self.with_nulls(self.key(CUSTOMERS), self.choice([*CODES, "gone"]), rating, stored_at)
+        customer, code = self.key(CUSTOMERS), self.choice([*CODES, "gone"])
+        return self.with_nulls(customer, code, rating, stored_at)
 
     def request(self) -> tuple:
         text = self.choice(TYPED_IDS) if self.random() < 0.4 else str(self.key(CUSTOMERS))
-        return START + timedelta(days=self.choice([-1, 0, 7, 28]), seconds=self.choice([0, 0, -1])), text
+        later = timedelta(days=self.choice([-1, 0, 7, 28]), seconds=self.choice([0, 0, -1]))
+        return START + later, text
 
     def message(self, number: int, line: tuple) -> tuple:
         named = zip((PAYLOAD_NAMES[name] for name in SOLD_LINE.names), line)
@@ -119,7 +121,8 @@ class _Draw(random.Random):
             value = self.choice([*ODD_PAYLOADS, value[: self.randrange(len(value))]])
         key = line[0] if self.random() < 0.9 else "other"
         offset = number * self.choice([1, 1, 1, -1, 2**17, 2**35, 2**50])
-        return number // 150, offset, START + timedelta(minutes=10 * self.randrange(200)), key, value
+        logged_at = START + timedelta(minutes=10 * self.randrange(200))
+        return number // 150, offset, logged_at, key, value
 
     def export_lines(self) -> list[tuple]:
         rows = [("only header.csv", 1, HEADERS[0], "bare")]

@@ -1,4 +1,4 @@
-"""Co-occurrence counts do not depend on how the work is cut into tiles and shards."""
+"""Co-occurrence counts do not depend on how the work is cut into tiles and tasks."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from tillworks.operators import baskets
 from tillworks.operators.cooccurrence import Blocking
 from tillworks.plans.steps import read_clean_lines
 
-TINY_BLOCKS = Blocking(width=6, bands=2, min_shard_work=500, max_shard_work=500)
+TINY_BLOCKS = Blocking(width=6, bands=2, min_task_work=500, max_task_work=500)
 
 
 @pytest.mark.parametrize(
@@ -18,7 +18,7 @@ TINY_BLOCKS = Blocking(width=6, bands=2, min_shard_work=500, max_shard_work=500)
         ("item_neighbour_recommendations", baskets.neighbour_recommendations),
     ],
 )
-def test_many_tiles_and_shards_give_the_same_result(spark, odd_shop, name, operator):
+def test_many_tiles_and_tasks_give_the_same_result(spark, odd_shop, name, operator):
     result = operator(read_clean_lines(spark, odd_shop), blocking=TINY_BLOCKS)
     assert_same_rows(result, run_sql(odd_shop, name))
 
@@ -26,7 +26,8 @@ def test_many_tiles_and_shards_give_the_same_result(spark, odd_shop, name, opera
 def test_an_invoice_with_the_whole_catalogue_counts_in_full(spark):
     codes = [f"{number:04}" for number in range(5000)]
     lines = [("huge", code) for code in codes] + [("small", "4998"), ("small", "4999")]
-    result = baskets.companion_products(frame(spark, "invoice_no string, stock_code string", lines), 2)
+    cleaned = frame(spark, "invoice_no string, stock_code string", lines)
+    result = baskets.companion_products(cleaned, 2)
     expected = {code: [("0000", 1), ("0001", 1)] for code in codes} | {
         "0000": [("0001", 1), ("0002", 1)],
         "0001": [("0000", 1), ("0002", 1)],

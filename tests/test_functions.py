@@ -129,7 +129,8 @@ def test_csv_fields_may_be_very_long(evaluate):
 
 
 def test_dot_product_is_in_double_precision(evaluate):
-    squares = evaluate(lambda v: dot_product(v, v, 2), [[4096.0, 0.5], None], "array<float>")
+    vectors = [[4096.0, 0.5], None]
+    squares = evaluate(lambda _: dot_product("value", "value", 2), vectors, "array<float>")
     assert squares == [4096.0**2 + 0.25, None]
 
 

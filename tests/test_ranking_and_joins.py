@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings, utc
 from tillworks.operators.joins import fan_out_join, with_next_event
-from tillworks.operators.ranking import number_rows, top_k
+from tillworks.operators.ranking import number_rows, rows_at_shares, top_k
 from tillworks.operators.topic_health import offset_gaps
 
+PLAYERS = "team string, points int, id int"
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -23,16 +24,25 @@ def many_tasks(spark):
         yield
 
 
-@pytest.mark.parametrize("within", [(), ("team",)])
-def test_rows_are_numbered_across_ranges(spark, within):
+def players() -> list[tuple]:
     draw = random.Random(1)
-    rows = [(draw.choice("aaab"), draw.choice([5, 5, 5, 6, 7]), n) for n in range(3000)]
+    return [(draw.choice("aaab"), draw.choice([5, 5, 5, 6, 7]), n) for n in range(3000)]
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    ranked = sorted(players(), key=lambda row: (-row[1], row[2]))
+    numbered = number_rows(frame(spark, PLAYERS, players()), [F.desc("points"), "id"])
+    assert_same_rows(numbered, [(*row, index) for index, row in enumerate(ranked)])
+
+
+def test_rows_are_picked_at_their_shares_in_groups_that_span_ranges(spark):
+    rows, shares = [*players(), ("alone", 1, 1), (None, 2, 1)], [0, 0.25, 0.5, 0.999, 1]
     expected = []
-    for team in "ab" if within else [None]:
-        members = sorted((row for row in rows if team in (None, row[0])), key=lambda r: (-r[1], r[2]))
-        expected += [(*row, index, len(members)) for index, row in enumerate(members)]
-    table = frame(spark, "team string, points int, id int", rows)
-    assert_same_rows(number_rows(table, [F.desc("points"), "id"], within), expected)
+    for team in ("a", "b", "alone", None):
+        ranked = sorted((row for row in rows if row[0] == team), key=lambda row: (-row[1], row[2]))
+        expected += [ranked[int(share * (len(ranked) - 1))] for share in shares]
+    found = rows_at_shares(frame(spark, PLAYERS, rows), [F.desc("points"), "id"], shares, ["team"])
+    assert_same_rows(found, expected)
 
 
 def test_top_k_orders_text_by_code_point(spark):
@@ -53,11 +63,20 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_many_tasks(spark):
         right_rows_per_cell=10,
     )
     expected = [(key, a, b) for a, key in left for b, other in right if key and key == other]
+    expected += [(key, a, None) for a, key in left if key in (None, 3)]
     assert_same_rows(joined, expected)
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < len(expected) / 3
 
 
+def test_empty_cells_of_a_grid_neither_add_nor_lose_rows(spark):
+    left = frame(spark, "a int, key int", [(n, n % 2) for n in range(40)])
+    right = frame(spark, "b int, key int", [(n, n % 2 + 1) for n in range(20)])
+    joined = fan_out_join(left, right, "key", ("a", "b"), cell_rows=3, right_rows_per_cell=1)
+    matched = [(1, a, b) for a in range(1, 40, 2) for b in range(0, 20, 2)]
+    assert_same_rows(joined, matched + [(0, a, None) for a in range(0, 40, 2)])
+
+
 def test_the_next_event_is_found_within_and_beyond_a_slot(spark):
     draw = random.Random(2)
 

@@ -1,4 +1,4 @@
-"""Fold-in and warm start, against a plain solver that works on one vector at a time."""
+"""Fitted vectors, against a plain solver that works on one vector at a time."""
 
 import itertools
 
@@ -9,8 +9,9 @@ import pytest
 from tests.support import assert_same_rows, rows_of, run_sql, session_settings
 from tillworks.kernels.least_squares import solve_non_negative
 from tillworks.operators import refitting
+from tillworks.operators.als_settings import AlsSettings
 from tillworks.operators.ratings import rate_purchases
-from tillworks.operators.training import AlsSettings
+from tillworks.operators.training import Trainer
 from tillworks.plans import modelling
 from tillworks.plans.steps import read_clean_lines
 from tillworks.sources.models import ModelStore, read_saved_model
@@ -20,9 +21,12 @@ TINY_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
 
 def best_vector(partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    """Lawson and Hanson's active set method on the regularised normal equations."""
     system = partners.T @ partners + PENALTY * len(ratings) * np.eye(partners.shape[1])
-    target = partners.T @ ratings
+    return active_set_solution(system, partners.T @ ratings)
+
+
+def active_set_solution(system: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Lawson and Hanson's active set method on the regularised normal equations."""
     x, free = np.zeros(len(target)), np.zeros(len(target), dtype=bool)
     while (pull := np.where(free, 0, target - system @ x)).max() > 1e-11:
         free[pull.argmax()] = True
@@ -91,8 +95,9 @@ def test_a_warm_start_follows_the_exact_alternation_and_saves_its_end(spark, sma
 def test_customers_that_are_split_over_blocks_change_nothing(spark, odd_shop):
     ratings = rate_purchases(read_clean_lines(spark, odd_shop))
     products = read_saved_model(spark, odd_shop).products
+    settings = AlsSettings(iterations=2)
     with session_settings(spark, TINY_ARROW_BATCHES):
-        _, history = refitting.warm_start(ratings, products, AlsSettings(iterations=2), block_size=12)
+        _, history = refitting.warm_start(ratings, products, settings, block_size=12)
     assert_same_rows(history, expected_history(spark, odd_shop, 2))
 
 
@@ -118,3 +123,42 @@ def test_folded_in_vectors_have_the_least_loss(spark, request, shop, block_size)
         errors = own.rating - np.stack(own.stock_code.map(products)) @ vector
         assert count == len(own) and np.allclose(features, vector, atol=1e-6)
         assert loss == pytest.approx((errors**2).sum() + PENALTY * count * (vector**2).sum())
+
+
+@pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
+def test_a_best_seller_too_large_for_mllib_is_fitted_as_well_in_blocks(spark, odd_shop, implicit):
+    ratings = rate_purchases(read_clean_lines(spark, odd_shop))
+    settings = AlsSettings(rank=4, iterations=6, implicit=implicit, confidence=0.5)
+    table = ratings.toPandas().pivot(index="customer_id", columns="stock_code", values="rating")
+    rated, values = table.notna().to_numpy(), table.fillna(0).to_numpy()
+    weights, goals = (1 + settings.confidence * values, rated) if implicit else (rated, values)
+
+    def fitted(**limits) -> tuple[np.ndarray, np.ndarray, float]:
+        model = Trainer(ratings, **limits).fit(settings)
+        left = np.stack(table.index.map(dict(rows_of(model.customers))))
+        right = np.stack(table.columns.map(dict(rows_of(model.products))))
+        sizes = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
+        return left, right, (weights * (goals - left @ right.T) ** 2 + PENALTY * rated * sizes).sum()
+
+    customers, products, objective = fitted(block_limit=3)
+    for product, vector in enumerate(products):
+        weighted = customers.T * weights[:, product]
+        system = weighted @ customers + PENALTY * rated[:, product].sum() * np.eye(4)
+        best = active_set_solution(system, weighted @ goals[:, product])
+        assert np.allclose(vector, best, atol=1e-4)
+    assert objective == pytest.approx(fitted()[2], rel=0.25)
+
+
+def test_the_saved_vectors_leave_little_to_gain(spark, small_shop):
+    vectors = modelling.als_factors(spark, small_shop).toPandas().set_index(["kind", "entity_id"])
+    customers, products = (vectors.features[kind].to_dict() for kind in ("customer", "product"))
+    ratings = run_sql(small_shop, "purchase_ratings").to_pandas().astype({"customer_id": str})
+
+    def objective(customer_vectors: dict) -> float:
+        left = np.stack(ratings.customer_id.map(customer_vectors))
+        right = np.stack(ratings.stock_code.map(products))
+        errors = (ratings.rating - (left * right).sum(axis=1)) ** 2
+        return errors.sum() + PENALTY * ((left**2).sum() + (right**2).sum())
+
+    best = refit(ratings, "customer_id", "stock_code", products)
+    assert objective(best) > 0.99 * objective(customers)

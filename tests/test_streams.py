@@ -124,6 +124,8 @@ def test_a_late_message_joins_two_deliveries(spark, tmp_path):
 
     assert sizes_after(message(1, 0), message(2, 20), message(3, 30.001)) == [1, 1, 1]
     assert sizes_after(message(4, 10)) == [3, 1]
+    assert sizes_after(message(5, -10), message(6, 900)) == [4, 1, 1]
+    assert sizes_after(message(7, 25)) == [6, 1]
 
 
 def test_late_rows_on_either_side_change_a_lookup_outcome(spark, tmp_path):
@@ -133,7 +135,8 @@ def test_late_rows_on_either_side_change_a_lookup_outcome(spark, tmp_path):
     def hours_after(request_ids: list[int], purchase_hours: list[int]) -> list:
         dates = [f"{NOON + timedelta(hours=h):%Y-%m-%dT%H:%M}:00.000Z" for h in purchase_hours]
         asked.put(frame(spark, "lookup_requests", [(n, NOON, "7") for n in request_ids]))
-        sold.put(frame(spark, TOPIC_MESSAGE, [message(0, CustomerID=7, InvoiceDate=d) for d in dates]))
+        purchases = [message(0, CustomerID=7, InvoiceDate=date) for date in dates]
+        sold.put(frame(spark, TOPIC_MESSAGE, purchases))
         events = lookups.requests_and_purchases(
             asked.stream(spark, INPUT_TABLES["lookup_requests"]), sold.stream(spark, TOPIC_MESSAGE)
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, utc
 from tillworks import workspace
+from tillworks.parallelism import concurrently
 from tillworks.schemas import BIGINT, STRING, TOPIC_MESSAGE, record
 from tillworks.sources import files
 from tillworks.sources.tables import BatchTable, ConnectorTable, UpsertTable
@@ -23,15 +24,17 @@ def pairs(spark):
 def test_a_batch_is_stored_once(spark, tmp_path, pairs):
     table = BatchTable(spark, str(tmp_path), PAIR)
     assert table.last_batch_id() is None and rows_of(table.read()) == []
-    table.append(pairs(("a", 1)), 0)
-    assert rows_of(table.append(pairs(("a", 1), ("z", 9)), 0)) == [("a", 1)]
+    assert table.append(pairs(("a", 1)), 0) == 1
+    assert table.append(pairs(("a", 1), ("z", 9)), 0) == 1
+    assert rows_of(table.read_batch(0)) == [("a", 1)]
     table.append(pairs(("b", 2)))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
     assert rows_of(table.read(as_of=0)) == [("a", 1)]
 
 
 def test_a_half_written_batch_is_invisible_and_written_anew(spark, tmp_path, pairs):
-    crashed = pairs(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    crashed = pairs(("half", 0)).write.options(**unmarked)
     crashed.parquet(str(tmp_path / "batch_id=0" / "attempt=changes-0"))
     table = BatchTable(spark, str(tmp_path), PAIR)
     assert rows_of(table.read()) == []
@@ -47,6 +50,8 @@ def test_replacing_supersedes_but_deletes_nothing(spark, tmp_path, pairs):
     table.append(pairs(("newer", 3)))
     assert rows_of(table.read()) == [("new", 2), ("newer", 3)]
     assert before < set(tmp_path.rglob("*"))
+    (superseded,) = table.superseded_folders()
+    assert rows_of(spark.read.parquet(superseded)) == [("old", 1)]
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, tmp_path, pairs):
@@ -60,6 +65,17 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, tmp_pat
     assert rows_of(table.read_matching(wanted)) == [("a", 3), (None, 5)]
 
 
+@pytest.mark.parametrize("batch_ids", [(0, 1, 2, 3, 4), (0, 2, 4, 6, 8)], ids=["snapshots", "none"])
+def test_an_upsert_table_is_read_as_of_any_batch(spark, tmp_path, pairs, batch_ids):
+    table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], snapshot_interval=2)
+    for batch_id in batch_ids:
+        table.upsert(pairs(("latest", batch_id), (str(batch_id), 0)), batch_id)
+    assert rows_of(table.read(as_of=-1)) == []
+    for as_of in batch_ids:
+        kept = [(str(batch_id), 0) for batch_id in batch_ids if batch_id <= as_of]
+        assert rows_of(table.read(as_of)) == [*kept, ("latest", as_of)]
+
+
 def test_the_highest_version_wins_whenever_it_arrives(spark, tmp_path, pairs):
     table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], version="value")
     for value in (2, 5, 5, 1):
@@ -81,11 +97,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, pairs):
     assert written and all(path.startswith(Path(shared).as_uri()) for path in written)
 
 
+@pytest.mark.parametrize("rows", [[], [("a", 1), ("b", 5)]])
+def test_rows_are_measured_as_they_are_written(pairs, rows):
+    table, seen = workspace.materialize_and_measure(
+        pairs(*rows).distinct(), size=F.count("*"), highest=F.max("value")
+    )
+    assert rows_of(table) == rows
+    assert (seen.size, seen.highest) == ((2, 5) if rows else (0, None))
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark, pairs):
     lasting = workspace.materialize(pairs(("a", 1)))
     with workspace.scratch_scope(spark):
         (passing,) = workspace.materialize(lasting).inputFiles()
-    assert not files.exists(spark, passing)
+        ((in_thread,),) = concurrently(spark, lambda: workspace.materialize(lasting).inputFiles())
+    assert not files.exists(spark, passing) and not files.exists(spark, in_thread)
     assert rows_of(lasting) == [("a", 1)]
 
 

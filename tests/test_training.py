@@ -39,7 +39,8 @@ def test_the_split_is_even_in_every_group_and_ignores_partitioning(spark, medium
     rows = split.toPandas().assign(everything=0)
     assert len(rows) == len(true_ratings(medium_shop))
     for column in ("everything", "customer_id", "stock_code", "rating"):
-        groups = (rows.side == "train").groupby(rows[column]).agg(["sum", "size"]).query("size >= 100")
+        groups = (rows.side == "train").groupby(rows[column]).agg(["sum", "size"])
+        groups = groups.query("size >= 100")
         assert ((groups["sum"] - 0.8 * groups["size"]).abs() <= 2.5 * groups["size"] ** 0.5).all()
     shuffled = read_clean_lines(spark, medium_shop).repartition(13)
     assert_same_rows(rating_operators.with_side(rating_operators.rate_purchases(shuffled)), split)
@@ -55,7 +56,8 @@ def test_stored_lists_are_whole_and_follow_the_ratings(spark, request, tmp_path,
     assert_same_rows(stored.drop("stored_at"), result.drop("position"))
     assert stored.select("stored_at").distinct().count() == 1
 
-    lists, ratings = result.toPandas().sort_values(["customer_id", "position"]), true_ratings(data_dir)
+    lists = result.toPandas().sort_values(["customer_id", "position"])
+    ratings = true_ratings(data_dir)
     sizes = ratings.groupby("customer_id").size()
     assert set(sizes[sizes >= 20].index) - {0} <= set(lists.customer_id) <= set(sizes.index) - {0}
     assert set(lists.stock_code) <= set(ratings.stock_code) - {""}

@@ -8,8 +8,10 @@ from tillworks.operators.factor_model import FactorModel, lookalike_customers
 from tillworks.operators.vector_search import Tiling, approximate_matches, best_matches
 from tillworks.plans import recommending
 from tillworks.sources.inputs import read_table
+from tillworks.sources.models import read_saved_model
 
-SMALL_TILES = Tiling(queries=40, items=90)
+SMALL_TILES = Tiling(queries=40, items=90, exact_pairs=0)
+ALWAYS_SHORTLIST = Tiling(exact_pairs=0)
 
 
 def vectors(spark, side: str, matrix: np.ndarray):
@@ -65,16 +67,16 @@ def test_exact_search_honours_ties_and_exclusions(spark, tiling):
 @pytest.mark.parametrize("clustered", [True, False])
 def test_shortlists_widen_until_the_recall_is_reached(spark, clustered):
     queries, items = tastes(1500, 4, clustered), tastes(900, 5, clustered)
-    found = approximate_matches(
-        vectors(spark, "query", queries), vectors(spark, "item", items), 10, 0.98, tiling=SMALL_TILES
-    )
+    sides = vectors(spark, "query", queries), vectors(spark, "item", items)
+    found = approximate_matches(*sides, 10, 0.98, tiling=SMALL_TILES)
     assert recall_of(rows_of(found), queries @ items.T, range(1500)) > 0.93
 
 
 @pytest.mark.parametrize("clustered", [True, False])
 def test_lookalikes_are_mostly_the_true_ones(spark, clustered):
     matrix = tastes(2500, 6, clustered)
-    found = lookalike_customers(vectors(spark, "customer", matrix).toDF("customer_id", "features"))
+    customers = vectors(spark, "customer", matrix).toDF("customer_id", "features")
+    found = lookalike_customers(customers, tiling=ALWAYS_SHORTLIST)
     assert recall_of(rows_of(found), cosines(matrix), np.flatnonzero(matrix.any(axis=1))) > 0.88
 
 
@@ -82,7 +84,8 @@ def test_customers_who_are_all_alike_get_all_of_a_tiny_catalogue(spark):
     customers = frame(spark, "customer_factors", [(n, [1.0, 2.0]) for n in range(400)])
     products = frame(spark, "product_factors", [("b", [1.0, 1.0]), ("a", [0.0, 0.0])])
     expected = [row for n in range(400) for row in [(n, 1, "b", 3.0), (n, 2, "a", 0.0)]]
-    assert_same_rows(FactorModel(customers, products).recommend_approximately(), expected)
+    found = FactorModel(customers, products).recommend_approximately(tiling=ALWAYS_SHORTLIST)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("shop", ["medium_shop", "odd_shop"])
@@ -92,11 +95,19 @@ def test_the_approximate_jobs_reach_their_recall(spark, request, shop):
     products, right = zip(*rows_of(read_table(spark, data_dir, "product_factors")))
     left, right = np.array(left), np.array(right)
 
-    def numbered(job, items: tuple) -> list[tuple]:
-        rows = rows_of(job(spark, data_dir))
+    def numbered(lists, items: tuple) -> list[tuple]:
+        rows = rows_of(lists)
         return [(customers.index(q), place, items.index(i), score) for q, place, i, score in rows]
 
-    best = numbered(recommending.approx_top_recommendations, products)
-    assert recall_of(best, left @ right.T, range(len(left))) >= 0.9
-    alike = numbered(recommending.approx_similar_customers, customers)
-    assert recall_of(alike, cosines(left), np.flatnonzero(left.any(axis=1))) >= 0.8
+    model = read_saved_model(spark, data_dir)
+    for best in (
+        recommending.approx_top_recommendations(spark, data_dir),
+        model.recommend_approximately(tiling=ALWAYS_SHORTLIST),
+    ):
+        assert recall_of(numbered(best, products), left @ right.T, range(len(left))) >= 0.9
+    directed = np.flatnonzero(left.any(axis=1))
+    for alike in (
+        recommending.approx_similar_customers(spark, data_dir),
+        lookalike_customers(model.customers, tiling=ALWAYS_SHORTLIST),
+    ):
+        assert recall_of(numbered(alike, customers), cosines(left), directed) >= 0.8

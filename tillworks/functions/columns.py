@@ -42,7 +42,6 @@ def every_bucket(buckets: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(buckets).cast("int") - 1))
 
 
-def dot_product(left: Column, right: Column, length: int) -> Column:
-    """The dot product in double precision, unrolled so that it stays in generated code."""
-    terms = (left[i].cast("double") * right[i] for i in range(length))
-    return reduce(operator.add, terms)
+def dot_product(left: str, right: str, length: int) -> Column:
+    """The dot product of two array columns as a double, unrolled to stay in generated code."""
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))

@@ -30,7 +30,9 @@ def is_blank(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields on a line."""
-    return F.regexp_count(line, F.lit(_FIELD_AND_COMMA)) + 1
+    all_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    separators = F.regexp_count(line, F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), separators).otherwise(all_commas) + 1
 
 
 def fields(line: Column) -> Column:

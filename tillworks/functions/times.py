@@ -29,6 +29,11 @@ def message_time(text: Column) -> Column:
     return F.when(text.rlike(_MESSAGE_TIME_SHAPE), text.try_cast(TIMESTAMP))
 
 
+def instant(micros: int | None) -> Column:
+    """A literal instant, given in microseconds since the epoch so that no time zone is involved."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def time_slot(time: Column, micros: int) -> Column:
     """The number of the slot that holds ``time``, counting slots of ``micros`` from the epoch."""
     elapsed = F.unix_micros(time)

@@ -25,6 +25,18 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_blobs(matrix: np.ndarray) -> pa.Array:
+    """A matrix of doubles as one binary value per row, which Spark moves far faster than lists."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    data = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
+
+
+def from_blobs(blobs: ArrowColumn) -> np.ndarray:
+    """The inverse of ``to_blobs``, for a non-empty column."""
+    return np.frombuffer(b"".join(blobs.to_pylist())).reshape(len(blobs), -1)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; a row of zeros stays as it is."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -34,7 +46,8 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the rows that repeat within each batch."""
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+        equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from equal_rows.aggregate([]).to_batches()
 
 
 def take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

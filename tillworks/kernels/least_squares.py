@@ -6,14 +6,16 @@ so no task needs all ratings of an owner. They travel as the upper triangle of t
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillworks.kernels.arrays import ArrowColumn, to_lists, to_matrix
+from tillworks.kernels.arrays import ArrowColumn, from_blobs, to_blobs, to_lists, to_matrix
 
-_OWNERS_PER_STEP = 1_000
+_MOMENT_NAMES = ("block", "ratings", "moments")
+_OWNERS_PER_STEP = 500
 _GROUP_EXCHANGES = 3
 _MAX_PIVOTS = 1_000
 _ROUNDOFF = 1e-11
@@ -21,11 +23,30 @@ _ROUNDOFF = 1e-11
 BlockFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def moment_builder(owner: str, partner: str) -> BlockFunction:
-    """A cogroup function from a block's ratings and its partners' vectors to its owners' moments."""
+class _Totals(NamedTuple):
+    """Per owner, the blocks that hold its ratings, their number, and their summed moments."""
+
+    owners: pa.Array
+    blocks: list[np.ndarray]
+    counts: np.ndarray
+    moments: np.ndarray
+
+
+def moment_builder(owner: str, partner: str, confidence: float | None = None) -> BlockFunction:
+    """A cogroup function from a block's ratings and its partners' vectors to its owners' moments.
+
+    With a ``confidence`` the ratings are weighted as implicit feedback (Hu et al., 2008).
+    """
 
     def build(ratings: pa.Table, partners: pa.Table) -> pa.Table:
-        return _moment_table(ratings, owner, *_look_up(ratings, partners, partner))
+        if not len(ratings):
+            return _no_moments(ratings, owner)
+        terms = _terms(ratings, _look_up(ratings, partners, partner))
+        if confidence is not None:
+            extra_weight = confidence * terms[:, -1:]
+            terms[:, -1:] = 1 + 1 / extra_weight
+            terms *= np.sqrt(extra_weight)
+        return _moment_table(ratings, owner, terms)
 
     return build
 
@@ -37,87 +58,120 @@ def relay_builder(owner: str, partner: str, regularisation: float) -> BlockFunct
     """
 
     def build(ratings: pa.Table, partners: pa.Table) -> pa.Table:
+        if not len(ratings):
+            return _no_moments(ratings, partner)
         _, owner_rows = _encode(ratings[owner])
-        counts, moments = _moments(ratings, owner_rows, *_look_up(ratings, partners, partner))
-        vectors, _ = _fit(counts, moments, regularisation)
-        return _moment_table(ratings, partner, vectors, owner_rows)
+        terms = _terms(ratings, _look_up(ratings, partners, partner))
+        vectors, _ = _fit(*_moments(owner_rows, terms), regularisation)
+        terms[:, :-1] = vectors[owner_rows]
+        return _moment_table(ratings, partner, terms)
 
     return build
 
 
-def solver(owner: str, regularisation: float) -> Callable[..., Iterator[pa.RecordBatch]]:
-    """A partition function from moments, sorted by owner, to each owner's vector and losses."""
+def solver(
+    owner: str, regularisation: float, background: np.ndarray | float = 0.0
+) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """A partition function from moments, sorted by owner, to each owner's vector and losses.
+
+    ``background`` is added to every owner's system; implicit feedback counts unrated pairs by it.
+    """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for totals in _summed_by_owner(batches, owner):
-            counts, moments = np.asarray(totals["ratings"]), to_matrix(totals["moments"])
-            vectors, losses = _fit(counts, moments, regularisation)
-            fitted = {owner: totals[owner], "ratings": counts, "features": to_lists(vectors)}
+            vectors, losses = _fit(totals.counts, totals.moments, regularisation, background)
+            fitted = {
+                owner: totals.owners,
+                "blocks": pa.array(totals.blocks, pa.list_(pa.int32())),
+                "ratings": totals.counts,
+                "features": to_lists(vectors),
+            }
             names = ("squared_error", "own_penalty", "partner_penalty")
-            yield from pa.table(fitted | dict(zip(names, losses.T))).to_batches()
+            yield pa.record_batch(fitted | dict(zip(names, losses.T)))
 
     return solve
 
 
+def gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition function from vectors to the cells of the sum of their outer products."""
+    for batch in batches:
+        vectors = to_matrix(batch["features"])
+        cells = (vectors.T @ vectors).ravel()
+        yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+
+
 def _encode(ids: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     distinct = pc.unique(ids)
     return distinct, np.asarray(pc.index_in(ids, value_set=distinct))
 
 
-def _look_up(ratings: pa.Table, partners: pa.Table, partner: str) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(ratings: pa.Table, partners: pa.Table, partner: str) -> np.ndarray:
     rows = pc.index_in(ratings[partner], value_set=partners[partner])
-    return to_matrix(partners["features"]), np.asarray(rows)
+    return to_matrix(partners["features"])[np.asarray(rows)]
+
+
+def _terms(ratings: pa.Table, vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([vectors, np.asarray(ratings["rating"])])
 
 
-def _moment_table(
-    ratings: pa.Table, owner: str, vectors: np.ndarray, vector_rows: np.ndarray
-) -> pa.Table:
+def _moment_table(ratings: pa.Table, owner: str, terms: np.ndarray) -> pa.Table:
     owners, owner_rows = _encode(ratings[owner])
-    counts, moments = _moments(ratings, owner_rows, vectors, vector_rows)
-    return pa.table({owner: owners, "ratings": counts, "moments": to_lists(moments)})
+    counts, moments = _moments(owner_rows, terms)
+    block = pa.repeat(ratings["block"][0], len(owners))
+    return pa.table([owners, block, counts, to_blobs(moments)], [owner, *_MOMENT_NAMES])
 
 
-def _moments(
-    ratings: pa.Table, owner_rows: np.ndarray, vectors: np.ndarray, vector_rows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(owner_rows)
-    extended = np.pad(vectors, ((0, 0), (0, 1)))[vector_rows[order]]
-    extended[:, -1] = np.asarray(ratings["rating"])[order]
+def _no_moments(ratings: pa.Table, owner: str) -> pa.Table:
+    nothing = [pa.array([], kind) for kind in (pa.int32(), pa.int64(), pa.binary())]
+    return pa.table([ratings[owner], *nothing], [owner, *_MOMENT_NAMES])
+
+
+def _moments(owner_rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(owner_rows)
-    upper = np.flatnonzero(np.tri(extended.shape[1]).T)
-    parts = np.split(extended, counts.cumsum()[:-1])
+    ends, in_order = counts.cumsum().tolist(), terms[np.argsort(owner_rows)]
+    upper = np.flatnonzero(np.tri(terms.shape[1]).T)
+    parts = (in_order[start:end] for start, end in zip([0, *ends], ends))
     return counts, np.array([(part.T @ part).take(upper) for part in parts])
 
 
-def _summed_by_owner(batches: Iterator[pa.RecordBatch], owner: str) -> Iterator[pa.Table]:
+def _summed_by_owner(batches: Iterator[pa.RecordBatch], owner: str) -> Iterator[_Totals]:
     """Sum neighbouring rows of one owner. A batch's last owner may go on in the next one."""
-    pending = []
+    held = None
     for batch in batches:
-        rows = pa.concat_tables([*pending, pa.table(batch)], promote_options="permissive")
-        owners, owner_rows = _encode(rows[owner])
+        owners, owner_rows = _encode(batch[owner])
         starts = np.flatnonzero(np.diff(owner_rows, prepend=-1))
-        totals = pa.table(
-            {
-                owner: owners,
-                "ratings": np.add.reduceat(np.asarray(rows["ratings"]), starts),
-                "moments": to_lists(np.add.reduceat(to_matrix(rows["moments"]), starts)),
-            }
+        totals = _Totals(
+            owners,
+            np.split(np.asarray(batch["block"]), starts[1:]),
+            np.add.reduceat(np.asarray(batch["ratings"]), starts),
+            np.add.reduceat(from_blobs(batch["moments"]), starts),
         )
-        pending = [totals[-1:]]
-        if len(totals) > 1:
-            yield totals[:-1]
-    yield from pending
-
-
-def _fit(counts: np.ndarray, moments: np.ndarray, regularisation: float) -> list[np.ndarray]:
+        if held and held.owners[-1] == owners[0]:
+            totals.blocks[0] = np.append(held.blocks[-1], totals.blocks[0])
+            totals.counts[0] += held.counts[-1]
+            totals.moments[0] += held.moments[-1]
+            held = _Totals(*(part[:-1] for part in held))
+        if held and len(held.owners):
+            yield held
+        held = totals
+    if held:
+        yield held
+
+
+def _fit(
+    counts: np.ndarray,
+    moments: np.ndarray,
+    regularisation: float,
+    background: np.ndarray | float = 0.0,
+) -> list[np.ndarray]:
     """Each owner's best vector, and its squared error, own penalty and share of its partners'."""
     steps = (slice(i, i + _OWNERS_PER_STEP) for i in range(0, len(counts), _OWNERS_PER_STEP))
-    fits = [_fit_step(counts[step], moments[step], regularisation) for step in steps]
+    fits = [_fit_step(counts[step], moments[step], regularisation, background) for step in steps]
     return [np.concatenate(parts) for parts in zip(*fits)]
 
 
 def _fit_step(
-    counts: np.ndarray, moments: np.ndarray, regularisation: float
+    counts: np.ndarray, moments: np.ndarray, regularisation: float, background: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray]:
     size = int(np.sqrt(2 * moments.shape[1]))
     layout = np.zeros((size, size), dtype=np.int64)
@@ -125,7 +179,8 @@ def _fit_step(
     full = moments.take(np.maximum(layout, layout.T), axis=1)
     gram, target, squares = full[:, :-1, :-1], full[:, :-1, -1], full[:, -1, -1]
     weight = regularisation * counts
-    vectors = solve_non_negative(gram + weight[:, None, None] * np.eye(size - 1), target)
+    ridge = weight[:, None, None] * np.eye(size - 1)
+    vectors = solve_non_negative(gram + ridge + background, target)
     error = squares + (vectors * (_apply(gram, vectors) - 2 * target)).sum(axis=1)
     own_penalty = weight * (vectors**2).sum(axis=1)
     partner_penalty = regularisation * np.trace(gram, axis1=1, axis2=2)

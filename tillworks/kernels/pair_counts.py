@@ -55,7 +55,8 @@ def _add_baskets(counts: np.ndarray, row_lists: pa.Array, column_lists: pa.Array
 
 
 def _bands(counts: np.ndarray, row_block: int, column_block: int, band_rows: int) -> pa.RecordBatch:
-    firsts = [row for row in range(0, len(counts), band_rows) if counts[row : row + band_rows].any()]
+    starts = range(0, len(counts), band_rows)
+    firsts = [row for row in starts if counts[row : row + band_rows].any()]
     packed = [pa.compress(counts[row : row + band_rows].tobytes(), asbytes=True) for row in firsts]
     return pa.record_batch(
         {
@@ -67,8 +68,13 @@ def _bands(counts: np.ndarray, row_block: int, column_block: int, band_rows: int
     )
 
 
-def band_reader(width: int, band_rows: int, select: Selector) -> Callable[..., Iterator[pa.RecordBatch]]:
-    """A group function that sums the partial counts of one band and reports the selected cells."""
+def band_reader(
+    width: int, band_rows: int, select: Selector
+) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """A group function that sums the partial counts of one band and reports the selected cells.
+
+    ``select`` sees the columns in the order of their stock codes.
+    """
 
     def read_band(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -79,14 +85,17 @@ def band_reader(width: int, band_rows: int, select: Selector) -> Callable[..., I
             for packed in batch["counts"]:
                 band = pa.decompress(packed.as_buffer(), counts.size * _COUNT().itemsize)
                 counts += np.frombuffer(band, dtype=_COUNT).reshape(counts.shape)
-        row_totals = np.asarray(batch["row_totals"][0].values)[first_row : first_row + band_rows]
-        column_totals = np.asarray(batch["column_totals"][0].values)
-        counts = counts[: len(row_totals), : len(column_totals)]
-        rows, columns = select(counts, row_totals, column_totals)
+        own = batch["row_products"][0].values[first_row : first_row + band_rows]
+        others = batch["column_products"][0].values.sort(by="stock_code")
+        counts = counts[: len(own)].take(np.asarray(others.field("slot")), axis=1)
+        totals = (np.asarray(side.field("baskets")) for side in (own, others))
+        rows, columns = select(counts, *totals)
         yield pa.record_batch(
             {
-                "item": row_block * width + first_row + rows,
-                "other_item": column_block * width + columns,
+                "stock_code": own.field("stock_code").take(rows),
+                "baskets": own.field("baskets").take(rows),
+                "other_code": others.field("stock_code").take(columns),
+                "other_baskets": others.field("baskets").take(columns),
                 "together": counts[rows, columns],
             }
         )

@@ -108,7 +108,9 @@ def cell_finder(centres: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     return find_cell
 
 
-def shortlister(centres: np.ndarray, bars: np.ndarray, cosine: bool) -> Callable[[pa.Array], pa.Array]:
+def shortlister(
+    centres: np.ndarray, bars: np.ndarray, cosine: bool
+) -> Callable[[pa.Array], pa.Array]:
     """A column function that lists, for each item vector, the cells whose bar its score reaches."""
 
     def find_cells(vectors: pa.Array) -> pa.Array:

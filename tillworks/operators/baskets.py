@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tillworks.kernels import pair_counts
 from tillworks.kernels.scoring import COSINE_DECIMALS
-from tillworks.operators.cooccurrence import Blocking, basket_counts, shared_baskets
-from tillworks.operators.joins import shuffle_width
+from tillworks.operators.cooccurrence import (
+    STANDARD_BLOCKING,
+    Blocking,
+    basket_counts,
+    shared_baskets,
+)
 from tillworks.operators.ranking import LIST_LENGTH, top_k
+from tillworks.parallelism import concurrently, shuffle_width
 from tillworks.workspace import materialize
 
 MIN_SUPPORT = 0.002
@@ -17,12 +22,16 @@ NEIGHBOURS = 20
 
 
 def companion_products(
-    cleaned: DataFrame, k: int = LIST_LENGTH, blocking: Blocking = Blocking()
+    cleaned: DataFrame, k: int = LIST_LENGTH, blocking: Blocking = STANDARD_BLOCKING
 ) -> DataFrame:
     """For each product, the others most often on the same invoice, with confidence and lift."""
     members = _members(cleaned, "invoice_no")
     select = pair_counts.strongest(k, cosine=False)
-    pairs = shared_baskets(members, basket_counts(members), select, blocking)
+    pairs, baskets = concurrently(
+        cleaned.sparkSession,
+        lambda: shared_baskets(members, basket_counts(members), select, blocking),
+        lambda: _count_baskets(members),
+    )
     confidence = F.col("together") / F.col("baskets")
     return top_k(pairs, k, [F.desc("together"), "other_code"], within=["stock_code"]).select(
         "stock_code",
@@ -30,12 +39,12 @@ def companion_products(
         "other_code",
         "together",
         confidence.alias("confidence"),
-        (confidence * _count_baskets(members) / F.col("other_baskets")).alias("lift"),
+        (confidence * baskets / F.col("other_baskets")).alias("lift"),
     )
 
 
 def frequent_pairs(
-    cleaned: DataFrame, min_support: float = MIN_SUPPORT, blocking: Blocking = Blocking()
+    cleaned: DataFrame, min_support: float = MIN_SUPPORT, blocking: Blocking = STANDARD_BLOCKING
 ) -> DataFrame:
     """The pairs of products that share at least ``min_support`` of all invoices.
 
@@ -62,7 +71,7 @@ def neighbour_recommendations(
     cleaned: DataFrame,
     k: int = LIST_LENGTH,
     neighbours: int = NEIGHBOURS,
-    blocking: Blocking = Blocking(),
+    blocking: Blocking = STANDARD_BLOCKING,
 ) -> DataFrame:
     """Recommend unbought products whose buyers overlap with those of a customer's purchases.
 
@@ -71,8 +80,10 @@ def neighbour_recommendations(
     """
     purchases = _members(cleaned, "customer_id")
     products = basket_counts(purchases)
-    pairs = shared_baskets(purchases, products, pair_counts.strongest(neighbours, cosine=True), blocking)
-    similarity = F.col("together") / F.sqrt(F.col("baskets").cast("double") * F.col("other_baskets"))
+    select = pair_counts.strongest(neighbours, cosine=True)
+    pairs = shared_baskets(purchases, products, select, blocking)
+    mean_buyers = F.sqrt(F.col("baskets").cast("double") * F.col("other_baskets"))
+    similarity = F.col("together") / mean_buyers
     nearest = top_k(pairs, neighbours, [_highest(similarity), "other_code"], within=["stock_code"])
     # A product's vote against itself outweighs all others, which rules out what was bought
     # without a further join.

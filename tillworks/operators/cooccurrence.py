@@ -4,20 +4,21 @@ The counts are the matrix product of the basket-by-product matrix with itself, c
 
 1. Products are dealt into blocks, the most popular first, so that most baskets touch few blocks.
 2. A basket becomes one array of slots per block. However large it is, a task sees only two of them.
-3. A tile's baskets are split into shards by the work they cause, so popular tiles get many tasks.
+3. A tile's baskets are shared among tasks by the work they cause, so popular tiles get many tasks.
    Each task adds its baskets into one array of fixed size.
-4. The shards' arrays are summed, and only the wanted cells are read off as rows.
+4. The tasks' arrays are summed in bands of rows, and only the wanted cells are read off.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import hash_bucket
 from tillworks.kernels import pair_counts
-from tillworks.operators.joins import attach_summary, shuffle_width
 from tillworks.operators.ranking import number_rows
+from tillworks.parallelism import task_count
 from tillworks.workspace import materialize
 
 # Handing a basket to a task costs about as much as this many increments.
@@ -27,12 +28,24 @@ _TILE = ("row_block", "column_block")
 
 @dataclass(frozen=True)
 class Blocking:
-    """The products per block, the bands a tile is summed in, and the increments per shard."""
+    """The products per block, the bands a tile is summed in, and the increments per task."""
 
     width: int = 2_048
     bands: int = 8
-    min_shard_work: int = 20_000_000
-    max_shard_work: int = 2_000_000_000
+    min_task_work: int = 10_000_000
+    max_task_work: int = 2_000_000_000
+
+    def __post_init__(self) -> None:
+        if self.width % self.bands:
+            raise ValueError("the width must be a multiple of the number of bands")
+
+    @property
+    def band_rows(self) -> int:
+        """The rows of one band."""
+        return self.width // self.bands
+
+
+STANDARD_BLOCKING = Blocking()
 
 
 def basket_counts(members: DataFrame) -> DataFrame:
@@ -44,7 +57,7 @@ def shared_baskets(
     members: DataFrame,
     products: DataFrame,
     select: pair_counts.Selector,
-    blocking: Blocking = Blocking(),
+    blocking: Blocking = STANDARD_BLOCKING,
 ) -> DataFrame:
     """The pairs of different products that ``select`` picks in each tile, in both orders.
 
@@ -52,72 +65,60 @@ def shared_baskets(
     ``basket_counts`` that take part. The result has the columns ``stock_code, baskets, other_code,
     other_baskets, together``.
     """
-    band_rows, remainder = divmod(blocking.width, blocking.bands)
-    if remainder:
-        raise ValueError("the width must be a multiple of the number of bands")
-    tasks = 2 * shuffle_width(members.sparkSession)
-    catalogue = materialize(_catalogue(products, blocking.width))
+    catalogue = number_rows(products, [F.desc("baskets"), "stock_code"]).withColumns(
+        {
+            "block": F.floor(F.col("row_index") / blocking.width).cast("int"),
+            "slot": (F.col("row_index") % blocking.width).cast("int"),
+        }
+    )
+    segments = materialize(
+        members.join(catalogue, "stock_code")
+        .repartition("basket", "block")
+        .groupBy("basket", "block")
+        .agg(F.collect_list("slot").alias("slots"), F.count("*").alias("size"))
+    )
+    tasks, task = _share_out(segments, blocking)
+    as_rows = segments.drop("size").toDF("basket", "row_block", "row_slots")
+    as_columns = segments.drop("size").toDF("basket", "column_block", "column_slots")
     partial_bands = (
-        _sharded_baskets(members, catalogue, blocking)
-        .repartition(tasks, *_TILE, "shard")
-        .groupBy(*_TILE, "shard")
+        as_rows.join(as_columns, "basket")
+        .where(F.col("row_block") <= F.col("column_block"))
+        .select(task.alias("task"), *_TILE, "row_slots", "column_slots")
+        .repartitionById(tasks, "task")
+        .groupBy(*_TILE, "task")
         .applyInArrow(
-            pair_counts.tile_counter(blocking.width, band_rows),
+            pair_counts.tile_counter(blocking.width, blocking.band_rows),
             "row_block int, column_block int, first_row int, counts binary",
         )
     )
-    totals = catalogue.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "baskets"))).baskets
+    by_slot = catalogue.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "stock_code", "baskets")))
     )
-    cells = (
-        partial_bands.join(totals.toDF("row_block", "row_totals"), "row_block")
-        .join(totals.toDF("column_block", "column_totals"), "column_block")
-        .repartition(tasks, *_TILE, "first_row")
+    readers = max(tasks, members.sparkSession.sparkContext.defaultParallelism)
+    return (
+        partial_bands.join(by_slot.toDF("row_block", "row_products"), "row_block")
+        .join(by_slot.toDF("column_block", "column_products"), "column_block")
+        .repartition(readers, *_TILE, "first_row")
         .groupBy(*_TILE, "first_row")
         .applyInArrow(
-            pair_counts.band_reader(blocking.width, band_rows, select),
-            "item bigint, other_item bigint, together bigint",
+            pair_counts.band_reader(blocking.width, blocking.band_rows, select),
+            "stock_code string, baskets bigint, other_code string, other_baskets bigint, "
+            "together bigint",
         )
     )
-    item = F.col("block").cast("bigint") * blocking.width + F.col("slot")
-    names = catalogue.select(item.alias("item"), "stock_code", "baskets")
-    return (
-        cells.join(names, "item")
-        .join(names.toDF("other_item", "other_code", "other_baskets"), "other_item")
-        .select("stock_code", "baskets", "other_code", "other_baskets", "together")
-    )
 
 
-def _catalogue(products: DataFrame, width: int) -> DataFrame:
-    """Each product's block and slot. Slots follow the codes, so a tile can break ties by slot."""
-    by_code = Window.partitionBy("block").orderBy("stock_code")
-    return (
-        number_rows(products, [F.desc("baskets"), "stock_code"])
-        .withColumn("block", F.floor(F.col("row_index") / width).cast("int"))
-        .select("stock_code", "baskets", "block", (F.row_number().over(by_code) - 1).alias("slot"))
-    )
-
+def _share_out(segments: DataFrame, blocking: Blocking) -> tuple[int, Column]:
+    """The number of counting tasks, and the one that counts a basket in a tile.
 
-def _sharded_baskets(members: DataFrame, catalogue: DataFrame, blocking: Blocking) -> DataFrame:
-    """One row for each basket and tile that it touches, with the ``shard`` that will count it."""
-    segments = materialize(
-        members.join(catalogue, "stock_code")
-        .groupBy("basket", "block")
-        .agg(F.collect_list("slot").alias("slots"), F.count("*").alias("size"))
-    )
-    as_rows = segments.toDF("basket", "row_block", "row_slots", "row_size")
-    as_columns = segments.toDF("basket", "column_block", "column_slots", "column_size")
-    tiled = as_rows.join(as_columns, "basket").where(F.col("row_block") <= F.col("column_block"))
-
-    work = F.sum(F.col("row_size") * F.col("column_size") + _INCREMENTS_PER_BASKET)
-    tiles = materialize(tiled.groupBy(*_TILE).agg(work.alias("work")))
-    even_share = F.sum("work") / (2 * shuffle_width(members.sparkSession))
-    shard_work = F.least(
-        F.greatest(even_share, F.lit(blocking.min_shard_work)), F.lit(blocking.max_shard_work)
-    )
-    shards = attach_summary(tiles, tiles.agg(shard_work.alias("shard_work"))).select(
-        *_TILE, F.ceil(F.col("work") / F.col("shard_work")).alias("shards")
-    )
-    return tiled.join(shards, list(_TILE)).select(
-        *_TILE, hash_bucket(F.col("shards"), "basket").alias("shard"), "row_slots", "column_slots"
-    )
+    A tile's work is at most the geometric mean of that of the two diagonal tiles in its row and
+    column, so one number per block is enough to size them all.
+    """
+    own_work = F.sum(F.col("size") * F.col("size") + _INCREMENTS_PER_BASKET)
+    diagonal = dict(segments.groupBy("block").agg(own_work).collect())
+    roots = np.sqrt([diagonal.get(block, 0) for block in range(max(diagonal, default=0) + 1)])
+    total = max(1.0, float(roots.sum() ** 2 + (roots**2).sum()) / 2)
+    tasks = task_count(segments.sparkSession, total, blocking.min_task_work, blocking.max_task_work)
+    root_of = F.lit(roots)
+    sharers = F.ceil(F.get(root_of, "row_block") * F.get(root_of, "column_block") * tasks / total)
+    return tasks, (hash_bucket(tasks, *_TILE) + hash_bucket(sharers, "basket")) % tasks

@@ -29,7 +29,8 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
     record_classes = ["short_lines", "long_lines", "bad_numbers", "sound_lines"]
     return (
-        lines.withColumns({"fields": csv_text.fields(text), "field_count": csv_text.field_count(text)})
+        lines.withColumn("fields", csv_text.fields(text))
+        .withColumn("field_count", csv_text.field_count(text))
         .withColumn("verdict", verdict)
         .groupBy("file_name", "export_name")
         .agg(
@@ -60,12 +61,13 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "index")
         .agg(F.count("value").alias("filled"), F.max(_type_width(F.col("value"))).alias("width"))
     )
+    widest_type = F.get(F.lit(list(INFERRED_TYPES)), "width")
     return headers.join(contents, ["file_name", "index"], "full").select(
         "file_name",
         (F.col("index") + 1).alias("position"),
         "header_name",
         F.coalesce("filled", F.lit(0)).alias("filled"),
-        F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "width"), F.lit("string")).alias("inferred_type"),
+        F.coalesce(widest_type, F.lit("string")).alias("inferred_type"),
     )
 
 

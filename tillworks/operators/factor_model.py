@@ -1,6 +1,7 @@
 """A trained recommender: one vector per customer and per product, under their original ids."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import dot_product
 from tillworks.operators import vector_search
 from tillworks.operators.ranking import LIST_LENGTH, top_k
+from tillworks.operators.vector_search import STANDARD_TILING, Tiling
 from tillworks.workspace import materialize
 
 # The shares of true best matches that the approximate searches aim for.
@@ -25,12 +27,12 @@ def rmse(among: Column | None = None) -> Column:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``(customer_id, features)`` and ``(stock_code, features)``; ratings are their dot products."""
+    """``(customer_id, features)`` and ``(stock_code, features)``; a rating is a dot product."""
 
     customers: DataFrame
     products: DataFrame
 
-    @property
+    @cached_property
     def rank(self) -> int:
         """The length of the vectors; 1 for a model without any."""
         first = self.products.select(F.size("features")).first()
@@ -58,21 +60,25 @@ class FactorModel:
         return FactorModel(materialize(customers), self.products)
 
     def recommend(self, k: int = LIST_LENGTH, exclude: DataFrame | None = None) -> DataFrame:
-        """Every customer's best products, other than their ``(customer_id, stock_code)`` excluded."""
+        """Every customer's best products, without the ``(customer_id, stock_code)`` excluded."""
         if exclude is not None:
             exclude = exclude.select("customer_id", "stock_code").toDF("query_id", "item_id")
         queries, items = _queries(self.customers), _items(self.products)
         return vector_search.best_matches(queries, items, k, exclude=exclude).toDF(*_LIST_COLUMNS)
 
     def recommend_approximately(
-        self, k: int = LIST_LENGTH, recall: float = RECOMMENDATION_RECALL
+        self,
+        k: int = LIST_LENGTH,
+        recall: float = RECOMMENDATION_RECALL,
+        tiling: Tiling = STANDARD_TILING,
     ) -> DataFrame:
         """Like ``recommend``, scoring each customer only against a shortlist for their taste."""
         queries, items = _queries(self.customers), _items(self.products)
-        return vector_search.approximate_matches(queries, items, k, recall).toDF(*_LIST_COLUMNS)
+        matches = vector_search.approximate_matches(queries, items, k, recall, tiling=tiling)
+        return matches.toDF(*_LIST_COLUMNS)
 
     def _with_vectors(self, pairs: DataFrame) -> DataFrame:
-        prediction = dot_product(F.col("customer_vector"), F.col("product_vector"), self.rank)
+        prediction = dot_product("customer_vector", "product_vector", self.rank)
         return (
             pairs.join(self.customers.toDF("customer_id", "customer_vector"), "customer_id", "left")
             .join(self.products.toDF("stock_code", "product_vector"), "stock_code", "left")
@@ -89,14 +95,18 @@ def nearest_products(products: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def lookalike_customers(
-    customers: DataFrame, k: int = LIST_LENGTH, recall: float = LOOKALIKE_RECALL
+    customers: DataFrame,
+    k: int = LIST_LENGTH,
+    recall: float = LOOKALIKE_RECALL,
+    tiling: Tiling = STANDARD_TILING,
 ) -> DataFrame:
     """Nearly each customer's most similar others by cosine. Vectors of zeros take no part."""
     directed = customers.where(vector_search.is_nonzero("features"))
     # Ties go to the smaller id, so of many equal vectors only the first k + 1 can be chosen.
-    eligible = top_k(_items(directed), k + 1, ["item_id"], within=["vector"]).drop("position")
+    hashed = _items(directed).withColumn("hash", F.xxhash64("vector"))
+    eligible = top_k(hashed, k + 1, ["item_id"], within=["hash"]).select("item_id", "vector")
     matches = vector_search.approximate_matches(
-        _queries(directed), materialize(eligible), k + 1, recall, cosine=True
+        _queries(directed), materialize(eligible), k + 1, recall, cosine=True, tiling=tiling
     )
     nearest = vector_search.without_self_matches(matches, k)
     return nearest.toDF("customer_id", "position", "similar_customer_id", "similarity")

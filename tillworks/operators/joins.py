@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import every_bucket, hash_bucket
 from tillworks.functions.times import MICROS_PER_MINUTE, time_slot
+from tillworks.parallelism import shuffle_width
 from tillworks.workspace import materialize
 
 OUTPUT_ROWS_PER_CELL = 250_000
@@ -14,15 +15,6 @@ RIGHT_ROWS_PER_CELL = 500
 EVENT_SLOT_MICROS = 60 * MICROS_PER_MINUTE
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks for a step whose cost is far above what its input size suggests.
-
-    Naming it keeps adaptive execution from merging such tasks because their input is small.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a summary that has one row per key, or without keys a single row."""
     if keys:
@@ -39,41 +31,55 @@ def fan_out_join(
     cell_rows: int = OUTPUT_ROWS_PER_CELL,
     right_rows_per_cell: int = RIGHT_ROWS_PER_CELL,
 ) -> DataFrame:
-    """An inner join for sides that both repeat the key; ``row_ids`` name their unique columns.
+    """A left join for sides that both repeat the key; ``row_ids`` name their unique columns.
 
     Adaptive execution finds skew by input size, and misses a key whose few rows multiply into
-    many. Here every key with more than ``cell_rows`` results is cut into a grid of cells of about
-    that size. Each pair of rows meets in exactly one cell.
+    many. Here every key with more than ``cell_rows`` rows or results is cut into a grid of cells
+    of about that size. Each pair of rows meets in exactly one cell.
     """
-    left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows")
-    grid_columns = F.ceil(right_rows / right_rows_per_cell)
-    grids = materialize(
-        left.groupBy(key)
-        .agg(F.count("*").alias("left_rows"))
-        .join(right.groupBy(key).agg(F.count("*").alias("right_rows")), key)
-        .where(left_rows * right_rows > cell_rows)
-        .select(
-            key,
-            F.ceil(left_rows * right_rows / grid_columns / cell_rows).alias("_rows"),
-            grid_columns.alias("_columns"),
-        )
-    )
-    if grids.isEmpty():
-        return left.join(right, key)
+    keyed, keyless = left.dropna(subset=[key]), left.where(F.col(key).isNull())
+    right = right.dropna(subset=[key])
+    grids = materialize(_grids(keyed, right, key, cell_rows, right_rows_per_cell))
 
     def in_cells(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         own_cell = hash_bucket(F.coalesce(own, F.lit(1)), row_id)
         other_cells = every_bucket(F.coalesce(other, F.lit(1)))
         return (
             side.join(grids, key, "left")
-            .select(*side.columns, own_cell.alias(own), other_cells.alias(other))
+            .select(*side.columns, "_matched", own_cell.alias(own), other_cells.alias(other))
             .repartition(shuffle_width(side.sparkSession), key, "_rows", "_columns")
         )
 
+    left_cells = in_cells(keyed, row_ids[0], "_rows", "_columns")
+    right_cells = in_cells(right, row_ids[1], "_columns", "_rows").drop("_matched")
+    # A cell may be empty on the right although its key has partners in other cells.
+    is_spurious = F.col(row_ids[1]).isNull() & F.col("_matched").eqNullSafe(True)
     return (
-        in_cells(left, row_ids[0], "_rows", "_columns")
-        .join(in_cells(right, row_ids[1], "_columns", "_rows"), [key, "_rows", "_columns"])
-        .drop("_rows", "_columns")
+        left_cells.join(right_cells.hint("merge"), [key, "_rows", "_columns"], "left")
+        .where(~is_spurious)
+        .drop("_rows", "_columns", "_matched")
+        .unionByName(keyless, allowMissingColumns=True)
+    )
+
+
+def _grids(
+    left: DataFrame, right: DataFrame, key: str, cell_rows: int, right_rows_per_cell: int
+) -> DataFrame:
+    """The hot keys, each with the ``_rows`` and ``_columns`` of its grid."""
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    size = F.greatest(lefts, F.lit(1)).cast("double") * F.greatest(rights, F.lit(1))
+    columns = F.ceil(F.greatest(rights, F.lit(1)) / right_rows_per_cell)
+    return (
+        sides.groupBy(key)
+        .agg(
+            size.alias("size"),
+            F.ceil(size / columns / cell_rows).alias("_rows"),
+            columns.alias("_columns"),
+            (rights > 0).alias("_matched"),
+        )
+        .where(F.col("size") > cell_rows)
+        .drop("size")
     )
 
 

@@ -15,7 +15,7 @@ from tillworks.operators.joins import attach_summary
 from tillworks.operators.lists import by_run_day, current_lists
 from tillworks.operators.ranking import LIST_LENGTH
 from tillworks.operators.sales import dated_sales
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, materialize_and_measure
 
 CONVERSION_DAYS = 30
 
@@ -32,11 +32,15 @@ def offers(documents: DataFrame) -> DataFrame:
 def conversion(documents: DataFrame, sales: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
     """Per run day, the offers that were bought within ``days``, and what they brought in."""
     span = days * MICROS_PER_DAY
-    offered = materialize(offers(documents))
     # An offer's time span touches two slots of that length. Joining on the slot keeps a sale from
     # being compared with the offers of every run there has ever been.
     slot = time_slot(F.col("offered_at"), span)
-    bought = dated_sales(sales).withColumn("slot", time_slot(F.col("sold_at"), span))
+    offered, seen = materialize_and_measure(offers(documents), slots=F.collect_set(slot))
+    bought = (
+        dated_sales(sales)
+        .withColumn("slot", time_slot(F.col("sold_at"), span))
+        .where(F.col("slot").isin([first + step for first in seen.slots for step in (0, 1)]))
+    )
     converted = (
         offered.withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .join(bought, ["customer_id", "stock_code", "slot"])
@@ -132,6 +136,7 @@ def drift(documents: DataFrame) -> DataFrame:
     """
     same_product = Window.partitionBy("customer_id", "stock_code").orderBy("run_day")
     same_customer = Window.partitionBy("customer_id").orderBy("run_day")
+    tally = F.collect_list(F.struct("last_offer", "products"))
     kept = F.coalesce(F.try_element_at("by_last_offer", "previous_day"), F.lit(0))
     return (
         offers(documents)
@@ -142,7 +147,7 @@ def drift(documents: DataFrame) -> DataFrame:
         .groupBy("customer_id", "run_day")
         .agg(
             F.sum("products").alias("size"),
-            F.map_from_entries(F.collect_list(F.struct("last_offer", "products"))).alias("by_last_offer"),
+            F.map_from_entries(tally).alias("by_last_offer"),
         )
         .withColumn("previous_day", F.lag("run_day").over(same_customer))
         .withColumn("previous_size", F.lag("size").over(same_customer))

@@ -88,7 +88,7 @@ def popular_unbought(
     """
     purchases = materialize(cleaned.select("customer_id", "stock_code").distinct())
     buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    chart = materialize(number_rows(buyers, [F.desc("buyers"), "stock_code"]).drop("row_count"))
+    chart = number_rows(buyers, [F.desc("buyers"), "stock_code"])
     theirs = purchases.join(known_customers, "customer_id", "left_anti")
     candidates = (
         theirs.groupBy("customer_id")

@@ -19,15 +19,16 @@ def with_product_details(rows: DataFrame, products: DataFrame) -> DataFrame:
     shown = products.withColumn("unit_price", plain_decimal_text(F.col("unit_price"))).select(
         "stock_code", *_DETAILS, F.lit(True).alias("_known")
     )
-    details = {name: F.when(F.col("_known"), F.col(name)).otherwise(NOT_AVAILABLE) for name in _DETAILS}
+    details = {
+        name: F.when(F.col("_known"), F.col(name)).otherwise(NOT_AVAILABLE) for name in _DETAILS
+    }
     return rows.join(materialize(shown), "stock_code", "left").withColumns(details).drop("_known")
 
 
 def for_display(documents: DataFrame, products: DataFrame) -> DataFrame:
     """Every recommendation with its product's details and a short rating, 0 if it has none."""
-    rating = F.bround(F.coalesce("predicted_rating", F.lit(0.0)), RATING_DECIMALS)
-    return with_product_details(documents, products).select(
-        "recommendation_id", "customer_id", "stock_code", *_DETAILS, rating.alias("predicted_rating")
+    return with_product_details(_with_short_rating(documents), products).select(
+        "recommendation_id", "customer_id", "stock_code", *_DETAILS, "predicted_rating"
     )
 
 
@@ -45,28 +46,21 @@ def with_customer_id(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, documents: DataFrame, products: DataFrame) -> DataFrame:
-    """Answer every request: ``ok`` with a row per document, or one row of ``none`` or ``invalid``."""
+    """Answer every request: ``ok`` with a row per document, else one ``none`` or ``invalid``."""
     asked = with_customer_id(requests).select("request_id", "customer_id")
-    asked_for = materialize(asked.select("customer_id").distinct())
-    # Documents are prepared for display once, however many requests repeat them.
-    shown = materialize(for_display(documents.join(asked_for, "customer_id", "left_semi"), products))
-    answered = fan_out_join(asked, shown, "customer_id", ("request_id", "recommendation_id"))
-    listed = materialize(shown.select("customer_id").distinct())
-    unanswered = asked.join(listed, "customer_id", "left_anti").withColumn(
-        "status", F.when(F.col("customer_id").isNull(), "invalid").otherwise("none")
+    answers = fan_out_join(
+        asked, _with_short_rating(documents), "customer_id", ("request_id", "recommendation_id")
     )
-    return (
-        answered.withColumn("status", F.lit("ok"))
-        .unionByName(unanswered, allowMissingColumns=True)
-        .select(
-            "request_id",
-            "recommendation_id",
-            "status",
-            "customer_id",
-            "stock_code",
-            *_DETAILS,
-            "predicted_rating",
-        )
+    is_found = F.col("recommendation_id").isNotNull()
+    status = F.when(is_found, "ok").when(F.col("customer_id").isNull(), "invalid").otherwise("none")
+    return with_product_details(answers, products).select(
+        "request_id",
+        "recommendation_id",
+        status.alias("status"),
+        "customer_id",
+        "stock_code",
+        *(F.when(is_found, F.col(name)).alias(name) for name in _DETAILS),
+        "predicted_rating",
     )
 
 
@@ -77,3 +71,8 @@ def campaign_list(customers: DataFrame, documents: DataFrame, products: DataFram
     return with_product_details(lists.join(chosen, "customer_id"), products).select(
         "customer_id", "position", "rfm_score", "stock_code", "description", "predicted_rating"
     )
+
+
+def _with_short_rating(documents: DataFrame) -> DataFrame:
+    rating = F.bround(F.coalesce("predicted_rating", F.lit(0.0)), RATING_DECIMALS)
+    return documents.withColumn("predicted_rating", rating)

@@ -26,7 +26,11 @@ PAYLOAD_NAMES = {
 
 # Senders write the customer as 17, 17.0 or "17", so it is read as text first.
 _PAYLOAD_TYPES = {field.name: field.dataType for field in SOLD_LINE} | {"customer_id": STRING}
-_WRITE_OPTIONS = {"timestampFormat": MESSAGE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
+_WRITE_OPTIONS = {
+    "timestampFormat": MESSAGE_TIME_FORMAT,
+    "timeZone": "UTC",
+    "ignoreNullFields": "true",
+}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -38,7 +42,9 @@ def encode_messages(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame, columns: Sequence[str] = tuple(PAYLOAD_NAMES)) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, columns: Sequence[str] = tuple(PAYLOAD_NAMES)
+) -> DataFrame:
     """Add the named columns of the sold line in ``msg_value``, and ``well_formed``.
 
     A missing or wrongly typed field is null. If the value is not exactly one JSON object, all are

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import any_of, random_share
-from tillworks.operators.ranking import number_rows
+from tillworks.functions.columns import random_share
+from tillworks.operators.ranking import rows_at_shares
 
 MEASURES = ("recency", "frequency", "monetary")
 SHARES = (0.25, 0.5, 0.75)
@@ -27,31 +27,27 @@ SAMPLE_SIZE = 100_000
 
 def quartile(measure: str) -> Column:
     """A customer's quartile in ``measure``, on rows to which the edges are attached."""
-    key = _sort_key(measure)
-    edges_below = sum((F.col(f"{measure}_edges")[i] < key).cast("int") for i in range(len(SHARES)))
+    key, edges = _sort_key(measure), F.col(f"{measure}_edges")
+    edges_below = sum((F.get(edges, i) < key).cast("int") for i in range(len(SHARES)))
     return F.when(F.col(measure).isNotNull(), 1 + edges_below)
 
 
 def exact_edges(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The edges of all measures, in one row per group, from one distributed sort."""
-    entries = (F.struct(F.lit(i).alias("measure"), _sort_key(name).alias("key")) for i, name in enumerate(MEASURES))
+    """The edges of all measures, in one row for each of a few groups, from one distributed sort."""
+    keys = F.posexplode(F.array(*map(_sort_key, MEASURES))).alias("measure", "key")
     stacked = (
-        measures.select(*within, "customer_id", F.inline(F.array(*entries)))
+        measures.select(*within, "customer_id", keys)
         .select(*within, "measure", "key.*", "customer_id")
-        .where(F.col("value").isNotNull())
+        .dropna(subset=["value"])
     )
-    numbered = number_rows(stacked, ["value", "customer_id"], within=[*within, "measure"])
-    is_edge = [F.col("row_index") == F.floor((F.col("row_count") - 1) * share) for share in SHARES]
+    # Sorting by customer as well lets a value that very many customers share span several ranges.
+    edges = rows_at_shares(stacked, ["value", "customer_id"], SHARES, [*within, "measure"])
 
-    def edges_of(index: int) -> Column:
+    def edges_of(index: int, name: str) -> Column:
         key = F.when(F.col("measure") == index, F.struct("value", "tiebreak"))
-        return F.array(*(F.max(F.when(condition, key)) for condition in is_edge))
+        return F.sort_array(F.collect_list(key)).alias(f"{name}_edges")
 
-    return (
-        numbered.where(any_of(is_edge))
-        .groupBy(*within)
-        .agg(*(edges_of(i).alias(f"{name}_edges") for i, name in enumerate(MEASURES)))
-    )
+    return edges.groupBy(*within).agg(*(edges_of(*measure) for measure in enumerate(MEASURES)))
 
 
 def approximate_edges(

@@ -1,8 +1,11 @@
 """Ranking without sending a whole table, or a whole group, to one task."""
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillworks.workspace import materialize
@@ -25,12 +28,50 @@ def top_k(rows: DataFrame, k: int, order: Ordering, within: Sequence[str] = ())
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def number_rows(rows: DataFrame, order: Ordering, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_index``, from 0 without gaps, and ``row_count``, over a table or large groups.
+def number_rows(rows: DataFrame, order: Ordering) -> DataFrame:
+    """Add ``row_index``, from 0 without gaps. The result is a written table, cheap to read again.
 
     The rows are sorted into evenly filled ranges and numbered within each. Only the ranges' sizes
-    then meet in one place, to tell each range where it starts. ``order`` must leave no ties and
-    the group keys must not be null.
+    then meet in one place, to tell each range where it starts.
+    """
+    ranged, spans = _sort_into_ranges(rows, order)
+    shifts = np.zeros(spans[-1]["_range"] + 1 if spans else 1, dtype=np.int64)
+    rows_before = 0
+    for span in spans:
+        shifts[span["_range"]] = rows_before - span.first_serial
+        rows_before += span.size
+    row_index = F.col("_serial") + F.get(F.lit(shifts), "_range")
+    return ranged.select(*rows.columns, row_index.alias("row_index"))
+
+
+def rows_at_shares(
+    rows: DataFrame, order: Ordering, shares: Sequence[float], within: Sequence[str]
+) -> DataFrame:
+    """For each share, the row at index ``floor(share * (n - 1))`` of every group of ``n`` rows.
+
+    Groups may be of any size, but must be few. A row that several shares hit is repeated.
+    """
+    ranged, spans = _sort_into_ranges(rows, order, within)
+    serials = []
+    for _, group in groupby(spans, key=lambda span: [span[name] for name in within]):
+        own_spans = list(group)
+        last_index = sum(span.size for span in own_spans) - 1
+        serials += [_serial_at(own_spans, math.floor(share * last_index)) for share in shares]
+    return (
+        ranged.where(F.col("_serial").isin(serials))
+        .withColumn("_wanted", F.explode(F.lit(np.array(serials, dtype=np.int64))))
+        .where(F.col("_serial") == F.col("_wanted"))
+        .select(*rows.columns)
+    )
+
+
+def _sort_into_ranges(
+    rows: DataFrame, order: Ordering, within: Sequence[str] = ()
+) -> tuple[DataFrame, list[Row]]:
+    """The sorted rows with a ``_serial`` that counts up within each ``_range``, and their spans.
+
+    A span is one group's part of one range, so there are fewer than groups plus shuffle partitions.
+    The rows are written first because a recomputed sort would draw other ranges.
     """
     keys = [*within, *order]
     ranged = materialize(
@@ -38,17 +79,15 @@ def number_rows(rows: DataFrame, order: Ordering, within: Sequence[str] = ()) ->
         .sortWithinPartitions(*keys)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = ranged.groupBy(*within, "_range").agg(
+    spans = ranged.groupBy(*within, "_range").agg(
         F.count("*").alias("size"), F.min("_serial").alias("first_serial")
     )
-    group = Window.partitionBy(*within)
-    rows_before = F.sum("size").over(group.orderBy("_range")) - F.col("size")
-    starts = sizes.select(
-        *within,
-        "_range",
-        (rows_before - F.col("first_serial")).alias("_shift"),
-        F.sum("size").over(group).alias("row_count"),
-    )
-    return ranged.join(starts, [*within, "_range"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias("row_index"), "row_count"
-    )
+    return ranged, sorted(spans.collect(), key=lambda span: span.first_serial)
+
+
+def _serial_at(spans: Sequence[Row], index: int) -> int:
+    for span in spans:
+        if index < span.size:
+            return span.first_serial + index
+        index -= span.size
+    raise ValueError("a share must lie between 0 and 1")

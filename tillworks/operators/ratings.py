@@ -13,6 +13,7 @@ from tillworks.functions.columns import random_share
 from tillworks.functions.numbers import sum_counts
 from tillworks.operators.joins import attach_summary
 from tillworks.operators.ranking import number_rows
+from tillworks.parallelism import concurrently
 from tillworks.workspace import materialize
 
 TRAIN_SHARE = 0.8
@@ -53,11 +54,13 @@ class RatingMatrix:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Index ``(customer_id, stock_code, rating)`` rows, which are computed only once."""
-        ratings = materialize(ratings)
-        customers = materialize(dense_index(ratings, "customer_id", "user_idx").drop("interactions"))
-        products = materialize(dense_index(ratings, "stock_code", "item_idx").drop("interactions"))
-        return cls(ratings, customers, products)
+        """Index a table of ``(customer_id, stock_code, rating)`` rows that is cheap to reread."""
+        customers, products = concurrently(
+            ratings.sparkSession,
+            lambda: dense_index(ratings, "customer_id", "user_idx"),
+            lambda: dense_index(ratings, "stock_code", "item_idx"),
+        )
+        return cls(ratings, customers.drop("interactions"), products.drop("interactions"))
 
     @property
     def indexed(self) -> DataFrame:
@@ -68,10 +71,6 @@ class RatingMatrix:
             .select("customer_id", "stock_code", "user_idx", "item_idx", "rating")
         )
 
-    def where(self, condition: Column) -> "RatingMatrix":
-        """The ratings that meet the condition, under the same indexes."""
-        return RatingMatrix(self.ratings.where(condition), self.customers, self.products)
-
 
 def is_training(share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> Column:
     """Whether a pair is drawn for training. The draw is a hash, so it never changes for a pair."""
@@ -99,7 +98,9 @@ def baseline_errors(ratings: DataFrame) -> DataFrame:
 def _leave_one_out_errors(ratings: DataFrame, predictor: str, *group: str) -> DataFrame:
     rating, pairs = F.col("rating"), F.col("pairs")
     tally = ratings.groupBy(*group, "rating").agg(F.count("*").alias("pairs"))
-    totals = tally.groupBy(*group).agg(F.sum(pairs).alias("size"), F.sum(rating * pairs).alias("total"))
+    totals = tally.groupBy(*group).agg(
+        F.sum(pairs).alias("size"), F.sum(rating * pairs).alias("total")
+    )
     error = rating - F.try_divide(F.col("total") - rating, F.col("size") - 1)
     scored = sum_counts(F.when(error.isNotNull(), pairs))
     return attach_summary(tally, totals, group).agg(

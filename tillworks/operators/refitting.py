@@ -1,45 +1,35 @@
-"""Fitting from given product vectors: folding in new customers, and retraining from a warm start.
-
-MLlib's ALS always starts from random vectors, so these two jobs alternate the least squares steps
-themselves. The ratings are laid out once, in blocks of customers. In each step the blocks receive
-the vectors they need and return sums of fixed size (see ``kernels.least_squares``), so a product
-that a third of all customers rated costs one row per block.
-"""
+"""Fitting from given product vectors, which MLlib's ALS cannot do: fold-in and warm starts."""
 
 import math
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import hash_bucket
+from tillworks.functions.columns import random_share
 from tillworks.functions.numbers import sum_amounts, sum_counts
-from tillworks.kernels import least_squares
+from tillworks.operators.als_settings import STANDARD, AlsSettings
 from tillworks.operators.factor_model import FactorModel
-from tillworks.operators.joins import shuffle_width
-from tillworks.operators.training import AlsSettings
-from tillworks.schemas import VECTOR
-from tillworks.workspace import materialize
-
-RATINGS_PER_BLOCK = 1_000_000
-MIN_RATINGS_PER_BLOCK = 40_000
+from tillworks.operators.rating_blocks import CUSTOMER, PRODUCT, RATINGS_PER_BLOCK, RatingBlocks
+from tillworks.schemas import BIGINT, DOUBLE, INT, VECTOR, record
+from tillworks.workspace import materialize, materialize_and_measure
 
-_CUSTOMER, _PRODUCT = "customer_id", "stock_code"
-_KEY_FIELDS = {_CUSTOMER: "customer_id bigint", _PRODUCT: "stock_code string"}
+FIT_HISTORY = record(iteration=INT, ratings=BIGINT, rmse=DOUBLE, objective=DOUBLE)
 
 
 def fold_in(
     ratings: DataFrame,
     model: FactorModel,
-    settings: AlsSettings = AlsSettings(),
+    settings: AlsSettings = STANDARD,
     block_size: int = RATINGS_PER_BLOCK,
 ) -> DataFrame:
     """The best non-negative vector, and its ``loss``, for each customer whom the model lacks."""
-    newcomers = ratings.join(model.customers, _CUSTOMER, "left_anti")
-    blocked = materialize(_in_blocks(newcomers, model.products, block_size))
-    moments = _Blocks(blocked).moments(_CUSTOMER, model.products)
-    return _solve(moments, _CUSTOMER, settings).select(
-        _CUSTOMER,
+    _require_explicit(settings)
+    newcomers = ratings.join(model.customers, CUSTOMER, "left_anti")
+    usable = newcomers.join(model.products, PRODUCT, "left_semi")
+    blocks = RatingBlocks(usable, settings, block_size)
+    return blocks.solve_customers(blocks.rated_products().join(model.products, PRODUCT)).select(
+        CUSTOMER,
         "ratings",
         (F.col("squared_error") + F.col("own_penalty")).alias("loss"),
         F.col("features").cast(VECTOR),
@@ -49,115 +39,53 @@ def fold_in(
 def warm_start(
     ratings: DataFrame,
     products: DataFrame,
-    settings: AlsSettings = AlsSettings(),
+    settings: AlsSettings = STANDARD,
     block_size: int = RATINGS_PER_BLOCK,
 ) -> tuple[FactorModel, DataFrame]:
     """Retrain from the product vectors; return the model and its fit after every iteration.
 
-    Ratings of other products are left out. Each iteration's vectors are written to the workspace,
-    so a lost executor costs at most one iteration.
+    Ratings of other products are left out.
     """
-    if settings.iterations < 1:
-        raise ValueError("a warm start needs at least one iteration")
-    blocked = materialize(_in_blocks(ratings, products, block_size))
-    whole, split = _Blocks(blocked.where(~F.col("split"))), _Blocks(blocked.where("split"))
-    any_split = not split.ratings.isEmpty()
+    _require_explicit(settings)
+    usable = ratings.join(products, PRODUCT, "left_semi")
+    with RatingBlocks(usable, settings, block_size).cached() as blocks:
+        return _alternate(blocks, blocks.rated_products().join(products, PRODUCT))
+
+
+def random_start(
+    ratings: DataFrame, settings: AlsSettings = STANDARD, block_size: int = RATINGS_PER_BLOCK
+) -> FactorModel:
+    """Train from seeded random product vectors of about unit length."""
+    scale = math.sqrt(3 / settings.rank)
+    draws = F.transform(
+        F.sequence(F.lit(1), F.lit(settings.rank)),
+        lambda axis: random_share(settings.seed, PRODUCT, axis) * scale,
+    )
+    with RatingBlocks(ratings, settings, block_size).cached() as blocks:
+        model, _ = _alternate(blocks, blocks.rated_products().withColumn("features", draws))
+    return model
+
+
+def _alternate(blocks: RatingBlocks, products: DataFrame) -> tuple[FactorModel, DataFrame]:
+    """Every iteration's vectors are written, so a lost executor costs at most one iteration."""
+    # Every rating belongs to one product, so the products' losses add up to the whole objective.
+    losses = F.col("squared_error") + F.col("own_penalty") + F.col("partner_penalty")
+    summary = {
+        "ratings": sum_counts(F.col("ratings")),
+        "rmse": F.sqrt(F.sum("squared_error") / F.sum("ratings")),
+        "objective": sum_amounts(losses),
+    }
     history = []
-    whole.ratings.persist()
-    try:
-        for iteration in range(1, settings.iterations + 1):
-            previous, moments = products, whole.relayed_moments(products, settings)
-            if any_split:
-                large_customers = _solve(split.moments(_CUSTOMER, products), _CUSTOMER, settings)
-                moments = moments.unionByName(split.moments(_PRODUCT, large_customers))
-            products = materialize(_solve(moments, _PRODUCT, settings))
-            history.append(_fit_summary(products, iteration))
-    finally:
-        whole.ratings.unpersist()
-    customers = _solve(_Blocks(blocked).moments(_CUSTOMER, previous), _CUSTOMER, settings)
+    for iteration in range(1, blocks.settings.iterations + 1):
+        previous = products
+        products, fit = materialize_and_measure(blocks.iterate(products), **summary)
+        history.append({"iteration": iteration, **fit.asDict()})
     features = F.col("features").cast(VECTOR)
-    model = FactorModel(customers.select(_CUSTOMER, features), products.select(_PRODUCT, features))
-    return model, reduce(DataFrame.unionByName, history)
-
-
-class _Blocks:
-    """Ratings with a ``block`` number, and for each side the list of blocks that need a vector."""
-
-    def __init__(self, ratings: DataFrame) -> None:
-        self.ratings = _by_block(ratings.select("block", _CUSTOMER, _PRODUCT, "rating"))
-        self._routes: dict[str, DataFrame] = {}
-
-    def moments(self, owner: str, partners: DataFrame) -> DataFrame:
-        """The partial moments of the customers or products, given the other side's vectors."""
-        partner = _PRODUCT if owner == _CUSTOMER else _CUSTOMER
-        return self._apply(least_squares.moment_builder(owner, partner), partners, partner, owner)
-
-    def relayed_moments(self, products: DataFrame, settings: AlsSettings) -> DataFrame:
-        """The products' partial moments after refitting the customers inside their blocks."""
-        relay = least_squares.relay_builder(_CUSTOMER, _PRODUCT, settings.regularisation)
-        return self._apply(relay, products, _PRODUCT, _PRODUCT)
-
-    def _apply(
-        self, function: least_squares.BlockFunction, vectors: DataFrame, key: str, result_key: str
-    ) -> DataFrame:
-        if key not in self._routes:
-            self._routes[key] = materialize(self.ratings.select("block", key).distinct())
-        routed = self._routes[key].join(vectors.select(key, "features"), key)
-        return (
-            self.ratings.groupBy("block")
-            .cogroup(_by_block(routed).groupBy("block"))
-            .applyInArrow(function, f"{_KEY_FIELDS[result_key]}, ratings bigint, moments array<double>")
-        )
-
-
-def _by_block(rows: DataFrame) -> DataFrame:
-    placed = rows.repartitionById(shuffle_width(rows.sparkSession), "block")
-    return placed.sortWithinPartitions("block")
+    customers = materialize(blocks.solve_customers(previous).select(CUSTOMER, features))
+    model = FactorModel(customers, products.select(PRODUCT, features))
+    return model, products.sparkSession.createDataFrame(pa.Table.from_pylist(history), FIT_HISTORY)
 
 
-def _in_blocks(ratings: DataFrame, products: DataFrame, block_size: int) -> DataFrame:
-    """The ratings of known products, each with its customer's ``block``.
-
-    A customer who would take up more than half a block is ``split`` over several by product.
-    """
-    known = materialize(ratings.join(products, _PRODUCT, "left_semi"))
-    count, cores = known.count(), ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(count / block_size), min(cores, count // MIN_RATINGS_PER_BLOCK))
-    large = (
-        known.groupBy(_CUSTOMER)
-        .agg(F.ceil(2 * F.count("*") / block_size).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    part = hash_bucket(F.col("parts"), _PRODUCT)
-    return known.join(large, _CUSTOMER, "left").select(
-        hash_bucket(blocks, _CUSTOMER, part).alias("block"),
-        _CUSTOMER,
-        _PRODUCT,
-        "rating",
-        F.col("parts").isNotNull().alias("split"),
-    )
-
-
-def _solve(moments: DataFrame, owner: str, settings: AlsSettings) -> DataFrame:
-    if settings.implicit or settings.regularisation <= 0:
-        raise ValueError("refitting needs explicit ratings and a positive regularisation")
-    return (
-        moments.repartition(shuffle_width(moments.sparkSession), owner)
-        .sortWithinPartitions(owner)
-        .mapInArrow(
-            least_squares.solver(owner, settings.regularisation),
-            f"{_KEY_FIELDS[owner]}, ratings bigint, features array<double>, "
-            "squared_error double, own_penalty double, partner_penalty double",
-        )
-    )
-
-
-def _fit_summary(products: DataFrame, iteration: int) -> DataFrame:
-    """Every rating belongs to one product, so the products' losses add up to the whole objective."""
-    objective = F.col("squared_error") + F.col("own_penalty") + F.col("partner_penalty")
-    return products.agg(
-        F.lit(iteration).alias("iteration"),
-        sum_counts(F.col("ratings")).alias("ratings"),
-        F.sqrt(F.sum("squared_error") / F.sum("ratings")).alias("rmse"),
-        sum_amounts(objective).alias("objective"),
-    )
+def _require_explicit(settings: AlsSettings) -> None:
+    if settings.implicit:
+        raise ValueError("losses are reported only for explicit ratings")

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import sum_amounts
-from tillworks.functions.times import message_time, whole_days_between
+from tillworks.functions.times import instant, message_time, whole_days_between
 from tillworks.operators import quartiles
 from tillworks.operators.joins import attach_summary
 from tillworks.operators.ranking import LIST_LENGTH, top_k
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize_and_measure
 
 MONETARY_DECIMALS = 4
 HISTOGRAM_BINS = 12
@@ -44,21 +44,26 @@ def customer_totals(documents: DataFrame) -> DataFrame:
     return combine_totals(invoice_totals(documents).withColumn("frequency", counts_once))
 
 
-def measures_from_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``recency``, against the latest sale in all totals or in each group, and fix decimals."""
-    latest = totals.groupBy(*within).agg(F.max("last_purchase").alias("_latest"))
-    return (
-        attach_summary(totals.dropna(subset=["customer_id"]), latest, within)
-        .withColumn("recency", whole_days_between(F.col("last_purchase"), F.col("_latest")))
-        .withColumn("monetary", F.round("monetary", MONETARY_DECIMALS))
-        .drop("_latest")
+def measures_against(totals: DataFrame, latest_sale: Column) -> DataFrame:
+    """The totals of real customers, with their ``recency`` and a rounded monetary value."""
+    return totals.dropna(subset=["customer_id"]).withColumns(
+        {
+            "recency": whole_days_between(F.col("last_purchase"), latest_sale),
+            "monetary": F.round("monetary", MONETARY_DECIMALS),
+        }
     )
 
 
+def measures_from_totals(totals: DataFrame) -> DataFrame:
+    """The measures against the latest sale among the totals, which are computed only once."""
+    totals, seen = materialize_and_measure(totals, latest=F.max(F.unix_micros("last_purchase")))
+    return measures_against(totals, instant(seen.latest))
+
+
 def customer_measures(documents: DataFrame) -> DataFrame:
     """The three measures of every customer, from one pass over the sales store."""
-    totals = materialize(customer_totals(documents))
-    return measures_from_totals(totals).select("customer_id", *quartiles.MEASURES)
+    measures = measures_from_totals(customer_totals(documents))
+    return measures.select("customer_id", *quartiles.MEASURES)
 
 
 def score_customers(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -77,8 +82,9 @@ def _with_scores(measures: DataFrame, edges: DataFrame, within: Sequence[str] =
         "f_score": quartiles.quartile("frequency"),
         "m_score": quartiles.quartile("monetary"),
     }
+    # The edges are nine values for each of a few groups.
     return (
-        attach_summary(measures, edges, within)
+        attach_summary(measures, F.broadcast(edges) if within else edges, within)
         .withColumns(scores)
         .select(
             *measures.columns,
@@ -92,7 +98,8 @@ def _with_scores(measures: DataFrame, edges: DataFrame, within: Sequence[str] =
 def best_customers(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The customers with the highest total score; ties go to the smaller id."""
     totals = scores.select("customer_id", "rfm_score")
-    return top_k(totals, k, [F.desc("rfm_score"), "customer_id"]).select("position", *totals.columns)
+    best = top_k(totals, k, [F.desc("rfm_score"), "customer_id"])
+    return best.select("position", *totals.columns)
 
 
 def score_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -108,7 +115,8 @@ def score_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     low, width, this_bin = F.col("low"), F.col("width"), F.col("bin")
 
     def falls_here(entry: Column) -> Column:
-        return F.least(F.floor((entry.rfm_score - low) * bins / width), F.lit(bins - 1)) == this_bin
+        own_bin = F.floor((entry.rfm_score - low) * bins / width)
+        return F.least(own_bin, F.lit(bins - 1)) == this_bin
 
     customers = F.aggregate(
         F.filter("tally", falls_here), F.lit(0).cast("bigint"), lambda n, entry: n + entry.customers

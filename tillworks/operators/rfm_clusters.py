@@ -5,9 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import attach_summary
 from tillworks.operators.quartiles import MEASURES
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, materialize_and_count
 
 CLUSTERS = 4
 MAX_ITERATIONS = 100
@@ -24,11 +23,12 @@ def cluster_customers(measures: DataFrame, k: int = CLUSTERS, seed: int = 42) ->
     The measures are heavily skewed, so they are compared as standardised logarithms. Customers
     without a recency are left out.
     """
-    labelled = _label(materialize(_with_axes(measures.dropna(subset=["recency"]))), k, seed)
+    labelled = materialize(_label(_with_axes(measures.dropna(subset=["recency"])), k, seed))
     means = labelled.groupBy("label").agg(
         F.avg("monetary").alias("mean_spend"), *(F.avg(a).alias(f"mean_{a}") for a in _AXES)
     )
-    clusters = means.withColumn("cluster", F.row_number().over(Window.orderBy("mean_spend", "label")) - 1)
+    by_spend = Window.orderBy("mean_spend", "label")
+    clusters = means.withColumn("cluster", F.row_number().over(by_spend) - 1)
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES))
     # There is one row per cluster, so at most k are broadcast.
     return labelled.join(F.broadcast(clusters), "label").select(
@@ -38,34 +38,34 @@ def cluster_customers(measures: DataFrame, k: int = CLUSTERS, seed: int = 42) ->
 
 def _with_axes(measures: DataFrame) -> DataFrame:
     logs = {axis: F.log1p(F.greatest(name, F.lit(0))) for axis, name in zip(_AXES, MEASURES)}
-    spread = measures.agg(
+    spreads = measures.agg(
         *(
-            F.struct(
-                F.avg(log).alias("mean"),
-                F.when(F.min(log) < F.max(log), F.stddev_pop(log)).alias("deviation"),
-            ).alias(axis)
-            for axis, log in logs.items()
+            F.array(F.avg(log), F.when(F.min(log) < F.max(log), F.stddev_pop(log)))
+            for log in logs.values()
         )
-    )
-    return attach_summary(measures, spread).withColumns(
+    ).first()
+    return measures.withColumns(
         {
-            axis: F.coalesce((log - F.col(axis).mean) / F.col(axis).deviation, F.lit(0.0))
-            for axis, log in logs.items()
+            axis: (log - mean) / deviation if deviation else F.lit(0.0)
+            for (axis, log), (mean, deviation) in zip(logs.items(), spreads)
         }
     )
 
 
 def _label(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add a ``label`` that splits the points into ``k`` non-empty clusters, if there are enough."""
-    distinct = materialize(points.groupBy(*_AXES).agg(F.count("*").alias("weight")))
-    if distinct.count() <= k:
+    """Add a ``label`` that splits the points into ``k`` non-empty clusters, if they suffice."""
+    weighted = points.groupBy(*_AXES).agg(F.count("*").alias("weight"))
+    distinct, count = materialize_and_count(weighted)
+    if count <= k:
         own_label = F.row_number().over(Window.orderBy(*_AXES)).alias("label")
         return points.join(distinct.select(*_AXES, own_label), _AXES)
 
     features = array_to_vector(F.array(*_AXES))
-    kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", predictionCol="label")
+    kmeans = KMeans(
+        k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", predictionCol="label"
+    )
     for start in range(MAX_STARTS):
         model = kmeans.setSeed(seed + start).fit(distinct.withColumn("features", features))
         if all(model.summary.clusterSizes):
-            return model.transform(points.withColumn("features", features))
+            return model.transform(points.withColumn("features", features)).drop("features")
     raise RuntimeError(f"k-means left a cluster empty in each of {MAX_STARTS} starts")

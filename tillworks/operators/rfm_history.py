@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import sum_amounts
-from tillworks.functions.times import month_label, months_until
+from tillworks.functions.times import month_label
 from tillworks.operators import rfm
 from tillworks.operators.joins import attach_summary
+from tillworks.operators.quartiles import MEASURES
 from tillworks.operators.sales import dated_sales
+from tillworks.parallelism import shuffle_width
 from tillworks.schemas import BIGINT, CUSTOMER_TOTALS, STRING, record
 from tillworks.sources.tables import BatchTable, UpsertTable
 from tillworks.workspace import materialize
@@ -15,13 +17,14 @@ from tillworks.workspace import materialize
 
 def month_end_scores(documents: DataFrame) -> DataFrame:
     """Every customer's scores as they stood at the end of each month that has a sale."""
-    measures = rfm.measures_from_totals(_month_end_totals(documents), within=["month"])
-    return rfm.score_customers(materialize(measures.drop("last_purchase")), within=["month"])
+    measures = rfm.measures_against(_month_end_totals(documents), F.col("latest_sale"))
+    return rfm.score_customers(measures.select("month", "customer_id", *MEASURES), ["month"])
 
 
 def score_migration(documents: DataFrame) -> DataFrame:
-    """Per month, how many customers moved from one total score to another; newcomers come from 0."""
-    previous = F.lag("rfm_score", default=0).over(Window.partitionBy("customer_id").orderBy("month"))
+    """Per month, the customers who moved from one total score to another; newcomers from 0."""
+    history = Window.partitionBy("customer_id").orderBy("month")
+    previous = F.lag("rfm_score", default=0).over(history)
     return (
         month_end_scores(documents)
         .select("month", previous.alias("from_score"), F.col("rfm_score").alias("to_score"))
@@ -32,16 +35,23 @@ def score_migration(documents: DataFrame) -> DataFrame:
 
 
 def _month_end_totals(documents: DataFrame) -> DataFrame:
-    """Running totals from one pass over the store, repeated through a customer's idle months."""
+    """Running totals from one pass over the store, repeated through a customer's idle months.
+
+    Only months in which anything was sold are filled in, so a stray date in a far year adds one
+    row per customer and not thousands.
+    """
     active = materialize(_totals_after_active_months(documents))
-    months = active.select("month").distinct()
-    calendar_end = months.agg(F.add_months(F.max("month"), 1).alias("calendar_end"))
-    until = F.coalesce("next_active_month", "calendar_end")
-    return (
-        attach_summary(active, calendar_end)
-        .withColumn("month", F.explode(months_until(F.col("month"), until)))
-        .join(months, "month", "left_semi")
-        .select("month", *CUSTOMER_TOTALS.names)
+    calendar = (
+        active.groupBy("month")
+        .agg(F.max("last_purchase").alias("latest_sale"))
+        .agg(F.sort_array(F.collect_list(F.struct("month", "latest_sale"))).alias("calendar"))
+    )
+    first = F.array_position("calendar.month", F.col("month"))
+    following = F.array_position("calendar.month", F.col("next_active_month"))
+    length = F.coalesce(following, F.size("calendar") + 1) - first
+    unchanged_through = F.slice("calendar", first.cast("int"), length.cast("int"))
+    return attach_summary(active, materialize(calendar)).select(
+        *CUSTOMER_TOTALS.names, F.inline(unchanged_through)
     )
 
 
@@ -49,18 +59,19 @@ def _totals_after_active_months(documents: DataFrame) -> DataFrame:
     # Both windows hold at most one row per month.
     invoice = Window.partitionBy("customer_id", "invoice_no")
     history = Window.partitionBy("customer_id").orderBy("month")
-    opens_invoice = F.col("invoice_no").isNotNull() & (F.col("month") == F.min("month").over(invoice))
+    is_first_month = F.col("month") == F.min("month").over(invoice)
     return (
         dated_sales(documents)
         .groupBy("customer_id", "invoice_no", "month")
         .agg(F.max("sold_at").alias("sold_at"), sum_amounts(F.col("total_amount")).alias("amount"))
-        .withColumn("opens_invoice", opens_invoice)
+        .withColumn("opens_invoice", F.col("invoice_no").isNotNull() & is_first_month)
         .groupBy("customer_id", "month")
         .agg(
             F.max("sold_at").alias("sold_at"),
             F.count_if("opens_invoice").alias("invoices"),
             F.sum("amount").alias("amount"),
         )
+        .repartition(shuffle_width(documents.sparkSession), "customer_id")
         .select(
             "customer_id",
             "month",
@@ -92,13 +103,15 @@ class CustomerLedger:
         keys = self._invoices.schema.names
         counted = self._invoices.read(as_of=batch_id - 1)
         unseen = invoices.dropna(subset=keys).join(counted, keys, "left_anti")
+        self._invoices.append(unseen, batch_id)
         additions = (
-            self._invoices.append(unseen, batch_id)
+            self._invoices.read_batch(batch_id)
             .withColumn("frequency", F.lit(1))
             .unionByName(invoices, allowMissingColumns=True)
             .withColumns(dict.fromkeys(["first_batch", "last_batch"], F.lit(batch_id)))
         )
-        saved = self._totals.read_matching(invoices.select("customer_id").distinct())
+        buyers = invoices.select("customer_id").distinct()
+        saved = self._totals.read_matching(buyers, as_of=batch_id - 1)
         merged = rfm.combine_totals(
             saved.unionByName(additions, allowMissingColumns=True),
             F.min("first_batch").alias("first_batch"),
@@ -107,7 +120,7 @@ class CustomerLedger:
         self._totals.upsert(merged, batch_id)
 
     def measures(self) -> DataFrame:
-        """Every customer's measures, with a ``status`` that says what the last batch did to them."""
+        """Every customer's measures, with a ``status`` for what the last batch did to them."""
         last_batch = F.lit(self._totals.last_batch_id())
         status = (
             F.when(F.col("first_batch") == last_batch, "new")

@@ -63,5 +63,7 @@ def _copies_on_each_side(topic_lines: DataFrame, documents: DataFrame) -> DataFr
     return (
         sent.unionByName(stored)
         .groupBy(*SOLD_LINE.names)
-        .agg(F.count_if(~F.col("stored")).alias("messages"), F.count_if("stored").alias("documents"))
+        .agg(
+            F.count_if(~F.col("stored")).alias("messages"), F.count_if("stored").alias("documents")
+        )
     )

@@ -1,115 +1,173 @@
-"""Training and testing the recommender with MLlib's alternating least squares (ALS)."""
+"""Training the recommender, and testing it on ratings and purchases that it has not seen."""
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
-from pyspark import inheritable_thread_target
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import MICROS_PER_DAY, micros_between
+from tillworks.functions.times import MICROS_PER_DAY
+from tillworks.operators import refitting
+from tillworks.operators.als_settings import IMPLICIT, SEARCH_GRID, STANDARD, AlsSettings
 from tillworks.operators.factor_model import FactorModel, rmse
-from tillworks.operators.joins import attach_summary
 from tillworks.operators.ranking import LIST_LENGTH
 from tillworks.operators.ratings import RatingMatrix, is_training, rate_purchases, with_side
-from tillworks.schemas import CUSTOMER_FACTORS, PRODUCT_FACTORS
+from tillworks.parallelism import concurrently, task_count
+from tillworks.schemas import (
+    BIGINT,
+    BOOLEAN,
+    CUSTOMER_FACTORS,
+    DOUBLE,
+    INT,
+    PRODUCT_FACTORS,
+    record,
+)
 from tillworks.sources.tables import empty_table
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, materialize_and_count, materialize_and_measure
 
-MIN_RATINGS_PER_BLOCK = 25_000
+MIN_RATINGS_PER_BLOCK = 40_000
 MAX_RATINGS_PER_BLOCK = 5_000_000
-CHECKPOINT_INTERVAL = 5
+CHECKPOINT_INTERVAL = 6
 BACKTEST_DAYS = 90
 
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """The recommender's parameters. Vectors are always non-negative.
-
-    With ``implicit`` feedback a purchase counts with confidence ``1 + confidence * rating``.
-    ``blocks`` sets the parallelism; by default it follows the number of ratings.
-    """
-
-    rank: int = 20
-    iterations: int = 10
-    regularisation: float = 0.01
-    implicit: bool = False
-    confidence: float = 0.01
-    seed: int = 42
-    blocks: int | None = None
-
-
-SEARCH_GRID = tuple(
-    AlsSettings(rank=rank, regularisation=regularisation)
-    for rank in (10, 20)
-    for regularisation in (0.01, 0.1, 1.0)
+SEARCH_RESULT = record(
+    setting=INT,
+    model_rank=INT,
+    regularisation=DOUBLE,
+    ratings=BIGINT,
+    train_ratings=BIGINT,
+    scored=BIGINT,
+    train_rmse=DOUBLE,
+    test_rmse=DOUBLE,
+    best=BOOLEAN,
 )
 
 
-def fit(matrix: RatingMatrix, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Train on all ratings of the matrix. Without ratings the model is empty."""
-    return _fit_triples(_triples(matrix), matrix, settings)
+class Trainer:
+    """Prepares ``(customer_id, stock_code, rating)`` rows once, for any number of fits.
+
+    Fits run on MLlib's ALS wherever it can hold the data. It needs 32-bit ids, and puts all ratings
+    of a product into one task. Once a best seller has more than ``block_limit`` buyers, the same
+    model is fitted by ``refitting.random_start`` instead, which has neither limit.
+    """
 
+    def __init__(self, ratings: DataFrame, block_limit: int = MAX_RATINGS_PER_BLOCK) -> None:
+        self.spark = ratings.sparkSession
+        self.ratings, self.size = materialize_and_count(ratings)
+        self._block_limit = block_limit
+        self._matrix = RatingMatrix.of(self.ratings) if self._suits_mllib() else None
+
+    def fit(self, settings: AlsSettings = STANDARD) -> FactorModel:
+        """Train on all the ratings. Without any, the model is empty."""
+        if self.size == 0:
+            return FactorModel(
+                empty_table(self.spark, CUSTOMER_FACTORS), empty_table(self.spark, PRODUCT_FACTORS)
+            )
+        if self._matrix is None:
+            return refitting.random_start(self.ratings, settings)
+        return self._fit_with_mllib(self._matrix, settings)
+
+    def _suits_mllib(self) -> bool:
+        def largest_group(key: str) -> int:
+            return self.ratings.groupBy(key).count().agg(F.max("count")).first()[0]
+
+        if not 0 < self.size < 2**31:
+            return False
+        return self.size <= self._block_limit or all(
+            largest_group(key) <= self._block_limit for key in ("stock_code", "customer_id")
+        )
 
-def holdout_predictions(matrix: RatingMatrix, settings: AlsSettings = AlsSettings()) -> DataFrame:
+    def _fit_with_mllib(self, matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
+        blocks = settings.blocks or task_count(
+            self.spark, self.size, MIN_RATINGS_PER_BLOCK, self._block_limit
+        )
+        fitted = ALS(
+            userCol="user_idx",
+            itemCol="item_idx",
+            rank=settings.rank,
+            maxIter=settings.iterations,
+            regParam=settings.regularisation,
+            implicitPrefs=settings.implicit,
+            alpha=settings.confidence,
+            seed=settings.seed,
+            nonnegative=True,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            checkpointInterval=CHECKPOINT_INTERVAL,
+        ).fit(matrix.indexed)
+
+        def under_own_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
+            key, number = index.columns
+            named = index.join(factors.toDF(number, "features"), number)
+            return materialize(named.select(key, "features"))
+
+        customers = partial(under_own_ids, fitted.userFactors, matrix.customers)
+        products = partial(under_own_ids, fitted.itemFactors, matrix.products)
+        return FactorModel(*concurrently(self.spark, customers, products))
+
+
+def holdout_predictions(ratings: DataFrame, settings: AlsSettings = STANDARD) -> DataFrame:
     """Train on the training side, predict both sides, and give every row the ``test_rmse``."""
-    model = fit(matrix.where(is_training()), settings)
-    predicted = materialize(model.predict(with_side(matrix.ratings)))
-    return attach_summary(predicted, predicted.agg(rmse(F.col("side") == "test").alias("test_rmse")))
+    ratings = materialize(ratings)
+    model = Trainer(ratings.where(is_training())).fit(settings)
+    predicted, error = materialize_and_measure(
+        model.predict(with_side(ratings)), test_rmse=rmse(F.col("side") == "test")
+    )
+    return predicted.withColumn("test_rmse", F.lit(error.test_rmse).cast(DOUBLE))
 
 
 def compare_settings(
-    matrix: RatingMatrix, grid: Sequence[AlsSettings] = SEARCH_GRID, parallel_fits: int = 3
+    ratings: DataFrame, grid: Sequence[AlsSettings] = SEARCH_GRID, parallel_fits: int = 3
 ) -> DataFrame:
     """Train each of the settings on the same split, and mark the one with the least test error."""
-    triples = _triples(matrix.where(is_training()))
-
-    def assess(number: int, settings: AlsSettings) -> DataFrame:
-        predicted = _fit_triples(triples, matrix, settings).predict(matrix.ratings)
-        return materialize(
-            predicted.agg(
-                F.lit(number).alias("setting"),
-                F.lit(settings.rank).alias("model_rank"),
-                F.lit(float(settings.regularisation)).alias("regularisation"),
-                F.count("*").alias("ratings"),
-                F.count_if(is_training()).alias("train_ratings"),
-                F.count(F.when(~is_training(), F.col("prediction"))).alias("scored"),
-                rmse(is_training()).alias("train_rmse"),
-                rmse(~is_training()).alias("test_rmse"),
-            )
-        )
+    ratings = materialize(ratings)
+    trainer = Trainer(ratings.where(is_training()))
+    measures = (
+        F.count("*").alias("ratings"),
+        F.count_if(is_training()).alias("train_ratings"),
+        F.count(F.when(~is_training(), F.col("prediction"))).alias("scored"),
+        rmse(is_training()).alias("train_rmse"),
+        rmse(~is_training()).alias("test_rmse"),
+    )
+
+    def assess(number: int, settings: AlsSettings) -> dict:
+        return {
+            "setting": number,
+            "model_rank": settings.rank,
+            "regularisation": settings.regularisation,
+            **trainer.fit(settings).predict(ratings).agg(*measures).first().asDict(),
+        }
 
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        in_session = inheritable_thread_target(triples.sparkSession)(assess)
-        results = list(pool.map(in_session, range(1, len(grid) + 1), grid))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("test_rmse"), "setting"))
-    is_best = (place == 1) & F.col("test_rmse").isNotNull()
-    return reduce(DataFrame.unionByName, results).withColumn("best", is_best)
+    trials = (partial(assess, *numbered) for numbered in enumerate(grid, 1))
+    results = concurrently(trainer.spark, *trials, at_once=parallel_fits)
+    tested = (result for result in results if result["test_rmse"] is not None)
+    best = min(tested, key=lambda result: result["test_rmse"], default=None)
+    marked = pa.Table.from_pylist([result | {"best": result is best} for result in results])
+    return trainer.spark.createDataFrame(marked, SEARCH_RESULT)
 
 
 def backtest(
     cleaned: DataFrame,
-    settings: AlsSettings = AlsSettings(implicit=True),
+    settings: AlsSettings = IMPLICIT,
     days: int = BACKTEST_DAYS,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Train on all but the last ``days``, and mark each listed product bought in those days."""
-    bought = materialize(
-        cleaned.groupBy("customer_id", "stock_code", "quantity").agg(
-            F.min("invoice_date").alias("first_time"), F.max("invoice_date").alias("last_time")
-        )
+    bought, seen = materialize_and_measure(
+        cleaned.withColumn("micros", F.unix_micros("invoice_date"))
+        .groupBy("customer_id", "stock_code", "quantity")
+        .agg(F.min("micros").alias("first_time"), F.max("micros").alias("last_time")),
+        latest=F.max("last_time"),
     )
-    bought = attach_summary(bought, bought.agg(F.max("last_time").alias("latest")))
-    horizon = days * MICROS_PER_DAY
-    past = bought.where(micros_between(F.col("first_time"), F.col("latest")) > horizon)
-    future = bought.where(micros_between(F.col("last_time"), F.col("latest")) <= horizon)
+    cutoff = F.lit(seen.latest).cast(BIGINT) - days * MICROS_PER_DAY
+    past = bought.where(F.col("first_time") < cutoff)
+    future = bought.where(F.col("last_time") >= cutoff)
     hits = future.select("customer_id", "stock_code", F.lit(True).alias("hit")).distinct()
     return (
-        fit(RatingMatrix.of(rate_purchases(past, count_lines=True)), settings)
+        Trainer(rate_purchases(past, count_lines=True))
+        .fit(settings)
         .recommend(k)
         .join(hits, ["customer_id", "stock_code"], "left")
         .select(
@@ -120,42 +178,3 @@ def backtest(
             F.col("hit").isNotNull().alias("hit"),
         )
     )
-
-
-def _triples(matrix: RatingMatrix) -> DataFrame:
-    """ALS reads its input several times, and after a lost executor must find it unchanged."""
-    return materialize(matrix.indexed.select("user_idx", "item_idx", "rating"))
-
-
-def _fit_triples(triples: DataFrame, matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
-    spark, ratings = triples.sparkSession, triples.count()
-    if ratings == 0:
-        return FactorModel(empty_table(spark, CUSTOMER_FACTORS), empty_table(spark, PRODUCT_FACTORS))
-    blocks = settings.blocks or _block_count(ratings, spark.sparkContext.defaultParallelism)
-    model = ALS(
-        userCol="user_idx",
-        itemCol="item_idx",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        alpha=settings.confidence,
-        seed=settings.seed,
-        nonnegative=True,
-        checkpointInterval=CHECKPOINT_INTERVAL,
-    ).setNumBlocks(blocks).fit(triples)
-
-    def under_own_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
-        key, number = index.columns
-        return materialize(index.join(factors.toDF(number, "features"), number).select(key, "features"))
-
-    return FactorModel(
-        under_own_ids(model.userFactors, matrix.customers),
-        under_own_ids(model.itemFactors, matrix.products),
-    )
-
-
-def _block_count(ratings: int, cores: int) -> int:
-    """One block per core, unless the blocks would be too small to pay or too large for memory."""
-    worthwhile = min(cores, math.ceil(ratings / MIN_RATINGS_PER_BLOCK))
-    return max(worthwhile, math.ceil(ratings / MAX_RATINGS_PER_BLOCK))

@@ -15,29 +15,37 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import every_bucket, hash_bucket, random_share
 from tillworks.kernels import scoring
 from tillworks.kernels.arrays import to_lists, to_matrix, unit_rows
-from tillworks.operators.joins import shuffle_width
 from tillworks.operators.ranking import top_k
+from tillworks.parallelism import concurrently, shuffle_width, task_count
 from tillworks.workspace import materialize
 
 MAX_CELLS = 8_192
 SAMPLE_PER_CELL = 50
 TRIAL_QUERIES = 300
+MIN_QUERIES_PER_TILE = 500
 
 _RESULT_COLUMNS = ("query_id", "position", "item_id", "score")
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """The most queries and items, on average, that one task multiplies at a time."""
+    """The most queries and items, on average, that one task multiplies at a time.
+
+    Up to ``exact_pairs`` pairs are scored in less time than it takes to draw up shortlists.
+    """
 
     queries: int = 16_000
     items: int = 32_000
+    exact_pairs: int = 200_000_000
+
+
+STANDARD_TILING = Tiling()
 
 
 def is_nonzero(vector: Column | str) -> Column:
@@ -51,17 +59,16 @@ def best_matches(
     k: int,
     cosine: bool = False,
     exclude: DataFrame | None = None,
-    tiling: Tiling = Tiling(),
+    tiling: Tiling = STANDARD_TILING,
 ) -> DataFrame:
     """The exact ``k`` best items of every query, skipping the ``(query_id, item_id)`` excluded.
 
     Both inputs are counted first, so pass tables that are cheap to read.
     """
-    item_blocks = max(1, math.ceil(items.count() / tiling.items))
-    query_blocks = max(
-        math.ceil(queries.count() / tiling.queries),
-        math.ceil(queries.sparkSession.sparkContext.defaultParallelism / item_blocks),
-    )
+    spark = queries.sparkSession
+    query_count, item_count = concurrently(spark, queries.count, items.count)
+    item_blocks = max(1, math.ceil(item_count / tiling.items))
+    query_blocks = task_count(spark, query_count, MIN_QUERIES_PER_TILE, tiling.queries)
     item_block = hash_bucket(item_blocks, "item_id").alias("item_block")
     tiled_items = items.select("*", item_block, every_bucket(query_blocks).alias("query_block"))
     tiled_queries = queries.select(
@@ -71,10 +78,13 @@ def best_matches(
     )
     if exclude is not None:
         known = exclude.join(items.select("item_id"), "item_id", "left_semi")
-        lists = known.groupBy("query_id", item_block).agg(F.collect_set("item_id").alias("excluded"))
+        lists = known.groupBy("query_id", item_block).agg(
+            F.collect_set("item_id").alias("excluded")
+        )
         tiled_queries = tiled_queries.join(lists, ["query_id", "item_block"], "left")
     tile = F.col("query_block") * item_blocks + F.col("item_block")
-    best = _score_tiles(tiled_queries, tiled_items, tile, k, cosine)
+    tasks = min(query_blocks * item_blocks, shuffle_width(spark))
+    best = _score_tiles(tiled_queries, tiled_items, tile, tasks, k, cosine)
     return best if item_blocks == 1 else _merge_tiles(best, k, cosine)
 
 
@@ -84,7 +94,7 @@ def approximate_matches(
     k: int,
     recall: float,
     cosine: bool = False,
-    tiling: Tiling = Tiling(),
+    tiling: Tiling = STANDARD_TILING,
     seed: int = 42,
 ) -> DataFrame:
     """``k`` good items of every query, of which about the share ``recall`` are among its best.
@@ -94,9 +104,8 @@ def approximate_matches(
     centre's own best ones. How nearly is measured on a sample of queries with exact answers.
     """
     directed = queries.where(is_nonzero("vector"))
-    directions = directed.count()
-    if directions <= TRIAL_QUERIES or items.isEmpty():
-        # The trial alone would answer every query exactly.
+    directions, item_count = concurrently(queries.sparkSession, directed.count, items.count)
+    if directions <= TRIAL_QUERIES or directions * item_count <= tiling.exact_pairs:
         return best_matches(queries, items, k, cosine, tiling=tiling)
 
     def sample(size: int, draw: int) -> DataFrame:
@@ -108,13 +117,12 @@ def approximate_matches(
     bars = _shortlist_bars(centres, trial, items, k, recall, cosine)
     find_cell = F.arrow_udf(scoring.cell_finder(centres), "int")
     find_cells = F.arrow_udf(scoring.shortlister(centres, bars, cosine), "array<int>")
-    return _best_within_cells(
-        materialize(queries.withColumn("cell", find_cell("vector"))),
-        materialize(items.withColumn("cell", F.explode(find_cells("vector")))),
-        k,
-        cosine,
-        tiling,
+    placed_queries, shortlists = concurrently(
+        queries.sparkSession,
+        lambda: materialize(queries.withColumn("cell", find_cell("vector"))),
+        lambda: materialize(items.withColumn("cell", F.explode(find_cells("vector")))),
     )
+    return _best_within_cells(placed_queries, shortlists, k, cosine, tiling)
 
 
 def without_self_matches(matches: DataFrame, k: int) -> DataFrame:
@@ -124,11 +132,13 @@ def without_self_matches(matches: DataFrame, k: int) -> DataFrame:
     return ranked.select(*_RESULT_COLUMNS)
 
 
-def _score_tiles(queries: DataFrame, items: DataFrame, tile: Column, k: int, cosine: bool) -> DataFrame:
-    def by_tile(side: DataFrame, *columns: str):
+def _score_tiles(
+    queries: DataFrame, items: DataFrame, tile: Column, tasks: int, k: int, cosine: bool
+) -> DataFrame:
+    def by_tile(side: DataFrame, *columns: str) -> GroupedData:
         wanted = [name for name in columns if name in side.columns]
         tiled = side.select(tile.cast("int").alias("tile"), *wanted)
-        return tiled.repartitionById(shuffle_width(side.sparkSession), "tile").groupBy("tile")
+        return tiled.repartitionById(tasks, "tile").groupBy("tile")
 
     query_type = queries.schema["query_id"].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()
@@ -171,13 +181,14 @@ def _best_within_cells(
         )
 
     tile = F.col("first_tile") + F.col("query_block") * F.col("item_blocks") + F.col("item_block")
-    best = _score_tiles(tiled(queries, "query", "item"), tiled(items, "item", "query"), tile, k, cosine)
+    sides = tiled(queries, "query", "item"), tiled(items, "item", "query")
+    best = _score_tiles(*sides, tile, shuffle_width(queries.sparkSession), k, cosine)
     return _merge_tiles(best, k, cosine)
 
 
 def _cell_centres(sample: DataFrame, cells: int, seed: int) -> np.ndarray:
     kmeans = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=seed)
-    points = materialize(sample.distinct()).select(array_to_vector(F.col("vector")).alias("features"))
+    points = materialize(sample.distinct()).withColumn("features", array_to_vector(F.col("vector")))
     return unit_rows(np.array(kmeans.fit(points).clusterCenters()))
 
 

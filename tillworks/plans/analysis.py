@@ -9,27 +9,31 @@ from tillworks.operators import lookup, products, rfm, rfm_history, sales
 from tillworks.operators.messages import decode_messages
 from tillworks.operators.ranking import number_rows
 from tillworks.operators.rfm_clusters import cluster_customers
+from tillworks.parallelism import concurrently
 from tillworks.sources.inputs import read_table
-from tillworks.workspace import materialize, new_folder
+from tillworks.workspace import new_folder
 
 
 def customer_analysis_report(
     spark: SparkSession, data_dir: str, customer_id: int | None = None
 ) -> DataFrame:
     """Deliver the data behind the five standard charts as ``section, position, label, value``."""
-    scores = materialize(rfm_scores(spark, data_dir).select("customer_id", "rfm_score"))
     recommended = read_table(spark, data_dir, "recommendation_documents")
-    theirs = number_rows(lookup.of_customer(recommended, customer_id), ["recommendation_id"])
+    scores, theirs = concurrently(
+        spark,
+        lambda: rfm_scores(spark, data_dir),
+        lambda: number_rows(lookup.of_customer(recommended, customer_id), ["recommendation_id"]),
+    )
+    position, entry_number = F.col("position"), F.col("row_index") + 1
     month_number = F.row_number().over(Window.orderBy("month"))
-    position = F.col("position")
-    sections = [
-        _section("rfm_histogram", rfm.score_histogram(scores), F.col("bin") + 1, "bin", "customers"),
-        _section("top_products", top_products(spark, data_dir), position, "stock_code", "line_count"),
-        _section("customer_recommendations", theirs, F.col("row_index") + 1, "stock_code", "predicted_rating"),
-        _section("vip_customers", rfm.best_customers(scores), position, "customer_id", "rfm_score"),
-        _section("monthly_sales", monthly_sales(spark, data_dir), month_number, "month", "revenue"),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+    sections = {
+        "rfm_histogram": (rfm.score_histogram(scores), F.col("bin") + 1, "bin", "customers"),
+        "top_products": (top_products(spark, data_dir), position, "stock_code", "line_count"),
+        "customer_recommendations": (theirs, entry_number, "stock_code", "predicted_rating"),
+        "vip_customers": (rfm.best_customers(scores), position, "customer_id", "rfm_score"),
+        "monthly_sales": (monthly_sales(spark, data_dir), month_number, "month", "revenue"),
+    }
+    return reduce(DataFrame.union, (_section(name, *parts) for name, parts in sections.items()))
 
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,8 @@ def rfm_incremental_update(
     ledger = rfm_history.CustomerLedger(spark, output_dir or new_folder(spark, "ledger"))
     ledger.add(_store(spark, data_dir), batch_id=0)
     needed = ["customer_id", "invoice_no", "invoice_date", "total_amount"]
-    ledger.add(decode_messages(read_table(spark, data_dir, "topic_messages"), needed), batch_id=1)
+    messages = read_table(spark, data_dir, "topic_messages", spread=True)
+    ledger.add(decode_messages(messages, needed), batch_id=1)
     return ledger.measures()
 
 

@@ -24,3 +24,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+
+def purpose(name: str) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(JOBS[name]).splitlines()[0]

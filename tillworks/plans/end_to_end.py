@@ -1,5 +1,6 @@
 """The whole run: from CSV exports to stored recommendations and a filled sales store."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,19 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.numbers import sum_amounts
+from tillworks.operators.als_settings import STANDARD, AlsSettings
 from tillworks.operators.cleaning import clean_lines
-from tillworks.operators.ratings import RatingMatrix, rate_purchases
-from tillworks.operators.training import AlsSettings
+from tillworks.operators.ranking import number_rows
+from tillworks.operators.ratings import rate_purchases
+from tillworks.parallelism import concurrently
 from tillworks.plans import steps
-from tillworks.schemas import BIGINT, DOUBLE, RECOMMENDATION, record
-from tillworks.sources.csv_exports import restore_exports
-from tillworks.sources.inputs import read_table
+from tillworks.schemas import BIGINT, DOUBLE, LOG_POSITION, RECOMMENDATION, record
+from tillworks.sources.csv_exports import read_exports, restore_exports
+from tillworks.sources.inputs import read_table, write_table
 from tillworks.sources.models import ModelStore
 from tillworks.sources.tables import BatchTable, Table, single_row
 from tillworks.sources.topics import DEFAULT_BATCH_SIZE, FileTopic, Topic
 from tillworks.streaming.store import BatchLog, StoreLoader
-from tillworks.workspace import materialize, new_folder
+from tillworks.workspace import materialize, materialize_and_count, new_folder
 
+log = logging.getLogger(__name__)
+
+PUBLICATION = record(messages=BIGINT)
 RUN_SUMMARY = record(
     loaded=BIGINT,
     cleaned=BIGINT,
@@ -38,12 +44,17 @@ RUN_SUMMARY = record(
 
 @dataclass(frozen=True)
 class Deployment:
-    """Where a run sends its results. Start from ``on_files`` and ``dataclasses.replace`` any part."""
+    """Where runs send their results. Start from ``on_files`` and ``dataclasses.replace`` any part.
+
+    ``publications`` records which deliveries have been published, so that none is sent twice.
+    """
 
+    spark: SparkSession
     topic: Topic
     sales: Table
     recommendations: Table
     models: ModelStore
+    publications: BatchTable
     batch_log: BatchLog
     checkpoint: str
 
@@ -54,55 +65,107 @@ class Deployment:
         """A deployment that keeps everything, the topic included, below one folder."""
         loader = StoreLoader.in_folder(spark, folder)
         return cls(
+            spark,
             topic=FileTopic(f"{folder}/topic", batch_size),
             sales=loader.table,
             recommendations=BatchTable(spark, f"{folder}/recommendations", RECOMMENDATION),
             models=ModelStore(spark, f"{folder}/model"),
+            publications=BatchTable(spark, f"{folder}/publications", PUBLICATION),
             batch_log=loader.batch_log,
             checkpoint=loader.checkpoint,
         )
 
-    def consume(self, spark: SparkSession, continuous: bool = False) -> StreamingQuery:
-        """Start the stream from the topic to the sales store, or resume it after a stop."""
-        loader = StoreLoader(self.sales, self.batch_log, self.checkpoint)
-        return loader.start(self.topic.subscribe(spark), continuous)
-
     def run(
-        self, spark: SparkSession, exports: Mapping[str, str], settings: AlsSettings = AlsSettings()
+        self, exports: Mapping[str, str], delivery: int = 0, settings: AlsSettings = STANDARD
     ) -> DataFrame:
-        """Load and clean the exports, train, recommend, publish and store; return the counts."""
-        lines = materialize(steps.load(spark, exports))
+        """Take exports, given as name and path, through every stage; return one row of counts.
+
+        Number each new ``delivery`` higher than the last. After a stop, run the same delivery
+        again: what it has stored or published stays as it is, and the stream resumes.
+        """
+        lines = materialize(read_exports(self.spark, exports))
+        steps.report_loading(lines, exports)
         counts = steps.report_cleaning(lines)
         cleaned = clean_lines(lines)
+        published = self.publications.read_batch(delivery).first()
+        if published and published.messages != counts.final_rows:
+            raise ValueError(f"delivery {delivery} held other lines; give these a new number")
 
-        matrix = RatingMatrix.of(rate_purchases(cleaned))
-        model, rmse = steps.train(matrix, settings)
-        self.models.save(model)
-        best = steps.store_recommendations(model, self.recommendations)
+        recommended, stored = concurrently(
+            self.spark,
+            lambda: self._recommend(cleaned, delivery, settings),
+            lambda: self._carry_to_store(cleaned, delivery),
+        )
+        loading = {"loaded": counts.initial_rows, "cleaned": counts.final_rows}
+        return single_row(self.spark, RUN_SUMMARY, **loading, **recommended, **stored)
 
-        published = steps.publish(cleaned, self.topic)
-        self.consume(spark).awaitTermination()
+    def publish(self, cleaned: DataFrame, delivery: int) -> int:
+        """Publish a delivery's cleaned lines unless that was done before; return their number."""
+        if published := self.publications.read_batch(delivery).first():
+            log.info("delivery %d is already published", delivery)
+            return published.messages
+        messages = steps.publish(cleaned, self.topic)
+        self.publications.append(single_row(self.spark, PUBLICATION, messages=messages), delivery)
+        return messages
 
-        stored, amount = self.sales.read().agg(F.count("*"), sum_amounts(F.col("total_amount"))).first()
-        listed, entries = best.agg(F.count_distinct("customer_id"), F.count("*")).first()
-        return single_row(
-            spark,
-            RUN_SUMMARY,
-            loaded=counts.initial_rows,
-            cleaned=counts.final_rows,
-            customers=matrix.customers.count(),
-            products=matrix.products.count(),
-            ratings=matrix.ratings.count(),
-            rmse=rmse,
-            recommended_customers=listed,
-            recommendations=entries,
-            published=published,
-            stored=stored,
-            stored_amount=amount,
+    def consume(self, continuous: bool = False) -> StreamingQuery:
+        """Start the stream from the topic to the sales store, or resume it after a stop."""
+        loader = StoreLoader(self.sales, self.batch_log, self.checkpoint)
+        return loader.start(self.topic.subscribe(self.spark), continuous)
+
+    def snapshot(self, data_dir: str) -> None:
+        """Write the stores, the topic and the model as the input tables that the jobs read.
+
+        Documents get ids in the order of their batches, so a smaller id means stored earlier.
+        """
+
+        def with_ids(store: Table, id_name: str, *order: str) -> DataFrame:
+            numbered = number_rows(store.read_with_batch_ids(), ["batch_id", *order])
+            return numbered.withColumnRenamed("row_index", id_name)
+
+        model = self.models.load()
+        tables = {
+            "sale_documents": with_ids(self.sales, "document_id", *LOG_POSITION.names),
+            "recommendation_documents": with_ids(
+                self.recommendations, "recommendation_id", "stored_at", "customer_id", "stock_code"
+            ),
+            "topic_messages": self.topic.read(self.spark),
+            "customer_factors": model.customers,
+            "product_factors": model.products,
+        }
+        for name, rows in tables.items():
+            write_table(rows, data_dir, name)
+
+    def _recommend(self, cleaned: DataFrame, delivery: int, settings: AlsSettings) -> dict:
+        ratings, pairs = materialize_and_count(rate_purchases(cleaned))
+        trained, customers, products = concurrently(
+            self.spark,
+            lambda: steps.train_and_recommend(ratings, self.recommendations, settings, delivery),
+            ratings.select("customer_id").distinct().count,
+            ratings.select("stock_code").distinct().count,
         )
+        self.models.save(trained.model)
+        listed, entries = trained.lists.agg(F.count_distinct("customer_id"), F.count("*")).first()
+        return {
+            "customers": customers,
+            "products": products,
+            "ratings": pairs,
+            "rmse": trained.rmse,
+            "recommended_customers": listed,
+            "recommendations": entries,
+        }
+
+    def _carry_to_store(self, cleaned: DataFrame, delivery: int) -> dict:
+        published = self.publish(cleaned, delivery)
+        self.consume().awaitTermination()
+        totals = self.sales.read().agg(F.count("*"), sum_amounts(F.col("total_amount"))).first()
+        return {"published": published, "stored": totals[0], "stored_amount": totals[1]}
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0
+) -> DataFrame:
     """Take the archived delivery through every stage, and return one row of counts."""
     exports = restore_exports(read_table(spark, data_dir, "export_lines"), new_folder(spark, "csv"))
-    return Deployment.on_files(spark, output_dir or new_folder(spark, "run")).run(spark, exports)
+    deployment = Deployment.on_files(spark, output_dir or new_folder(spark, "run"))
+    return deployment.run(exports, delivery)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import cleaning, delivery_checks, overlap
 from tillworks.plans import steps
-from tillworks.sources.csv_exports import export_names, restore_exports
+from tillworks.sources.csv_exports import export_names, read_exports, restore_exports
 from tillworks.sources.inputs import read_table
 from tillworks.sources.tables import BatchTable
 from tillworks.workspace import new_folder
@@ -14,17 +14,21 @@ from tillworks.workspace import new_folder
 def csv_ingest_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived delivery as CSV files, and load all its exports under one schema."""
     exports = restore_exports(read_table(spark, data_dir, "export_lines"), new_folder(spark, "csv"))
-    return steps.load(spark, exports)
+    lines = read_exports(spark, exports)
+    steps.report_loading(lines, exports)
+    return lines
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the column types that each file's content suggests, and so where files disagree."""
-    return delivery_checks.inferred_columns(read_table(spark, data_dir, "export_lines"))
+    lines = read_table(spark, data_dir, "export_lines", spread=True)
+    return delivery_checks.inferred_columns(lines)
 
 
 def ingest_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's records and structural faults, to accept or refuse a delivery."""
-    return delivery_checks.validation_report(read_table(spark, data_dir, "export_lines"))
+    lines = read_table(spark, data_dir, "export_lines", spread=True)
+    return delivery_checks.validation_report(lines)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

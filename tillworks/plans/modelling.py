@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import ratings, refitting, training
-from tillworks.operators.ratings import RatingMatrix
+from tillworks.operators.als_settings import STANDARD, AlsSettings
 from tillworks.plans import steps
 from tillworks.schemas import RECOMMENDATION
 from tillworks.sources.inputs import read_table
 from tillworks.sources.models import ModelStore, by_entity, read_saved_model
 from tillworks.sources.tables import BatchTable
-from tillworks.workspace import new_folder
+from tillworks.workspace import materialize, new_folder
 
 
 def purchase_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def product_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse rating matrix, with its dense indexes and the ids they stand for."""
-    return _matrix(spark, data_dir).indexed
+    return ratings.RatingMatrix.of(materialize(_ratings(spark, data_dir))).indexed
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,33 +44,41 @@ def rating_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_store_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = STANDARD,
 ) -> DataFrame:
     """Train on 80% of the ratings, report the error on the rest, and store everyone's ten best."""
-    model, _ = steps.train(_matrix(spark, data_dir), training.AlsSettings())
     store = BatchTable(spark, output_dir or new_folder(spark, "recommendations"), RECOMMENDATION)
-    return steps.store_recommendations(model, store)
+    return steps.train_and_recommend(materialize(_ratings(spark, data_dir)), store, settings).lists
 
 
-def als_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_factors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = STANDARD,
+) -> DataFrame:
     """Train on all ratings, save the vectors, and return them with their numbers of ratings."""
-    matrix = _matrix(spark, data_dir)
-    saved = ModelStore(spark, output_dir or new_folder(spark, "model")).save(training.fit(matrix))
+    trainer = training.Trainer(_ratings(spark, data_dir))
+    saved = ModelStore(spark, output_dir or new_folder(spark, "model")).save(trainer.fit(settings))
     count = F.count("*").alias("ratings")
     support = by_entity(
-        matrix.ratings.groupBy("customer_id").agg(count), matrix.ratings.groupBy("stock_code").agg(count)
+        trainer.ratings.groupBy("customer_id").agg(count),
+        trainer.ratings.groupBy("stock_code").agg(count),
     )
     return support.join(saved, ["kind", "entity_id"])
 
 
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 80% of the ratings, and return every prediction with the held-out error."""
-    return training.holdout_predictions(_matrix(spark, data_dir))
+    return training.holdout_predictions(_ratings(spark, data_dir))
 
 
 def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare two ranks and three regularisations on one split, and mark the best."""
-    return training.compare_settings(_matrix(spark, data_dir))
+    return training.compare_settings(_ratings(spark, data_dir))
 
 
 def als_implicit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +106,3 @@ def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rate_purchases(steps.read_clean_lines(spark, data_dir))
-
-
-def _matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
-    return RatingMatrix.of(_ratings(spark, data_dir))

@@ -22,11 +22,12 @@ def saved_model_recommendations(
 
 def unbought_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend each customer the ten best products that they have not bought yet."""
-    return read_saved_model(spark, data_dir).recommend(exclude=steps.read_clean_lines(spark, data_dir))
+    bought = steps.read_clean_lines(spark, data_dir)
+    return read_saved_model(spark, data_dir).recommend(exclude=bought)
 
 
 def approx_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly each customer's ten best products while scoring a small part of all pairs."""
+    """Find nearly each customer's ten best products when scoring every pair costs too much."""
     return read_saved_model(spark, data_dir).recommend_approximately()
 
 

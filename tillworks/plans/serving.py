@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_day
 from tillworks.operators import list_quality, lists, lookup
+from tillworks.parallelism import concurrently
 from tillworks.plans import analysis
 from tillworks.sources.inputs import read_table
 from tillworks.workspace import new_folder
@@ -36,11 +37,12 @@ def customer_recommendations(
 
 def vip_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the campaign list: the ten best customers' current lists, with product names."""
-    return lookup.campaign_list(
-        analysis.vip_customers(spark, data_dir),
-        _stored(spark, data_dir),
-        analysis.product_catalog(spark, data_dir),
+    best_customers, products = concurrently(
+        spark,
+        lambda: analysis.vip_customers(spark, data_dir),
+        lambda: analysis.product_catalog(spark, data_dir),
     )
+    return lookup.campaign_list(best_customers, _stored(spark, data_dir), products)
 
 
 def upsert_current_recommendations(

@@ -1,64 +1,80 @@
 """The stages that the end-to-end run shares with the single jobs. Each logs what it did."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillworks.operators import cleaning, lists, training
+from tillworks.operators import cleaning, lists
+from tillworks.operators.als_settings import AlsSettings
 from tillworks.operators.factor_model import FactorModel
 from tillworks.operators.messages import encode_messages
-from tillworks.operators.ratings import RatingMatrix, is_training
-from tillworks.sources.csv_exports import read_exports
+from tillworks.operators.ratings import is_training
+from tillworks.operators.training import Trainer
+from tillworks.parallelism import concurrently
 from tillworks.sources.inputs import read_table
-from tillworks.sources.tables import Table
+from tillworks.sources.tables import Table, write_counted
 from tillworks.sources.topics import Topic
 from tillworks.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def load(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
-    """Read and combine the CSV exports, and report the rows of each and of all."""
-    lines = read_exports(spark, exports)
+class Recommender(NamedTuple):
+    """A trained model, its error on the held-out ratings, and the lists that were stored."""
+
+    model: FactorModel
+    rmse: float | None
+    lists: DataFrame
+
+
+def report_loading(lines: DataFrame, exports: Iterable[str]) -> None:
+    """Report the loaded rows of each export and of all."""
     counts = dict(lines.groupBy("export_name").count().collect())
     for name in exports:
         log.info("export %s: %d rows", name, counts.get(name, 0))
     log.info("all exports: %d rows", sum(counts.values()))
-    return lines
 
 
-def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The cleaned lines of the combined exports."""
-    return cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines"))
+    return cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines", spread))
 
 
 def report_cleaning(lines: DataFrame) -> Row:
     """Report and return the numbers of lines before, within and after cleaning."""
-    counts = cleaning.cleaning_counts(lines).select("initial_rows", "after_nulls", "final_rows").first()
+    stages = ("initial_rows", "after_nulls", "final_rows")
+    counts = cleaning.cleaning_counts(lines).select(*stages).first()
     log.info("cleaning: %d rows, %d without nulls, %d kept", *counts)
     return counts
 
 
-def train(matrix: RatingMatrix, settings: training.AlsSettings) -> tuple[FactorModel, float | None]:
-    """Fit on the training side; return the model and its error on the held-out ratings."""
-    model = training.fit(matrix.where(is_training()), settings)
-    result = model.evaluate(matrix.ratings.where(~is_training())).first()
-    log.info("held-out RMSE: %s over %d of %d ratings", result.rmse, result.scored, result.ratings)
-    return model, result.rmse
+def train_and_recommend(
+    ratings: DataFrame, store: Table, settings: AlsSettings, batch_id: int | None = None
+) -> Recommender:
+    """Fit on the training side of a table of ratings, test on the rest, and store the lists."""
+    model = Trainer(ratings.where(is_training())).fit(settings)
+    tested, best = concurrently(
+        ratings.sparkSession,
+        lambda: model.evaluate(ratings.where(~is_training())).first(),
+        lambda: store_recommendations(model, store, batch_id),
+    )
+    log.info("held-out RMSE: %s over %d of %d ratings", tested.rmse, tested.scored, tested.ratings)
+    return Recommender(model, tested.rmse, best)
 
 
-def store_recommendations(model: FactorModel, store: Table) -> DataFrame:
+def store_recommendations(
+    model: FactorModel, store: Table, batch_id: int | None = None
+) -> DataFrame:
     """Append every customer's best products to the store, and return these lists."""
     best = materialize(lists.deliverable(model.recommend()))
-    log.info("stored %d recommendations", store.append(lists.as_documents(best)).count())
+    log.info("stored %d recommendations", store.append(lists.as_documents(best), batch_id))
     return best
 
 
 def publish(cleaned: DataFrame, topic: Topic) -> int:
     """Publish one message per cleaned line, and report and return their number."""
-    sent = Observation()
-    topic.publish(encode_messages(cleaned).observe(sent, F.count(F.lit(1)).alias("messages")))
-    log.info("published %d messages", sent.get["messages"])
-    return sent.get["messages"]
+    published = write_counted(encode_messages(cleaned), topic.publish)
+    log.info("published %d messages", published)
+    return published

@@ -1,41 +1,48 @@
 """Jobs that publish sales, and that keep the topic and the sales store in good order."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import store_upkeep, topic_health
 from tillworks.operators.messages import decode_messages
 from tillworks.plans import steps
+from tillworks.plans.end_to_end import Deployment
 from tillworks.schemas import BIGINT, SOLD_LINE, STORED_MESSAGE, STRING, record
 from tillworks.sources.inputs import read_table
 from tillworks.sources.tables import BatchTable
 from tillworks.sources.topics import FileTopic, Topic
-from tillworks.streaming.store import StoreLoader
 from tillworks.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # A backfill has no latency to protect, so its micro-batches are sized to fill the cluster.
-BACKFILL_MESSAGES_PER_CORE = 250_000
+BACKFILL_MESSAGES_PER_CORE = 1_000_000
 
 
 def publish_sales_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
-    """Publish the cleaned lines as JSON, to files unless given a topic, and return its messages."""
+    """Publish the cleaned lines as JSON, to files unless given a topic; return its messages."""
     topic = topic or FileTopic(output_dir or new_folder(spark, "topic"))
-    steps.publish(steps.read_clean_lines(spark, data_dir), topic)
+    steps.publish(steps.read_clean_lines(spark, data_dir, spread=True), topic)
     return topic.read(spark).select("msg_key", "msg_value")
 
 
 def load_store_through_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int | None = None,
+    delivery: int = 0,
 ) -> DataFrame:
     """Fill the sales store without retraining: clean, publish, consume, and return the store."""
-    folder = output_dir or new_folder(spark, "store")
     batch_size = batch_size or BACKFILL_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
-    topic = FileTopic(f"{folder}/topic", batch_size)
-    steps.publish(steps.read_clean_lines(spark, data_dir), topic)
-    store = StoreLoader.in_folder(spark, folder).catch_up(topic.subscribe(spark))
-    return store.select(*SOLD_LINE.names)
+    deployment = Deployment.on_files(spark, output_dir or new_folder(spark, "store"), batch_size)
+    deployment.publish(steps.read_clean_lines(spark, data_dir, spread=True), delivery)
+    deployment.consume().awaitTermination()
+    return deployment.sales.read().select(*SOLD_LINE.names)
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +57,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_message_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day how long sales took to reach the topic."""
-    return topic_health.daily_delays(read_table(spark, data_dir, "topic_messages"))
+    return topic_health.daily_delays(read_table(spark, data_dir, "topic_messages", spread=True))
 
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,8 @@ def merge_messages_into_store(
         documents = read_table(spark, data_dir, "sale_documents")
         merged.append(documents.withColumn("origin", F.lit("store")), batch_id=0)
     unstored = store_upkeep.unstored_lines(_topic_lines(spark, data_dir), merged.read())
-    merged.append(unstored.withColumns({"document_id": F.lit(None).cast(BIGINT), "origin": F.lit("topic")}))
+    from_topic = {"document_id": F.lit(None).cast(BIGINT), "origin": F.lit("topic")}
+    log.info("merged %d lines into the store", merged.append(unstored.withColumns(from_topic)))
     return merged.read()
 
 
@@ -86,4 +94,4 @@ def compact_sales_store(
 
 
 def _topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(read_table(spark, data_dir, "topic_messages"))
+    return decode_messages(read_table(spark, data_dir, "topic_messages", spread=True))

@@ -32,7 +32,7 @@ class _Archive:
     def stream(self, table: str = "topic_messages") -> DataFrame:
         """One of the logs, from its start."""
         if self.batch_size is None:
-            return stream_table(self.spark, self.data_dir, table)
+            return stream_table(self.spark, self.data_dir, table, spread=table == "topic_messages")
         queue = FileQueue(f"{self.folder}/replay/{table}", self.batch_size)
         return queue.replay(read_table(self.spark, self.data_dir, table))
 

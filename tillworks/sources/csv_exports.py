@@ -4,14 +4,16 @@ import hashlib
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import csv_text
+from tillworks.parallelism import concurrently
 from tillworks.schemas import EXPORTED_LINE, INPUT_TABLES
 from tillworks.sources.tables import empty_table
 
 LINES_PER_FILE = 500_000
+STANDARD_HEADER = ",".join(EXPORTED_LINE.names)
 
 
 def read_exports(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
@@ -25,7 +27,9 @@ def read_exports(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
     reader = spark.read.schema(csv_text.TEXT_FIELDS).options(
         header=True, recursiveFileLookup=True, **csv_text.CSV_OPTIONS
     )
-    each = (reader.csv(path).withColumn("export_name", F.lit(name)) for name, path in exports.items())
+    each = (
+        reader.csv(path).withColumn("export_name", F.lit(name)) for name, path in exports.items()
+    )
     return reduce(DataFrame.unionByName, each).withColumns(
         {name: parse(F.col(name)) for name, parse in csv_text.NUMBER_PARSERS.items()}
     )
@@ -41,31 +45,29 @@ def restore_exports(
 ) -> dict[str, str]:
     """Write archived lines back as CSV files and return each export's name and folder.
 
-    A long file is restored in pieces, each under a header of its own, so that no task has to
-    write a whole file. Readers match fields by position, so all pieces get the standard header.
+    A long file is restored in pieces, so that no task has to write a whole file. A piece that
+    lacks its file's own header gets the standard one; readers match fields by position anyway.
     """
+    text, is_header = F.col("line_text"), F.col("line_no") == 1
     piece = F.floor(F.col("line_no") / lines_per_file)
-    placed = lines.select(
-        F.md5("export_name").alias("export"),
-        F.xxhash64("file_name", piece).alias("file"),
-        "line_no",
-        csv_text.unambiguous(F.col("line_text")).alias("line_text"),
-    )
-    headers = (
-        placed.select("export", "file")
-        .distinct()
-        .withColumns({"line_no": F.lit(None), "line_text": F.lit(",".join(EXPORTED_LINE.names))})
-    )
-    (
-        placed.where(F.col("line_no") != 1)
-        .unionByName(headers)
-        .repartition("export", "file")
-        .sortWithinPartitions("export", "file", F.asc_nulls_first("line_no"))
-        .drop("line_no")
+    order = ("is_record", "line_no")
+    opens_piece = F.row_number().over(Window.partitionBy("export", "file").orderBy(*order)) == 1
+    missing_header = F.when(opens_piece & F.col("is_record"), STANDARD_HEADER)
+    writer = (
+        lines.where(~(is_header & csv_text.is_blank(text)))
+        .select(
+            F.md5("export_name").alias("export"),
+            F.xxhash64("file_name", piece).alias("file"),
+            (~is_header).alias("is_record"),
+            "line_no",
+            csv_text.unambiguous(text).alias("line_text"),
+        )
+        .withColumn("line_text", F.concat_ws("\n", missing_header, text))
+        .sortWithinPartitions("export", "file", *order)
+        .drop(*order)
         .write.partitionBy("export", "file")
-        .text(folder)
     )
-    return {
-        name: f"{folder}/export={hashlib.md5(name.encode()).hexdigest()}"
-        for name in export_names(lines)
-    }
+    names, _ = concurrently(
+        lines.sparkSession, lambda: export_names(lines), lambda: writer.text(folder)
+    )
+    return {name: f"{folder}/export={hashlib.md5(name.encode()).hexdigest()}" for name in names}

@@ -7,25 +7,53 @@ from tillworks.sources import files
 
 CATCH_UP_BYTES_PER_CORE = 64 * 1024 * 1024
 
+# Columns whose hash deals the rows of a table evenly among tasks.
+_DEALT_BY = {
+    "invoice_lines": ("invoice_no", "stock_code", "invoice_date"),
+    "export_lines": ("file_name", "line_no"),
+    "topic_messages": ("partition_id", "msg_offset"),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its fixed schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read an input table under its fixed schema.
+
+    Spark splits a scan by compressed bytes, which says little about the cost of parsing or writing
+    text. With ``spread``, a table too small to occupy every core is dealt out to all of them. A
+    larger table is never shuffled for this.
+    """
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return _dealt_out(rows, name) if spread and _leaves_cores_idle(rows) else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream, in place, in micro-batches that fill the cluster once.
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Like ``read_table``, as a stream whose micro-batches fill the cluster once.
 
     Files that are added to the table later arrive as further micro-batches.
     """
     batch_bytes = CATCH_UP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    if files.is_folder(spark, table_path(data_dir, name)):
-        return reader.parquet(table_path(data_dir, name))
     # A file stream takes a folder or a glob, so a single file is named by a glob that fits only it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    is_folder = files.is_folder(spark, table_path(data_dir, name))
+    rows = reader.parquet(table_path(data_dir, name if is_folder else f"{{{name}}}"))
+    is_narrow = spread and _leaves_cores_idle(read_table(spark, data_dir, name))
+    return _dealt_out(rows, name) if is_narrow else rows
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write rows as the input table ``name``, which must not exist yet."""
+    columns = (F.col(field.name).cast(field.dataType) for field in INPUT_TABLES[name])
+    rows.select(*columns).write.parquet(table_path(data_dir, name))
+
+
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _dealt_out(rows: DataFrame, name: str) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *_DEALT_BY[name])

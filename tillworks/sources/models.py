@@ -14,12 +14,13 @@ MODEL_VECTOR = record(kind=STRING, entity_id=STRING, features=VECTOR)
 def read_saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The model among the shop's input tables."""
     return FactorModel(
-        read_table(spark, data_dir, "customer_factors"), read_table(spark, data_dir, "product_factors")
+        read_table(spark, data_dir, "customer_factors"),
+        read_table(spark, data_dir, "product_factors"),
     )
 
 
 def by_entity(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows about customers and rows about products in one table, under ``kind`` and ``entity_id``."""
+    """Rows about customers and about products in one table, under ``kind`` and ``entity_id``."""
 
     def labelled(rows: DataFrame, kind: str, key: str) -> DataFrame:
         entity_id = F.col(key).cast("string").alias("entity_id")

@@ -8,11 +8,11 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,18 +21,21 @@ from tillworks.sources import files
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
-_MARKER = re.compile(r"(?P<folder>.*/batch_id=(?P<batch_id>\d+)/attempt=(?P<kind>\w+)-\w+)/_SUCCESS")
+_MARKER = re.compile(r"(?P<folder>.*/batch_id=(?P<id>\d+)/attempt=(?P<kind>\w+)-\w+)/_SUCCESS")
 
 
 class Table(Protocol):
     """What a job needs of the place where it appends its rows."""
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add the rows as one batch and return that batch."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Add the rows as one batch and return their number."""
 
     def read(self) -> DataFrame:
         """All rows of the table."""
 
+    def read_with_batch_ids(self) -> DataFrame:
+        """All rows, with their ``batch_id`` where the table remembers it."""
+
     def last_batch_id(self) -> int | None:
         """The highest batch id that the table remembers having stored."""
 
@@ -48,12 +51,29 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return single_row(spark, schema).limit(0)
 
 
+def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Pass the rows to ``write`` and return their number, without computing them a second time."""
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
 class _Commit(NamedTuple):
     batch_id: int
     is_snapshot: bool
     folder: str
 
 
+def _since_last_snapshot(commits: Sequence[_Commit]) -> list[_Commit]:
+    """One commit per batch, from the last snapshot among the ordered ``commits`` onwards."""
+    live: dict[int, _Commit] = {}
+    for commit in commits:
+        if commit.is_snapshot:
+            live.clear()
+        live.setdefault(commit.batch_id, commit)
+    return list(live.values())
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table that grows by numbered batches, or is replaced as a whole."""
@@ -63,15 +83,15 @@ class BatchTable:
     schema: StructType
     partition_by: Sequence[str] = field(default=(), kw_only=True)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store the rows unless this batch is stored already, and return the stored batch.
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Store the rows unless this batch is stored already, and return the batch's size.
 
         Without a ``batch_id`` they become the next batch.
         """
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        if not self.has_batch(batch_id):
-            self._write(rows, batch_id, _CHANGES)
-        return self.read_batch(batch_id)
+        if self.has_batch(batch_id):
+            return self.read_batch(batch_id).count()
+        return write_counted(rows, lambda counted: self._write(counted, batch_id, _CHANGES))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Let the rows supersede every batch up to ``batch_id``, and return the table."""
@@ -103,6 +123,12 @@ class BatchTable:
         last = self.last_batch_id()
         return 0 if last is None else last + 1
 
+    def superseded_folders(self) -> list[str]:
+        """The batches that no current read needs, for whoever expires old data."""
+        commits = self._commits()
+        live = set(_since_last_snapshot(commits))
+        return [commit.folder for commit in commits if commit not in live]
+
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         (
             rows.select(*self.schema.names)
@@ -114,19 +140,16 @@ class BatchTable:
     def _commits(self, batch_id: int | str = "*") -> list[_Commit]:
         markers = files.find(self.spark, self.path, f"batch_id={batch_id}/attempt=*/_SUCCESS")
         return sorted(
-            _Commit(int(match["batch_id"]), match["kind"] == _SNAPSHOT, match["folder"])
+            _Commit(int(match["id"]), match["kind"] == _SNAPSHOT, match["folder"])
             for match in map(_MARKER.fullmatch, markers)
         )
 
+    def _commits_up_to(self, as_of: int) -> list[_Commit]:
+        return [commit for commit in self._commits() if commit.batch_id <= as_of]
+
     def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
-        live: dict[int, _Commit] = {}
-        for commit in self._commits():
-            if as_of is not None and commit.batch_id > as_of:
-                break
-            if commit.is_snapshot:
-                live.clear()
-            live.setdefault(commit.batch_id, commit)
-        return list(live.values())
+        commits = self._commits() if as_of is None else self._commits_up_to(as_of)
+        return _since_last_snapshot(commits)
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = record(self.schema, batch_id=BIGINT)
@@ -149,36 +172,44 @@ class UpsertTable(BatchTable):
     version: str | None = None
     snapshot_interval: int = 32
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert the rows of new keys and replace those of known ones."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Insert the rows of new keys, replace those of known ones, and return their number."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        if self.has_batch(batch_id):
-            return
-        self._write(rows, batch_id, _CHANGES)
+        changed = self.append(rows, batch_id)
         if (batch_id + 1) % self.snapshot_interval == 0:
             self._write(self.read(as_of=batch_id), batch_id, _SNAPSHOT)
+        return changed
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The winning rows of every key, now or as they were after the batch ``as_of``."""
         commits = self._live_commits(as_of)
         return self._winners(self._load(commits), len(commits))
 
-    def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+    def read_matching(
+        self, wanted: DataFrame, where: Column | None = None, as_of: int | None = None
+    ) -> DataFrame:
         """Like ``read``, for the rows that meet ``where`` and agree with a row of ``wanted``.
 
-        The other rows are dropped before winners are picked, so both conditions may only use
-        columns that never change for a key.
+        The other rows are dropped in the scan, before winners are picked. So whenever a replaced
+        row meets both conditions, the rows that replaced it must meet them too.
         """
-        commits = self._live_commits()
+        commits = self._live_commits(as_of)
         rows = self._load(commits) if where is None else self._load(commits).where(where)
         matches = [rows[name].eqNullSafe(wanted[name]) for name in wanted.columns]
         return self._winners(rows.join(wanted, matches, "left_semi"), len(commits))
 
+    def _commits_up_to(self, as_of: int) -> list[_Commit]:
+        """Look back only to the last snapshot, so that a stream does not slow down with age."""
+        recent = range(max(0, as_of - self.snapshot_interval), as_of + 1)
+        commits = self._commits("{" + ",".join(map(str, recent)) + "}") if recent else []
+        is_enough = recent.start == 0 or any(commit.is_snapshot for commit in commits)
+        return commits if is_enough else super()._commits_up_to(as_of)
+
     def _winners(self, rows: DataFrame, batches: int) -> DataFrame:
         if batches > 1:
-            precedence = [F.desc(name) for name in (self.version, "batch_id") if name]
-            rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(*precedence))
-            rows = rows.withColumn("_rank", rank).where(F.col("_rank") == 1)
+            precedence = F.struct(self.version, "batch_id") if self.version else F.col("batch_id")
+            wins = precedence == F.max(precedence).over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_wins", wins).where("_wins")
         return rows.select(*self.schema.names)
 
 
@@ -194,15 +225,22 @@ class ConnectorTable:
     format: str
     options: Mapping[str, str]
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Append the rows through the connector and return them."""
-        rows.write.format(self.format).options(**self.options).mode("append").save()
-        return rows
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Append the rows through the connector and return their number."""
+
+        def write(counted: DataFrame) -> None:
+            counted.write.format(self.format).options(**self.options).mode("append").save()
+
+        return write_counted(rows, write)
 
     def read(self) -> DataFrame:
         """All rows, as the connector reads them."""
         return self.spark.read.format(self.format).options(**self.options).load()
 
+    def read_with_batch_ids(self) -> DataFrame:
+        """All rows, with a null ``batch_id``."""
+        return self.read().withColumn("batch_id", F.lit(None).cast(BIGINT))
+
     def last_batch_id(self) -> None:
         """A connector keeps no batch ids."""
         return None

@@ -129,11 +129,15 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The log from its earliest retained message."""
-        return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options))
+        return from_kafka_records(spark.readStream.load(format="kafka", **self._options_in(spark)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The retained messages."""
-        return from_kafka_records(spark.read.load(format="kafka", **self.read_options))
+        return from_kafka_records(spark.read.load(format="kafka", **self._options_in(spark)))
+
+    def _options_in(self, spark: SparkSession) -> dict[str, str]:
+        """Cut the topic's few partitions by offset, so that a busy one is read by many tasks."""
+        return {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.read_options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

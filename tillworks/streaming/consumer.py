@@ -1,5 +1,6 @@
 """What all consumers share: triggers, checkpoints, state settings and safe redelivery."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 class Consumer(ABC):
     """Turns a stream into the rows of ``table``, each micro-batch exactly once.
@@ -75,9 +78,9 @@ class Consumer(ABC):
                 after_write(batch_id)
 
         trigger = {"processingTime": TRIGGER_INTERVAL} if continuous else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.checkpoint).foreachBatch(deliver).start()
+        writer = self.transform(stream).writeStream.trigger(**trigger).foreachBatch(deliver)
+        with _settings_lock, _defaults(spark, STATE_SETTINGS):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume all that the stream holds now and return the result."""
@@ -86,7 +89,7 @@ class Consumer(ABC):
 
 
 class UpdatingConsumer(Consumer):
-    """A consumer whose ``transform`` aggregates, and whose ``UpsertTable`` takes the changed rows."""
+    """A consumer whose ``transform`` aggregates, and whose ``UpsertTable`` takes the changes."""
 
     output_mode = "update"
 

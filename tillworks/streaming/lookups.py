@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import MICROS_PER_DAY, micros_between
+from tillworks.functions.times import MICROS_PER_DAY, instant, micros_between
 from tillworks.operators.factor_model import FactorModel
 from tillworks.operators.joins import with_next_event
 from tillworks.operators.lookup import with_customer_id
@@ -13,7 +13,7 @@ from tillworks.operators.sales import dated_sales, most_sold_products
 from tillworks.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
 from tillworks.sources.tables import BatchTable, UpsertTable
 from tillworks.streaming.consumer import Consumer
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, materialize_and_measure
 
 PURCHASE_WINDOW_MICROS = 7 * MICROS_PER_DAY
 
@@ -40,7 +40,8 @@ class LiveSuggestions(Consumer):
         super().__init__(BatchTable(spark, f"{folder}/answers", answer), f"{folder}/checkpoint")
         self.model = model
         self.k = k
-        self.best_sellers = [row.stock_code for row in sorted(most_sold_products(sales, k).collect())]
+        chart = sorted(most_sold_products(sales, k).collect())
+        self.best_sellers = [product.stock_code for product in chart]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The requests with a valid customer id."""
@@ -50,15 +51,15 @@ class LiveSuggestions(Consumer):
         """Score each customer of the batch once, however often they were asked for."""
         asked = materialize(batch)
         model = self.model.for_customers(asked)
-        personal = materialize(model.recommend(self.k)).join(asked, "customer_id")
+        lists = materialize(model.recommend(self.k).withColumn("source", F.lit("model")))
         best_sellers = F.posexplode(F.lit(self.best_sellers).cast("array<string>"))
         popular = (
             asked.join(model.customers, "customer_id", "left_anti")
             .select("*", best_sellers.alias("position", "stock_code"))
             .withColumns({"position": F.col("position") + 1, "source": F.lit("popular")})
         )
-        answers = personal.withColumn("source", F.lit("model")).unionByName(popular, allowMissingColumns=True)
-        self.table.append(answers, batch_id)
+        personal = asked.join(lists, "customer_id")
+        self.table.append(personal.unionByName(popular, allowMissingColumns=True), batch_id)
 
 
 def requests_and_purchases(requests: DataFrame, messages: DataFrame) -> DataFrame:
@@ -92,16 +93,21 @@ class LookupOutcomes(Consumer):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the outcomes of new requests, and those that the new purchases change."""
-        arrived = materialize(batch.distinct())
-        bought = self.purchases.append(arrived.dropna(subset=["sold_at"]), batch_id)
+        arrived, near_a_sale = _materialize_with_reach(batch.distinct(), "sold_at")
+        bought = arrived.dropna(subset=["sold_at"])
+        self.purchases.append(bought, batch_id)
         reopened = self.table.read_matching(
-            bought.select("customer_id").distinct(), _near("requested_at", bought, "sold_at")
+            bought.select("customer_id").distinct(),
+            where=F.col("requested_at").between(*near_a_sale),
+            as_of=batch_id - 1,
+        )
+        fresh = arrived.dropna(subset=["request_id"]).withColumn("is_new", F.lit(True))
+        requests, near_a_request = _materialize_with_reach(
+            reopened.unionByName(fresh.drop("sold_at"), allowMissingColumns=True), "requested_at"
         )
-        fresh = arrived.dropna(subset=["request_id"]).drop("sold_at").withColumn("is_new", F.lit(True))
-        requests = materialize(reopened.unionByName(fresh, allowMissingColumns=True))
         history = (
             self.purchases.read()
-            .where(_near("sold_at", requests, "requested_at"))
+            .where(F.col("sold_at").between(*near_a_request))
             .join(requests.select("customer_id").distinct(), "customer_id", "left_semi")
         )
         wait = micros_between(F.col("requested_at"), F.col("sold_at"))
@@ -122,9 +128,11 @@ def _valid_requests(requests: DataFrame) -> DataFrame:
     return with_customer_id(requests).select("request_id", "customer_id", "requested_at").dropna()
 
 
-def _near(time: str, others: DataFrame, other_time: str) -> Column:
-    """Whether ``time`` is within the purchase window of the span that the other rows cover."""
-    first, last = others.agg(F.unix_micros(F.min(other_time)), F.unix_micros(F.max(other_time))).first()
-    if first is None:
-        return F.lit(False)
-    return F.unix_micros(time).between(first - PURCHASE_WINDOW_MICROS, last + PURCHASE_WINDOW_MICROS)
+def _materialize_with_reach(rows: DataFrame, time: str) -> tuple[DataFrame, tuple[Column, Column]]:
+    """The written rows, and the span of their times widened both ways by the purchase window."""
+    rows, reach = materialize_and_measure(
+        rows,
+        start=F.min(F.unix_micros(time)) - PURCHASE_WINDOW_MICROS,
+        end=F.max(F.unix_micros(time)) + PURCHASE_WINDOW_MICROS,
+    )
+    return rows, (instant(reach.start), instant(reach.end))

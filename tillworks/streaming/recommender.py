@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import training
+from tillworks.operators.als_settings import STANDARD, AlsSettings
 from tillworks.operators.cleaning import is_clean
 from tillworks.operators.messages import decode_messages
-from tillworks.operators.ratings import RatingMatrix, rate_purchases
+from tillworks.operators.ratings import rate_purchases
+from tillworks.operators.training import Trainer
 from tillworks.schemas import BIGINT, STRING, record
 from tillworks.sources.models import ModelStore
 from tillworks.sources.tables import UpsertTable
@@ -29,7 +30,7 @@ class RecommenderRefresher(UpdatingConsumer):
         self,
         spark: SparkSession,
         folder: str,
-        settings: training.AlsSettings = training.AlsSettings(),
+        settings: AlsSettings = STANDARD,
         refit_share: float = REFIT_SHARE,
     ) -> None:
         schema = record(customer_id=BIGINT, stock_code=STRING, rating=BIGINT)
@@ -48,8 +49,7 @@ class RecommenderRefresher(UpdatingConsumer):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the changed ratings and refit if it is due."""
-        super().write_batch(batch, batch_id)
-        self._changed_ratings += self.table.read_batch(batch_id).count()
+        self._changed_ratings += self.table.upsert(batch, batch_id)
         if self._changed_ratings > self.refit_share * self._fitted_ratings:
             self.refit()
 
@@ -58,9 +58,9 @@ class RecommenderRefresher(UpdatingConsumer):
         version = self.table.last_batch_id()
         if version == self.models.table.last_batch_id():
             return
-        matrix = RatingMatrix.of(self.table.read(as_of=version))
-        self.models.save(training.fit(matrix, self.settings), version)
-        self._fitted_ratings, self._changed_ratings = matrix.ratings.count(), 0
+        trainer = Trainer(self.table.read(as_of=version))
+        self.models.save(trainer.fit(self.settings), version)
+        self._fitted_ratings, self._changed_ratings = trainer.size, 0
         log.info("refitted on %d ratings after batch %d", self._fitted_ratings, version)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import sum_amounts
-from tillworks.functions.times import MICROS_PER_MINUTE, message_time, micros_between, time_slot, utc_day
+from tillworks.functions.times import (
+    MICROS_PER_MINUTE,
+    instant,
+    message_time,
+    micros_between,
+    time_slot,
+    utc_day,
+)
 from tillworks.operators import rfm
 from tillworks.operators.messages import decode_messages
 from tillworks.operators.ranking import LIST_LENGTH, top_k
@@ -12,7 +19,7 @@ from tillworks.operators.sales import dated_sales, monthly_revenue
 from tillworks.schemas import BIGINT, CUSTOMER_TOTALS, DATE, DOUBLE, STRING, TIMESTAMP, record
 from tillworks.sources.tables import UpsertTable
 from tillworks.streaming.consumer import Consumer, UpdatingConsumer, thin_out_copies
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize_and_measure
 
 TREND_DAYS = 7
 DELIVERY_PAUSE_MICROS = 10 * MICROS_PER_MINUTE
@@ -54,7 +61,8 @@ class TrendingProducts(UpdatingConsumer):
 
     def read(self) -> DataFrame:
         """The most sold products of every window."""
-        best = top_k(self.table.read(), self.k, [F.desc("line_count"), "stock_code"], ["window_start"])
+        order = [F.desc("line_count"), "stock_code"]
+        best = top_k(self.table.read(), self.k, order, within=["window_start"])
         return best.select("window_start", "position", "stock_code", "line_count")
 
 
@@ -77,8 +85,8 @@ class CustomerMeasures(UpdatingConsumer):
         )
         invoice_key = ["customer_id", "invoice_no"]
         invoices = decode_messages(stream, invoice_key).select(*invoice_key).dropna()
-        first_sightings = thin_out_copies(invoices).dropDuplicates().withColumn("frequency", F.lit(1))
-        return rfm.combine_totals(amounts.unionByName(first_sightings, allowMissingColumns=True))
+        first_seen = thin_out_copies(invoices).dropDuplicates().withColumn("frequency", F.lit(1))
+        return rfm.combine_totals(amounts.unionByName(first_seen, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The measures. Recency moves for everyone with each new sale, so it is not stored."""
@@ -91,7 +99,8 @@ class InvoiceDeliveries(Consumer):
     """The runs of messages under one key that arrived without a pause of over ten minutes.
 
     Spark's session windows need a watermark on a stream, which would drop late messages and hold
-    back the last deliveries. So each batch is merged with the stored deliveries of its keys.
+    back the last deliveries. So each batch is merged with the stored deliveries that it can touch:
+    those of its keys and its span of time. The scan skips the files of all other times.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -102,7 +111,7 @@ class InvoiceDeliveries(Consumer):
             messages=BIGINT,
             total_amount=DOUBLE,
         )
-        table = UpsertTable(spark, f"{folder}/deliveries", schema, keys=["msg_key"])
+        table = UpsertTable(spark, f"{folder}/deliveries", schema, keys=["msg_key", "first_logged"])
         super().__init__(table, f"{folder}/checkpoint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -116,11 +125,20 @@ class InvoiceDeliveries(Consumer):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Rewrite the deliveries of the batch's keys; a late message may join two into one."""
+        """Rewrite the deliveries that the batch touches; a late message may join two into one."""
         # No pause fits inside one slot, so even the busiest key shrinks to one row per slot.
         slot = time_slot(F.col("first_logged"), DELIVERY_PAUSE_MICROS)
-        arrived = materialize(_combine(batch.withColumn("run", slot)))
-        known = self.table.read_matching(arrived.select("msg_key").distinct())
+        arrived, reach = materialize_and_measure(
+            _combine(batch.withColumn("run", slot)),
+            start=F.min(F.unix_micros("first_logged")) - DELIVERY_PAUSE_MICROS,
+            end=F.max(F.unix_micros("last_logged")) + DELIVERY_PAUSE_MICROS,
+        )
+        start, end = instant(reach.start), instant(reach.end)
+        known = self.table.read_matching(
+            arrived.select("msg_key").distinct(),
+            where=(F.col("last_logged") >= start) & (F.col("first_logged") <= end),
+            as_of=batch_id - 1,
+        ).where(F.col("messages") > 0)
         in_order = Window.partitionBy("msg_key").orderBy("first_logged")
         busy_until = F.max("last_logged").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         follows_pause = micros_between(busy_until, F.col("first_logged")) > DELIVERY_PAUSE_MICROS
@@ -129,7 +147,13 @@ class InvoiceDeliveries(Consumer):
             .withColumn("follows_pause", follows_pause)
             .withColumn("run", F.count_if("follows_pause").over(in_order))
         )
-        self.table.upsert(_combine(runs), batch_id)
+        # A merged delivery may start earlier than its parts, so their rows are emptied.
+        emptied = known.withColumn("messages", F.lit(0))
+        self.table.upsert(_combine(runs).unionByName(emptied), batch_id)
+
+    def read(self) -> DataFrame:
+        """All deliveries so far, the last ones included."""
+        return self.table.read().where(F.col("messages") > 0)
 
 
 def _combine(pieces: DataFrame) -> DataFrame:

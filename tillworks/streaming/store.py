@@ -1,4 +1,4 @@
-"""Consumers that fill the sales store: with every message, with the sound ones, or without copies."""
+"""Consumers that fill the sales store: with all messages, the sound ones, or the distinct ones."""
 
 import logging
 
@@ -21,17 +21,18 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = BatchTable(spark, path, record(records=BIGINT, running_total=BIGINT))
+        self._total_after = {-1: 0}
 
     def add(self, batch_id: int, records: int) -> int:
         """Log a batch, unless it is logged already, and return the running total."""
-        previous = self.table.read_batch(batch_id - 1).first() if batch_id else None
-        total = records + (previous.running_total if previous else 0)
+        total = records + self._running_total(batch_id - 1)
         row = single_row(self.table.spark, self.table.schema, records=records, running_total=total)
         self.table.append(row, batch_id)
+        self._total_after = {batch_id: total}
         return total
 
     def summary(self) -> DataFrame:
-        """One row: all records, the last running total, and the non-empty batches and their peak."""
+        """One row: all records, the last running total, the non-empty batches and their peak."""
         return self.table.read_with_batch_ids().agg(
             sum_counts(F.col("records")).alias("records"),
             F.coalesce(F.max_by("running_total", "batch_id"), F.lit(0)).alias("running_total"),
@@ -39,9 +40,15 @@ class BatchLog:
             F.coalesce(F.max("records"), F.lit(0)).alias("largest_batch"),
         )
 
+    def _running_total(self, batch_id: int) -> int:
+        if batch_id in self._total_after:
+            return self._total_after[batch_id]
+        logged = self.table.read_batch(batch_id).first()
+        return logged.running_total if logged else 0
+
 
 class StoreLoader(Consumer):
-    """Appends one document per message, malformed and repeated ones included, and logs the counts."""
+    """Appends one document per message, even a malformed or repeated one, and logs the counts."""
 
     def __init__(self, store: Table, batch_log: BatchLog, checkpoint: str) -> None:
         super().__init__(store, checkpoint)
@@ -59,7 +66,7 @@ class StoreLoader(Consumer):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch and report its size."""
-        records = self.table.append(batch, batch_id).count()
+        records = self.table.append(batch, batch_id)
         total = self.batch_log.add(batch_id, records)
         log.info("stored batch %d: %d messages, %d in total", batch_id, records, total)
 
@@ -79,7 +86,8 @@ class ValidatingLoader(Consumer):
     """Appends sound lines to the store, and all other messages to a quarantine with a reason."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(BatchTable(spark, f"{folder}/sales", STORED_MESSAGE), f"{folder}/checkpoint")
+        store = BatchTable(spark, f"{folder}/sales", STORED_MESSAGE)
+        super().__init__(store, f"{folder}/checkpoint")
         bad_message = record(LOG_POSITION, msg_key=STRING, msg_value=STRING, reason=STRING)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", bad_message)
 
@@ -118,6 +126,11 @@ class DeduplicatingLoader(Consumer):
         """Let the first copy of each line through. The state is one SHA-256 digest per line."""
         lines = without_empty_lines(decode_messages(stream)).select(*SOLD_LINE.names)
         # Adding zero turns -0.0 into 0.0, which is the same number with another spelling.
-        lines = lines.withColumns({name: F.col(name) + 0.0 for name in ("unit_price", "total_amount")})
+        amounts = {name: F.col(name) + 0.0 for name in ("unit_price", "total_amount")}
         digest = F.unhex(F.sha2(F.to_json(F.struct(*SOLD_LINE.names)), 256))
-        return thin_out_copies(lines).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+        return (
+            thin_out_copies(lines.withColumns(amounts))
+            .withColumn("digest", digest)
+            .dropDuplicates(["digest"])
+            .drop("digest")
+        )

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.sources import files
 
@@ -49,6 +50,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Like ``materialize``, with the named aggregates of the rows, taken as they are written."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named)), Row(**observation.get)
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows."""
+    table, measured = materialize_and_measure(rows, size=F.count("*"))
+    return table, measured.size
+
+
 def workspace(spark: SparkSession) -> str:
     """The application's own folder below ``spark.checkpoint.dir``, created on first use."""
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)

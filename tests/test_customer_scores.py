@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillworks.operators import rfm
 from tillworks.operators.rfm_clusters import cluster_customers
+from tillworks.operators.rfm_history import score_migration
 from tillworks.plans import analysis
 
 MEASURES = "customer_id bigint, recency bigint, frequency bigint, monetary double"
@@ -55,6 +56,15 @@ def test_equal_edges_and_missing_recencies_are_no_error(spark):
     assert scores == [(None, 1, 1, None, 2), (None, 4, 1, None, 5)]
 
 
+def test_a_stray_date_in_a_far_year_adds_one_month_to_the_history(spark):
+    sales = [
+        {"document_id": n, "customer_id": n, "invoice_date": f"{month}-01T00:00:00.000Z"}
+        for n, month in enumerate(["0001-01", "2023-05", "9999-12"])
+    ]
+    moves = score_migration(frame(spark, "sale_documents", sales)).groupBy("month").sum("customers")
+    assert rows_of(moves) == [("0001-01", 1), ("2023-05", 2), ("9999-12", 3)]
+
+
 @pytest.mark.parametrize("totals", [[7], [3, 6, 6, 9, 12], [2, 7, 12], [4, 5, 6, 7, 8, 9, 10]])
 def test_the_histogram_equals_that_of_numpy(spark, totals):
     counts, edges = np.histogram(totals, bins=12)

@@ -18,7 +18,7 @@ HEADER = "No,Code,Name,Qty,Date,Price,Customer,Country"
 
 
 def export(path, name: str = "MUG", lines: int = 36) -> str:
-    """A CSV file of sound lines worth 5.0 each, and one return."""
+    """A made-up CSV file of sound lines worth 5.0 each, and one return."""
     sold = [f"{n // 3},P{n % 4},{name},2,1/5/2023 8:07,2.5,{n % 3 + 1}.0,X" for n in range(lines)]
     path.write_text("\n".join([HEADER, *sold, "C1,P0,MUG,-1,1/5/2023 8:07,2.5,1,X"]))
     return str(path)
@@ -93,6 +93,11 @@ def test_the_command_line_sets_sources_sinks_and_checkpoint(spark, tmp_path):
     assert spark.read.json(str(tmp_path / "documents")).count() == 108
     assert (tmp_path / "progress" / "commits" / "0").exists()
 
+    cli.main(["consume", *deployment, "--view=monthly_sales", "--save", str(tmp_path / "months")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "months"))) == [("2023-01", 108, 540.0)]
+    cli.main(["snapshot", *deployment, str(tmp_path / "tables")])
+    assert rows_of(analysis.monthly_sales(spark, str(tmp_path / "tables"))) == [("2023-01", 540.0)]
+
 
 def test_the_command_line_runs_a_job_with_its_own_parameters(spark, odd_shop, tmp_path):
     saved = str(tmp_path / "result")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import session_settings
+from tillworks.operators.messages import decode_messages, without_empty_lines
 from tillworks.plans.catalog import JOBS
 from tillworks.sources.inputs import read_table
 
@@ -30,8 +31,9 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<invoice_date:string,total_amount:double>" in plan_of("monthly_sales")
 
 
-def test_a_payload_is_parsed_once_however_it_is_filtered(plan_of):
-    assert plan_of("topic_store_reconciliation").count("from_json") == 1
+def test_a_payload_is_parsed_once_however_it_is_filtered(spark, small_shop, plan_of):
+    decoded = decode_messages(read_table(spark, small_shop, "topic_messages"))
+    assert plan_of(without_empty_lines(decoded)).count("from_json") == 1
 
 
 def test_best_of_lists_are_cut_before_their_shuffle(plan_of):

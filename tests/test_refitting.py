@@ -138,7 +138,8 @@ def test_a_best_seller_too_large_for_mllib_is_fitted_as_well_in_blocks(spark, od
         left = np.stack(table.index.map(dict(rows_of(model.customers))))
         right = np.stack(table.columns.map(dict(rows_of(model.products))))
         sizes = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
-        return left, right, (weights * (goals - left @ right.T) ** 2 + PENALTY * rated * sizes).sum()
+        errors = weights * (goals - left @ right.T) ** 2
+        return left, right, (errors + PENALTY * rated * sizes).sum()
 
     customers, products, objective = fitted(block_limit=3)
     for product, vector in enumerate(products):

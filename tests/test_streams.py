@@ -1,6 +1,7 @@
 """Streaming consumers under many batches, late data, stops and restarts."""
 
 import json
+import os
 from datetime import timedelta
 
 import pytest
@@ -110,6 +111,10 @@ def test_a_job_resumes_with_the_files_added_to_an_archive(spark, tmp_path):
     for offset, revenue in enumerate([2.0, 4.0]):
         sale = message(offset, InvoiceDate="2020-01-31T22:00:00.000-05:00", TotalAmount=2.0)
         frame(spark, TOPIC_MESSAGE, [sale]).write.mode("append").parquet(archive)
+        # Files that are restored from a backup keep their old dates.
+        written_at = (NOON - timedelta(days=400 * offset)).timestamp()
+        for path in tmp_path.glob("topic_messages.parquet/*"):
+            os.utime(path, (written_at, written_at))
         months = streams.stream_monthly_sales(spark, str(tmp_path), output)
         assert rows_of(months) == [("2020-02", offset + 1, revenue)]
 

@@ -85,10 +85,11 @@ def test_the_highest_version_wins_whenever_it_arrives(spark, tmp_path, pairs):
 
 @pytest.mark.parametrize("source", ["json", "orc"])
 def test_a_connector_table_appends_through_any_data_source(spark, tmp_path, pairs, source):
-    table = ConnectorTable(spark, source, {"path": str(tmp_path)})
-    table.append(pairs(("a", 1)))
-    table.append(pairs(("b", 2)))
-    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+    table = ConnectorTable(spark, source, {"path": str(tmp_path)}, max_writers=1)
+    assert table.append(pairs(("a", 1))) == 1
+    assert table.append(pairs(("b", 2), ("c", 3))) == 2
+    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert len(table.read().inputFiles()) == 2
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark, pairs):
@@ -130,8 +131,7 @@ def test_a_cluster_must_name_a_shared_folder(master):
 def test_a_file_topic_gives_every_message_its_own_position(spark, tmp_path):
     topic = FileTopic(str(tmp_path), batch_size=16)
     messages = frame(spark, "msg_key string, msg_value string", [("k", "v")] * 20)
-    topic.publish(messages)
-    topic.publish(messages)
+    assert [topic.publish(messages), topic.publish(messages)] == [20, 20]
     log = topic.read(spark)
     assert log.schema.simpleString() == TOPIC_MESSAGE.simpleString()
     assert log.select("partition_id", "msg_offset").distinct().count() == 40

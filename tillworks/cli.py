@@ -13,9 +13,22 @@ from tillworks.plans.end_to_end import Deployment
 from tillworks.session import build_session
 from tillworks.sources.tables import ConnectorTable
 from tillworks.sources.topics import DEFAULT_BATCH_SIZE, KafkaTopic
+from tillworks.streaming import sales_views, store
+from tillworks.streaming.recommender import RecommenderRefresher
 
 STORES = ("sales", "recommendations")
 
+# What else the topic can keep up to date, each in a folder of its own.
+VIEWS = {
+    "validated_sales": store.ValidatingLoader,
+    "distinct_sales": store.DeduplicatingLoader,
+    "monthly_sales": sales_views.MonthlySales,
+    "trending_products": sales_views.TrendingProducts,
+    "customer_measures": sales_views.CustomerMeasures,
+    "invoice_deliveries": sales_views.InvoiceDeliveries,
+    "recommender": RecommenderRefresher,
+}
+
 # The parameters that some jobs take, with their types and meanings.
 JOB_PARAMETERS = {
     "output_dir": (str, "keep the job's tables and checkpoints here, and resume from them"),
@@ -49,7 +62,15 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _consume(arguments: argparse.Namespace) -> None:
-    _deployment(arguments).consume(arguments.follow).awaitTermination()
+    shop = _deployment(arguments)
+    if arguments.view is None:
+        shop.consume(arguments.follow).awaitTermination()
+        return
+    view = VIEWS[arguments.view](shop.spark, f"{arguments.folder}/views/{arguments.view}")
+    if arguments.follow:
+        view.start(shop.topic.subscribe(shop.spark), continuous=True).awaitTermination()
+    else:
+        _deliver(view.catch_up(shop.topic.subscribe(shop.spark)), arguments)
 
 
 def _snapshot(arguments: argparse.Namespace) -> None:
@@ -67,10 +88,10 @@ def _deployment(arguments: argparse.Namespace) -> Deployment:
     if arguments.kafka:
         options = dict(arguments.kafka_option)
         parts["topic"] = KafkaTopic(arguments.kafka, arguments.topic, arguments.batch_size, options)
-    for store in STORES:
-        if source := getattr(arguments, f"{store}_format"):
-            options = dict(getattr(arguments, f"{store}_option"))
-            parts[store] = ConnectorTable(spark, source, options)
+    for name in STORES:
+        if source := getattr(arguments, f"{name}_format"):
+            options = dict(getattr(arguments, f"{name}_option"))
+            parts[name] = ConnectorTable(spark, source, options, arguments.max_writers)
     return replace(Deployment.on_files(spark, arguments.folder, arguments.batch_size), **parts)
 
 
@@ -112,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(load, "--export", "an export's CSV files", metavar="NAME=PATH", required=True)
     load.add_argument("--delivery", type=int, default=0, help=JOB_PARAMETERS["delivery"][1])
 
-    consume = add("consume", _consume, "stream the topic into the sales store", deployment)
+    consume = add("consume", _consume, "stream the topic into the sales store", deployment, result)
+    consume.add_argument("--view", choices=VIEWS, help="keep this view up to date instead")
     consume.add_argument("--follow", action="store_true", help="keep waiting for new messages")
 
     snapshot = add("snapshot", _snapshot, "write the stores as tables for the jobs", deployment)
@@ -141,14 +163,15 @@ def _result_options() -> argparse.ArgumentParser:
 def _deployment_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("folder", help="where everything is kept that has no place of its own")
-    parser.add_argument("--checkpoint", metavar="PATH", help="the stream's checkpoint location")
+    parser.add_argument("--checkpoint", metavar="PATH", help="the checkpoint of the sales store")
     parser.add_argument(
         "--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help=JOB_PARAMETERS["batch_size"][1]
     )
     parser.add_argument("--kafka", metavar="SERVERS", help="use a Kafka topic on these servers")
     parser.add_argument("--topic", default="sales", help="the Kafka topic's name")
     _add_pairs(parser, "--kafka-option", "an option of the Kafka connector")
-    for store in STORES:
-        parser.add_argument(f"--{store}-format", help=f"a Spark data source that holds the {store}")
-        _add_pairs(parser, f"--{store}-option", "an option of that data source")
+    for name in STORES:
+        parser.add_argument(f"--{name}-format", help=f"a Spark data source that holds the {name}")
+        _add_pairs(parser, f"--{name}-option", "an option of that data source")
+    parser.add_argument("--max-writers", type=int, help="the most tasks writing to such a source")
     return parser

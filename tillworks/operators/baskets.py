@@ -14,12 +14,14 @@ from tillworks.operators.cooccurrence import (
     shared_baskets,
 )
 from tillworks.operators.ranking import LIST_LENGTH, top_k
-from tillworks.parallelism import concurrently, shuffle_width
+from tillworks.parallelism import concurrently, task_count
 from tillworks.workspace import materialize
 
 MIN_SUPPORT = 0.002
 NEIGHBOURS = 20
 
+_VOTES_PER_TASK = (200_000, 5_000_000)
+
 
 def companion_products(
     cleaned: DataFrame, k: int = LIST_LENGTH, blocking: Blocking = STANDARD_BLOCKING
@@ -91,8 +93,9 @@ def neighbour_recommendations(
         products.select("stock_code", "stock_code", F.lit(-math.inf))
     )
     # Purchases are grouped by customer before the votes multiply them, not after.
+    tasks = task_count(cleaned.sparkSession, purchases.count() * neighbours, *_VOTES_PER_TASK)
     scores = (
-        purchases.repartition(shuffle_width(cleaned.sparkSession), "basket")
+        purchases.repartition(tasks, "basket")
         .join(materialize(votes), "stock_code")
         .groupBy("basket", "other_code")
         .agg(F.sum("vote").alias("score"))

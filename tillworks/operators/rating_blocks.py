@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import hash_bucket
 from tillworks.kernels import least_squares
 from tillworks.operators.als_settings import AlsSettings
-from tillworks.parallelism import task_count
+from tillworks.parallelism import shuffle_width, task_count
 from tillworks.workspace import materialize, materialize_and_count
 
 CUSTOMER, PRODUCT = "customer_id", "stock_code"
@@ -41,18 +41,18 @@ class RatingBlocks:
     def __init__(
         self, ratings: DataFrame, settings: AlsSettings, block_size: int = RATINGS_PER_BLOCK
     ) -> None:
+        spark = ratings.sparkSession
         ratings, size = materialize_and_count(ratings)
+        blocks = settings.blocks or task_count(spark, size, MIN_RATINGS_PER_BLOCK, block_size)
         self.settings = settings
-        self.count = settings.blocks or task_count(
-            ratings.sparkSession, size, MIN_RATINGS_PER_BLOCK, block_size
-        )
+        self._tasks = min(blocks, shuffle_width(spark))
         # A customer who would take up more than half a block is split over several by product.
         large, self._large_customers = materialize_and_count(
             ratings.groupBy(CUSTOMER)
             .agg(F.ceil(2 * F.count("*") / block_size).alias("parts"))
             .where(F.col("parts") > 1)
         )
-        block = hash_bucket(self.count, CUSTOMER, hash_bucket(F.col("parts"), PRODUCT))
+        block = hash_bucket(blocks, CUSTOMER, hash_bucket(F.col("parts"), PRODUCT))
         placed = ratings.join(large, CUSTOMER, "left").withColumn("block", block)
         self._ratings = self._by_block(placed)
 
@@ -112,13 +112,13 @@ class RatingBlocks:
         background = _gram(partners, self.settings.rank) if self.settings.implicit else 0.0
         solver = least_squares.solver(owner, self.settings.regularisation, background)
         return (
-            moments.repartition(self.count, owner)
+            moments.repartition(self._tasks, owner)
             .sortWithinPartitions(owner)
             .mapInArrow(solver, f"{_KEY_FIELDS[owner]}, {_SOLVED_FIELDS}")
         )
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.count, "block").sortWithinPartitions("block")
+        return rows.repartitionById(self._tasks, "block").sortWithinPartitions("block")
 
 
 def _gram(vectors: DataFrame, rank: int) -> np.ndarray:

@@ -34,6 +34,11 @@ def most_sold_products(documents: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return best.select("position", "stock_code", "line_count")
 
 
+def best_sellers_by_units(documents: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The products of which the most units were sold, on however few lines."""
+    return _most_units(documents, k).select("position", "stock_code", "units", "line_count")
+
+
 def monthly_revenue(documents: DataFrame) -> DataFrame:
     """Lines and revenue for each UTC month that has a sale. Works on a stream as well."""
     return (
@@ -80,13 +85,8 @@ def country_trend(documents: DataFrame) -> DataFrame:
 
 def best_sellers_by_country_month(documents: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The products with the most units in each country and month."""
-    units = (
-        dated_sales(documents.dropna(subset=["country", "stock_code", "quantity"]))
-        .groupBy("country", "month", "stock_code")
-        .agg(F.sum("quantity").alias("units"), F.count("*").alias("line_count"))
-    )
     return (
-        top_k(units, k, [F.desc("units"), "stock_code"], within=["country", "month"])
+        _most_units(dated_sales(documents.dropna(subset=["country"])), k, "country", "month")
         .withColumn("month", month_label(F.col("month")))
         .select("country", "month", "position", "stock_code", "units", "line_count")
     )
@@ -121,3 +121,12 @@ def estimated_reach(documents: DataFrame, sketch_bits: int = SKETCH_BITS) -> Dat
         )
         .withColumn("month", month_label(F.col("month")))
     )
+
+
+def _most_units(documents: DataFrame, k: int, *within: str) -> DataFrame:
+    units = (
+        documents.dropna(subset=["stock_code", "quantity"])
+        .groupBy(*within, "stock_code")
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("line_count"))
+    )
+    return top_k(units, k, [F.desc("units"), "stock_code"], within)

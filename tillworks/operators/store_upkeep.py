@@ -1,19 +1,29 @@
 """Upkeep of the append-only sales store: reconciling it with the topic, backfilling, compacting.
 
 Two lines are equal if all nine fields are, with null equal to null. Every comparison here is an
-aggregation by those fields, so a line with very many copies shrinks before it is shuffled.
+aggregation by those fields, so a line with very many copies shrinks before it is shuffled. The
+store reaches years further back than the topic, and its older lines are not compared at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import message_time, month_label, utc_month
+from tillworks.functions.times import instant, message_time, month_label, utc_month
 from tillworks.operators.messages import without_empty_lines
 from tillworks.schemas import SOLD_LINE
+from tillworks.workspace import materialize_and_measure
 
 
 def reconcile(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
     """Per invoice, the copies of lines that only the topic has, and those only the store has."""
+    topic_lines, may_be_sent = _with_reach(topic_lines.dropna(subset=["invoice_no"]))
+    # Documents that cannot be on the topic are only counted, so they keep just their invoice.
+    details = (name for name in SOLD_LINE.names if name != "invoice_no")
+    stored = (
+        documents.dropna(subset=["invoice_no"])
+        .withColumn("comparable", may_be_sent)
+        .withColumns({name: F.when(F.col("comparable"), F.col(name)) for name in details})
+    )
     excess = F.col("messages") - F.col("documents")
     status = (
         F.when(F.col("documents") == 0, "topic_only")
@@ -22,8 +32,7 @@ def reconcile(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return (
-        _copies_on_each_side(topic_lines, documents)
-        .where(F.col("invoice_no").isNotNull())
+        _copies_on_each_side(topic_lines.withColumn("comparable", F.lit(True)), stored)
         .groupBy("invoice_no")
         .agg(
             F.sum("messages").alias("messages"),
@@ -37,7 +46,8 @@ def reconcile(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
 
 def unstored_lines(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
     """Each distinct, non-empty line of the topic that equals no stored document."""
-    copies = _copies_on_each_side(without_empty_lines(topic_lines), documents)
+    topic_lines, may_be_sent = _with_reach(without_empty_lines(topic_lines))
+    copies = _copies_on_each_side(topic_lines, documents.where(may_be_sent))
     return copies.where(F.col("documents") == 0).select(*SOLD_LINE.names)
 
 
@@ -57,13 +67,24 @@ def compacted(documents: DataFrame) -> DataFrame:
     )
 
 
-def _copies_on_each_side(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
-    sent = topic_lines.select(*SOLD_LINE.names, F.lit(False).alias("stored"))
-    stored = documents.select(*SOLD_LINE.names, F.lit(True).alias("stored"))
+def _with_reach(topic_lines: DataFrame) -> tuple[DataFrame, Column]:
+    """The topic's lines, decoded once, and whether a document's date allows it to be among them."""
+    sold_at = message_time(F.col("invoice_date"))
+    lines, span = materialize_and_measure(
+        topic_lines.select(*SOLD_LINE.names, F.unix_micros(sold_at).alias("micros")),
+        first=F.min("micros"),
+        last=F.max("micros"),
+    )
+    in_span = sold_at.between(instant(span.first), instant(span.last))
+    return lines.drop("micros"), F.coalesce(in_span, F.lit(True))
+
+
+def _copies_on_each_side(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of both sides, in the columns of ``sent``, with their copies on each."""
+    is_stored = F.col("is_stored")
     return (
-        sent.unionByName(stored)
-        .groupBy(*SOLD_LINE.names)
-        .agg(
-            F.count_if(~F.col("stored")).alias("messages"), F.count_if("stored").alias("documents")
-        )
+        sent.withColumn("is_stored", F.lit(False))
+        .union(stored.select(*sent.columns, F.lit(True)))
+        .groupBy(*sent.columns)
+        .agg(F.count_if(~is_stored).alias("messages"), F.count_if(is_stored).alias("documents"))
     )

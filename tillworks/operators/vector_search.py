@@ -42,7 +42,7 @@ class Tiling:
 
     queries: int = 16_000
     items: int = 32_000
-    exact_pairs: int = 200_000_000
+    exact_pairs: int = 1_000_000_000
 
 
 STANDARD_TILING = Tiling()

@@ -21,8 +21,10 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
     """One task per core, unless a task would then get less work than ``least`` or over ``most``."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
-    return max(1, worthwhile, math.ceil(work / most))
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(work / most)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, math.ceil(work / least)))
 
 
 def concurrently(

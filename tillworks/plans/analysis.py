@@ -98,6 +98,11 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.most_sold_products(_store(spark, data_dir))
 
 
+def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten products with the most units sold, which is what restocking goes by."""
+    return sales.best_sellers_by_units(_store(spark, data_dir))
+
+
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the revenue of each UTC month, in calendar order."""
     return sales.monthly_revenue(_store(spark, data_dir)).drop("line_count").orderBy("month")

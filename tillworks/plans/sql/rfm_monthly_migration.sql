@@ -5,7 +5,8 @@ WITH month_ends AS (
     SELECT month_ends.month, customer_id,
         (epoch_us(latest) - epoch_us(max(sold_at))) // 86400000000 AS recency,
         row_number() OVER (
-            PARTITION BY month_ends.month ORDER BY count(DISTINCT invoice_no), customer_id) AS place,
+            PARTITION BY month_ends.month
+            ORDER BY count(DISTINCT invoice_no), customer_id) AS place,
         round(sum(amount), 4) AS monetary
     FROM month_ends JOIN stored_sales ON sold_at <= latest
     WHERE customer_id IS NOT NULL

@@ -6,5 +6,6 @@ WITH latest AS (
 )
 SELECT *, (row_number() OVER (
     PARTITION BY customer_id
-    ORDER BY nullif(predicted_rating::VARCHAR, 'nan')::DOUBLE DESC NULLS LAST, stock_code))::INT AS position
+    ORDER BY nullif(predicted_rating::VARCHAR, 'nan')::DOUBLE DESC NULLS LAST, stock_code
+))::INT AS position
 FROM latest

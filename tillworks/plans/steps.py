@@ -14,7 +14,7 @@ from tillworks.operators.ratings import is_training
 from tillworks.operators.training import Trainer
 from tillworks.parallelism import concurrently
 from tillworks.sources.inputs import read_table
-from tillworks.sources.tables import Table, write_counted
+from tillworks.sources.tables import Table
 from tillworks.sources.topics import Topic
 from tillworks.workspace import materialize
 
@@ -75,6 +75,6 @@ def store_recommendations(
 
 def publish(cleaned: DataFrame, topic: Topic) -> int:
     """Publish one message per cleaned line, and report and return their number."""
-    published = write_counted(encode_messages(cleaned), topic.publish)
+    published = topic.publish(encode_messages(cleaned))
     log.info("published %d messages", published)
     return published

@@ -1,12 +1,16 @@
 """The shop's input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.schemas import INPUT_TABLES
 from tillworks.sources import files
 
 CATCH_UP_BYTES_PER_CORE = 64 * 1024 * 1024
 
+# By default a stream skips an added file that is dated a week before one it has read.
+_ANY_FILE_AGE = "36500d"
+
 # Columns whose hash deals the rows of a table evenly among tasks.
 _DEALT_BY = {
     "invoice_lines": ("invoice_no", "stock_code", "invoice_date"),
@@ -37,7 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     Files that are added to the table later arrive as further micro-batches.
     """
     batch_bytes = CATCH_UP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE
+    )
     # A file stream takes a folder or a glob, so a single file is named by a glob that fits only it.
     is_folder = files.is_folder(spark, table_path(data_dir, name))
     rows = reader.parquet(table_path(data_dir, name if is_folder else f"{{{name}}}"))

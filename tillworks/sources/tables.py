@@ -52,7 +52,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Pass the rows to ``write`` and return their number, without computing them a second time."""
+    """Pass the rows to ``write`` and return their number, without computing them a second time.
+
+    Use this only with Spark's file formats. Some connectors run the rows as a query of their own,
+    whose count would never be reported.
+    """
     written = Observation()
     write(rows.observe(written, F.count("*").alias("rows")))
     return written.get["rows"]
@@ -219,19 +223,24 @@ class ConnectorTable:
 
     A micro-batch that is delivered twice is written twice, unless the connector's options make it
     replace rows by key; ``(partition_id, msg_offset)`` is such a key for the sales store.
+    ``max_writers`` limits the tasks, and so the connections, that write at the same time.
     """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str]
+    max_writers: int | None = None
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Append the rows through the connector and return their number."""
-
-        def write(counted: DataFrame) -> None:
-            counted.write.format(self.format).options(**self.options).mode("append").save()
-
-        return write_counted(rows, write)
+        rows.persist()
+        try:
+            size = rows.count()
+            writers = rows.coalesce(self.max_writers) if self.max_writers else rows
+            writers.write.format(self.format).options(**self.options).mode("append").save()
+        finally:
+            rows.unpersist()
+        return size
 
     def read(self) -> DataFrame:
         """All rows, as the connector reads them."""

@@ -4,26 +4,30 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillworks.parallelism import task_count
 from tillworks.schemas import STRING, TIMESTAMP, TOPIC_MESSAGE, record
 from tillworks.sources import files
+from tillworks.sources.tables import write_counted
 
 DEFAULT_BATCH_SIZE = 100_000
 
 # A micro-batch is spread over this many files at least, so that several tasks share it.
 _MIN_FILES_PER_BATCH = 8
 _MAX_ROWS_PER_FILE = 250_000
+_MESSAGES_PER_TASK = (10_000, 1_000_000)
 _FILED_MESSAGE = record(logged_at=TIMESTAMP, msg_key=STRING, msg_value=STRING)
 
 
 class Topic(Protocol):
     """A log of ``(msg_key, msg_value)`` messages."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the messages to the log."""
+    def publish(self, messages: DataFrame) -> int:
+        """Append the messages to the log and return their number."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The log from its earliest message, as a stream of ``TOPIC_MESSAGE`` rows."""
@@ -75,9 +79,10 @@ class FileTopic(FileQueue):
     Each file is one partition of the log, and a message's row number in it is its offset.
     """
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the messages as new files."""
-        self.put(messages.select(F.current_timestamp().alias("logged_at"), "msg_key", "msg_value"))
+    def publish(self, messages: DataFrame) -> int:
+        """Append the messages as new files and return their number."""
+        stamped = messages.select(F.current_timestamp().alias("logged_at"), "msg_key", "msg_value")
+        return write_counted(stamped, self.put)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The log from its earliest message."""
@@ -122,22 +127,24 @@ class KafkaTopic:
             **self.options,
         }
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the messages. As always with Kafka, a retried task may send some of them twice."""
+    def publish(self, messages: DataFrame) -> int:
+        """Send the messages and return their number. A retried task may send some of them twice."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.write_options).save()
+        return messages.count()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The log from its earliest retained message."""
-        return from_kafka_records(spark.readStream.load(format="kafka", **self._options_in(spark)))
+        return self._load(spark.readStream, task_count(spark, self.batch_size, *_MESSAGES_PER_TASK))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The retained messages."""
-        return from_kafka_records(spark.read.load(format="kafka", **self._options_in(spark)))
+        return self._load(spark.read, spark.sparkContext.defaultParallelism)
 
-    def _options_in(self, spark: SparkSession) -> dict[str, str]:
+    def _load(self, reader: DataFrameReader | DataStreamReader, tasks: int) -> DataFrame:
         """Cut the topic's few partitions by offset, so that a busy one is read by many tasks."""
-        return {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.read_options}
+        options = {"minPartitions": str(tasks), **self.read_options}
+        return from_kafka_records(reader.load(format="kafka", **options))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ class InvoiceDeliveries(Consumer):
 
     Spark's session windows need a watermark on a stream, which would drop late messages and hold
     back the last deliveries. So each batch is merged with the stored deliveries that it can touch:
-    those of its keys and its span of time. The scan skips the files of all other times.
+    those of its keys and its span of time, which is pushed down to the scan.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

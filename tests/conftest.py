@@ -11,7 +11,10 @@ from tillworks.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any reliance on the session's time zone shows."""
+    """A session far from UTC, so that any reliance on the session's time zone shows.
+
+    A failed task is tried once more, as on a cluster.
+    """
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,12 +1,13 @@
 """Scoring one tile of query vectors against item vectors, and placing vectors in cells."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillworks.kernels.arrays import take_best, to_matrix, unit_rows
+from tillworks.kernels.arrays import take_best, to_blobs, to_matrix, unit_rows
 
 # Cosines are compared at this precision, so that parallel vectors of any length tie.
 COSINE_DECIMALS = 9
@@ -17,7 +18,15 @@ _LANES_PER_MATCH = 8
 _SLACK = 1e-8
 
 
-def tile_scorer(k: int, cosine: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+class Search(NamedTuple):
+    """How many items a query wants, by which score, and whether it skips the one with its id."""
+
+    k: int
+    cosine: bool
+    skip_self: bool
+
+
+def tile_scorer(search: Search) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A cogroup function that returns each query's ``k`` best items of the tile."""
 
     def score_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
@@ -26,9 +35,10 @@ def tile_scorer(k: int, cosine: bool) -> Callable[[pa.Table, pa.Table], pa.Table
         scores = np.empty(0)
         if len(queries) and len(items):
             left, right = to_matrix(queries["vector"]), to_matrix(items["vector"])
-            if cosine:
+            if search.cosine:
                 left, right = unit_rows(left), unit_rows(right)
-            rows, places, columns = _best_pairs(left, right, k, cosine, _barred(queries, items))
+            barred = _barred(queries, items, search.skip_self)
+            rows, places, columns = _best_pairs(left, right, search.k, search.cosine, barred)
             scores = (left[rows] * right[columns]).sum(axis=1)
         return pa.table(
             {
@@ -42,22 +52,27 @@ def tile_scorer(k: int, cosine: bool) -> Callable[[pa.Table, pa.Table], pa.Table
     return score_tile
 
 
-def _barred(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows, ascending, and the columns of the pairs that the ``excluded`` lists name."""
-    if "excluded" not in queries.column_names:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    lists = queries["excluded"].combine_chunks()
-    columns = pc.index_in(pc.list_flatten(lists), value_set=items["item_id"])
-    rows = pc.list_parent_indices(lists).filter(columns.is_valid())
-    return np.asarray(rows), np.asarray(columns.drop_null())
+def _barred(queries: pa.Table, items: pa.Table, skip_self: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, ascending, and the columns of the pairs that must not be chosen."""
+    rows, ids = [np.empty(0, dtype=np.int64)], [items["item_id"][:0].combine_chunks()]
+    if skip_self:
+        rows.append(np.arange(len(queries)))
+        ids.append(queries["query_id"].combine_chunks())
+    if "excluded" in queries.column_names:
+        lists = queries["excluded"].combine_chunks()
+        rows.append(np.asarray(pc.list_parent_indices(lists)))
+        ids.append(pc.list_flatten(lists))
+    columns = pc.index_in(pa.concat_arrays(ids), value_set=items["item_id"])
+    pairs = pa.table({"row": np.concatenate(rows), "column": columns}).drop_null().sort_by("row")
+    return np.asarray(pairs["row"]), np.asarray(pairs["column"])
 
 
 def _best_pairs(
     left: np.ndarray, right: np.ndarray, k: int, cosine: bool, barred: tuple[np.ndarray, np.ndarray]
 ) -> list[np.ndarray]:
     barred_rows, barred_columns = barred
-    _, firsts, twins = np.unique(right, axis=0, return_index=True, return_inverse=True)
-    originals = firsts[twins.ravel()]
+    as_bytes = to_blobs(right)
+    originals = np.asarray(pc.index_in(as_bytes, value_set=as_bytes))
     copies = np.flatnonzero(originals != np.arange(len(right)))
     picked = []
     for start, scores in _score_slabs(left, right):
@@ -72,7 +87,7 @@ def _best_pairs(
     return [np.concatenate(parts) for parts in zip(*picked)]
 
 
-def _score_slabs(left: np.ndarray, right: np.ndarray):
+def _score_slabs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     step = max(8, _SLAB_SCORES // len(right))
     columns = np.ascontiguousarray(right.T)
     for start in range(0, len(left), step):

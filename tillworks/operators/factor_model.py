@@ -89,8 +89,9 @@ class FactorModel:
 def nearest_products(products: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each product's most similar others by cosine. Vectors of zeros take no part."""
     directed = products.where(vector_search.is_nonzero("features"))
-    matches = vector_search.best_matches(_queries(directed), _items(directed), k + 1, cosine=True)
-    nearest = vector_search.without_self_matches(matches, k)
+    nearest = vector_search.best_matches(
+        _queries(directed), _items(directed), k, cosine=True, skip_self=True
+    )
     return nearest.toDF("stock_code", "position", "similar_code", "similarity")
 
 
@@ -104,11 +105,10 @@ def lookalike_customers(
     directed = customers.where(vector_search.is_nonzero("features"))
     # Ties go to the smaller id, so of many equal vectors only the first k + 1 can be chosen.
     hashed = _items(directed).withColumn("hash", F.xxhash64("vector"))
-    eligible = top_k(hashed, k + 1, ["item_id"], within=["hash"]).select("item_id", "vector")
-    matches = vector_search.approximate_matches(
-        _queries(directed), materialize(eligible), k + 1, recall, cosine=True, tiling=tiling
+    eligible = materialize(top_k(hashed, k + 1, ["item_id"], ["hash"]).select("item_id", "vector"))
+    nearest = vector_search.approximate_matches(
+        _queries(directed), eligible, k, recall, cosine=True, skip_self=True, tiling=tiling
     )
-    nearest = vector_search.without_self_matches(matches, k)
     return nearest.toDF("customer_id", "position", "similar_customer_id", "similarity")
 
 

@@ -8,7 +8,7 @@ store reaches years further back than the topic, and its older lines are not com
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import instant, message_time, month_label, utc_month
+from tillworks.functions.times import message_time, month_label, utc_month
 from tillworks.operators.messages import without_empty_lines
 from tillworks.schemas import SOLD_LINE
 from tillworks.workspace import materialize_and_measure
@@ -68,15 +68,15 @@ def compacted(documents: DataFrame) -> DataFrame:
 
 
 def _with_reach(topic_lines: DataFrame) -> tuple[DataFrame, Column]:
-    """The topic's lines, decoded once, and whether a document's date allows it to be among them."""
-    sold_at = message_time(F.col("invoice_date"))
+    """The topic's lines, decoded once, and whether a document's date allows it to be among them.
+
+    Equal lines have equal date texts, and ISO texts sort by time, so no date needs to be parsed.
+    """
+    iso_date = F.when(F.substring("invoice_date", 11, 1) == "T", F.col("invoice_date"))
     lines, span = materialize_and_measure(
-        topic_lines.select(*SOLD_LINE.names, F.unix_micros(sold_at).alias("micros")),
-        first=F.min("micros"),
-        last=F.max("micros"),
+        topic_lines.select(*SOLD_LINE.names), first=F.min(iso_date), last=F.max(iso_date)
     )
-    in_span = sold_at.between(instant(span.first), instant(span.last))
-    return lines.drop("micros"), F.coalesce(in_span, F.lit(True))
+    return lines, F.coalesce(iso_date.between(span.first, span.last), F.lit(True))
 
 
 def _copies_on_each_side(sent: DataFrame, stored: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tillworks.kernels import scoring
 from tillworks.kernels.arrays import to_lists, to_matrix, unit_rows
 from tillworks.operators.ranking import top_k
 from tillworks.parallelism import concurrently, shuffle_width, task_count
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, materialize_and_measure
 
 MAX_CELLS = 8_192
 SAMPLE_PER_CELL = 50
@@ -58,14 +58,16 @@ def best_matches(
     items: DataFrame,
     k: int,
     cosine: bool = False,
+    skip_self: bool = False,
     exclude: DataFrame | None = None,
     tiling: Tiling = STANDARD_TILING,
 ) -> DataFrame:
     """The exact ``k`` best items of every query, skipping the ``(query_id, item_id)`` excluded.
 
-    Both inputs are counted first, so pass tables that are cheap to read.
+    With ``skip_self`` a query also skips the item with its own id. Both inputs are counted first,
+    so pass tables that are cheap to read.
     """
-    spark = queries.sparkSession
+    spark, search = queries.sparkSession, scoring.Search(k, cosine, skip_self)
     query_count, item_count = concurrently(spark, queries.count, items.count)
     item_blocks = max(1, math.ceil(item_count / tiling.items))
     query_blocks = task_count(spark, query_count, MIN_QUERIES_PER_TILE, tiling.queries)
@@ -84,8 +86,8 @@ def best_matches(
         tiled_queries = tiled_queries.join(lists, ["query_id", "item_block"], "left")
     tile = F.col("query_block") * item_blocks + F.col("item_block")
     tasks = min(query_blocks * item_blocks, shuffle_width(spark))
-    best = _score_tiles(tiled_queries, tiled_items, tile, tasks, k, cosine)
-    return best if item_blocks == 1 else _merge_tiles(best, k, cosine)
+    best = _score_tiles(tiled_queries, tiled_items, tile, tasks, search)
+    return best if item_blocks == 1 else _merge_tiles(best, search)
 
 
 def approximate_matches(
@@ -94,6 +96,7 @@ def approximate_matches(
     k: int,
     recall: float,
     cosine: bool = False,
+    skip_self: bool = False,
     tiling: Tiling = STANDARD_TILING,
     seed: int = 42,
 ) -> DataFrame:
@@ -106,7 +109,7 @@ def approximate_matches(
     directed = queries.where(is_nonzero("vector"))
     directions, item_count = concurrently(queries.sparkSession, directed.count, items.count)
     if directions <= TRIAL_QUERIES or directions * item_count <= tiling.exact_pairs:
-        return best_matches(queries, items, k, cosine, tiling=tiling)
+        return best_matches(queries, items, k, cosine, skip_self, tiling=tiling)
 
     def sample(size: int, draw: int) -> DataFrame:
         return directed.where(random_share(draw, "query_id") < size / directions).select("vector")
@@ -114,7 +117,7 @@ def approximate_matches(
     cells = min(MAX_CELLS, math.isqrt(directions) // 4)
     centres = _cell_centres(sample(cells * SAMPLE_PER_CELL, seed), cells, seed)
     trial = to_matrix(sample(TRIAL_QUERIES, seed + 1).toArrow()["vector"])
-    bars = _shortlist_bars(centres, trial, items, k, recall, cosine)
+    bars = _shortlist_bars(centres, trial, items, k + 1 if skip_self else k, recall, cosine)
     find_cell = F.arrow_udf(scoring.cell_finder(centres), "int")
     find_cells = F.arrow_udf(scoring.shortlister(centres, bars, cosine), "array<int>")
     placed_queries, shortlists = concurrently(
@@ -122,18 +125,12 @@ def approximate_matches(
         lambda: materialize(queries.withColumn("cell", find_cell("vector"))),
         lambda: materialize(items.withColumn("cell", F.explode(find_cells("vector")))),
     )
-    return _best_within_cells(placed_queries, shortlists, k, cosine, tiling)
-
-
-def without_self_matches(matches: DataFrame, k: int) -> DataFrame:
-    """Turn the ``k + 1`` best matches of a table with itself into the ``k`` best others."""
-    others = matches.where(F.col("query_id") != F.col("item_id"))
-    ranked = top_k(others.withColumnRenamed("position", "place"), k, ["place"], ["query_id"])
-    return ranked.select(*_RESULT_COLUMNS)
+    search = scoring.Search(k, cosine, skip_self)
+    return _best_within_cells(placed_queries, shortlists, search, tiling)
 
 
 def _score_tiles(
-    queries: DataFrame, items: DataFrame, tile: Column, tasks: int, k: int, cosine: bool
+    queries: DataFrame, items: DataFrame, tile: Column, tasks: int, search: scoring.Search
 ) -> DataFrame:
     def by_tile(side: DataFrame, *columns: str) -> GroupedData:
         wanted = [name for name in columns if name in side.columns]
@@ -146,19 +143,21 @@ def _score_tiles(
         by_tile(queries, "query_id", "vector", "excluded")
         .cogroup(by_tile(items, "item_id", "vector"))
         .applyInArrow(
-            scoring.tile_scorer(k, cosine),
+            scoring.tile_scorer(search),
             f"query_id {query_type}, position int, item_id {item_type}, score double",
         )
     )
 
 
-def _merge_tiles(best: DataFrame, k: int, cosine: bool) -> DataFrame:
-    score = F.rint(F.col("score") * 10**scoring.COSINE_DECIMALS) if cosine else F.col("score")
-    return top_k(best, k, [score.desc(), "item_id"], ["query_id"]).select(*_RESULT_COLUMNS)
+def _merge_tiles(best: DataFrame, search: scoring.Search) -> DataFrame:
+    score = F.col("score")
+    compared = F.rint(score * 10**scoring.COSINE_DECIMALS) if search.cosine else score
+    merged = top_k(best, search.k, [compared.desc(), "item_id"], within=["query_id"])
+    return merged.select(*_RESULT_COLUMNS)
 
 
 def _best_within_cells(
-    queries: DataFrame, items: DataFrame, k: int, cosine: bool, tiling: Tiling
+    queries: DataFrame, items: DataFrame, search: scoring.Search, tiling: Tiling
 ) -> DataFrame:
     """Search each cell on its own, cutting a crowded one into as many tiles as it needs."""
 
@@ -167,14 +166,15 @@ def _best_within_cells(
 
     tiles = F.col("query_blocks") * F.col("item_blocks")
     # One row per cell, so at most MAX_CELLS rows are numbered in one task and broadcast.
-    layout = F.broadcast(
+    layout, widest = materialize_and_measure(
         blocks(queries, tiling.queries, "query_blocks")
         .join(blocks(items, tiling.items, "item_blocks"), "cell")
-        .withColumn("first_tile", F.sum(tiles).over(Window.orderBy("cell")) - tiles)
+        .withColumn("first_tile", F.sum(tiles).over(Window.orderBy("cell")) - tiles),
+        item_blocks=F.max("item_blocks"),
     )
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(layout, "cell").select(
+        return side.join(F.broadcast(layout), "cell").select(
             "*",
             hash_bucket(F.col(f"{own}_blocks"), f"{own}_id").alias(f"{own}_block"),
             every_bucket(F.col(f"{other}_blocks")).alias(f"{other}_block"),
@@ -182,8 +182,8 @@ def _best_within_cells(
 
     tile = F.col("first_tile") + F.col("query_block") * F.col("item_blocks") + F.col("item_block")
     sides = tiled(queries, "query", "item"), tiled(items, "item", "query")
-    best = _score_tiles(*sides, tile, shuffle_width(queries.sparkSession), k, cosine)
-    return _merge_tiles(best, k, cosine)
+    best = _score_tiles(*sides, tile, shuffle_width(queries.sparkSession), search)
+    return best if widest.item_blocks == 1 else _merge_tiles(best, search)
 
 
 def _cell_centres(sample: DataFrame, cells: int, seed: int) -> np.ndarray:

@@ -53,7 +53,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]
+) -> None:
     """Compare as bags of rows, allowing for floating-point noise."""
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     found = rows_of(actual)

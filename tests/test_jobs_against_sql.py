@@ -1,17 +1,35 @@
 """Every job that has an SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillworks.plans import sql
 from tillworks.plans.catalog import JOBS
 
+SHOPS = ("small_shop", "odd_shop", "empty_shop")
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, started four at a time: one job on tiny tables leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["shop"], item.callspec.params["name"]) for item in selected]
+    folders = {shop: request.getfixturevalue(shop) for shop, _ in cases}
+
+    def run(shop: str, name: str):
+        return JOBS[name](spark, folders[shop]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", sql.names())
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
-def test_job_matches_its_statement(spark, request, shop, name):
-    data_dir = request.getfixturevalue(shop)
-    expected = run_sql(data_dir, name)
-    result = JOBS[name](spark, data_dir)
-    assert result.columns == expected.column_names
+@pytest.mark.parametrize("shop", SHOPS)
+def test_job_matches_its_statement(results, request, shop, name):
+    expected = run_sql(request.getfixturevalue(shop), name)
+    result = results[shop, name].result()
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)

@@ -29,6 +29,7 @@ MAX_CELLS = 8_192
 SAMPLE_PER_CELL = 50
 TRIAL_QUERIES = 300
 MIN_QUERIES_PER_TILE = 500
+ITEM_COPIES_PER_TASK = 1_000_000
 
 _RESULT_COLUMNS = ("query_id", "position", "item_id", "score")
 
@@ -72,7 +73,12 @@ def best_matches(
     item_blocks = max(1, math.ceil(item_count / tiling.items))
     query_blocks = task_count(spark, query_count, MIN_QUERIES_PER_TILE, tiling.queries)
     item_block = hash_bucket(item_blocks, "item_id").alias("item_block")
-    tiled_items = items.select("*", item_block, every_bucket(query_blocks).alias("query_block"))
+    tasks = min(query_blocks * item_blocks, shuffle_width(spark))
+    # A small catalogue is read by one task, which must not write the copies for all blocks alone.
+    is_much_copied = item_count * query_blocks > ITEM_COPIES_PER_TASK
+    tiled_items = (items.repartition(tasks, "item_id") if is_much_copied else items).select(
+        "*", item_block, every_bucket(query_blocks).alias("query_block")
+    )
     tiled_queries = queries.select(
         "*",
         hash_bucket(query_blocks, "query_id").alias("query_block"),
@@ -85,7 +91,6 @@ def best_matches(
         )
         tiled_queries = tiled_queries.join(lists, ["query_id", "item_block"], "left")
     tile = F.col("query_block") * item_blocks + F.col("item_block")
-    tasks = min(query_blocks * item_blocks, shuffle_width(spark))
     best = _score_tiles(tiled_queries, tiled_items, tile, tasks, search)
     return best if item_blocks == 1 else _merge_tiles(best, search)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.kernels.arrays import distinct_per_batch
 from tillworks.sources import files
-from tillworks.sources.tables import Table
+from tillworks.sources.tables import Table, UpsertTable
 from tillworks.workspace import scratch_scope
 
 TRIGGER_INTERVAL = "5 seconds"
@@ -92,6 +92,7 @@ class UpdatingConsumer(Consumer):
     """A consumer whose ``transform`` aggregates, and whose ``UpsertTable`` takes the changes."""
 
     output_mode = "update"
+    table: UpsertTable
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the rows that changed in this micro-batch."""

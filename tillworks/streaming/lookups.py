@@ -85,7 +85,7 @@ class LookupOutcomes(Consumer):
         table = UpsertTable(spark, f"{folder}/outcomes", outcome, keys=["request_id"])
         super().__init__(table, f"{folder}/checkpoint")
         purchase = record(customer_id=BIGINT, sold_at=TIMESTAMP)
-        self.purchases = BatchTable(spark, f"{folder}/purchases", purchase)
+        self.purchases = UpsertTable(spark, f"{folder}/purchases", purchase, keys=purchase.names)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The stream of ``requests_and_purchases`` needs no further preparation."""
@@ -95,7 +95,7 @@ class LookupOutcomes(Consumer):
         """Upsert the outcomes of new requests, and those that the new purchases change."""
         arrived, near_a_sale = _materialize_with_reach(batch.distinct(), "sold_at")
         bought = arrived.dropna(subset=["sold_at"])
-        self.purchases.append(bought, batch_id)
+        self.purchases.upsert(bought, batch_id)
         reopened = self.table.read_matching(
             bought.select("customer_id").distinct(),
             where=F.col("requested_at").between(*near_a_sale),
@@ -105,10 +105,10 @@ class LookupOutcomes(Consumer):
         requests, near_a_request = _materialize_with_reach(
             reopened.unionByName(fresh.drop("sold_at"), allowMissingColumns=True), "requested_at"
         )
-        history = (
-            self.purchases.read()
-            .where(F.col("sold_at").between(*near_a_request))
-            .join(requests.select("customer_id").distinct(), "customer_id", "left_semi")
+        history = self.purchases.read_matching(
+            requests.select("customer_id").distinct(),
+            where=F.col("sold_at").between(*near_a_request),
+            as_of=batch_id,
         )
         wait = micros_between(F.col("requested_at"), F.col("sold_at"))
         outcome = F.when(wait <= PURCHASE_WINDOW_MICROS, F.col("sold_at"))

@@ -109,3 +109,9 @@ def test_few_distinct_customers_fill_as_many_clusters_as_they_can(spark, distinc
     clustered = rows_of(cluster_customers(frame(spark, MEASURES, rows)))
     assert len(clustered) == len(rows)
     assert {row[4] for row in clustered} == set(range(min(distinct, 4)))
+
+
+def test_absurd_amounts_leave_every_distance_finite(spark):
+    absurd = [(n, 1, 1, amount) for n, amount in enumerate([np.inf, -np.inf, np.nan])]
+    clustered = rows_of(cluster_customers(frame(spark, MEASURES, customers(30) + absurd)))
+    assert len(clustered) == 33 and np.isfinite([row[5] for row in clustered]).all()

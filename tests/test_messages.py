@@ -1,11 +1,13 @@
 """Encoding and decoding the topic's messages. The corrupted payloads are made up."""
 
 import json
+import math
 
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql
-from tillworks.operators.messages import PAYLOAD_NAMES, decode_messages
+from tillworks.operators.cleaning import clean_lines
+from tillworks.operators.messages import PAYLOAD_NAMES, decode_messages, encode_messages
 from tillworks.plans.store import publish_sales_messages
 
 PAYLOAD = {
@@ -36,7 +38,7 @@ def test_a_payload_cut_off_anywhere_is_malformed(spark):
 def test_only_a_single_object_is_well_formed(spark):
     text = json.dumps(PAYLOAD)
     malformed = [None, "null", "7", f"[{text}]", text + text, f"{text},{text}", f"{text} x"]
-    malformed += ["{'Quantity': 1}", '{"UnitPrice": NaN}', '{"Quantity": 1,}']
+    malformed += ["{'Quantity': 1}", '{"UnitPrice": NaN}', '{"Quantity": 1,}', f"{text}]"]
     assert not any(any(row.values()) for row in decode(spark, malformed))
     assert all(row["well_formed"] for row in decode(spark, ["{}", f" {text}\n"]))
 
@@ -60,6 +62,14 @@ def test_a_wrong_type_spoils_only_its_own_field(spark):
     assert decoded == [sound | {column: wanted} for column, _, wanted in cases]
 
 
+def test_amounts_beyond_the_range_of_a_double_survive_the_trip(spark):
+    name = '"UnitPrice":"Infinity"'
+    lines = [("1", "Infinity", name, 2, "", price, 7, "X", "one") for price in (1e308, math.inf)]
+    decoded = decode_messages(encode_messages(clean_lines(frame(spark, "invoice_lines", lines))))
+    found = rows_of(decoded.select("stock_code", "description", "unit_price", "total_amount"))
+    assert found == [("Infinity", name, price, math.inf) for price in (1e308, math.inf)]
+
+
 def test_names_must_match_exactly(spark):
     (row,) = decode(spark, ['{"quantity": 1, "COUNTRY": "x", "Extra": {"Quantity": 2}}'])
     assert row == dict.fromkeys(PAYLOAD_NAMES) | {"well_formed": True}

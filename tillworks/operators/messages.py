@@ -1,5 +1,6 @@
 """Sold lines as keyed JSON messages, and back. Both directions work on batches and on streams."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -37,9 +38,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def encode_messages(cleaned: DataFrame) -> DataFrame:
     """One message per cleaned line, keyed by its invoice. An unreadable date is left out."""
     payload = F.struct(*(F.col(column).alias(name) for column, name in PAYLOAD_NAMES.items()))
-    return cleaned.select(
-        F.col("invoice_no").alias("msg_key"), F.to_json(payload, _WRITE_OPTIONS).alias("msg_value")
-    )
+    text = F.to_json(payload, _WRITE_OPTIONS)
+    # JSON has no infinity. Spark writes a word for it; a number too large for a double reads back.
+    respelled = F.regexp_replace(text, '"(UnitPrice|TotalAmount)":"Infinity"', '"$1":1e999')
+    value = F.when(F.col("total_amount") == math.inf, respelled).otherwise(text)
+    return cleaned.select(F.col("invoice_no").alias("msg_key"), value.alias("msg_value"))
 
 
 def decode_messages(
@@ -53,8 +56,10 @@ def decode_messages(
     schema = record(**{PAYLOAD_NAMES[column]: _PAYLOAD_TYPES[column] for column in columns})
     # Spark's parser stops after the first value. Inside brackets it has to read to the end, so
     # text after the object makes the message malformed.
-    bracketed = F.concat(F.lit("["), F.col("msg_value"), F.lit("]"))
-    only_value = F.when(F.size("_values") == 1, F.get("_values", 0))
+    text = F.col("msg_value")
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    ends_on_brace = text.endswith("}") | text.rlike(r"\}\s*\z")
+    only_value = F.when(ends_on_brace & (F.size("_values") == 1), F.get("_values", 0))
     decoded = {column: F.col("_payload")[PAYLOAD_NAMES[column]] for column in columns}
     if "customer_id" in decoded:
         decoded["customer_id"] = whole_number(decoded["customer_id"])

@@ -1,10 +1,13 @@
 """Customer groups learned by k-means, as an alternative to fixed quartiles."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.numbers import nan_to_null
 from tillworks.operators.quartiles import MEASURES
 from tillworks.workspace import materialize, materialize_and_count
 
@@ -36,8 +39,14 @@ def cluster_customers(measures: DataFrame, k: int = CLUSTERS, seed: int = 42) ->
     )
 
 
+def _finite_log(measure: str) -> Column:
+    """``ln(1 + max(x, 0))``, kept finite so that one absurd amount cannot spoil every distance."""
+    positive = F.greatest(nan_to_null(F.col(measure)), F.lit(0))
+    return F.log1p(F.least(positive, F.lit(sys.float_info.max)))
+
+
 def _with_axes(measures: DataFrame) -> DataFrame:
-    logs = {axis: F.log1p(F.greatest(name, F.lit(0))) for axis, name in zip(_AXES, MEASURES)}
+    logs = {axis: _finite_log(name) for axis, name in zip(_AXES, MEASURES)}
     spreads = measures.agg(
         *(
             F.array(F.avg(log), F.when(F.min(log) < F.max(log), F.stddev_pop(log)))

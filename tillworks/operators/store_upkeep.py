@@ -1,8 +1,7 @@
 """Upkeep of the append-only sales store: reconciling it with the topic, backfilling, compacting.
 
 Two lines are equal if all nine fields are, with null equal to null. Every comparison here is an
-aggregation by those fields, so a line with very many copies shrinks before it is shuffled. The
-store reaches years further back than the topic, and its older lines are not compared at all.
+aggregation by those fields, so a line with very many copies shrinks before it is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +15,6 @@ from tillworks.workspace import materialize_and_measure
 
 def reconcile(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
     """Per invoice, the copies of lines that only the topic has, and those only the store has."""
-    topic_lines, may_be_sent = _with_reach(topic_lines.dropna(subset=["invoice_no"]))
-    # Documents that cannot be on the topic are only counted, so they keep just their invoice.
-    details = (name for name in SOLD_LINE.names if name != "invoice_no")
-    stored = (
-        documents.dropna(subset=["invoice_no"])
-        .withColumn("comparable", may_be_sent)
-        .withColumns({name: F.when(F.col("comparable"), F.col(name)) for name in details})
-    )
     excess = F.col("messages") - F.col("documents")
     status = (
         F.when(F.col("documents") == 0, "topic_only")
@@ -32,7 +23,8 @@ def reconcile(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return (
-        _copies_on_each_side(topic_lines.withColumn("comparable", F.lit(True)), stored)
+        _copies_on_each_side(topic_lines, documents)
+        .where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
         .agg(
             F.sum("messages").alias("messages"),
@@ -45,7 +37,10 @@ def reconcile(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def unstored_lines(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each distinct, non-empty line of the topic that equals no stored document."""
+    """Each distinct, non-empty line of the topic that equals no stored document.
+
+    The store reaches years further back than the topic; its older lines are not even shuffled.
+    """
     topic_lines, may_be_sent = _with_reach(without_empty_lines(topic_lines))
     copies = _copies_on_each_side(topic_lines, documents.where(may_be_sent))
     return copies.where(F.col("documents") == 0).select(*SOLD_LINE.names)
@@ -79,12 +74,11 @@ def _with_reach(topic_lines: DataFrame) -> tuple[DataFrame, Column]:
     return lines, F.coalesce(iso_date.between(span.first, span.last), F.lit(True))
 
 
-def _copies_on_each_side(sent: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of both sides, in the columns of ``sent``, with their copies on each."""
+def _copies_on_each_side(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
     is_stored = F.col("is_stored")
     return (
-        sent.withColumn("is_stored", F.lit(False))
-        .union(stored.select(*sent.columns, F.lit(True)))
-        .groupBy(*sent.columns)
+        topic_lines.select(*SOLD_LINE.names, F.lit(False).alias("is_stored"))
+        .union(documents.select(*SOLD_LINE.names, F.lit(True)))
+        .groupBy(*SOLD_LINE.names)
         .agg(F.count_if(~is_stored).alias("messages"), F.count_if(is_stored).alias("documents"))
     )

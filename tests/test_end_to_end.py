@@ -97,6 +97,8 @@ def test_the_command_line_sets_sources_sinks_and_checkpoint(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "months"))) == [("2023-01", 108, 540.0)]
     cli.main(["snapshot", *deployment, str(tmp_path / "tables")])
     assert rows_of(analysis.monthly_sales(spark, str(tmp_path / "tables"))) == [("2023-01", 540.0)]
+    by_id = rows_of(serving.customer_recommendations(spark, str(tmp_path / "tables")))
+    assert len(by_id) > 1 and by_id == sorted(by_id, key=lambda document: -document[3])
 
 
 def test_the_command_line_runs_a_job_with_its_own_parameters(spark, odd_shop, tmp_path):

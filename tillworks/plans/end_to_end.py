@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.numbers import sum_amounts
 from tillworks.operators.als_settings import STANDARD, AlsSettings
 from tillworks.operators.cleaning import clean_lines
-from tillworks.operators.ranking import number_rows
+from tillworks.operators.ranking import Ordering, number_rows
 from tillworks.operators.ratings import rate_purchases
 from tillworks.parallelism import concurrently
 from tillworks.plans import steps
@@ -119,15 +119,16 @@ class Deployment:
         Documents get ids in the order of their batches, so a smaller id means stored earlier.
         """
 
-        def with_ids(store: Table, id_name: str, *order: str) -> DataFrame:
+        def with_ids(store: Table, id_name: str, order: Ordering) -> DataFrame:
             numbered = number_rows(store.read_with_batch_ids(), ["batch_id", *order])
             return numbered.withColumnRenamed("row_index", id_name)
 
         model = self.models.load()
+        best_first = ["stored_at", "customer_id", F.desc("predicted_rating"), "stock_code"]
         tables = {
-            "sale_documents": with_ids(self.sales, "document_id", *LOG_POSITION.names),
+            "sale_documents": with_ids(self.sales, "document_id", LOG_POSITION.names),
             "recommendation_documents": with_ids(
-                self.recommendations, "recommendation_id", "stored_at", "customer_id", "stock_code"
+                self.recommendations, "recommendation_id", best_first
             ),
             "topic_messages": self.topic.read(self.spark),
             "customer_factors": model.customers,

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream that keeps refitting the model would otherwise keep every fit's last checkpoint.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike Spark's default type for times, this one lets scans skip files by their time range.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building severalfold.

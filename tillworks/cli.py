@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_jobs(parser: argparse.ArgumentParser, result: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        subparser = jobs.add_parser(name, description=purpose(name), parents=[result])
+        subparser = jobs.add_parser(name, description=inspect.getdoc(job), parents=[result])
         subparser.add_argument("data_dir", help="the folder of the input tables")
         for parameter, (kind, meaning) in JOB_PARAMETERS.items():
             if parameter in inspect.signature(job).parameters:

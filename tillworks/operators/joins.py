@@ -88,11 +88,14 @@ def with_next_event(
 ) -> DataFrame:
     """Give each probe the time of its key's first event after it, as ``event_time``, or null.
 
-    No probe is paired with events. Both are merged into one timeline, cut into slots by key and
-    hour. The next event is either in the probe's own slot, or the first one of a later slot.
+    No probe is paired with events. The distinct moments of both are merged into one timeline, cut
+    into slots by key and hour. The next event is either in the probe's own slot, or the first one
+    of a later slot.
     """
-    timeline = probes.unionByName(
-        events.select(key, event_time).distinct(), allowMissingColumns=True
+    timeline = (
+        probes.select(key, probe_time)
+        .unionByName(events.select(key, event_time), allowMissingColumns=True)
+        .distinct()
     )
     moment = F.coalesce(probe_time, event_time)
     timeline = timeline.withColumn("_slot", time_slot(moment, EVENT_SLOT_MICROS))
@@ -110,9 +113,10 @@ def with_next_event(
         .agg(F.min(event_time).alias("_first"))
         .select(key, "_slot", F.min("_first").over(later_slots).alias("_beyond_slot"))
     )
-    return (
+    next_events = (
         timeline.withColumn("_in_slot", F.min(event_time).over(later_in_slot))
         .where(F.col(probe_time).isNotNull())
         .join(beyond_slot, [key, "_slot"])
-        .select(*probes.columns, F.coalesce("_in_slot", "_beyond_slot").alias(event_time))
+        .select(key, probe_time, F.coalesce("_in_slot", "_beyond_slot").alias(event_time))
     )
+    return probes.join(next_events, [key, probe_time], "left").select(*probes.columns, event_time)

@@ -17,7 +17,11 @@ from tillworks.workspace import new_folder
 def customer_analysis_report(
     spark: SparkSession, data_dir: str, customer_id: int | None = None
 ) -> DataFrame:
-    """Deliver the data behind the five standard charts as ``section, position, label, value``."""
+    """Deliver the data behind the five standard charts as ``section, position, label, value``.
+
+    The sections are the score histogram, the top products, one customer's recommendations, the best
+    customers and the monthly revenue.
+    """
     recommended = read_table(spark, data_dir, "recommendation_documents")
     scores, theirs = concurrently(
         spark,
@@ -37,49 +41,83 @@ def customer_analysis_report(
 
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each customer's recency, frequency and monetary value."""
+    """Measure each customer's recency, frequency and monetary value.
+
+    Recency is in whole days before the store's latest sale, frequency counts distinct invoices, and
+    monetary value sums the amounts.
+    """
     return rfm.customer_measures(_store(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer from 1 to 4 on the three measures, and name their segment."""
+    """Score every customer from 1 to 4 on the three measures, and name their segment.
+
+    A score is the customer's quartile, with 4 for the most recent, frequent or valuable. The
+    segment strings the three digits together and the total adds them.
+    """
     return rfm.score_customers(rfm_base(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer against quartile edges from sketches, without sorting them."""
+    """Score every customer against quartile edges from sketches, without sorting them.
+
+    The measures are exact. Only customers very close to an edge may get the neighbouring score.
+    """
     return rfm.score_customers_approximately(rfm_base(spark, data_dir)).drop("rfm_segment")
 
 
 def rfm_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the customers' total scores spread over twelve equal bins."""
+    """Show how the customers' total scores spread over twelve equal bins.
+
+    The bins reach from the lowest total to the highest, and empty ones are listed too.
+    """
     return rfm.score_histogram(rfm_scores(spark, data_dir))
 
 
 def vip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten customers with the highest total score."""
+    """List the ten customers with the highest total score.
+
+    Many customers share the top score, so the smaller id wins and the list is the same on every
+    run.
+    """
     return rfm.best_customers(rfm_scores(spark, data_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size up each segment by its customers, revenue and typical behaviour."""
+    """Size up each segment by its customers, revenue and typical behaviour.
+
+    It shows which segments are worth a campaign. Customers without a dated purchase form the
+    segment 'unknown'.
+    """
     return rfm.segment_summary(rfm_scores(spark, data_dir))
 
 
 def rfm_score_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten products that the customers of each total score buy most."""
+    """Find the ten products that the customers of each total score buy most.
+
+    Products are ranked by lines. Their number of buyers shows whether one large account is behind
+    them.
+    """
     return rfm.favourite_products_by_score(_store(spark, data_dir), rfm_scores(spark, data_dir))
 
 
 def rfm_monthly_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore all customers at every month's end, and count their moves between total scores."""
+    """Rescore all customers at every month's end, and count their moves between total scores.
+
+    Each month is scored as if later sales did not exist yet, so idle customers can be seen
+    slipping. Newcomers move up from 0.
+    """
     return rfm_history.score_migration(_store(spark, data_dir))
 
 
 def rfm_incremental_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the store's customer totals, then bring them up to date from the topic alone."""
+    """Save the store's customer totals, then bring them up to date from the topic alone.
+
+    The measures equal a full recount over both. A status tells whether the messages made a customer
+    new, updated them or left them unchanged.
+    """
     ledger = rfm_history.CustomerLedger(spark, output_dir or new_folder(spark, "ledger"))
     ledger.add(_store(spark, data_dir), batch_id=0)
     needed = ["customer_id", "invoice_no", "invoice_date", "total_amount"]
@@ -89,12 +127,19 @@ def rfm_incremental_update(
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four customer groups from the three measures."""
+    """Learn four customer groups from the three measures.
+
+    Unlike quartiles, k-means follows where the customers really lie. Groups are numbered by rising
+    spend, and the distance shows how typical a member is.
+    """
     return cluster_customers(rfm_base(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten products on the most lines."""
+    """List the ten products on the most lines.
+
+    Lines measure how often a product is chosen, so one bulk order cannot put it on top.
+    """
     return sales.most_sold_products(_store(spark, data_dir))
 
 
@@ -104,32 +149,52 @@ def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the revenue of each UTC month, in calendar order."""
+    """Sum the revenue of each UTC month, in calendar order.
+
+    Documents without a readable date are left out, and so are months without a sale.
+    """
     return sales.monthly_revenue(_store(spark, data_dir)).drop("line_count").orderBy("month")
 
 
 def country_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each country's revenue month by month, against the month and the year before."""
+    """Follow each country's revenue month by month, against the month and the year before.
+
+    Months without sales appear with 0, so the ratios always compare with the right calendar month.
+    """
     return sales.country_trend(_store(spark, data_dir))
 
 
 def country_month_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten best sellers by units for each country and month."""
+    """List the ten best sellers by units for each country and month.
+
+    It shows what to stock where and when.
+    """
     return sales.best_sellers_by_country_month(_store(spark, data_dir))
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the customers and invoices of each country and month, and customers to date."""
+    """Estimate the customers and invoices of each country and month, and customers to date.
+
+    Line counts are exact. The distinct counts come from sketches and are typically within 1%.
+    """
     return sales.estimated_reach(_store(spark, data_dir))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each product's display details from its first stored sale."""
+    """Derive each product's display details from its first stored sale.
+
+    The shop keeps no product table. Taking the first sale means that later documents never change
+    what is shown.
+    """
     return products.product_details(_store(spark, data_dir))
 
 
 def product_detail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products whose displayed name or price is not their usual one."""
+    """Find the products whose displayed name or price is not their usual one.
+
+    A first sale may carry a staff note or a special price. This lists the entries of
+    ``product_catalog`` that need correcting.
+    """
     return products.detail_conflicts(_store(spark, data_dir))
 
 

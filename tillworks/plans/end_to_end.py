@@ -166,7 +166,11 @@ class Deployment:
 def end_to_end_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0
 ) -> DataFrame:
-    """Take the archived delivery through every stage, and return one row of counts."""
+    """Take the archived delivery through every stage, and return one row of counts.
+
+    The counts let an operator see at a glance that nothing was lost: in a new deployment, the
+    cleaned, published and stored lines are equally many.
+    """
     exports = restore_exports(read_table(spark, data_dir, "export_lines"), new_folder(spark, "csv"))
     deployment = Deployment.on_files(spark, output_dir or new_folder(spark, "run"))
     return deployment.run(exports, delivery)

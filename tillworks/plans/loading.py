@@ -12,7 +12,11 @@ from tillworks.workspace import new_folder
 
 
 def csv_ingest_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived delivery as CSV files, and load all its exports under one schema."""
+    """Restore the archived delivery as CSV files, and load all its exports under one schema.
+
+    Every record becomes a row, labelled with its export. Nothing is cleaned yet, so the later
+    reports can account for each line.
+    """
     exports = restore_exports(read_table(spark, data_dir, "export_lines"), new_folder(spark, "csv"))
     lines = read_exports(spark, exports)
     steps.report_loading(lines, exports)
@@ -20,43 +24,70 @@ def csv_ingest_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the column types that each file's content suggests, and so where files disagree."""
+    """Show the column types that each file's content suggests, and so where files disagree.
+
+    One row per file and field. A single stray word turns a number column into text, which is why
+    loading uses a fixed schema instead.
+    """
     lines = read_table(spark, data_dir, "export_lines", spread=True)
     return delivery_checks.inferred_columns(lines)
 
 
 def ingest_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's records and structural faults, to accept or refuse a delivery."""
+    """Count each file's records and structural faults, to accept or refuse a delivery.
+
+    One row per file. Each record counts once: as too short, too long, holding a bad number, or
+    sound.
+    """
     lines = read_table(spark, data_dir, "export_lines", spread=True)
     return delivery_checks.validation_report(lines)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the complete lines with positive quantity and price, dated and with their amount."""
+    """Keep the complete lines with positive quantity and price, dated and with their amount.
+
+    These lines feed both the recommender and the topic. Repeats stay, and the row count of each
+    stage is logged.
+    """
     lines = read_table(spark, data_dir, "invoice_lines")
     steps.report_cleaning(lines)
     return cleaning.clean_lines(lines)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines that each cleaning step removes."""
+    """Count the lines that each cleaning step removes.
+
+    One row, which also counts the kept lines whose date cannot be read. A jump in any figure points
+    to a changed export.
+    """
     return cleaning.cleaning_counts(read_table(spark, data_dir, "invoice_lines"))
 
 
 def rejected_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the lines that cleaning drops to a quarantine table, each with its reason."""
+    """Write the lines that cleaning drops to a quarantine table, each with its reason.
+
+    Together with the clean lines they make up the whole input, so any of them can be repaired and
+    sent again. A rerun replaces the table.
+    """
     rejected = cleaning.rejected_lines(read_table(spark, data_dir, "invoice_lines"))
     path = output_dir or new_folder(spark, "rejected")
     return BatchTable(spark, path, rejected.schema).replace(rejected)
 
 
 def monthly_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per month the returns, guest sales and incomplete lines that cleaning hides."""
+    """Show per month the returns, guest sales and incomplete lines that cleaning hides.
+
+    It explains the gap between reported revenue and the till. Lines without a readable date fall
+    under the month 'unknown'.
+    """
     return cleaning.monthly_impact(read_table(spark, data_dir, "invoice_lines"))
 
 
 def export_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what every two exports share, which their plain union counts twice."""
+    """Measure what every two exports share, which their plain union counts twice.
+
+    One row per pair of exports, with the lines, rows and revenue that they have in common.
+    """
     lines = read_table(spark, data_dir, "invoice_lines")
     return overlap.overlap_audit(lines, export_names(lines))
 
@@ -64,7 +95,11 @@ def export_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_overlapping_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the exports one by one into a table of distinct lines and their true copies."""
+    """Merge the exports one by one into a table of distinct lines and their true copies.
+
+    A line gets the most copies that any single export holds, so overlap disappears while real
+    repeats survive.
+    """
     lines = read_table(spark, data_dir, "invoice_lines")
     table = overlap.merged_lines_table(spark, output_dir or new_folder(spark, "merged"))
     for name in export_names(lines):

@@ -19,27 +19,43 @@ def purchase_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer a dense index, the most active first."""
+    """Give every customer a dense index, the most active first.
+
+    Activity is the number of distinct products and quantities bought. Ties follow the id's text.
+    """
     return ratings.dense_index(_ratings(spark, data_dir), "customer_id", "user_idx")
 
 
 def product_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every product a dense index, the most bought first."""
+    """Give every product a dense index, the most bought first.
+
+    Products are ordered by their distinct customers and quantities. Ties follow the code.
+    """
     return ratings.dense_index(_ratings(spark, data_dir), "stock_code", "item_idx")
 
 
 def purchase_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sparse rating matrix, with its dense indexes and the ids they stand for."""
+    """Build the sparse rating matrix, with its dense indexes and the ids they stand for.
+
+    One row per customer and product, rated by the number of different quantities bought.
+    """
     return ratings.RatingMatrix.of(materialize(_ratings(spark, data_dir))).indexed
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the ratings 80/20, the same way however the data is ordered or partitioned."""
+    """Split the ratings 80/20, the same way however the data is ordered or partitioned.
+
+    A pair also keeps its side when other ratings arrive, so errors stay comparable from run to run.
+    """
     return ratings.with_side(_ratings(spark, data_dir))
 
 
 def rating_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the errors of three mean predictors, as a yardstick for the recommender's error."""
+    """Give the errors of three mean predictors, as a yardstick for the recommender's error.
+
+    Each rating is predicted from the others: all of them, the customer's, or the product's. A model
+    that does no better is not worth serving.
+    """
     return ratings.baseline_errors(_ratings(spark, data_dir))
 
 
@@ -49,7 +65,11 @@ def train_and_store_recommendations(
     output_dir: str | None = None,
     settings: AlsSettings = STANDARD,
 ) -> DataFrame:
-    """Train on 80% of the ratings, report the error on the rest, and store everyone's ten best."""
+    """Train on 80% of the ratings, report the error on the rest, and store everyone's ten best.
+
+    Lists include products already bought, since the shop's customers reorder. The placeholder
+    account gets none.
+    """
     store = BatchTable(spark, output_dir or new_folder(spark, "recommendations"), RECOMMENDATION)
     return steps.train_and_recommend(materialize(_ratings(spark, data_dir)), store, settings).lists
 
@@ -60,7 +80,11 @@ def als_factors(
     output_dir: str | None = None,
     settings: AlsSettings = STANDARD,
 ) -> DataFrame:
-    """Train on all ratings, save the vectors, and return them with their numbers of ratings."""
+    """Train on all ratings, save the vectors, and return them with their numbers of ratings.
+
+    One row per customer and per product, under their own ids. ``ModelStore`` loads the saved model
+    again.
+    """
     trainer = training.Trainer(_ratings(spark, data_dir))
     saved = ModelStore(spark, output_dir or new_folder(spark, "model")).save(trainer.fit(settings))
     count = F.count("*").alias("ratings")
@@ -72,22 +96,36 @@ def als_factors(
 
 
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on 80% of the ratings, and return every prediction with the held-out error."""
+    """Train on 80% of the ratings, and return every prediction with the held-out error.
+
+    A pair whose customer or product was never trained has no prediction, and is left out of the
+    error.
+    """
     return training.holdout_predictions(_ratings(spark, data_dir))
 
 
 def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare two ranks and three regularisations on one split, and mark the best."""
+    """Compare two ranks and three regularisations on one split, and mark the best.
+
+    One row per setting, with its errors on the training and the held-out side. A wide gap between
+    them means overfitting.
+    """
     return training.compare_settings(_ratings(spark, data_dir))
 
 
 def als_implicit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on past purchases as implicit feedback, and test the lists on the last 90 days."""
+    """Train on past purchases as implicit feedback, and test the lists on the last 90 days.
+
+    Each past customer gets ten products, marked as hits if the customer went on to buy them.
+    """
     return training.backtest(steps.read_clean_lines(spark, data_dir))
 
 
 def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Retrain from the saved product vectors, save the new model, and report how it converged."""
+    """Retrain from the saved product vectors, save the new model, and report how it converged.
+
+    One row per iteration, with the error and the regularised objective, which can only fall.
+    """
     start = read_table(spark, data_dir, "product_factors")
     model, history = refitting.warm_start(_ratings(spark, data_dir), start)
     ModelStore(spark, output_dir or new_folder(spark, "model")).save(model)
@@ -95,12 +133,19 @@ def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def fold_in_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the customers whom the saved model lacks a vector, without retraining it."""
+    """Give the customers whom the saved model lacks a vector, without retraining it.
+
+    The product vectors stay fixed, so existing lists are untouched. Each vector comes with the loss
+    that it reaches.
+    """
     return refitting.fold_in(_ratings(spark, data_dir), read_saved_model(spark, data_dir))
 
 
 def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of today's ratings the saved model still covers, and how well."""
+    """Measure how much of today's ratings the saved model still covers, and how well.
+
+    One row. Many unknown customers or products, or a rising error, mean that it is time to retrain.
+    """
     return read_saved_model(spark, data_dir).evaluate(_ratings(spark, data_dir))
 
 

@@ -14,49 +14,82 @@ from tillworks.workspace import new_folder
 def saved_model_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the saved model's ten best products for every customer who has bought something."""
+    """Store the saved model's ten best products for every customer who has bought something.
+
+    This refreshes the lists without training. Customers whom the model lacks, and the placeholder
+    account, get none.
+    """
     model = read_saved_model(spark, data_dir).for_customers(steps.read_clean_lines(spark, data_dir))
     store = BatchTable(spark, output_dir or new_folder(spark, "recommendations"), RECOMMENDATION)
     return steps.store_recommendations(model, store)
 
 
 def unbought_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend each customer the ten best products that they have not bought yet."""
+    """Recommend each customer the ten best products that they have not bought yet.
+
+    Purchases are ruled out before the list is cut, so even a heavy buyer gets a full list while
+    products remain.
+    """
     bought = steps.read_clean_lines(spark, data_dir)
     return read_saved_model(spark, data_dir).recommend(exclude=bought)
 
 
 def approx_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly each customer's ten best products when scoring every pair costs too much."""
+    """Find nearly each customer's ten best products when scoring every pair costs too much.
+
+    Customers of similar taste share a shortlist that holds about 98% of their true best products. A
+    model small enough is scored exactly.
+    """
     return read_saved_model(spark, data_dir).recommend_approximately()
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give customers whom the saved model lacks the most popular products they have not bought."""
+    """Give customers whom the saved model lacks the most popular products they have not bought.
+
+    Popularity counts distinct buyers, so one wholesale account cannot decide it.
+    """
     known = read_table(spark, data_dir, "customer_factors")
     return lists.popular_unbought(steps.read_clean_lines(spark, data_dir), known)
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each product's ten nearest products in the saved model, as alternatives to show."""
+    """List each product's ten nearest products in the saved model, as alternatives to show.
+
+    Nearness is the cosine of the vectors, which ignores how popular a product is.
+    """
     return factor_model.nearest_products(read_table(spark, data_dir, "product_factors"))
 
 
 def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ten lookalikes for each customer in the saved model, to build audiences."""
+    """Find ten lookalikes for each customer in the saved model, to build audiences.
+
+    Similarities are exact cosines, and about 95% of the lookalikes are among the true ten. A model
+    small enough is searched exactly.
+    """
     return factor_model.lookalike_customers(read_table(spark, data_dir, "customer_factors"))
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each product the ten others most often on the same invoice."""
+    """List for each product the ten others most often on the same invoice.
+
+    Confidence is the share of the product's invoices that also hold the other. Lift says how far
+    that exceeds chance.
+    """
     return baskets.companion_products(steps.read_clean_lines(spark, data_dir))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the product pairs on at least 0.2% of all invoices, without counting the rare ones."""
+    """Find the product pairs on at least 0.2% of all invoices, without counting the rare ones.
+
+    These are the candidates for bundles. Each pair is listed once, with its exact count.
+    """
     return baskets.frequent_pairs(steps.read_clean_lines(spark, data_dir))
 
 
 def item_neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend without a model, from products that share buyers with a customer's purchases."""
+    """Recommend without a model, from products that share buyers with a customer's purchases.
+
+    Each bought product votes for its twenty nearest neighbours, and the ten unbought products with
+    the most weight are listed.
+    """
     return baskets.neighbour_recommendations(steps.read_clean_lines(spark, data_dir))

@@ -12,7 +12,11 @@ from tillworks.workspace import new_folder
 
 
 def recommendation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every lookup request with the customer's recommendations and product details."""
+    """Answer every lookup request with the customer's recommendations and product details.
+
+    A typed id that is no number is answered as 'invalid', and a customer without recommendations as
+    'none', so no request holds up the others.
+    """
     requests = read_table(spark, data_dir, "lookup_requests")
     products = analysis.product_catalog(spark, data_dir)
     return lookup.answer_requests(requests, _stored(spark, data_dir), products)
@@ -21,7 +25,10 @@ def recommendation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendations_enriched(
     spark: SparkSession, data_dir: str, customer_id: int | None = None
 ) -> DataFrame:
-    """Prepare all stored recommendations, or one customer's, for display."""
+    """Prepare all stored recommendations, or one customer's, for display.
+
+    Ratings are shortened to two decimals, and a product that was never sold shows 'N/A'.
+    """
     documents = _stored(spark, data_dir)
     if customer_id is not None:
         documents = lookup.of_customer(documents, customer_id)
@@ -31,12 +38,18 @@ def recommendations_enriched(
 def customer_recommendations(
     spark: SparkSession, data_dir: str, customer_id: int | None = None
 ) -> DataFrame:
-    """Fetch one customer's stored recommendations; by default those of the first one stored."""
+    """Fetch one customer's stored recommendations; by default those of the first one stored.
+
+    The documents of all runs are returned as they were stored.
+    """
     return lookup.of_customer(_stored(spark, data_dir), customer_id)
 
 
 def vip_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the campaign list: the ten best customers' current lists, with product names."""
+    """Build the campaign list: the ten best customers' current lists, with product names.
+
+    A customer for whom no list was ever stored is left out.
+    """
     best_customers, products = concurrently(
         spark,
         lambda: analysis.vip_customers(spark, data_dir),
@@ -48,7 +61,11 @@ def vip_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep one list per customer: upsert the earlier runs at once, then the newest on top."""
+    """Keep one list per customer: upsert the earlier runs at once, then the newest on top.
+
+    The store only ever appends. Here a later run day replaces a customer's whole list, and a
+    customer whom it missed keeps the old one.
+    """
     documents, run_day = _stored(spark, data_dir), utc_day(F.col("stored_at"))
     newest = F.lit(documents.agg(F.max(run_day)).first()[0])
     table = lists.current_lists_table(spark, output_dir or new_folder(spark, "current"))
@@ -58,22 +75,35 @@ def upsert_current_recommendations(
 
 
 def recommendation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per run how many recommended products were bought within 30 days."""
+    """Measure per run how many recommended products were bought within 30 days.
+
+    One row per run day, with its offers and customers, how many of each converted, and the revenue.
+    """
     return list_quality.conversion(_stored(spark, data_dir), _sales(spark, data_dir))
 
 
 def recommendation_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each current list against later purchases by precision, recall and NDCG at ten."""
+    """Grade each current list against later purchases by precision, recall and NDCG at ten.
+
+    One row per customer who bought anything after the day of their list.
+    """
     return list_quality.ranking_metrics(_stored(spark, data_dir), _sales(spark, data_dir))
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per run how much of the catalogue is recommended, and how unevenly."""
+    """Check per run how much of the catalogue is recommended, and how unevenly.
+
+    A Gini index near 1 means that everyone is offered the same few products.
+    """
     return list_quality.coverage(_stored(spark, data_dir), _sales(spark, data_dir))
 
 
 def recommendation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each customer's list changes from one run to the next."""
+    """Show how much each customer's list changes from one run to the next.
+
+    One row per list that has a predecessor, with the products kept, added and removed. Much change
+    suggests an unstable model.
+    """
     return list_quality.drift(_stored(spark, data_dir))
 
 

@@ -24,7 +24,10 @@ BACKFILL_MESSAGES_PER_CORE = 1_000_000
 def publish_sales_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
-    """Publish the cleaned lines as JSON, to files unless given a topic; return its messages."""
+    """Publish the cleaned lines as JSON, to files unless given a topic; return its messages.
+
+    The key is the invoice number, which keeps an invoice's lines in one partition of a broker.
+    """
     topic = topic or FileTopic(output_dir or new_folder(spark, "topic"))
     steps.publish(steps.read_clean_lines(spark, data_dir, spread=True), topic)
     return topic.read(spark).select("msg_key", "msg_value")
@@ -37,7 +40,11 @@ def load_store_through_topic(
     batch_size: int | None = None,
     delivery: int = 0,
 ) -> DataFrame:
-    """Fill the sales store without retraining: clean, publish, consume, and return the store."""
+    """Fill the sales store without retraining: clean, publish, consume, and return the store.
+
+    This is the backfill for a new or lost store. It takes the same way as live sales, so the
+    documents look the same.
+    """
     batch_size = batch_size or BACKFILL_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
     deployment = Deployment.on_files(spark, output_dir or new_folder(spark, "store"), batch_size)
     deployment.publish(steps.read_clean_lines(spark, data_dir, spread=True), delivery)
@@ -46,22 +53,36 @@ def load_store_through_topic(
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the archived topic in one batch, to inspect it without running the stream."""
+    """Decode the archived topic in one batch, to inspect it without running the stream.
+
+    One row per message, which also says whether its payload was well formed.
+    """
     return _topic_lines(spark, data_dir).select(*STORED_MESSAGE.names, "well_formed")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the offset ranges that are missing from the topic, which the stream skips silently."""
+    """Find the offset ranges that are missing from the topic, which the stream skips silently.
+
+    One row per gap, with the arrival times on both sides of it, which tell what period to send
+    again.
+    """
     return topic_health.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
 def approx_message_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how long sales took to reach the topic."""
+    """Show per day how long sales took to reach the topic.
+
+    Counts and the longest delay are exact. The median and the 95th percentile come from a sketch.
+    All delays are in seconds.
+    """
     return topic_health.daily_delays(read_table(spark, data_dir, "topic_messages", spread=True))
 
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare topic and store invoice by invoice, to find lost, repeated and altered lines."""
+    """Compare topic and store invoice by invoice, to find lost, repeated and altered lines.
+
+    An altered line shows on both sides: as unstored on the topic and as surplus in the store.
+    """
     documents = read_table(spark, data_dir, "sale_documents")
     return store_upkeep.reconcile(_topic_lines(spark, data_dir), documents)
 
@@ -69,7 +90,11 @@ def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_messages_into_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the topic's unstored lines to a copy of the store. Running it again adds nothing."""
+    """Add the topic's unstored lines to a copy of the store. Running it again adds nothing.
+
+    Each row tells its origin. Existing documents stay as they are, and an added line has no
+    document id yet.
+    """
     schema = record(record(document_id=BIGINT, origin=STRING), SOLD_LINE)
     merged = BatchTable(spark, output_dir or new_folder(spark, "merged"), schema)
     if not merged.has_batch(0):
@@ -84,7 +109,11 @@ def merge_messages_into_store(
 def compact_sales_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the store as a table partitioned by month, without replayed or empty documents."""
+    """Rewrite the store as a table partitioned by month, without replayed or empty documents.
+
+    The first copy of each line stands for the others and records how many there were. A rerun
+    replaces the table.
+    """
     kept = store_upkeep.compacted(read_table(spark, data_dir, "sale_documents"))
     path = output_dir or new_folder(spark, "compacted")
     # Rebalancing gives each month few files, yet spreads a month that is too large for one task.

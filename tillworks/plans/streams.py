@@ -43,7 +43,11 @@ def stream_messages_to_store(
     output_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Decode every message and append it to the sales store; return the store."""
+    """Decode every message and append it to the sales store; return the store.
+
+    A message that cannot be decoded is stored as an empty document under its offset, so the store
+    accounts for the whole log.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     return store.StoreLoader.in_folder(spark, archive.folder).catch_up(archive.stream())
 
@@ -54,7 +58,11 @@ def stream_restart_recovery(
     output_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Prove per partition that a stop in mid-stream loses no message and stores none twice."""
+    """Prove per partition that a stop in mid-stream loses no message and stores none twice.
+
+    The stream is stopped between a write and its checkpoint, and restarted. Recovery worked if
+    every partition has as many documents as distinct offsets.
+    """
     return store.partition_totals(_drilled_loader(spark, data_dir, output_dir, batch_size).read())
 
 
@@ -64,14 +72,22 @@ def stream_batch_totals(
     output_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Summarise the log of micro-batches, whose running total goes on across a restart."""
+    """Summarise the log of micro-batches, whose running total goes on across a restart.
+
+    One row. The sum of the batch counts and the last running total must both equal the number of
+    messages.
+    """
     return _drilled_loader(spark, data_dir, output_dir, batch_size).batch_log.summary()
 
 
 def stream_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Store the sound lines and set the other messages aside; return those with their reasons."""
+    """Store the sound lines and set the other messages aside; return those with their reasons.
+
+    A message is bad if it is malformed, lacks a field, has an unreadable date, sells nothing, or is
+    keyed by another invoice.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     loader = store.ValidatingLoader(spark, archive.folder)
     loader.catch_up(archive.stream())
@@ -81,7 +97,11 @@ def stream_quarantine(
 def stream_deduplicate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Store each sold line once, although publishers send it again."""
+    """Store each sold line once, although publishers send it again.
+
+    Lines are compared by their decoded values, so neither offsets nor the spelling of the JSON hide
+    a copy.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     return store.DeduplicatingLoader(spark, archive.folder).catch_up(archive.stream())
 
@@ -89,7 +109,11 @@ def stream_deduplicate(
 def stream_monthly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep monthly revenue up to date, correcting past months when late lines arrive."""
+    """Keep monthly revenue up to date, correcting past months when late lines arrive.
+
+    One row per UTC month of sale, with its lines and revenue. Each micro-batch writes only the
+    months it changed.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     return sales_views.MonthlySales(spark, archive.folder).catch_up(archive.stream())
 
@@ -97,7 +121,10 @@ def stream_monthly_sales(
 def stream_trending_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep the ten most sold products of every sliding week up to date."""
+    """Keep the ten most sold products of every sliding week up to date.
+
+    A week starts at every UTC midnight, and products are ranked by their lines in it.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     return sales_views.TrendingProducts(spark, archive.folder).catch_up(archive.stream())
 
@@ -105,7 +132,10 @@ def stream_trending_products(
 def stream_customer_rfm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep each customer's recency, frequency and monetary value up to date."""
+    """Keep each customer's recency, frequency and monetary value up to date.
+
+    The measures are those of ``rfm_base``, without waiting for a pass over the whole store.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     return sales_views.CustomerMeasures(spark, archive.folder).catch_up(archive.stream())
 
@@ -113,7 +143,11 @@ def stream_customer_rfm(
 def stream_invoice_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Reassemble invoices from their messages, telling a re-sent one from its first delivery."""
+    """Reassemble invoices from their messages, telling a re-sent one from its first delivery.
+
+    One row per delivery, with its span of time, messages and amount. Over ten minutes of silence
+    under a key end a delivery.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     return sales_views.InvoiceDeliveries(spark, archive.folder).catch_up(archive.stream())
 
@@ -121,7 +155,11 @@ def stream_invoice_deliveries(
 def stream_recommender_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep ratings and model current; return the ratings with the last model's predictions."""
+    """Keep ratings and model current; return the ratings with the last model's predictions.
+
+    The model is refitted once a quarter of the ratings have changed, and again after the last
+    message.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     return RecommenderRefresher(spark, archive.folder).catch_up(archive.stream())
 
@@ -129,7 +167,11 @@ def stream_recommender_refresh(
 def stream_live_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Answer requests as they arrive, from the saved model or else with the best sellers."""
+    """Answer requests as they arrive, from the saved model or else with the best sellers.
+
+    Each valid request gets ten rows that name their source. A request without a valid customer id
+    gets none.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     model, sales = read_saved_model(spark, data_dir), read_table(spark, data_dir, "sale_documents")
     suggestions = lookups.LiveSuggestions(spark, archive.folder, model, sales)
@@ -139,7 +181,10 @@ def stream_live_suggestions(
 def stream_lookup_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Follow requests and sales together, to see which lookups lead to a purchase in a week."""
+    """Follow requests and sales together, to see which lookups lead to a purchase in a week.
+
+    One row per valid request, with the time of the first such purchase, or null.
+    """
     archive = _Archive(spark, data_dir, output_dir, batch_size)
     events = lookups.requests_and_purchases(archive.stream("lookup_requests"), archive.stream())
     return lookups.LookupOutcomes(spark, archive.folder).catch_up(events)

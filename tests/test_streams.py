@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -49,6 +50,24 @@ def test_state_survives_a_stop_before_the_checkpoint(spark, odd_shop, tmp_path,
     assert_same_rows(result, run_sql(odd_shop, name))
 
 
+def test_deliveries_are_merged_across_snapshots_of_their_table(spark, odd_shop, tmp_path):
+    consumer = sales_views.InvoiceDeliveries(spark, str(tmp_path))
+    consumer.table = replace(consumer.table, snapshot_interval=2)
+    result = consumer.catch_up(replay(spark, odd_shop, tmp_path, batch_size=56))
+    assert consumer.table.last_batch_id() > 3 and consumer.table.superseded_folders()
+    assert_same_rows(result, run_sql(odd_shop, "stream_invoice_deliveries"))
+
+
+def test_lookup_outcomes_survive_a_stop_right_after_a_snapshot(spark, odd_shop, tmp_path):
+    consumer = lookups.LookupOutcomes(spark, str(tmp_path))
+    consumer.table = replace(consumer.table, snapshot_interval=1)
+    consumer.purchases = replace(consumer.purchases, snapshot_interval=1)
+    events = lookups.requests_and_purchases(
+        replay(spark, odd_shop, tmp_path, "lookup_requests", 32), replay(spark, odd_shop, tmp_path)
+    )
+    assert_same_rows(recovery_drill(consumer, events), run_sql(odd_shop, "stream_lookup_purchases"))
+
+
 def test_every_message_ends_in_the_store_or_the_quarantine(spark, odd_shop, tmp_path):
     loader = store.ValidatingLoader(spark, str(tmp_path))
     stored = recovery_drill(loader, replay(spark, odd_shop, tmp_path))

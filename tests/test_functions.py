@@ -8,9 +8,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, session_settings, utc
+from tests.support import frame, utc
 from tillworks.functions import csv_text, numbers, times
 from tillworks.functions.columns import dot_product, random_share
+from tillworks.session import session_settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

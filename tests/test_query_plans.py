@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import session_settings
 from tillworks.operators.messages import decode_messages, without_empty_lines
 from tillworks.plans.catalog import JOBS
+from tillworks.session import session_settings
 from tillworks.sources.inputs import read_table
 
 

@@ -6,10 +6,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, session_settings, utc
+from tests.support import assert_same_rows, frame, utc
 from tillworks.operators.joins import fan_out_join, with_next_event
 from tillworks.operators.ranking import number_rows, rows_at_shares, top_k
 from tillworks.operators.topic_health import offset_gaps
+from tillworks.session import session_settings
 
 PLAYERS = "team string, points int, id int"
 MANY_TASKS = {

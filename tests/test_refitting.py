@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, session_settings
+from tests.support import assert_same_rows, rows_of, run_sql
 from tillworks.kernels.least_squares import solve_non_negative
 from tillworks.operators import refitting
 from tillworks.operators.als_settings import AlsSettings
@@ -14,6 +14,7 @@ from tillworks.operators.ratings import rate_purchases
 from tillworks.operators.training import Trainer
 from tillworks.plans import modelling
 from tillworks.plans.steps import read_clean_lines
+from tillworks.session import session_settings
 from tillworks.sources.models import ModelStore, read_saved_model
 
 PENALTY = 0.01

@@ -3,9 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +25,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep what this thread puts in the workspace only until the block ends.
 
-    This is for work that repeats without end, such as the handling of a micro-batch.
+    The block gets a function like ``materialize`` whose tables outlast it, for its results.
     """
+    outside = copy_context()
     with files.temporary_folder(spark, new_folder(spark, "scope")) as folder:
         token = _scope.set(folder)
         try:
-            yield
+            yield lambda rows: outside.copy().run(materialize, rows)
         finally:
             _scope.reset(token)
 

@@ -79,12 +79,17 @@ def remove_repeated_passages(
     fingerprint = F.xxhash64(docs["text"])
     is_own = (docs["doc_id"] == spans["doc_id"]) & (fingerprint == spans["fingerprint"])
     remove = chunked_udf(passages.remove_spans, "text string, n_words long, n_removed long")
-    return docs.join(spans, is_own, "left").select(
+    return docs.join(_never_broadcast(spans), is_own, "left").select(
         *other_columns(docs, "text", "n_words", "n_removed"),
         F.inline(F.array(remove(or_empty(docs["text"]), spans["spans"]))),
     )
 
 
+def _never_broadcast(lists: DataFrame) -> DataFrame:
+    """Lists of positions compress so well that their files say nothing of their size in memory."""
+    return lists.hint("merge")
+
+
 def _route(home: Column | int, salts: Column | int, indexed: Column | bool) -> Column:
     values = (F.lit(home).cast("long"), F.lit(salts), F.lit(indexed))
     return F.struct(*(value.alias(name) for value, name in zip(values, passages.ROUTE)))
@@ -118,7 +123,7 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int, route: Co
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "route.*"))).alias("stretches"))
     )
     return materialize(
-        texts.join(wanted, PASSAGE).mapInArrow(
+        texts.join(_never_broadcast(wanted), PASSAGE).mapInArrow(
             partial(passages.cut_passages, window),
             f"{_DOCUMENT_TYPES}, offset long, text string, home long, salts int, indexed boolean",
         )

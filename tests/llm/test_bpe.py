@@ -46,9 +46,9 @@ def test_odd_long_and_repeated_rows_each_give_one_row(spark, pair):
     long = prose(1, 3000)
     rows = [*enumerate([*ODD_TEXTS, "ab" * 9000, " " * 900]), (3, long), (3, long), (None, long)]
     docs = with_clashes(documents(spark, rows), "identity", "row", "Token_Ids")
-    found = bpe.decode(bpe.encode(docs, name, leaf_chars=200), name)
     expected = [(doc_id, *round_trip(library, text), "mine") for doc_id, text in rows]
-    assert_same_rows(found.select("doc_id", "token_ids", "text", "row"), expected)
+    for found in (bpe.decode(bpe.encode(docs, name, 200), name), bpe.round_trip(docs, name, 200)):
+        assert_same_rows(found.select("doc_id", "token_ids", "text", "row"), expected)
 
 
 def test_decoding_skips_null_and_unknown_ids(spark, pair):

@@ -1,5 +1,6 @@
 """BPE encoding and decoding, with long texts encoded in parallel by tree concatenation."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,37 +24,49 @@ def encode(docs: DataFrame, tokenizer: str = TOKENIZER, leaf_chars: int = LEAF_C
     No marker is added, but a special token inside a text gets its id. Every row gives one row. A
     null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD.
     """
+    return _encode(docs, tokenizer, leaf_chars, and_back=False)
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: str = TOKENIZER, leaf_chars: int = LEAF_CHARS
+) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker per task instead of two."""
+    return _encode(docs, tokenizer, leaf_chars, and_back=True)
+
+
+def decode(rows: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Add the ``text`` that the tokenizers library makes of each row's ``token_ids``.
+
+    Special tokens are spelled out. Null and unknown ids are skipped, and a null list is empty.
+    """
+    to_text = chunked_udf(subwords.Codec(read_vocabulary(tokenizer)).decode, "string")
+    return rows.select(*other_columns(rows, "text"), to_text("token_ids").alias("text"))
+
+
+def _encode(docs: DataFrame, tokenizer: str, leaf_chars: int, and_back: bool) -> DataFrame:
+    def results(kernel: Callable, given: Column) -> Column:
+        schema = "token_ids array<int>, text string" if and_back else "token_ids array<int>"
+        return chunked_udf(lambda rows: codec.results(kernel(rows), and_back), schema)(given)
+
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
     codec = subwords.Codec(read_vocabulary(tokenizer))
-    encode_leaf = chunked_udf(codec.encode, "array<int>")
     halve = chunked_udf(partial(subwords.halves, leaf_chars), "array<string>")
-    concatenate = chunked_udf(codec.concatenate, "array<int>")
-
+    leaf = F.struct("place", "text", chunked_udf(codec.encode, "array<int>")("text").alias("ids"))
     row = F.struct(*other_columns(docs, "text", "token_ids")).alias("row")
     text = F.make_valid_utf8(or_empty("text"))
     is_long = F.octet_length(or_empty("text")) > leaf_chars
-    leaves = (
+    joined = (
         docs.where(is_long)
         .select(_identity(), F.posexplode(halve(text)).alias("place", "text"))
         .distinct()
-        .withColumn("leaf", F.struct("place", "text", encode_leaf("text").alias("ids")))
-    )
-    joined = leaves.groupBy("identity").agg(
-        concatenate(F.sort_array(F.collect_list("leaf"))).alias("token_ids")
+        .withColumn("leaf", leaf)
+        .groupBy("identity")
+        .agg(results(codec.concatenate, F.sort_array(F.collect_list("leaf"))).alias("results"))
     )
     long = docs.where(is_long).select(row, _identity()).join(joined, "identity").drop("identity")
-    short = docs.where(~is_long).select(row, encode_leaf(text).alias("token_ids"))
-    return short.unionByName(long).select("row.*", "token_ids")
-
-
-def decode(rows: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
-    """Add the ``text`` that the tokenizers library makes of each row's ``token_ids``.
-
-    Special tokens are spelled out. Null and unknown ids are skipped, and a null list is empty.
-    """
-    to_text = chunked_udf(subwords.Codec(read_vocabulary(tokenizer)).decode, "string")
-    return rows.select(*other_columns(rows, "text"), to_text("token_ids").alias("text"))
+    short = docs.where(~is_long).select(row, results(codec.encode, text).alias("results"))
+    return short.unionByName(long).select("row.*", F.inline(F.array("results")))
 
 
 def _identity() -> Column:

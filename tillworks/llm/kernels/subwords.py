@@ -84,6 +84,11 @@ class Codec:
         lists = (own.tolist() for own in np.split(ids, bounds[1:-1]))
         return pa.array([self._tokenizer.decode(own, skip_special_tokens=False) for own in lists])
 
+    def results(self, id_lists: pa.Array, and_back: bool) -> pa.StructArray:
+        """Records of ``token_ids`` and, if asked, the ``text`` that they decode to."""
+        fields = {"token_ids": id_lists} | ({"text": self.decode(id_lists)} if and_back else {})
+        return pa.record_batch(fields).to_struct_array()
+
     def _all_spellings(self) -> pa.Array:
         if self._spellings is None:
             ids = range(self._tokenizer.get_vocab_size())

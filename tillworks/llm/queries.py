@@ -88,7 +88,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode each document; return digests of both directions, and the ids."""
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"))).select(
+    return bpe.round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -56,15 +56,20 @@ def _encode(docs: DataFrame, tokenizer: str, leaf_chars: int, and_back: bool) ->
     row = F.struct(*other_columns(docs, "text", "token_ids")).alias("row")
     text = F.make_valid_utf8(or_empty("text"))
     is_long = F.octet_length(or_empty("text")) > leaf_chars
-    joined = (
+    trees = (
         docs.where(is_long)
         .select(_identity(), F.posexplode(halve(text)).alias("place", "text"))
         .distinct()
         .withColumn("leaf", leaf)
         .groupBy("identity")
-        .agg(results(codec.concatenate, F.sort_array(F.collect_list("leaf"))).alias("results"))
+        .agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
+    )
+    long = (
+        docs.where(is_long)
+        .select(row, _identity())
+        .join(trees, "identity")
+        .select("row", results(codec.concatenate, F.col("leaves")).alias("results"))
     )
-    long = docs.where(is_long).select(row, _identity()).join(joined, "identity").drop("identity")
     short = docs.where(~is_long).select(row, results(codec.encode, text).alias("results"))
     return short.unionByName(long).select("row.*", F.inline(F.array("results")))
 

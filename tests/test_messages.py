@@ -39,6 +39,8 @@ def test_only_a_single_object_is_well_formed(spark):
     text = json.dumps(PAYLOAD)
     malformed = [None, "null", "7", f"[{text}]", text + text, f"{text},{text}", f"{text} x"]
     malformed += ["{'Quantity': 1}", '{"UnitPrice": NaN}', '{"Quantity": 1,}', f"{text}]"]
+    malformed += ['{"InvoiceNo":"1"}]}', '{"InvoiceNo":"1"}] junk {"a":2}', '{"a":[{}', '{"a":"}']
+    malformed += ['{"InvoiceNo":"1"},{"_seal":"0"}]}', '{"Quantity":"x"}]}', '{"a":{"b":1}']
     assert not any(any(row.values()) for row in decode(spark, malformed))
     assert all(row["well_formed"] for row in decode(spark, ["{}", f" {text}\n"]))
 
@@ -62,6 +64,25 @@ def test_a_wrong_type_spoils_only_its_own_field(spark):
     assert decoded == [sound | {column: wanted} for column, _, wanted in cases]
 
 
+def test_numbers_are_read_as_they_were_sent(spark):
+    ids = {
+        "9007199254740993.0": 9007199254740993,
+        "9.007199254740993E15": 9007199254740993,
+        "-17.00": -17,
+        "17.0000000000000001": None,
+        "9223372036854775808.0": None,
+        "9.9e18": None,
+        "1e999": None,
+    }
+    texts = ["12345678.0", "1.50", "1e3", "-2E-7", "1e999"]
+    decoy = r'"Description":"\\\" 7, \"InvoiceNo\":1.0","Country":{"InvoiceNo":2}'
+    payloads = [f'{{{decoy}, "CustomerID" : {sent}}}' for sent in ids]
+    assert [row["customer_id"] for row in decode(spark, payloads)] == list(ids.values())
+    decoded = decode(spark, [f'{{{decoy},"InvoiceNo":{sent},"StockCode":"1.0"}}' for sent in texts])
+    found = [(row["invoice_no"], row["stock_code"], row["country"]) for row in decoded]
+    assert found == [(sent, "1.0", '{"InvoiceNo":2}') for sent in texts]
+
+
 def test_amounts_beyond_the_range_of_a_double_survive_the_trip(spark):
     name = '"UnitPrice":"Infinity"'
     lines = [("1", "Infinity", name, 2, "", price, 7, "X", "one") for price in (1e308, math.inf)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"^[+-]?\d++\z"
 _ZERO_FRACTION = r"^[+-]?\d++(?:\.0*+)?\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_SHORT_EXPONENT = r"^[+-]?(?:\d++\.?+\d*+|\.\d++)[eE][+-]?\d{1,3}\z"
 
 
 def integer(text: Column, sql_type: str = "bigint") -> Column:
@@ -26,10 +27,11 @@ def decimal_number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """A whole number in any decimal spelling (``17``, ``17.0``, ``1.7E1``) that fits 64 bits."""
     digits = F.substring_index(text, ".", 1)
-    value = decimal_number(text)
-    is_whole = (value == F.rint(value)) & (F.abs(value) < 2.0**63)
+    value = text.try_cast("decimal(38, 19)")
+    # The double shows up a number so small that the decimal rounds it to zero.
+    is_whole = (value % 1 == 0) & (value.cast("double") == text.try_cast("double"))
     return F.when(text.rlike(_ZERO_FRACTION), digits.try_cast("bigint")).when(
-        text.rlike("[eE]") & is_whole, value.try_cast("bigint")
+        text.rlike(_SHORT_EXPONENT), F.when(is_whole, value.try_cast("bigint"))
     )
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -33,6 +33,12 @@ _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
+
+# How the parser spells a number with a fraction or exponent that it was asked to read as text.
+_RESPELLED_NUMBER = r'^(?:-?\d++\.\d++(?:E-?\d++)?|"?-?Infinity"?)\z'
+# In valid JSON: all up to the next number outside a string, and that number.
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
 
 
 def encode_messages(cleaned: DataFrame) -> DataFrame:
@@ -53,24 +59,39 @@ def decode_messages(
     A missing or wrongly typed field is null. If the value is not exactly one JSON object, all are
     null and ``well_formed`` is false. No row is dropped. Naming fewer columns saves work.
     """
-    schema = record(**{PAYLOAD_NAMES[column]: _PAYLOAD_TYPES[column] for column in columns})
-    # Spark's parser stops after the first value. Inside brackets it has to read to the end, so
-    # text after the object makes the message malformed.
+    types = {PAYLOAD_NAMES[column]: _PAYLOAD_TYPES[column] for column in columns}
+    schema = ArrayType(record(**types, **{_SEAL: STRING}))
+    # Spark's parser stops after the first value. In a list with a seal after the payload, it
+    # reaches the seal as the second value only if the payload is exactly one. A payload cannot
+    # forge the seal, which is its own hash.
     text = F.col("msg_value")
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     ends_on_brace = text.endswith("}") | text.rlike(r"\}\s*\z")
-    only_value = F.when(ends_on_brace & (F.size("_values") == 1), F.get("_values", 0))
-    decoded = {column: F.col("_payload")[PAYLOAD_NAMES[column]] for column in columns}
-    if "customer_id" in decoded:
-        decoded["customer_id"] = whole_number(decoded["customer_id"])
+    is_sealed = (F.size("_values") == 2) & (F.get("_values", 1)[_SEAL] == seal)
+    only_value = F.when(ends_on_brace & is_sealed, F.get("_values", 0))
+    decoded = {
+        column: _as_sent(name) if types[name] == STRING else F.col("_payload")[name]
+        for column, name in zip(columns, types)
+    }
+    ids = {column: whole_number(F.col(column)) for column in columns if column == "customer_id"}
     return (
-        messages.withColumn("_values", F.from_json(bracketed, ArrayType(schema), _STRICT_JSON))
+        messages.withColumn("_values", F.from_json(sealed, schema, _STRICT_JSON))
         .withColumn("_payload", evaluated_once(only_value))
         .withColumns({**decoded, "well_formed": F.col("_payload").isNotNull()})
+        .withColumns(ids)
         .drop("_values", "_payload")
     )
 
 
+def _as_sent(name: str) -> Column:
+    """A field's text. The rare number that went through a double is fetched again, in quotes."""
+    parsed = F.col("_payload")[name]
+    quoted = F.regexp_replace("msg_value", _UP_TO_A_NUMBER, '$1"$2"')
+    fetched = F.get_json_object(quoted, f"$.{name}")
+    return F.when(parsed.rlike(_RESPELLED_NUMBER), fetched).otherwise(parsed)
+
+
 def without_empty_lines(lines: DataFrame) -> DataFrame:
     """Drop the rows in which every field of the sold line is null."""
     return lines.where(any_of(F.col(name).isNotNull() for name in SOLD_LINE.names))

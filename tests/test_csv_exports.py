@@ -1,6 +1,7 @@
 """Restoring and reading CSV files. The faulty lines are made up."""
 
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tillworks.plans import loading
 from tillworks.sources.csv_exports import STANDARD_HEADER, read_exports, restore_exports
 from tillworks.sources.inputs import read_table
 
@@ -29,3 +30,26 @@ def test_exports_are_matched_by_position_whatever_their_headers_and_line_ends(sp
         ("C1", "x", None, None, "d", 1.0, None, "N", "b"),
         ("C2", *[None] * 7, "b"),
     ]
+
+
+def test_an_export_with_only_a_blank_header_stops_no_other(spark, tmp_path):
+    lines = [("a", 1, " ", "blank"), ("b", 1, "", "headless"), ("b", 2, "1", "headless")]
+    exports = restore_exports(frame(spark, "export_lines", lines), str(tmp_path / "csv"))
+    assert rows_of(read_exports(spark, exports)) == [("1", *[None] * 7, "headless")]
+
+
+def test_a_line_may_have_any_number_of_extra_fields(spark, tmp_path):
+    commas = "," * 21_000
+    texts = ["Header", '1,"a,b",c,2,d,1.5,17,X' + ",extra" * 21_000, commas, f'2,"{commas}']
+    (tmp_path / "wide.csv").write_text("\n".join(texts))
+    lines = [("wide.csv", number, text, "wide") for number, text in enumerate(texts, 1)]
+    data_dir = write_tables(tmp_path / "tables", export_lines=lines)
+    expected = [
+        ("1", "a,b", "c", 2, "d", 1.5, 17, "X", "wide"),
+        ("2", commas, *[None] * 6, "wide"),
+        (*[None] * 8, "wide"),
+    ]
+    assert rows_of(read_exports(spark, {"wide": str(tmp_path / "wide.csv")})) == expected
+    assert rows_of(loading.csv_ingest_union(spark, data_dir)) == expected
+    assert len(rows_of(loading.ingest_validation_report(spark, data_dir))) == 1
+    assert len(rows_of(loading.csv_schema_inference(spark, data_dir))) == 8

@@ -20,7 +20,11 @@ NUMBER_PARSERS = {
     "customer_id": whole_number,
 }
 
-_FIELD_AND_COMMA = r'\G(?:"(?:[^"]++|"")*+"?+)?+[^,]*+,'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
+_FIELD_AND_COMMA = rf"\G{_FIELD},"
+_USED_FIELDS = rf"(?s)^((?:{_FIELD},){{{len(TEXT_FIELDS)}}}).*"
+# Spark's parser gives up on a line with more fields than this.
+_PARSER_FIELD_LIMIT = 20_480
 
 
 def is_blank(line: Column) -> Column:
@@ -37,7 +41,9 @@ def field_count(line: Column) -> Column:
 
 def fields(line: Column) -> Column:
     """A line's first eight fields as a struct of texts; missing and empty ones are null."""
-    return F.from_csv(unambiguous(line), TEXT_FIELDS.simpleString(), CSV_OPTIONS)
+    may_overflow = F.octet_length(line) >= _PARSER_FIELD_LIMIT - 1
+    used = F.when(may_overflow, F.regexp_replace(line, _USED_FIELDS, "$1")).otherwise(line)
+    return F.from_csv(unambiguous(used), TEXT_FIELDS.simpleString(), CSV_OPTIONS)
 
 
 def unambiguous(line: Column) -> Column:

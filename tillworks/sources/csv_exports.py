@@ -15,6 +15,10 @@ from tillworks.sources.tables import empty_table
 LINES_PER_FILE = 500_000
 STANDARD_HEADER = ",".join(EXPORTED_LINE.names)
 
+# The reader only skips headers and blank lines. Fields are split afterwards, so that no line can
+# have too many for the parser. No text holds this separator, which is made of noncharacters.
+_WHOLE_LINES = {"header": True, "recursiveFileLookup": True, "quote": "", "sep": "\ufdd0\ufdd1"}
+
 
 def read_exports(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
     """Combine exports, given as name and path (a file, folder or glob), under one schema.
@@ -24,14 +28,14 @@ def read_exports(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
     """
     if not exports:
         return empty_table(spark, INPUT_TABLES["invoice_lines"])
-    reader = spark.read.schema(csv_text.TEXT_FIELDS).options(
-        header=True, recursiveFileLookup=True, **csv_text.CSV_OPTIONS
-    )
+    reader = spark.read.schema("line string").options(**_WHOLE_LINES)
     each = (
         reader.csv(path).withColumn("export_name", F.lit(name)) for name, path in exports.items()
     )
-    return reduce(DataFrame.unionByName, each).withColumns(
-        {name: parse(F.col(name)) for name, parse in csv_text.NUMBER_PARSERS.items()}
+    return (
+        reduce(DataFrame.unionByName, each)
+        .select(F.inline(F.array(csv_text.fields(F.col("line")))), "export_name")
+        .withColumns({name: parse(F.col(name)) for name, parse in csv_text.NUMBER_PARSERS.items()})
     )
 
 
@@ -45,22 +49,23 @@ def restore_exports(
 ) -> dict[str, str]:
     """Write archived lines back as CSV files and return each export's name and folder.
 
-    A long file is restored in pieces, so that no task has to write a whole file. A piece that
-    lacks its file's own header gets the standard one; readers match fields by position anyway.
+    A long file is restored in pieces, so that no task has to write a whole file. A piece whose
+    header is missing or blank gets the standard one; readers match fields by position anyway.
     """
     text, is_header = F.col("line_text"), F.col("line_no") == 1
     piece = F.floor(F.col("line_no") / lines_per_file)
     order = ("is_record", "line_no")
     opens_piece = F.row_number().over(Window.partitionBy("export", "file").orderBy(*order)) == 1
     missing_header = F.when(opens_piece & F.col("is_record"), STANDARD_HEADER)
+    is_blank_header = is_header & (text.isNull() | csv_text.is_blank(text))
+    written = F.when(is_blank_header, STANDARD_HEADER).otherwise(csv_text.unambiguous(text))
     writer = (
-        lines.where(~(is_header & csv_text.is_blank(text)))
-        .select(
+        lines.select(
             F.md5("export_name").alias("export"),
             F.xxhash64("file_name", piece).alias("file"),
             (~is_header).alias("is_record"),
             "line_no",
-            csv_text.unambiguous(text).alias("line_text"),
+            written.alias("line_text"),
         )
         .withColumn("line_text", F.concat_ws("\n", missing_header, text))
         .sortWithinPartitions("export", "file", *order)

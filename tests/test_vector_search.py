@@ -4,14 +4,13 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
+from tillworks.operators import vector_search
 from tillworks.operators.factor_model import FactorModel, lookalike_customers
 from tillworks.operators.vector_search import Tiling, approximate_matches, best_matches
 from tillworks.plans import recommending
 from tillworks.sources.inputs import read_table
-from tillworks.sources.models import read_saved_model
 
-SMALL_TILES = Tiling(queries=40, items=90, exact_pairs=0)
-ALWAYS_SHORTLIST = Tiling(exact_pairs=0)
+SMALL_TILES = Tiling(queries=40, items=90)
 
 
 def vectors(spark, side: str, matrix: np.ndarray):
@@ -76,7 +75,7 @@ def test_shortlists_widen_until_the_recall_is_reached(spark, clustered):
 def test_lookalikes_are_mostly_the_true_ones(spark, clustered):
     matrix = tastes(2500, 6, clustered)
     customers = vectors(spark, "customer", matrix).toDF("customer_id", "features")
-    found = lookalike_customers(customers, tiling=ALWAYS_SHORTLIST)
+    found = lookalike_customers(customers)
     assert recall_of(rows_of(found), cosines(matrix), np.flatnonzero(matrix.any(axis=1))) > 0.88
 
 
@@ -84,7 +83,7 @@ def test_customers_who_are_all_alike_get_all_of_a_tiny_catalogue(spark):
     customers = frame(spark, "customer_factors", [(n, [1.0, 2.0]) for n in range(400)])
     products = frame(spark, "product_factors", [("b", [1.0, 1.0]), ("a", [0.0, 0.0])])
     expected = [row for n in range(400) for row in [(n, 1, "b", 3.0), (n, 2, "a", 0.0)]]
-    found = FactorModel(customers, products).recommend_approximately(tiling=ALWAYS_SHORTLIST)
+    found = FactorModel(customers, products).recommend_approximately()
     assert_same_rows(found, expected)
 
 
@@ -99,15 +98,33 @@ def test_the_approximate_jobs_reach_their_recall(spark, request, shop):
         rows = rows_of(lists)
         return [(customers.index(q), place, items.index(i), score) for q, place, i, score in rows]
 
-    model = read_saved_model(spark, data_dir)
-    for best in (
-        recommending.approx_top_recommendations(spark, data_dir),
-        model.recommend_approximately(tiling=ALWAYS_SHORTLIST),
-    ):
-        assert recall_of(numbered(best, products), left @ right.T, range(len(left))) >= 0.9
+    best = recommending.approx_top_recommendations(spark, data_dir)
+    assert recall_of(numbered(best, products), left @ right.T, range(len(left))) >= 0.9
     directed = np.flatnonzero(left.any(axis=1))
-    for alike in (
-        recommending.approx_similar_customers(spark, data_dir),
-        lookalike_customers(model.customers, tiling=ALWAYS_SHORTLIST),
-    ):
-        assert recall_of(numbered(alike, customers), cosines(left), directed) >= 0.8
+    alike = recommending.approx_similar_customers(spark, data_dir)
+    assert recall_of(numbered(alike, customers), cosines(left), directed) >= 0.8
+
+
+@pytest.mark.parametrize("given", [[], [[0, 0]], [[1, 2]], [[1, 2], [2, 1], [0, 0]]])
+def test_the_smallest_models_get_whole_lists(spark, given):
+    customers = frame(spark, "customer_factors", enumerate(given))
+    products = frame(spark, "product_factors", [("a", [1, 0]), ("b", [0, 1])])
+    assert FactorModel(customers, products).recommend_approximately().count() == 2 * len(given)
+    assert lookalike_customers(customers).count() == (2 if len(given) == 3 else 0)
+
+
+def test_four_times_the_customers_cost_about_eight_times_the_scored_pairs(spark, monkeypatch):
+    def counting(queries, items, *rest):
+        sizes = [dict(side.groupBy("cell").count().collect()) for side in (queries, items)]
+        pairs.append(sum(count * sizes[1][cell] for cell, count in sizes[0].items()))
+        return score_cells(queries, items, *rest)
+
+    pairs, score_cells, draw = [], vector_search._best_within_cells, np.random.default_rng(0)
+    monkeypatch.setattr(vector_search, "_best_within_cells", counting)
+    # Each of twelve groups of customers mixes four interests of its own.
+    interests = draw.random((12, 4, 20)) ** 3
+    for count in (8_000, 32_000):
+        own = interests[draw.integers(12, size=count)]
+        matrix = np.einsum("ni,nid->nd", draw.random((count, 4)), own)
+        lookalike_customers(vectors(spark, "customer", matrix).toDF("customer_id", "features"))
+    assert pairs[1] < 8.5 * pairs[0]

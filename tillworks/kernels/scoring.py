@@ -123,6 +123,16 @@ def cell_finder(centres: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     return find_cell
 
 
+def centre_scorer(centres: np.ndarray, cosine: bool) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A column function that scores each item vector for the centre of the cell beside it."""
+
+    def score(cells: pa.Array, vectors: pa.Array) -> pa.Array:
+        matrix = unit_rows(to_matrix(vectors)) if cosine else to_matrix(vectors)
+        return pa.array((centres[np.asarray(cells)] * matrix).sum(axis=1))
+
+    return score
+
+
 def shortlister(
     centres: np.ndarray, bars: np.ndarray, cosine: bool
 ) -> Callable[[pa.Array], pa.Array]:

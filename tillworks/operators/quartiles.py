@@ -8,21 +8,22 @@ Equal recencies and amounts share a quartile. Frequencies repeat so much that th
 quartiles empty, so equal frequencies are ordered by customer id.
 """
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import random_share
-from tillworks.operators.ranking import rows_at_shares
+from tillworks.operators.joins import attach_summary
+from tillworks.operators.ranking import number_rows, rows_at_shares
 
 MEASURES = ("recency", "frequency", "monetary")
 SHARES = (0.25, 0.5, 0.75)
 
 # A sketched edge is off by at most one in this many customers.
 SKETCH_ACCURACY = 2_000
-# An edge from a sample of this size is off by 0.16% of the customers (one standard deviation).
-SAMPLE_SIZE = 100_000
 
 
 def quartile(measure: str) -> Column:
@@ -50,27 +51,40 @@ def exact_edges(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return edges.groupBy(*within).agg(*(edges_of(*measure) for measure in enumerate(MEASURES)))
 
 
-def approximate_edges(
-    measures: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 42
-) -> DataFrame:
-    """The edges of all measures, in one row, from one aggregation with bounded state.
+def approximate_edges(measures: DataFrame) -> DataFrame:
+    """The edges of all measures, in one row, without sorting all customers.
 
     Recency and monetary value go into quantile sketches. Those hold single doubles, and so cannot
-    order by frequency and 64-bit id; these edges come from a uniform sample of the sort keys.
+    order by frequency and 64-bit id; these edges come from counts per frequency instead.
     """
-    drawn = random_share(seed, "customer_id") * measures.count() < sample_size
-    sample = F.sort_array(F.collect_list(F.when(drawn, _sort_key("frequency"))))
-    places = (F.floor((F.size(sample) - 1) * share).cast("int") for share in SHARES)
 
     def sketched(name: str) -> Column:
         values = F.percentile_approx(name, SHARES, SKETCH_ACCURACY)
         return F.transform(values, lambda value: _key(value, F.lit(0)))
 
-    return measures.agg(
-        sketched("recency").alias("recency_edges"),
-        F.array(*(F.get(sample, place) for place in places)).alias("frequency_edges"),
-        sketched("monetary").alias("monetary_edges"),
-    )
+    sketches = (sketched(name).alias(f"{name}_edges") for name in ("recency", "monetary"))
+    return attach_summary(measures.agg(*sketches), _frequency_edges(measures))
+
+
+def _frequency_edges(measures: DataFrame) -> DataFrame:
+    """Find each edge's frequency by counting, and its id by sorting that frequency's customers.
+
+    There are few counts to fetch: ``n`` different frequencies take ``n * (n - 1) / 2`` invoices.
+    """
+    sizes = dict(sorted(measures.groupBy("frequency").count().collect()))
+    frequencies, starts = list(sizes), [0, *accumulate(sizes.values())]
+    places = [math.floor(share * (starts[-1] - 1)) for share in SHARES if sizes]
+    groups = [bisect_right(starts, place) - 1 for place in places]
+    chosen = {frequencies[group] for group in groups}
+    indexes = [
+        place - sum(sizes[lower] for lower in frequencies[:group] if lower not in chosen)
+        for place, group in zip(places, groups)
+    ]
+    near = measures.where(F.col("frequency").isin(chosen)).select("frequency", "customer_id")
+    keys = (F.max(F.when(F.col("row_index") == index, _sort_key("frequency"))) for index in indexes)
+    edges = F.array(*keys).cast("array<struct<value: double, tiebreak: bigint>>")
+    numbered = number_rows(near, near.columns)
+    return numbered.where(F.col("row_index").isin(indexes)).agg(edges.alias("frequency_edges"))
 
 
 def _sort_key(measure: str) -> Column:

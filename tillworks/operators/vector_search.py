@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import every_bucket, hash_bucket, random_share
 from tillworks.kernels import scoring
-from tillworks.kernels.arrays import to_lists, to_matrix, unit_rows
+from tillworks.kernels.arrays import to_lists, unit_rows
 from tillworks.operators.ranking import top_k
 from tillworks.parallelism import concurrently, shuffle_width, task_count
 from tillworks.workspace import materialize, materialize_and_measure
 
-MAX_CELLS = 8_192
-SAMPLE_PER_CELL = 50
-TRIAL_QUERIES = 300
+TRIAL_QUERIES_PER_CELL = 12
 MIN_QUERIES_PER_TILE = 500
 ITEM_COPIES_PER_TASK = 1_000_000
 
@@ -36,14 +34,10 @@ _RESULT_COLUMNS = ("query_id", "position", "item_id", "score")
 
 @dataclass(frozen=True)
 class Tiling:
-    """The most queries and items, on average, that one task multiplies at a time.
-
-    Up to ``exact_pairs`` pairs are scored in less time than it takes to draw up shortlists.
-    """
+    """The most queries and items, on average, that one task multiplies at a time."""
 
     queries: int = 16_000
     items: int = 32_000
-    exact_pairs: int = 1_000_000_000
 
 
 STANDARD_TILING = Tiling()
@@ -68,6 +62,8 @@ def best_matches(
     With ``skip_self`` a query also skips the item with its own id. Both inputs are counted first,
     so pass tables that are cheap to read.
     """
+    if k < 1:
+        raise ValueError("a list must have at least one place")
     spark, search = queries.sparkSession, scoring.Search(k, cosine, skip_self)
     query_count, item_count = concurrently(spark, queries.count, items.count)
     item_blocks = max(1, math.ceil(item_count / tiling.items))
@@ -107,23 +103,21 @@ def approximate_matches(
 ) -> DataFrame:
     """``k`` good items of every query, of which about the share ``recall`` are among its best.
 
-    Queries that point the same way like the same items. They are clustered into cells, and each
-    cell is scored against a shortlist: the items that suit its centre nearly as well as the
-    centre's own best ones. How nearly is measured on a sample of queries with exact answers.
+    Queries that point the same way like the same items. All of them are clustered into cells,
+    whose number grows as the root of theirs. Each cell is scored against a shortlist: the items
+    that suit its centre nearly as well as the centre's own best ones. How nearly is measured on a
+    few queries per cell, with exact answers.
     """
     directed = queries.where(is_nonzero("vector"))
-    directions, item_count = concurrently(queries.sparkSession, directed.count, items.count)
-    if directions <= TRIAL_QUERIES or directions * item_count <= tiling.exact_pairs:
+    if not (directions := directed.count()):
+        # Every score is zero, so there is no taste to cluster by and ties decide everything.
         return best_matches(queries, items, k, cosine, skip_self, tiling=tiling)
-
-    def sample(size: int, draw: int) -> DataFrame:
-        return directed.where(random_share(draw, "query_id") < size / directions).select("vector")
-
-    cells = min(MAX_CELLS, math.isqrt(directions) // 4)
-    centres = _cell_centres(sample(cells * SAMPLE_PER_CELL, seed), cells, seed)
-    trial = to_matrix(sample(TRIAL_QUERIES, seed + 1).toArrow()["vector"])
-    bars = _shortlist_bars(centres, trial, items, k + 1 if skip_self else k, recall, cosine)
+    cells = math.isqrt(directions) + 1
+    centres = _cell_centres(directed, cells, seed)
     find_cell = F.arrow_udf(scoring.cell_finder(centres), "int")
+    is_trial = random_share(seed, "query_id") < TRIAL_QUERIES_PER_CELL * cells / directions
+    trial = directed.where(is_trial).select(find_cell("vector").alias("cell"), "vector")
+    bars = _shortlist_bars(centres, trial, items, k + 1 if skip_self else k, recall, cosine)
     find_cells = F.arrow_udf(scoring.shortlister(centres, bars, cosine), "array<int>")
     placed_queries, shortlists = concurrently(
         queries.sparkSession,
@@ -170,7 +164,7 @@ def _best_within_cells(
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
     tiles = F.col("query_blocks") * F.col("item_blocks")
-    # One row per cell, so at most MAX_CELLS rows are numbered in one task and broadcast.
+    # One task numbers the cells, which are only as many as the root of the number of queries.
     layout, widest = materialize_and_measure(
         blocks(queries, tiling.queries, "query_blocks")
         .join(blocks(items, tiling.items, "item_blocks"), "cell")
@@ -179,7 +173,7 @@ def _best_within_cells(
     )
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(F.broadcast(layout), "cell").select(
+        return side.join(layout, "cell").select(
             "*",
             hash_bucket(F.col(f"{own}_blocks"), f"{own}_id").alias(f"{own}_block"),
             every_bucket(F.col(f"{other}_blocks")).alias(f"{other}_block"),
@@ -191,30 +185,39 @@ def _best_within_cells(
     return best if widest.item_blocks == 1 else _merge_tiles(best, search)
 
 
-def _cell_centres(sample: DataFrame, cells: int, seed: int) -> np.ndarray:
+def _cell_centres(queries: DataFrame, cells: int, seed: int) -> np.ndarray:
     kmeans = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=seed)
-    points = materialize(sample.distinct()).withColumn("features", array_to_vector(F.col("vector")))
-    return unit_rows(np.array(kmeans.fit(points).clusterCenters()))
+    points = materialize(queries.select("vector").distinct())
+    fitted = kmeans.fit(points.withColumn("features", array_to_vector(F.col("vector"))))
+    return unit_rows(np.array(fitted.clusterCenters()))
 
 
 def _shortlist_bars(
-    centres: np.ndarray, trial: np.ndarray, items: DataFrame, k: int, recall: float, cosine: bool
+    centres: np.ndarray, trial: DataFrame, items: DataFrame, k: int, recall: float, cosine: bool
 ) -> np.ndarray:
     """The score for its centre that an item needs in order to enter each cell's shortlist.
 
     That is the centre's k-th best score, less the margin which would have admitted the share
-    ``recall`` of the trial queries' true matches. At most ``k`` matches are fetched for each
-    centre and trial query.
+    ``recall`` of the trial queries' true matches.
     """
-    probes = np.vstack([centres, trial])
-    table = pa.table({"query_id": np.arange(len(probes)), "vector": to_lists(probes)})
-    exact = materialize(best_matches(items.sparkSession.createDataFrame(table), items, k, cosine))
-    matches = exact.join(items, "item_id").select("query_id", "vector").toArrow()
-    probe, matched = np.asarray(matches["query_id"]), to_matrix(matches["vector"])
-    is_centre = probe < len(centres)
-    cell = np.where(is_centre, probe, scoring.nearest_centres(probes, centres)[probe])
-    suitability = (centres[cell] * (unit_rows(matched) if cosine else matched)).sum(axis=1)
-    kth_best = np.full(len(centres), np.inf)
-    np.minimum.at(kth_best, cell[is_centre], suitability[is_centre])
-    margin = np.quantile((kth_best[cell] - suitability)[~is_centre], recall, method="higher")
-    return kth_best - max(margin, 0)
+    own = pa.table({"cell": np.arange(len(centres)), "vector": to_lists(centres)})
+    probes = materialize(
+        items.sparkSession.createDataFrame(own)
+        .withColumn("is_centre", F.lit(True))
+        .union(trial.withColumn("is_centre", F.lit(False)))
+        .withColumn("query_id", F.monotonically_increasing_id())
+    )
+    suitability = F.arrow_udf(scoring.centre_scorer(centres, cosine), "double")("cell", "vector")
+    matches = materialize(
+        best_matches(probes.select("query_id", "vector"), items, k, cosine)
+        .join(probes.drop("vector"), "query_id")
+        .join(items, "item_id")
+        .select("cell", "is_centre", suitability.alias("suitability"))
+    )
+    kth_best = matches.where("is_centre").groupBy("cell").agg(F.min("suitability").alias("bar"))
+    needed = F.percentile_approx(F.col("bar") - F.col("suitability"), recall)
+    margin = matches.where(~F.col("is_centre")).join(kth_best, "cell").agg(needed).first()[0]
+    bars = np.zeros(len(centres))
+    for cell, bar in kth_best.collect():
+        bars[cell] = bar - max(margin or 0, 0)
+    return bars

@@ -3,9 +3,10 @@
 import json
 import os
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, utc
 from tillworks.plans import sql, streams
@@ -50,24 +51,50 @@ def test_state_survives_a_stop_before_the_checkpoint(spark, odd_shop, tmp_path,
     assert_same_rows(result, run_sql(odd_shop, name))
 
 
-def test_deliveries_are_merged_across_snapshots_of_their_table(spark, odd_shop, tmp_path):
+def test_deliveries_are_joined_across_merges_of_their_table(spark, odd_shop, tmp_path):
     consumer = sales_views.InvoiceDeliveries(spark, str(tmp_path))
-    consumer.table = replace(consumer.table, snapshot_interval=2)
+    consumer.table = replace(consumer.table, runs_per_merge=2)
     result = consumer.catch_up(replay(spark, odd_shop, tmp_path, batch_size=56))
     assert consumer.table.last_batch_id() > 3 and consumer.table.superseded_folders()
     assert_same_rows(result, run_sql(odd_shop, "stream_invoice_deliveries"))
 
 
-def test_lookup_outcomes_survive_a_stop_right_after_a_snapshot(spark, odd_shop, tmp_path):
+def test_lookup_outcomes_survive_a_stop_and_merges_of_their_tables(spark, odd_shop, tmp_path):
     consumer = lookups.LookupOutcomes(spark, str(tmp_path))
-    consumer.table = replace(consumer.table, snapshot_interval=1)
-    consumer.purchases = replace(consumer.purchases, snapshot_interval=1)
+    consumer.table = replace(consumer.table, runs_per_merge=2)
+    consumer.purchases = replace(consumer.purchases, runs_per_merge=2)
     events = lookups.requests_and_purchases(
         replay(spark, odd_shop, tmp_path, "lookup_requests", 32), replay(spark, odd_shop, tmp_path)
     )
     assert_same_rows(recovery_drill(consumer, events), run_sql(odd_shop, "stream_lookup_purchases"))
 
 
+def test_a_stop_after_every_write_repeats_nothing_in_a_merging_store(spark, odd_shop, tmp_path):
+    def stop_once(batch_id: int) -> None:
+        if batch_id not in stopped:
+            stopped.add(batch_id)
+            raise OSError("made-up outage")
+
+    loader, stopped = store.StoreLoader.in_folder(spark, str(tmp_path)), set()
+    loader.table = replace(loader.table, runs_per_merge=2)
+    loader.batch_log.table = replace(loader.batch_log.table, runs_per_merge=2)
+    stream = replay(spark, odd_shop, tmp_path, batch_size=80)
+    for _ in range(3):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            loader.start(stream, after_write=stop_once).awaitTermination()
+    assert_same_rows(loader.catch_up(stream), run_sql(odd_shop, "stream_messages_to_store"))
+    assert loader.table.superseded_folders()
+    assert loader.batch_log.summary().first().running_total == loader.read().count()
+
+
+def test_customer_measures_read_each_message_once(spark, odd_shop, tmp_path):
+    consumer = sales_views.CustomerMeasures(spark, str(tmp_path))
+    query = consumer.start(replay(spark, odd_shop, tmp_path))
+    query.awaitTermination()
+    read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert read == read_table(spark, odd_shop, "topic_messages").count()
+
+
 def test_every_message_ends_in_the_store_or_the_quarantine(spark, odd_shop, tmp_path):
     loader = store.ValidatingLoader(spark, str(tmp_path))
     stored = recovery_drill(loader, replay(spark, odd_shop, tmp_path))
@@ -116,9 +143,13 @@ def test_a_continuous_run_takes_up_later_messages(spark, tmp_path):
     loader = store.StoreLoader.in_folder(spark, str(tmp_path))
     query = loader.start(queue.stream(spark, TOPIC_MESSAGE), continuous=True)
     try:
+        query.processAllAvailable()
         queue.put(frame(spark, TOPIC_MESSAGE, [message(5)]))
         query.processAllAvailable()
         assert query.isActive
+        # Spark starts a timed batch on a whole multiple of its interval.
+        started = next(batch.timestamp for batch in query.recentProgress if batch.batchId == 1)
+        assert datetime.fromisoformat(started).timestamp() % 5 < 0.5
     finally:
         query.stop()
     assert rows_of(loader.read().select("msg_offset")) == [(1,), (5,)]

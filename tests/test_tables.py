@@ -10,7 +10,7 @@ from tillworks import workspace
 from tillworks.parallelism import concurrently
 from tillworks.schemas import BIGINT, STRING, TOPIC_MESSAGE, record
 from tillworks.sources import files
-from tillworks.sources.tables import BatchTable, ConnectorTable, UpsertTable
+from tillworks.sources.tables import HISTORY, BatchTable, ConnectorTable, UpsertTable, single_row
 from tillworks.sources.topics import FileQueue, FileTopic, KafkaTopic, from_kafka_records
 
 PAIR = record(key=STRING, value=BIGINT)
@@ -32,14 +32,50 @@ def test_a_batch_is_stored_once(spark, tmp_path, pairs):
     assert rows_of(table.read(as_of=0)) == [("a", 1)]
 
 
-def test_a_half_written_batch_is_invisible_and_written_anew(spark, tmp_path, pairs):
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    crashed = pairs(("half", 0)).write.options(**unmarked)
-    crashed.parquet(str(tmp_path / "batch_id=0" / "attempt=changes-0"))
+def test_a_half_written_batch_is_invisible_and_written_anew(spark, tmp_path, pairs, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up outage")
+
     table = BatchTable(spark, str(tmp_path), PAIR)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made-up"):
+        broken.setattr(files, "publish_text", crash)
+        table.append(pairs(("half", 0)), 0)
     assert rows_of(table.read()) == []
     table.append(pairs(("whole", 1)), 0)
-    assert rows_of(table.read()) == [("whole", 1)]
+    assert rows_of(table.read()) == [("whole", 1)] and len(table.superseded_folders()) == 1
+
+
+def test_batch_ids_may_leave_gaps_but_must_rise(spark, tmp_path, pairs):
+    table = BatchTable(spark, str(tmp_path), PAIR)
+    for batch_id in (HISTORY, 99, 20_240_301):
+        table.append(pairs(("a", batch_id)), batch_id)
+    assert table.last_batch_id() == 20_240_301
+    assert rows_of(table.read(as_of=20_240_300)) == [("a", HISTORY), ("a", 99)]
+    with pytest.raises(ValueError, match="too late"):
+        table.append(pairs(("b", 0)), 5)
+
+
+def test_after_two_hundred_batches_a_read_opens_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), PAIR)
+    for batch_id in range(200):
+        table.append(single_row(spark, PAIR, key="a", value=batch_id))
+    assert rows_of(table.read_with_batch_ids()) == [("a", n, n) for n in range(200)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 16
+    assert spark.read.parquet(table.path).count() <= 4 * 200
+    assert rows_of(table.read_batch(7)) == [("a", 7)] and table.append(table.read(), 7) == 1
+
+
+def test_small_upserts_leave_a_large_table_alone_until_they_outgrow_it(spark, tmp_path, pairs):
+    table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], runs_per_merge=3)
+    table.upsert(pairs(*((str(key), 0) for key in range(100))))
+    large = set(table.read().inputFiles())
+    for value in range(12):
+        table.upsert(pairs((str(value % 5), value)))
+    assert large < set(table.read().inputFiles())
+    assert spark.read.parquet(table.path).count() < 150
+    table.upsert(pairs(*((str(key), 1) for key in range(3, 103))))
+    assert not large & set(table.read().inputFiles())
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (103, 10 + 11 + 7 + 100)
 
 
 def test_replacing_supersedes_but_deletes_nothing(spark, tmp_path, pairs):
@@ -54,20 +90,20 @@ def test_replacing_supersedes_but_deletes_nothing(spark, tmp_path, pairs):
     assert rows_of(spark.read.parquet(superseded)) == [("old", 1)]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, tmp_path, pairs):
-    table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], snapshot_interval=2)
+def test_an_upsert_replaces_all_rows_of_its_keys_across_merges(spark, tmp_path, pairs):
+    table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], runs_per_merge=3)
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 1), (None, 1)))
     table.upsert(pairs(("a", 3), ("c", 1)))
     table.upsert(pairs((None, 5), ("c", 6), ("c", 7)))
     assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 6), ("c", 7), (None, 5)]
-    assert table.read_with_batch_ids().agg(F.min("batch_id")).first()[0] == 1
+    assert len(table.superseded_folders()) == 3
     wanted = pairs(("a", 0), (None, 0)).select("key")
     assert rows_of(table.read_matching(wanted)) == [("a", 3), (None, 5)]
 
 
-@pytest.mark.parametrize("batch_ids", [(0, 1, 2, 3, 4), (0, 2, 4, 6, 8)], ids=["snapshots", "none"])
+@pytest.mark.parametrize("batch_ids", [(0, 1, 2, 3, 4), (0, 2, 4, 6, 8)], ids=["dense", "gaps"])
 def test_an_upsert_table_is_read_as_of_any_batch(spark, tmp_path, pairs, batch_ids):
-    table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], snapshot_interval=2)
+    table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], runs_per_merge=2)
     for batch_id in batch_ids:
         table.upsert(pairs(("latest", batch_id), (str(batch_id), 0)), batch_id)
     assert rows_of(table.read(as_of=-1)) == []
@@ -109,11 +145,12 @@ def test_rows_are_measured_as_they_are_written(pairs, rows):
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark, pairs):
     lasting = workspace.materialize(pairs(("a", 1)))
-    with workspace.scratch_scope(spark):
+    with workspace.scratch_scope(spark) as keep:
+        (kept,) = concurrently(spark, lambda: keep(lasting))
         (passing,) = workspace.materialize(lasting).inputFiles()
         ((in_thread,),) = concurrently(spark, lambda: workspace.materialize(lasting).inputFiles())
     assert not files.exists(spark, passing) and not files.exists(spark, in_thread)
-    assert rows_of(lasting) == [("a", 1)]
+    assert rows_of(lasting) == rows_of(kept) == [("a", 1)]
 
 
 def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
@@ -137,6 +174,11 @@ def test_a_file_topic_gives_every_message_its_own_position(spark, tmp_path):
     assert log.select("partition_id", "msg_offset").distinct().count() == 40
 
 
+def test_a_micro_batch_is_one_file(spark, tmp_path):
+    FileQueue(str(tmp_path)).put(spark.range(250_000, numPartitions=1))
+    assert len(list(tmp_path.glob("*.parquet"))) == 3
+
+
 def test_an_archive_is_queued_only_once(spark, tmp_path, pairs):
     queue = FileQueue(str(tmp_path))
     assert queue.replay(pairs(("a", 1))).isStreaming

@@ -52,9 +52,16 @@ def overlap_audit(lines: DataFrame, exports: Sequence[str]) -> DataFrame:
 def merged_lines_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table of distinct lines, each with the most ``copies`` that any one export holds."""
     schema = record(EXPORTED_LINE, copies=BIGINT)
-    return UpsertTable(spark, path, schema, keys=EXPORTED_LINE.names, version="copies")
+    return UpsertTable(spark, path, schema, keys=EXPORTED_LINE.names)
 
 
 def merge_export(table: UpsertTable, export: DataFrame) -> None:
-    """Merge the lines of one export. Neither the order of exports nor a repeat matters."""
-    table.upsert(export.groupBy(*EXPORTED_LINE.names).agg(F.count("*").alias("copies")))
+    """Write an export's new lines and raised counts. Neither order nor a repeat matters."""
+    own = export.select(*EXPORTED_LINE.names, F.lit(1).alias("arrived"))
+    table.upsert(
+        own.unionByName(table.read(), allowMissingColumns=True)
+        .groupBy(*EXPORTED_LINE.names)
+        .agg(F.count("arrived").alias("arrived"), F.zeroifnull(F.max("copies")).alias("known"))
+        .where(F.col("arrived") > F.col("known"))
+        .withColumnRenamed("arrived", "copies")
+    )

@@ -12,7 +12,7 @@ from tillworks.plans.end_to_end import Deployment
 from tillworks.schemas import BIGINT, SOLD_LINE, STORED_MESSAGE, STRING, record
 from tillworks.sources.inputs import read_table
 from tillworks.sources.tables import BatchTable
-from tillworks.sources.topics import FileTopic, Topic
+from tillworks.sources.topics import DEFAULT_BATCH_SIZE, FileTopic, Topic
 from tillworks.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -22,13 +22,18 @@ BACKFILL_MESSAGES_PER_CORE = 1_000_000
 
 
 def publish_sales_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Publish the cleaned lines as JSON, to files unless given a topic; return its messages.
 
     The key is the invoice number, which keeps an invoice's lines in one partition of a broker.
+    Files are sized for a stream that reads ``batch_size`` messages at a time.
     """
-    topic = topic or FileTopic(output_dir or new_folder(spark, "topic"))
+    topic = topic or FileTopic(output_dir or new_folder(spark, "topic"), batch_size)
     steps.publish(steps.read_clean_lines(spark, data_dir, spread=True), topic)
     return topic.read(spark).select("msg_key", "msg_value")
 

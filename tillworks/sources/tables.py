@@ -1,27 +1,35 @@
 """Output tables that take each batch of rows exactly once, on any Hadoop file system.
 
-Every write goes to a new folder, ``<path>/batch_id=<n>/attempt=<kind>-<random>``, and counts only
-once Spark has left its ``_SUCCESS`` marker there. So a half-written batch is never read, a batch
-that is delivered twice is stored once, and nothing is ever overwritten or deleted. A table has one
-writer at a time.
+Every write goes to a new folder of Parquet files, a *run*. A batch counts once a small file, its
+*version*, lists the runs that make up the table after it. So a half-written batch is never read, a
+batch that is delivered twice is stored once, and nothing is ever overwritten or deleted. A table
+has one writer at a time.
+
+Recent runs are merged once there are enough of them, and an older run joins in only when the newer
+ones have outgrown it. So a read opens few folders, and a row is rewritten only each time that the
+rows around it have doubled.
 """
 
-import re
+import json
+import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol
+from pathlib import PurePosixPath
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.schemas import BIGINT, record
+from tillworks.schemas import BIGINT, STRING, record
 from tillworks.sources import files
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_MARKER = re.compile(r"(?P<folder>.*/batch_id=(?P<id>\d+)/attempt=(?P<kind>\w+)-\w+)/_SUCCESS")
+# The batch for rows that a table holds before its stream begins, whose batches count from 0.
+HISTORY = -1
+
+# Versions are filed under their id rounded down to these steps, so that no listing grows long.
+_VERSION_STEPS = (100_000, 100, 1)
 
 
 class Table(Protocol):
@@ -51,6 +59,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return single_row(spark, schema).limit(0)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the columns and types of the schema. A column that they lack is null."""
+    given = {name: F.col(name) for name in rows.columns}
+    return rows.select(
+        *(given.get(to.name, F.lit(None)).cast(to.dataType).alias(to.name) for to in schema)
+    )
+
+
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Pass the rows to ``write`` and return their number, without computing them a second time.
 
@@ -62,44 +78,40 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return written.get["rows"]
 
 
-class _Commit(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
+class _Run(NamedTuple):
     folder: str
+    rows: int
 
 
-def _since_last_snapshot(commits: Sequence[_Commit]) -> list[_Commit]:
-    """One commit per batch, from the last snapshot among the ordered ``commits`` onwards."""
-    live: dict[int, _Commit] = {}
-    for commit in commits:
-        if commit.is_snapshot:
-            live.clear()
-        live.setdefault(commit.batch_id, commit)
-    return list(live.values())
+class _Version(NamedTuple):
+    batch_id: int | None
+    batch: _Run | None
+    runs: list[_Run]
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table that grows by numbered batches, or is replaced as a whole."""
+    """A Parquet table that grows by batches with rising ids, or is replaced as a whole."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = field(default=(), kw_only=True)
+    runs_per_merge: int = field(default=16, kw_only=True)
+
+    # A run with so many rows has files of a good size, and gains nothing from another merge.
+    _FULL_RUN: ClassVar[float] = 50_000_000
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store the rows unless this batch is stored already, and return the batch's size.
 
         Without a ``batch_id`` they become the next batch.
         """
-        batch_id = self.next_batch_id() if batch_id is None else batch_id
-        if self.has_batch(batch_id):
-            return self.read_batch(batch_id).count()
-        return write_counted(rows, lambda counted: self._write(counted, batch_id, _CHANGES))
+        return self._commit(rows, batch_id, keeps_earlier=True)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Let the rows supersede every batch up to ``batch_id``, and return the table."""
-        self._write(rows, self.next_batch_id() if batch_id is None else batch_id, _SNAPSHOT)
+        """Like ``append``, but the rows supersede all earlier ones; return the table."""
+        self._commit(rows, batch_id, keeps_earlier=False)
         return self.read()
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -107,87 +119,124 @@ class BatchTable:
         return self.read_with_batch_ids(as_of).drop("batch_id")
 
     def read_with_batch_ids(self, as_of: int | None = None) -> DataFrame:
-        """Every row written since the table was last replaced, with its ``batch_id``."""
-        return self._load(self._live_commits(as_of))
+        """Like ``read``, with the ``batch_id`` that brought each row."""
+        runs = self._latest(as_of).runs
+        return self._resolve(self._load(runs), len(runs))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch brought; none if it is not stored."""
-        return self._load(self._commits(batch_id)[:1]).drop("batch_id")
+        """The table's rows that one batch brought; none if it is not stored."""
+        runs, own = self._latest().runs, self._version(batch_id)
+        if not own or own.batch in runs:
+            return self._load([own.batch] if own else []).drop("batch_id")
+        return self._load(runs).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is stored completely."""
-        return bool(self._commits(batch_id))
+        return files.exists(self.spark, self._version_path(batch_id))
 
     def last_batch_id(self) -> int | None:
         """The highest stored batch id; ``None`` for a new table."""
-        return max((commit.batch_id for commit in self._commits()), default=None)
-
-    def next_batch_id(self) -> int:
-        """The id that follows the stored ones."""
-        last = self.last_batch_id()
-        return 0 if last is None else last + 1
+        return self._latest().batch_id
 
     def superseded_folders(self) -> list[str]:
-        """The batches that no current read needs, for whoever expires old data."""
-        commits = self._commits()
-        live = set(_since_last_snapshot(commits))
-        return [commit.folder for commit in commits if commit not in live]
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        (
-            rows.select(*self.schema.names)
-            .write.partitionBy(*self.partition_by)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/batch_id={batch_id}/attempt={kind}-{uuid.uuid4().hex}")
-        )
-
-    def _commits(self, batch_id: int | str = "*") -> list[_Commit]:
-        markers = files.find(self.spark, self.path, f"batch_id={batch_id}/attempt=*/_SUCCESS")
-        return sorted(
-            _Commit(int(match["id"]), match["kind"] == _SNAPSHOT, match["folder"])
-            for match in map(_MARKER.fullmatch, markers)
-        )
-
-    def _commits_up_to(self, as_of: int) -> list[_Commit]:
-        return [commit for commit in self._commits() if commit.batch_id <= as_of]
-
-    def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
-        commits = self._commits() if as_of is None else self._commits_up_to(as_of)
-        return _since_last_snapshot(commits)
-
-    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The runs that no current read needs, for whoever expires old data between writes."""
+        live = {run.folder for run in self._latest().runs}
+        folders = files.find(self.spark, self.path, "run=*")
+        return [folder for folder in folders if PurePosixPath(folder).name not in live]
+
+    def _commit(self, rows: DataFrame, batch_id: int | None, keeps_earlier: bool) -> int:
+        last_id, _, runs = self._latest()
+        if batch_id is None:
+            batch_id = 0 if last_id is None else last_id + 1
+        if last_id is not None and batch_id <= last_id:
+            if stored := self._version(batch_id):
+                return stored.batch.rows
+            raise ValueError(f"batch {batch_id} comes too late: {self.path} holds batch {last_id}")
+        batch = self._write(rows.select(*self.schema.names), str(batch_id))
+        runs = [run for run in [*(runs if keeps_earlier else ()), batch] if run.rows]
+        listing = json.dumps({"batch": batch, "runs": self._merge_newest(runs)})
+        files.publish_text(self.spark, self._version_path(batch_id), listing)
+        return batch.rows
+
+    def _merge_newest(self, runs: list[_Run]) -> list[_Run]:
+        first = len(runs)
+        for start in reversed(range(len(runs) - self.runs_per_merge + 1)):
+            oldest, *newer = (run.rows for run in runs[start:])
+            if oldest > sum(newer) or max(oldest, *newer) >= self._FULL_RUN:
+                break
+            first = start
+        if not (newest := runs[first:]):
+            return runs
+        merged = self._resolve(self._load(newest), len(newest))
+        return [*runs[:first], self._write(merged, "merged")]
+
+    def _resolve(self, rows: DataFrame, runs: int) -> DataFrame:
+        """The rows that count, among those of so many runs."""
+        return rows
+
+    def _write(self, rows: DataFrame, label: str) -> _Run:
+        def write(counted: DataFrame) -> None:
+            counted.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+
+        folder = f"run={label}_{uuid.uuid4().hex}"
+        return _Run(folder, write_counted(rows, write))
+
+    def _load(self, runs: Sequence[_Run]) -> DataFrame:
         schema = record(self.schema, batch_id=BIGINT)
-        if not commits:
+        if not runs:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).select(*schema.names)
+        reader = self.spark.read.schema(record(schema, run=STRING)).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{run.folder}" for run in runs))
+        # Only merged runs hold batch ids in their files; the others are named after theirs.
+        named = F.substring_index("run", "_", 1).try_cast(BIGINT)
+        return rows.select(*self.schema.names, F.coalesce("batch_id", named).alias("batch_id"))
+
+    def _version_path(self, batch_id: int) -> str:
+        steps = (f"{batch_id // step * step}.version" for step in _VERSION_STEPS)
+        return "/".join([self.path, "_versions", *steps])
+
+    def _version(self, batch_id: int) -> _Version | None:
+        if not self.has_batch(batch_id):
+            return None
+        listing = json.loads(files.read_text(self.spark, self._version_path(batch_id)))
+        return _Version(batch_id, _Run(*listing["batch"]), [_Run(*run) for run in listing["runs"]])
+
+    def _latest(self, as_of: int | None = None) -> _Version:
+        def newest_first(folder: str, depth: int) -> Iterator[int]:
+            paths = files.find(self.spark, folder, "*.version")
+            for first_id in sorted((int(PurePosixPath(path).stem) for path in paths), reverse=True):
+                if as_of is None or first_id <= as_of:
+                    below = f"{folder}/{first_id}.version"
+                    yield from newest_first(below, depth - 1) if depth else [first_id]
+
+        batch_id = next(newest_first(f"{self.path}/_versions", len(_VERSION_STEPS) - 1), None)
+        return _Version(None, None, []) if batch_id is None else self._version(batch_id)
 
 
 @dataclass(frozen=True)
 class UpsertTable(BatchTable):
     """A table in which a batch's rows replace all earlier rows with the same ``keys``.
 
-    An upsert writes only the changed rows and a read picks the winners. Every
-    ``snapshot_interval`` batches the winners are written out, which keeps reads short. With a
-    ``version`` column, the rows with its highest value win whenever they arrived.
+    An upsert writes only the changed rows; reads and merges pick the winners. With a ``version``
+    column, the rows with its highest value win whenever they arrived.
     """
 
     keys: Sequence[str]
     version: str | None = None
-    snapshot_interval: int = 32
+
+    # However large a run is, merging rids it of replaced rows.
+    _FULL_RUN: ClassVar[float] = math.inf
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Insert the rows of new keys, replace those of known ones, and return their number."""
-        batch_id = self.next_batch_id() if batch_id is None else batch_id
-        changed = self.append(rows, batch_id)
-        if (batch_id + 1) % self.snapshot_interval == 0:
-            self._write(self.read(as_of=batch_id), batch_id, _SNAPSHOT)
-        return changed
+        return self.append(rows, batch_id)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The winning rows of every key, now or as they were after the batch ``as_of``."""
-        commits = self._live_commits(as_of)
-        return self._winners(self._load(commits), len(commits))
+    def compact(self) -> DataFrame:
+        """Merge all runs into one, which is read without a shuffle; return the table.
+
+        This counts as a batch, so it is not for a table whose batch ids come from a stream.
+        """
+        return self.replace(self.read()) if len(self._latest().runs) > 1 else self.read()
 
     def read_matching(
         self, wanted: DataFrame, where: Column | None = None, as_of: int | None = None
@@ -197,24 +246,17 @@ class UpsertTable(BatchTable):
         The other rows are dropped in the scan, before winners are picked. So whenever a replaced
         row meets both conditions, the rows that replaced it must meet them too.
         """
-        commits = self._live_commits(as_of)
-        rows = self._load(commits) if where is None else self._load(commits).where(where)
+        runs = self._latest(as_of).runs
+        rows = self._load(runs) if where is None else self._load(runs).where(where)
         matches = [rows[name].eqNullSafe(wanted[name]) for name in wanted.columns]
-        return self._winners(rows.join(wanted, matches, "left_semi"), len(commits))
-
-    def _commits_up_to(self, as_of: int) -> list[_Commit]:
-        """Look back only to the last snapshot, so that a stream does not slow down with age."""
-        recent = range(max(0, as_of - self.snapshot_interval), as_of + 1)
-        commits = self._commits("{" + ",".join(map(str, recent)) + "}") if recent else []
-        is_enough = recent.start == 0 or any(commit.is_snapshot for commit in commits)
-        return commits if is_enough else super()._commits_up_to(as_of)
-
-    def _winners(self, rows: DataFrame, batches: int) -> DataFrame:
-        if batches > 1:
-            precedence = F.struct(self.version, "batch_id") if self.version else F.col("batch_id")
-            wins = precedence == F.max(precedence).over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_wins", wins).where("_wins")
-        return rows.select(*self.schema.names)
+        return self._resolve(rows.join(wanted, matches, "left_semi"), len(runs)).drop("batch_id")
+
+    def _resolve(self, rows: DataFrame, runs: int) -> DataFrame:
+        if runs < 2:
+            return rows
+        precedence = F.struct(self.version, "batch_id") if self.version else F.col("batch_id")
+        wins = precedence == F.max(precedence).over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_wins", wins).where("_wins").drop("_wins")
 
 
 @dataclass(frozen=True)

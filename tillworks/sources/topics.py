@@ -1,5 +1,6 @@
 """The sales topic: keyed messages that a batch job publishes and a stream consumes."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -16,9 +17,8 @@ from tillworks.sources.tables import write_counted
 
 DEFAULT_BATCH_SIZE = 100_000
 
-# A micro-batch is spread over this many files at least, so that several tasks share it.
-_MIN_FILES_PER_BATCH = 8
-_MAX_ROWS_PER_FILE = 250_000
+# A micro-batch is one file, unless it is larger than one task should read.
+_MAX_ROWS_PER_FILE = 1_000_000
 _MESSAGES_PER_TASK = (10_000, 1_000_000)
 _FILED_MESSAGE = record(logged_at=TIMESTAMP, msg_key=STRING, msg_value=STRING)
 
@@ -48,19 +48,18 @@ class FileQueue:
             raise ValueError("batch_size must be at least 1")
 
     @property
-    def _rows_per_file(self) -> int:
-        return max(1, min(self.batch_size // _MIN_FILES_PER_BATCH, _MAX_ROWS_PER_FILE))
+    def _files_per_batch(self) -> int:
+        return math.ceil(self.batch_size / _MAX_ROWS_PER_FILE)
 
     def put(self, rows: DataFrame) -> None:
         """Append rows to the queue."""
-        writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer = rows.write.option("maxRecordsPerFile", self.batch_size // self._files_per_batch)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(self.path)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All rows of the queue, present and future, as a stream."""
-        files_per_batch = self.batch_size // self._rows_per_file
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self._files_per_batch)
         return reader.parquet(self.path)
 
     def replay(self, archive: DataFrame) -> DataFrame:

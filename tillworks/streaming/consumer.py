@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.kernels.arrays import distinct_per_batch
 from tillworks.sources import files
-from tillworks.sources.tables import Table, UpsertTable
+from tillworks.sources.tables import HISTORY, Table, UpsertTable
 from tillworks.workspace import scratch_scope
 
 TRIGGER_INTERVAL = "5 seconds"
@@ -62,14 +62,15 @@ class Consumer(ABC):
         """Resume from the checkpoint, and run until the stream is drained or, if asked, forever."""
         spark = stream.sparkSession
         last_stored = self.table.last_batch_id()
-        if last_stored is not None and not files.find(spark, self.checkpoint, "offsets/[0-9]*"):
+        has_begun = last_stored not in (None, HISTORY)
+        if has_begun and not files.find(spark, self.checkpoint, "offsets/[0-9]*"):
             raise ValueError(
                 f"the table holds batches that the checkpoint {self.checkpoint} does not know; "
                 "a stream that starts over would be taken for their repetition"
             )
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            if last_stored is not None and batch_id <= last_stored:
+            if has_begun and batch_id <= last_stored:
                 # Nothing may need writing, but the state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
             with scratch_scope(spark):

@@ -18,8 +18,8 @@ from tillworks.operators.ranking import LIST_LENGTH, top_k
 from tillworks.operators.sales import dated_sales, monthly_revenue
 from tillworks.schemas import BIGINT, CUSTOMER_TOTALS, DATE, DOUBLE, STRING, TIMESTAMP, record
 from tillworks.sources.tables import UpsertTable
-from tillworks.streaming.consumer import Consumer, UpdatingConsumer, thin_out_copies
-from tillworks.workspace import materialize_and_measure
+from tillworks.streaming.consumer import Consumer, UpdatingConsumer
+from tillworks.workspace import materialize, materialize_and_measure
 
 TREND_DAYS = 7
 DELIVERY_PAUSE_MICROS = 10 * MICROS_PER_MINUTE
@@ -74,19 +74,38 @@ class CustomerMeasures(UpdatingConsumer):
         super().__init__(table, f"{folder}/checkpoint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Sum amounts and first sightings of invoices.
+        """Total each line under its invoice, and under no invoice for its customer as a whole.
 
         Every invoice is a state row of its own, so no customer's state grows with their history.
+        An invoice is new if all its lines bear the time of this batch, which a restart keeps.
         """
-        amounts = decode_messages(stream, ["customer_id", "invoice_date", "total_amount"]).select(
-            "customer_id",
-            message_time(F.col("invoice_date")).alias("last_purchase"),
-            F.col("total_amount").alias("monetary"),
+        fields = ["customer_id", "invoice_no", "invoice_date", "total_amount"]
+        levels = F.explode(F.array_distinct(F.array(F.lit(None), "invoice_no")))
+        times = {"sold_at": message_time(F.col("invoice_date")), "batch": F.current_timestamp()}
+        return (
+            decode_messages(stream, fields)
+            .withColumns(times)
+            .withColumn("invoice_no", levels)
+            .groupBy("customer_id", "invoice_no")
+            .agg(
+                F.max("sold_at").alias("last_purchase"),
+                sum_amounts(F.col("total_amount")).alias("monetary"),
+                (F.min("batch") == F.max("batch")).alias("is_new"),
+            )
         )
-        invoice_key = ["customer_id", "invoice_no"]
-        invoices = decode_messages(stream, invoice_key).select(*invoice_key).dropna()
-        first_seen = thin_out_copies(invoices).dropDuplicates().withColumn("frequency", F.lit(1))
-        return rfm.combine_totals(amounts.unionByName(first_seen, allowMissingColumns=True))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the changed customers, with their new invoices added to the stored count."""
+        is_invoice = F.col("invoice_no").isNotNull()
+        parts = {
+            "frequency": (is_invoice & F.col("is_new")).cast("int"),
+            "monetary": F.when(~is_invoice, F.col("monetary")),
+        }
+        changed = materialize(rfm.combine_totals(batch.withColumns(parts)))
+        stored = self.table.read_matching(changed.select("customer_id"), as_of=batch_id - 1)
+        counted = stored.select("customer_id", "frequency")
+        totals = rfm.combine_totals(changed.unionByName(counted, allowMissingColumns=True))
+        self.table.upsert(totals, batch_id)
 
     def read(self) -> DataFrame:
         """The measures. Recency moves for everyone with each new sale, so it is not stored."""

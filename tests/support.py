@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.plans import sql
 from tillworks.schemas import INPUT_TABLES
+from tillworks.workspace import workspace
 
 
 def utc(text: str) -> datetime:
@@ -71,6 +73,11 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The folders of all tables that lie in the session's scratch space."""
+    return {folder for folder, _, names in os.walk(workspace(spark)) if "_SUCCESS" in names}
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)

@@ -6,12 +6,20 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import rows_of, run_sql
+from tests import awkward_shop
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 from tillworks import cli
+from tillworks.operators.als_settings import AlsSettings
 from tillworks.plans import analysis, serving
 from tillworks.plans.catalog import JOBS
-from tillworks.plans.end_to_end import Deployment, end_to_end_run
+from tillworks.plans.end_to_end import (
+    Deployment,
+    end_to_end_run,
+    live_store_analysis,
+    live_store_lookup,
+)
 from tillworks.sources.inputs import read_table
+from tillworks.sources.tables import ConnectorTable
 from tillworks.streaming.store import BatchLog
 
 HEADER = "No,Code,Name,Qty,Date,Price,Customer,Country"
@@ -81,6 +89,62 @@ def test_a_stopped_run_resumes_and_later_deliveries_reach_the_analysis(spark, tm
     assert read_table(spark, tables, "customer_factors").dropna().count() == 3
 
 
+@pytest.mark.parametrize("source", [None, "orc", "json"])
+def test_lookups_and_reports_come_straight_from_the_stores(spark, tmp_path, source):
+    shop = Deployment.on_files(spark, str(tmp_path / "shop"))
+    if source:
+        store = ConnectorTable(spark, source, {"path": str(tmp_path / "lists")})
+        shop = replace(shop, recommendations=store)
+    first, quick = {"year": export(tmp_path / "first.csv")}, AlsSettings(iterations=2)
+    runs = [shop.run(first, settings=quick, list_length=3).first() for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert runs[1].recommendations == shop.recommendations.read().count() == 9
+
+    shop.run({"year": export(tmp_path / "second.csv", "RENAMED")}, 1, quick, list_length=2)
+    requests = frame(spark, "lookup_requests", [(1, None, " 2"), (2, None, "x"), (3, None, "77")])
+    assert rows_of(shop.look_up(requests).drop("stock_code", "predicted_rating")) == [
+        (1, 1, "ok", 2, "MUG", "2.5", "X"),
+        (1, 2, "ok", 2, "MUG", "2.5", "X"),
+        (2, None, "invalid", None, None, None, None),
+        (3, None, "none", 77, None, None, None),
+    ]
+    report = rows_of(shop.report(customer_id=2))
+    assert ("monthly_sales", 1, "2023-01", 360.0) in report
+    assert sum(row[0] == "customer_recommendations" for row in report) == 3 + 2
+
+
+def test_the_live_lookup_gives_five_ranked_products_with_details_of_one_line(spark, medium_shop):
+    answers = live_store_lookup(spark, medium_shop).toArrow().to_pandas(integer_object_nulls=True)
+    clean = run_sql(medium_shop, "csv_ingest_union").drop_null().to_pandas()
+    clean = clean.query("quantity > 0 and unit_price > 0").astype({"unit_price": str})
+    assert answers.request_id.nunique() == read_table(spark, medium_shop, "lookup_requests").count()
+    found = answers.query("status == 'ok'").sort_values(["request_id", "position"])
+    assert found.position.tolist() == [1, 2, 3, 4, 5] * found.request_id.nunique()
+    assert found.groupby("request_id").predicted_rating.is_monotonic_decreasing.all()
+    details = ["stock_code", "description", "unit_price", "country"]
+    shown = found[details].drop_duplicates()
+    assert shown.stock_code.is_unique
+    assert len(shown.merge(clean[details].drop_duplicates())) == len(shown)
+    ratings = clean.query("customer_id != 0").groupby("customer_id").stock_code.nunique()
+    frequent = set(ratings[ratings >= 20].index) & set(answers.customer_id)
+    assert frequent and frequent <= set(found.customer_id) <= set(ratings.index)
+
+
+def test_the_live_analysis_equals_the_report_on_history_plus_messages(spark, odd_shop, tmp_path):
+    tables = awkward_shop.tables()
+    arrived = run_sql(odd_shop, "stream_messages_to_store").to_pylist()
+    tables["sale_documents"] += [line | {"document_id": -1} for line in arrived]
+    expected = run_sql(write_tables(tmp_path / "grown", **tables), "customer_analysis_report")
+    for _ in range(2):
+        assert_same_rows(live_store_analysis(spark, odd_shop, str(tmp_path / "shop")), expected)
+
+
+def test_empty_live_stores_answer_nothing(spark, empty_shop):
+    assert rows_of(live_store_lookup(spark, empty_shop)) == []
+    expected = run_sql(empty_shop, "customer_analysis_report")
+    assert_same_rows(live_store_analysis(spark, empty_shop), expected)
+
+
 def test_the_command_line_sets_sources_sinks_and_checkpoint(spark, tmp_path):
     deployment = [
         *(str(tmp_path / "shop"), "--checkpoint", str(tmp_path / "progress")),
@@ -95,6 +159,12 @@ def test_the_command_line_sets_sources_sinks_and_checkpoint(spark, tmp_path):
 
     cli.main(["consume", *deployment, "--view=monthly_sales", "--save", str(tmp_path / "months")])
     assert rows_of(spark.read.parquet(str(tmp_path / "months"))) == [("2023-01", 108, 540.0)]
+    cli.main(["lookup", *deployment, "2", "nobody", "--save", str(tmp_path / "answers")])
+    statuses = spark.read.parquet(str(tmp_path / "answers")).select("request_id", "status")
+    assert rows_of(statuses.distinct()) == [(0, "ok"), (1, "invalid")]
+    cli.main(["report", *deployment, "--save", str(tmp_path / "report")])
+    report = rows_of(spark.read.parquet(str(tmp_path / "report")))
+    assert ("monthly_sales", 1, "2023-01", 540.0) in report
     cli.main(["snapshot", *deployment, str(tmp_path / "tables")])
     assert rows_of(analysis.monthly_sales(spark, str(tmp_path / "tables"))) == [("2023-01", 540.0)]
     by_id = rows_of(serving.customer_recommendations(spark, str(tmp_path / "tables")))

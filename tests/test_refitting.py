@@ -5,13 +5,13 @@ import itertools
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, scratch_tables
 from tillworks.kernels.least_squares import solve_non_negative
-from tillworks.operators import refitting
+from tillworks.operators import refitting, training
 from tillworks.operators.als_settings import AlsSettings
 from tillworks.operators.ratings import rate_purchases
-from tillworks.operators.training import Trainer
 from tillworks.plans import modelling
 from tillworks.plans.steps import read_clean_lines
 from tillworks.session import session_settings
@@ -126,41 +126,49 @@ def test_folded_in_vectors_have_the_least_loss(spark, request, shop, block_size)
         assert loss == pytest.approx((errors**2).sum() + PENALTY * count * (vector**2).sum())
 
 
-@pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
-def test_a_best_seller_too_large_for_mllib_is_fitted_as_well_in_blocks(spark, odd_shop, implicit):
-    ratings = rate_purchases(read_clean_lines(spark, odd_shop))
-    settings = AlsSettings(rank=4, iterations=6, implicit=implicit, confidence=0.5)
-    table = ratings.toPandas().pivot(index="customer_id", columns="stock_code", values="rating")
-    rated, values = table.notna().to_numpy(), table.fillna(0).to_numpy()
-    weights, goals = (1 + settings.confidence * values, rated) if implicit else (rated, values)
-
-    def fitted(**limits) -> tuple[np.ndarray, np.ndarray, float]:
-        model = Trainer(ratings, **limits).fit(settings)
-        left = np.stack(table.index.map(dict(rows_of(model.customers))))
-        right = np.stack(table.columns.map(dict(rows_of(model.products))))
-        sizes = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
-        errors = weights * (goals - left @ right.T) ** 2
-        return left, right, (errors + PENALTY * rated * sizes).sum()
-
-    customers, products, objective = fitted(block_limit=3)
-    for product, vector in enumerate(products):
-        weighted = customers.T * weights[:, product]
-        system = weighted @ customers + PENALTY * rated[:, product].sum() * np.eye(4)
-        best = active_set_solution(system, weighted @ goals[:, product])
-        assert np.allclose(vector, best, atol=1e-4)
-    assert objective == pytest.approx(fitted()[2], rel=0.25)
+def assert_sound_fit(ratings: pd.DataFrame, customers: dict, products: dict) -> None:
+    """The vectors beat the mean rating, and solving the customers again gains next to nothing."""
+
+    def losses(customer_vectors: dict) -> tuple[float, float]:
+        left = np.stack(ratings.customer_id.map(customer_vectors))
+        right = np.stack(ratings.stock_code.map(products))
+        assert min(left.min(), right.min()) >= 0
+        errors = (ratings.rating - (left * right).sum(axis=1)) ** 2
+        return errors.mean(), errors.sum() + PENALTY * ((left**2).sum() + (right**2).sum())
+
+    error, objective = losses(customers)
+    assert error < ratings.rating.var(ddof=0)
+    assert losses(refit(ratings, "customer_id", "stock_code", products))[1] > 0.99 * objective
 
 
 def test_the_saved_vectors_leave_little_to_gain(spark, small_shop):
     vectors = modelling.als_factors(spark, small_shop).toPandas().set_index(["kind", "entity_id"])
     customers, products = (vectors.features[kind].to_dict() for kind in ("customer", "product"))
     ratings = run_sql(small_shop, "purchase_ratings").to_pandas().astype({"customer_id": str})
-
-    def objective(customer_vectors: dict) -> float:
-        left = np.stack(ratings.customer_id.map(customer_vectors))
-        right = np.stack(ratings.stock_code.map(products))
-        errors = (ratings.rating - (left * right).sum(axis=1)) ** 2
-        return errors.sum() + PENALTY * ((left**2).sum() + (right**2).sum())
-
-    best = refit(ratings, "customer_id", "stock_code", products)
-    assert objective(best) > 0.99 * objective(customers)
+    assert_sound_fit(ratings, customers, products)
+
+
+def test_a_product_on_a_third_of_the_ratings_is_fitted_in_the_set_blocks(spark, monkeypatch):
+    def noting_blocks(**parameters):
+        blocks.append((parameters["numUserBlocks"], parameters["numItemBlocks"]))
+        return ALS(**parameters)
+
+    blocks, draw = [], np.random.default_rng(0)
+    monkeypatch.setattr(training, "ALS", noting_blocks)
+    pairs = [(n, code) for n in range(600) for code in ("hot", f"a{n % 41}", f"b{n % 53}")]
+    rows = [(*pair, int(draw.integers(1, 5))) for pair in pairs]
+    ratings = frame(spark, "customer_id bigint, stock_code string, rating bigint", rows)
+    model = training.train(ratings, AlsSettings(blocks=3))
+    vectors = (dict(rows_of(side)) for side in (model.customers, model.products))
+    assert_sound_fit(ratings.toPandas(), *vectors)
+    assert blocks == [(3, 3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [(modelling.train_and_store_recommendations, 1), (modelling.als_warm_start, 0)],
+)
+def test_training_leaves_only_its_result_in_scratch_space(spark, odd_shop, tmp_path, job, tables):
+    before = scratch_tables(spark)
+    assert job(spark, odd_shop, str(tmp_path)).count() > 0
+    assert len(scratch_tables(spark) - before) == tables

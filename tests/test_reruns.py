@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, utc
 from tillworks.functions.times import utc_day
 from tillworks.operators import lists, overlap
+from tillworks.operators.factor_model import FactorModel
 from tillworks.operators.rfm_history import CustomerLedger
 from tillworks.plans.catalog import JOBS
 from tillworks.sources.csv_exports import export_names
@@ -32,7 +33,36 @@ def test_exports_merge_in_any_order_and_any_number_of_times(spark, odd_shop, tmp
     table = overlap.merged_lines_table(spark, str(tmp_path))
     for name in [*reversed(export_names(lines)), "one"]:
         overlap.merge_export(table, lines.where(F.col("export_name") == name))
-    assert_same_rows(table.read(), run_sql(odd_shop, "merge_overlapping_exports"))
+    expected = run_sql(odd_shop, "merge_overlapping_exports")
+    assert_same_rows(table.read(), expected)
+    assert table.read_batch(table.last_batch_id()).count() == 0
+    assert spark.read.parquet(*table.compact().inputFiles()).count() == len(expected)
+
+
+def test_a_refresh_rewrites_only_the_lists_that_differ_and_only_once(spark, tmp_path):
+    vectors = {0: [2, 1], 1: [2, 1], 2: [1, 2], 3: [2, 1], 4: [2, 1]}
+    held = {0: "z", 1: "ab", 2: "ab", 3: "azy", 9: "q"}
+    entries = [(customer, code) for customer, codes in held.items() for code in codes]
+    # The stored lists come from a clock that was far ahead.
+    documents = [(n, *entry, -float(n), utc("2999-01-01")) for n, entry in enumerate(entries)]
+    model = FactorModel(
+        frame(spark, "customer_factors", vectors.items()),
+        frame(spark, "product_factors", [("a", [1, 0]), ("b", [0, 1]), ("", [5, 5])]),
+    )
+    table = lists.current_lists_table(spark, str(tmp_path))
+    lists.apply_runs(table, frame(spark, "recommendation_documents", documents))
+    untouched = rows_of(table.read().where("customer_id IN (0, 1, 9)"))
+    assert rows_of(lists.refresh_lists(table, model)) == [
+        (2, "reordered", 0, 0, ["b", "a"]),
+        (3, "changed", 1, 2, ["a", "b"]),
+        (4, "new", 2, 0, ["a", "b"]),
+    ]
+    assert rows_of(table.read().where("recommendation_id IS NOT NULL")) == untouched
+    assert rows_of(lists.refresh_lists(table, model)) == []
+
+    emptied = FactorModel(model.customers.where("customer_id = 1"), model.products.limit(0))
+    assert rows_of(lists.refresh_lists(table, emptied)) == [(1, "changed", 0, 2, [])]
+    assert rows_of(lists.refresh_lists(table, emptied)) == []
 
 
 def test_run_days_apply_in_any_order_and_any_number_of_times(spark, odd_shop, tmp_path):

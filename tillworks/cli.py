@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.operators.als_settings import AlsSettings
+from tillworks.operators.ranking import LIST_LENGTH
 from tillworks.plans.catalog import JOBS, purpose
 from tillworks.plans.end_to_end import Deployment
 from tillworks.session import build_session
@@ -35,6 +38,8 @@ JOB_PARAMETERS = {
     "customer_id": (int, "the customer whose recommendations are wanted"),
     "batch_size": (int, "the most messages per micro-batch"),
     "delivery": (int, "the delivery's number; a number that was used before resumes that run"),
+    "list_length": (int, "the number of products on each customer's list"),
+    "blocks": (int, "the parallelism of training; by default it follows the number of ratings"),
 }
 
 
@@ -58,7 +63,21 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    _deliver(_deployment(arguments).run(dict(arguments.export), arguments.delivery), arguments)
+    exports, settings = dict(arguments.export), AlsSettings(blocks=arguments.blocks)
+    shop = _deployment(arguments)
+    _deliver(shop.run(exports, arguments.delivery, settings, arguments.list_length), arguments)
+
+
+def _look_up(arguments: argparse.Namespace) -> None:
+    shop = _deployment(arguments)
+    typed = F.posexplode(F.lit(arguments.customer)).alias("request_id", "customer_text")
+    answers = shop.look_up(shop.spark.range(1).select(typed))
+    _deliver(answers.orderBy("request_id", "position"), arguments)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    report = _deployment(arguments).report(arguments.customer_id)
+    _deliver(report.orderBy("section", "position"), arguments)
 
 
 def _consume(arguments: argparse.Namespace) -> None:
@@ -131,7 +150,12 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, "take CSV exports through every stage", deployment, result)
     _add_pairs(load, "--export", "an export's CSV files", metavar="NAME=PATH", required=True)
-    load.add_argument("--delivery", type=int, default=0, help=JOB_PARAMETERS["delivery"][1])
+    _add_parameters(load, delivery=0, list_length=LIST_LENGTH, blocks=None)
+
+    look_up = add("lookup", _look_up, "show customers' latest lists", deployment, result)
+    look_up.add_argument("customer", nargs="+", help="a customer id")
+    report = add("report", _report, "analyse the stores as they are now", deployment, result)
+    _add_parameters(report, customer_id=None)
 
     consume = add("consume", _consume, "stream the topic into the sales store", deployment, result)
     consume.add_argument("--view", choices=VIEWS, help="keep this view up to date instead")
@@ -147,10 +171,14 @@ def _add_jobs(parser: argparse.ArgumentParser, result: argparse.ArgumentParser)
     for name, job in JOBS.items():
         subparser = jobs.add_parser(name, description=inspect.getdoc(job), parents=[result])
         subparser.add_argument("data_dir", help="the folder of the input tables")
-        for parameter, (kind, meaning) in JOB_PARAMETERS.items():
-            if parameter in inspect.signature(job).parameters:
-                flag = "--" + parameter.replace("_", "-")
-                subparser.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=meaning)
+        own = (name for name in inspect.signature(job).parameters if name in JOB_PARAMETERS)
+        _add_parameters(subparser, **dict.fromkeys(own, argparse.SUPPRESS))
+
+
+def _add_parameters(parser: argparse.ArgumentParser, **defaults: object) -> None:
+    for name, default in defaults.items():
+        kind, meaning = JOB_PARAMETERS[name]
+        parser.add_argument("--" + name.replace("_", "-"), type=kind, default=default, help=meaning)
 
 
 def _result_options() -> argparse.ArgumentParser:
@@ -164,9 +192,7 @@ def _deployment_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("folder", help="where everything is kept that has no place of its own")
     parser.add_argument("--checkpoint", metavar="PATH", help="the checkpoint of the sales store")
-    parser.add_argument(
-        "--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help=JOB_PARAMETERS["batch_size"][1]
-    )
+    _add_parameters(parser, batch_size=DEFAULT_BATCH_SIZE)
     parser.add_argument("--kafka", metavar="SERVERS", help="use a Kafka topic on these servers")
     parser.add_argument("--topic", default="sales", help="the Kafka topic's name")
     _add_pairs(parser, "--kafka-option", "an option of the Kafka connector")

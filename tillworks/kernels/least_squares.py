@@ -32,20 +32,13 @@ class _Totals(NamedTuple):
     moments: np.ndarray
 
 
-def moment_builder(owner: str, partner: str, confidence: float | None = None) -> BlockFunction:
-    """A cogroup function from a block's ratings and its partners' vectors to its owners' moments.
-
-    With a ``confidence`` the ratings are weighted as implicit feedback (Hu et al., 2008).
-    """
+def moment_builder(owner: str, partner: str) -> BlockFunction:
+    """A cogroup function from a block's ratings and partners' vectors to its owners' moments."""
 
     def build(ratings: pa.Table, partners: pa.Table) -> pa.Table:
         if not len(ratings):
             return _no_moments(ratings, owner)
         terms = _terms(ratings, _look_up(ratings, partners, partner))
-        if confidence is not None:
-            extra_weight = confidence * terms[:, -1:]
-            terms[:, -1:] = 1 + 1 / extra_weight
-            terms *= np.sqrt(extra_weight)
         return _moment_table(ratings, owner, terms)
 
     return build
@@ -69,17 +62,12 @@ def relay_builder(owner: str, partner: str, regularisation: float) -> BlockFunct
     return build
 
 
-def solver(
-    owner: str, regularisation: float, background: np.ndarray | float = 0.0
-) -> Callable[..., Iterator[pa.RecordBatch]]:
-    """A partition function from moments, sorted by owner, to each owner's vector and losses.
-
-    ``background`` is added to every owner's system; implicit feedback counts unrated pairs by it.
-    """
+def solver(owner: str, regularisation: float) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """A partition function from moments, sorted by owner, to each owner's vector and losses."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for totals in _summed_by_owner(batches, owner):
-            vectors, losses = _fit(totals.counts, totals.moments, regularisation, background)
+            vectors, losses = _fit(totals.counts, totals.moments, regularisation)
             fitted = {
                 owner: totals.owners,
                 "blocks": pa.array(totals.blocks, pa.list_(pa.int32())),
@@ -92,14 +80,6 @@ def solver(
     return solve
 
 
-def gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition function from vectors to the cells of the sum of their outer products."""
-    for batch in batches:
-        vectors = to_matrix(batch["features"])
-        cells = (vectors.T @ vectors).ravel()
-        yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
-
-
 def _encode(ids: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     distinct = pc.unique(ids)
     return distinct, np.asarray(pc.index_in(ids, value_set=distinct))
@@ -158,20 +138,15 @@ def _summed_by_owner(batches: Iterator[pa.RecordBatch], owner: str) -> Iterator[
         yield held
 
 
-def _fit(
-    counts: np.ndarray,
-    moments: np.ndarray,
-    regularisation: float,
-    background: np.ndarray | float = 0.0,
-) -> list[np.ndarray]:
+def _fit(counts: np.ndarray, moments: np.ndarray, regularisation: float) -> list[np.ndarray]:
     """Each owner's best vector, and its squared error, own penalty and share of its partners'."""
     steps = (slice(i, i + _OWNERS_PER_STEP) for i in range(0, len(counts), _OWNERS_PER_STEP))
-    fits = [_fit_step(counts[step], moments[step], regularisation, background) for step in steps]
+    fits = [_fit_step(counts[step], moments[step], regularisation) for step in steps]
     return [np.concatenate(parts) for parts in zip(*fits)]
 
 
 def _fit_step(
-    counts: np.ndarray, moments: np.ndarray, regularisation: float, background: np.ndarray | float
+    counts: np.ndarray, moments: np.ndarray, regularisation: float
 ) -> tuple[np.ndarray, np.ndarray]:
     size = int(np.sqrt(2 * moments.shape[1]))
     layout = np.zeros((size, size), dtype=np.int64)
@@ -180,7 +155,7 @@ def _fit_step(
     gram, target, squares = full[:, :-1, :-1], full[:, :-1, -1], full[:, -1, -1]
     weight = regularisation * counts
     ridge = weight[:, None, None] * np.eye(size - 1)
-    vectors = solve_non_negative(gram + ridge + background, target)
+    vectors = solve_non_negative(gram + ridge, target)
     error = squares + (vectors * (_apply(gram, vectors) - 2 * target)).sum(axis=1)
     own_penalty = weight * (vectors**2).sum(axis=1)
     partner_penalty = regularisation * np.trace(gram, axis1=1, axis2=2)

@@ -44,9 +44,18 @@ def clean_lines(lines: DataFrame, drop_unreadable_dates: bool = False) -> DataFr
     return cleaned.dropna(subset=["invoice_date"]) if drop_unreadable_dates else cleaned
 
 
+def stage_counts() -> dict[str, Column]:
+    """Aggregates by name: the lines before, within and after cleaning."""
+    return {
+        "initial_rows": F.count("*"),
+        "after_nulls": F.count_if(is_complete()),
+        "final_rows": F.count_if(is_clean()),
+    }
+
+
 def cleaning_counts(lines: DataFrame) -> DataFrame:
     """One row that says how many lines each step removes, from a single pass."""
-    initial, complete, final = F.count("*"), F.count_if(is_complete()), F.count_if(is_clean())
+    initial, complete, final = stage_counts().values()
     undated = F.count_if(is_clean() & export_time(F.col("invoice_date")).isNull())
     return lines.agg(
         initial.alias("initial_rows"),

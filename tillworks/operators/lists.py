@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import nan_to_null
 from tillworks.functions.times import utc_day
+from tillworks.operators.factor_model import FactorModel
 from tillworks.operators.ranking import LIST_LENGTH, number_rows, top_k
 from tillworks.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
 from tillworks.sources.tables import UpsertTable
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, scratch_scope
 
 # The account that tills use when the buyer is not known.
 PLACEHOLDER_CUSTOMER = 0
@@ -30,10 +31,9 @@ def deliverable(lists: DataFrame) -> DataFrame:
 
 
 def as_documents(lists: DataFrame) -> DataFrame:
-    """One document per entry, all stamped with the same time of writing."""
-    return lists.select(
-        "customer_id", "stock_code", "predicted_rating", F.current_timestamp().alias("stored_at")
-    )
+    """One document per entry, without an id yet, all stamped with the same time of writing."""
+    stamps = {"stored_at": F.current_timestamp(), "recommendation_id": F.lit(None).cast(BIGINT)}
+    return lists.select("customer_id", "stock_code", "predicted_rating").withColumns(stamps)
 
 
 def by_run_day(documents: DataFrame) -> DataFrame:
@@ -78,6 +78,63 @@ def apply_runs(table: UpsertTable, documents: DataFrame) -> None:
     table.upsert(current_lists(documents))
 
 
+def read_current_lists(table: UpsertTable) -> DataFrame:
+    """The entries of all lists. A list that was emptied is held as one entry without a product."""
+    return table.read().dropna(subset=["stock_code"])
+
+
+def refresh_lists(table: UpsertTable, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """Rewrite the lists that differ from the model's in their codes or order; say how they did.
+
+    Stored lists may be of any length, so they are only joined and counted, never gathered.
+    """
+    best_first = Window.partitionBy("customer_id").orderBy("position")
+    entry = F.struct("position", "stock_code", "predicted_rating")
+    with scratch_scope(table.spark) as keep:
+        stored = read_current_lists(table)
+        places = stored.select("customer_id", "stock_code", F.col("position").alias("was_at"))
+        wanted = (
+            deliverable(model.recommend(k))
+            .withColumn("position", F.row_number().over(best_first))
+            .join(places, ["customer_id", "stock_code"], "left")
+            .groupBy("customer_id")
+            .agg(
+                F.sort_array(F.collect_list(entry)).alias("entries"),
+                F.count("was_at").alias("shared"),
+                F.count_if(F.col("was_at") == F.col("position")).alias("in_place"),
+            )
+        )
+        held = stored.groupBy("customer_id").agg(
+            F.count("*").alias("held"), F.max("run_day").alias("run_day")
+        )
+        length, shared = F.zeroifnull(F.array_size("entries")), F.col("shared")
+        differing = keep(
+            model.customers.where(F.col("customer_id") != PLACEHOLDER_CUSTOMER)
+            .select("customer_id")
+            .join(wanted, "customer_id", "left")
+            .join(held, "customer_id", "left")
+            .fillna(0)
+            .where(F.col("in_place") < F.greatest(length, "held"))
+        )
+    now = F.current_timestamp()
+    stamps = {
+        "recommendation_id": F.lit(None).cast(BIGINT),
+        "stored_at": now,
+        # The new list must win even over one whose clock was ahead.
+        "run_day": F.greatest(utc_day(now), "run_day"),
+    }
+    table.upsert(differing.select("*", F.inline_outer("entries")).withColumns(stamps))
+    added, removed = length - shared, F.col("held") - shared
+    status = F.when(F.col("held") == 0, "new").when(added + removed == 0, "reordered")
+    return differing.select(
+        "customer_id",
+        status.otherwise("changed").alias("status"),
+        added.alias("added"),
+        removed.alias("removed"),
+        F.coalesce("entries.stock_code", F.array()).alias("stock_codes"),
+    )
+
+
 def popular_unbought(
     cleaned: DataFrame, known_customers: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:

@@ -48,19 +48,12 @@ def with_customer_id(requests: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, documents: DataFrame, products: DataFrame) -> DataFrame:
     """Answer every request: ``ok`` with a row per document, else one ``none`` or ``invalid``."""
     asked = with_customer_id(requests).select("request_id", "customer_id")
-    answers = fan_out_join(
-        asked, _with_short_rating(documents), "customer_id", ("request_id", "recommendation_id")
-    )
+    shown = for_display(documents, products)
+    answers = fan_out_join(asked, shown, "customer_id", ("request_id", "recommendation_id"))
     is_found = F.col("recommendation_id").isNotNull()
     status = F.when(is_found, "ok").when(F.col("customer_id").isNull(), "invalid").otherwise("none")
-    return with_product_details(answers, products).select(
-        "request_id",
-        "recommendation_id",
-        status.alias("status"),
-        "customer_id",
-        "stock_code",
-        *(F.when(is_found, F.col(name)).alias(name) for name in _DETAILS),
-        "predicted_rating",
+    return answers.select(
+        "request_id", "recommendation_id", status.alias("status"), *shown.columns[1:]
     )
 
 

@@ -8,7 +8,6 @@ costs one row per block, and no task ever holds all the ratings of a product or
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tillworks.functions.columns import hash_bucket
 from tillworks.kernels import least_squares
 from tillworks.operators.als_settings import AlsSettings
 from tillworks.parallelism import shuffle_width, task_count
-from tillworks.workspace import materialize, materialize_and_count
+from tillworks.workspace import materialize_and_count
 
 CUSTOMER, PRODUCT = "customer_id", "stock_code"
 
@@ -72,14 +71,10 @@ class RatingBlocks:
 
     def solve_customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors under the given product vectors."""
-        return self._solve(self._moments(self._ratings, CUSTOMER, products), CUSTOMER, products)
+        return self._solve(self._moments(self._ratings, CUSTOMER, products), CUSTOMER)
 
     def iterate(self, products: DataFrame) -> DataFrame:
         """Solve the customers, and return the best product vectors under those."""
-        if self.settings.implicit:
-            customers = materialize(self.solve_customers(products))
-            return self._solve(self._moments(self._ratings, PRODUCT, customers), PRODUCT, customers)
-
         # A customer who lies in one block is solved there and then, and never leaves the task.
         relay = least_squares.relay_builder(CUSTOMER, PRODUCT, self.settings.regularisation)
         is_split = F.col("parts").isNotNull()
@@ -92,8 +87,7 @@ class RatingBlocks:
 
     def _moments(self, ratings: DataFrame, owner: str, partners: DataFrame) -> DataFrame:
         partner = PRODUCT if owner == CUSTOMER else CUSTOMER
-        confidence = self.settings.confidence if self.settings.implicit else None
-        build = least_squares.moment_builder(owner, partner, confidence)
+        build = least_squares.moment_builder(owner, partner)
         return self._per_block(build, ratings, partners, owner)
 
     def _per_block(
@@ -106,11 +100,8 @@ class RatingBlocks:
         grouped = left.groupBy("block").cogroup(right.groupBy("block"))
         return grouped.applyInArrow(build, f"{_KEY_FIELDS[owner]}, {_MOMENT_FIELDS}")
 
-    def _solve(
-        self, moments: DataFrame, owner: str, partners: DataFrame | None = None
-    ) -> DataFrame:
-        background = _gram(partners, self.settings.rank) if self.settings.implicit else 0.0
-        solver = least_squares.solver(owner, self.settings.regularisation, background)
+    def _solve(self, moments: DataFrame, owner: str) -> DataFrame:
+        solver = least_squares.solver(owner, self.settings.regularisation)
         return (
             moments.repartition(self._tasks, owner)
             .sortWithinPartitions(owner)
@@ -119,17 +110,3 @@ class RatingBlocks:
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._tasks, "block").sortWithinPartitions("block")
-
-
-def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
-    """The sum of all vectors' outer products, by which implicit feedback counts unrated pairs."""
-    cells = (
-        vectors.select("features")
-        .mapInArrow(least_squares.gram_cells, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value"))
-    )
-    gram = np.zeros((rank, rank))
-    for cell, value in cells.collect():
-        gram.flat[cell] = value
-    return gram

@@ -1,18 +1,15 @@
 """Fitting from given product vectors, which MLlib's ALS cannot do: fold-in and warm starts."""
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import random_share
 from tillworks.functions.numbers import sum_amounts, sum_counts
 from tillworks.operators.als_settings import STANDARD, AlsSettings
 from tillworks.operators.factor_model import FactorModel
 from tillworks.operators.rating_blocks import CUSTOMER, PRODUCT, RATINGS_PER_BLOCK, RatingBlocks
 from tillworks.schemas import BIGINT, DOUBLE, INT, VECTOR, record
-from tillworks.workspace import materialize, materialize_and_measure
+from tillworks.workspace import Keep, materialize_and_measure, scratch_scope
 
 FIT_HISTORY = record(iteration=INT, ratings=BIGINT, rmse=DOUBLE, objective=DOUBLE)
 
@@ -27,13 +24,11 @@ def fold_in(
     _require_explicit(settings)
     newcomers = ratings.join(model.customers, CUSTOMER, "left_anti")
     usable = newcomers.join(model.products, PRODUCT, "left_semi")
-    blocks = RatingBlocks(usable, settings, block_size)
-    return blocks.solve_customers(blocks.rated_products().join(model.products, PRODUCT)).select(
-        CUSTOMER,
-        "ratings",
-        (F.col("squared_error") + F.col("own_penalty")).alias("loss"),
-        F.col("features").cast(VECTOR),
-    )
+    loss = (F.col("squared_error") + F.col("own_penalty")).alias("loss")
+    with scratch_scope(ratings.sparkSession) as keep:
+        blocks = RatingBlocks(usable, settings, block_size)
+        solved = blocks.solve_customers(blocks.rated_products().join(model.products, PRODUCT))
+        return keep(solved.select(CUSTOMER, "ratings", loss, F.col("features").cast(VECTOR)))
 
 
 def warm_start(
@@ -48,25 +43,16 @@ def warm_start(
     """
     _require_explicit(settings)
     usable = ratings.join(products, PRODUCT, "left_semi")
-    with RatingBlocks(usable, settings, block_size).cached() as blocks:
-        return _alternate(blocks, blocks.rated_products().join(products, PRODUCT))
-
+    with (
+        scratch_scope(ratings.sparkSession) as keep,
+        RatingBlocks(usable, settings, block_size).cached() as blocks,
+    ):
+        return _alternate(blocks, blocks.rated_products().join(products, PRODUCT), keep)
 
-def random_start(
-    ratings: DataFrame, settings: AlsSettings = STANDARD, block_size: int = RATINGS_PER_BLOCK
-) -> FactorModel:
-    """Train from seeded random product vectors of about unit length."""
-    scale = math.sqrt(3 / settings.rank)
-    draws = F.transform(
-        F.sequence(F.lit(1), F.lit(settings.rank)),
-        lambda axis: random_share(settings.seed, PRODUCT, axis) * scale,
-    )
-    with RatingBlocks(ratings, settings, block_size).cached() as blocks:
-        model, _ = _alternate(blocks, blocks.rated_products().withColumn("features", draws))
-    return model
 
-
-def _alternate(blocks: RatingBlocks, products: DataFrame) -> tuple[FactorModel, DataFrame]:
+def _alternate(
+    blocks: RatingBlocks, products: DataFrame, keep: Keep
+) -> tuple[FactorModel, DataFrame]:
     """Every iteration's vectors are written, so a lost executor costs at most one iteration."""
     # Every rating belongs to one product, so the products' losses add up to the whole objective.
     losses = F.col("squared_error") + F.col("own_penalty") + F.col("partner_penalty")
@@ -81,11 +67,11 @@ def _alternate(blocks: RatingBlocks, products: DataFrame) -> tuple[FactorModel,
         products, fit = materialize_and_measure(blocks.iterate(products), **summary)
         history.append({"iteration": iteration, **fit.asDict()})
     features = F.col("features").cast(VECTOR)
-    customers = materialize(blocks.solve_customers(previous).select(CUSTOMER, features))
-    model = FactorModel(customers, products.select(PRODUCT, features))
+    customers = keep(blocks.solve_customers(previous).select(CUSTOMER, features))
+    model = FactorModel(customers, keep(products.select(PRODUCT, features)))
     return model, products.sparkSession.createDataFrame(pa.Table.from_pylist(history), FIT_HISTORY)
 
 
 def _require_explicit(settings: AlsSettings) -> None:
     if settings.implicit:
-        raise ValueError("losses are reported only for explicit ratings")
+        raise ValueError("only a model of explicit ratings can be refitted")

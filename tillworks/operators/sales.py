@@ -49,6 +49,40 @@ def monthly_revenue(documents: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(documents: DataFrame) -> DataFrame:
+    """The active customers and revenue of each month's new customers, in every month since.
+
+    Sales are first added up by customer and month, so even the largest account is a few rows.
+    """
+    revenue, active = sum_amounts(F.col("total_amount")), F.zeroifnull("active_customers")
+    activity = materialize(
+        dated_sales(documents.dropna(subset=["customer_id"]))
+        .groupBy("customer_id", "month")
+        .agg(revenue.alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+    )
+    cohorts = activity.where(F.col("month") == F.col("cohort")).select(
+        "cohort", F.col("active_customers").alias("cohort_customers")
+    )
+    calendar_end = activity.agg(F.add_months(F.max("month"), 1).alias("calendar_end"))
+    months = F.posexplode(months_until(F.col("cohort"), F.col("calendar_end")))
+    return (
+        attach_summary(cohorts, calendar_end)
+        .select(*cohorts.columns, months.alias("months_since", "month"))
+        .join(activity, ["cohort", "month"], "left")
+        .select(
+            month_label(F.col("cohort")).alias("cohort_month"),
+            "months_since",
+            "cohort_customers",
+            active.alias("active_customers"),
+            (active / F.col("cohort_customers")).alias("retention"),
+            F.zeroifnull("revenue").alias("revenue"),
+        )
+    )
+
+
 def country_trend(documents: DataFrame) -> DataFrame:
     """Each country's revenue for every month since its first, against a month and a year before."""
     sold = materialize(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import MICROS_PER_DAY
-from tillworks.operators import refitting
 from tillworks.operators.als_settings import IMPLICIT, SEARCH_GRID, STANDARD, AlsSettings
 from tillworks.operators.factor_model import FactorModel, rmse
 from tillworks.operators.ranking import LIST_LENGTH
@@ -25,7 +24,7 @@ from tillworks.schemas import (
     record,
 )
 from tillworks.sources.tables import empty_table
-from tillworks.workspace import materialize, materialize_and_count, materialize_and_measure
+from tillworks.workspace import Keep, materialize, materialize_and_measure, scratch_scope
 
 MIN_RATINGS_PER_BLOCK = 40_000
 MAX_RATINGS_PER_BLOCK = 5_000_000
@@ -46,42 +45,25 @@ SEARCH_RESULT = record(
 
 
 class Trainer:
-    """Prepares ``(customer_id, stock_code, rating)`` rows once, for any number of fits.
+    """Indexes ``(customer_id, stock_code, rating)`` rows once, for any number of fits by MLlib.
 
-    Fits run on MLlib's ALS wherever it can hold the data. It needs 32-bit ids, and puts all ratings
-    of a product into one task. Once a best seller has more than ``block_limit`` buyers, the same
-    model is fitted by ``refitting.random_start`` instead, which has neither limit.
+    The ratings are read several times, so pass a written table or a filter of one.
     """
 
-    def __init__(self, ratings: DataFrame, block_limit: int = MAX_RATINGS_PER_BLOCK) -> None:
+    def __init__(self, ratings: DataFrame) -> None:
         self.spark = ratings.sparkSession
-        self.ratings, self.size = materialize_and_count(ratings)
-        self._block_limit = block_limit
-        self._matrix = RatingMatrix.of(self.ratings) if self._suits_mllib() else None
+        self.size, self._matrix = concurrently(
+            self.spark, ratings.count, lambda: RatingMatrix.of(ratings)
+        )
 
-    def fit(self, settings: AlsSettings = STANDARD) -> FactorModel:
-        """Train on all the ratings. Without any, the model is empty."""
+    def fit(self, settings: AlsSettings = STANDARD, keep: Keep = materialize) -> FactorModel:
+        """Train on all the ratings, and ``keep`` the vectors. Without any, the model is empty."""
         if self.size == 0:
             return FactorModel(
                 empty_table(self.spark, CUSTOMER_FACTORS), empty_table(self.spark, PRODUCT_FACTORS)
             )
-        if self._matrix is None:
-            return refitting.random_start(self.ratings, settings)
-        return self._fit_with_mllib(self._matrix, settings)
-
-    def _suits_mllib(self) -> bool:
-        def largest_group(key: str) -> int:
-            return self.ratings.groupBy(key).count().agg(F.max("count")).first()[0]
-
-        if not 0 < self.size < 2**31:
-            return False
-        return self.size <= self._block_limit or all(
-            largest_group(key) <= self._block_limit for key in ("stock_code", "customer_id")
-        )
-
-    def _fit_with_mllib(self, matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
         blocks = settings.blocks or task_count(
-            self.spark, self.size, MIN_RATINGS_PER_BLOCK, self._block_limit
+            self.spark, self.size, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK
         )
         fitted = ALS(
             userCol="user_idx",
@@ -96,34 +78,37 @@ class Trainer:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=CHECKPOINT_INTERVAL,
-        ).fit(matrix.indexed)
+        ).fit(self._matrix.indexed)
 
         def under_own_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
             key, number = index.columns
             named = index.join(factors.toDF(number, "features"), number)
-            return materialize(named.select(key, "features"))
+            return keep(named.select(key, "features"))
 
-        customers = partial(under_own_ids, fitted.userFactors, matrix.customers)
-        products = partial(under_own_ids, fitted.itemFactors, matrix.products)
+        customers = partial(under_own_ids, fitted.userFactors, self._matrix.customers)
+        products = partial(under_own_ids, fitted.itemFactors, self._matrix.products)
         return FactorModel(*concurrently(self.spark, customers, products))
 
 
+def train(ratings: DataFrame, settings: AlsSettings = STANDARD) -> FactorModel:
+    """Fit once on a table of ratings. Only the model's two tables stay in scratch space."""
+    with scratch_scope(ratings.sparkSession) as keep:
+        return Trainer(ratings).fit(settings, keep)
+
+
 def holdout_predictions(ratings: DataFrame, settings: AlsSettings = STANDARD) -> DataFrame:
     """Train on the training side, predict both sides, and give every row the ``test_rmse``."""
-    ratings = materialize(ratings)
-    model = Trainer(ratings.where(is_training())).fit(settings)
-    predicted, error = materialize_and_measure(
-        model.predict(with_side(ratings)), test_rmse=rmse(F.col("side") == "test")
-    )
-    return predicted.withColumn("test_rmse", F.lit(error.test_rmse).cast(DOUBLE))
+    with scratch_scope(ratings.sparkSession) as keep:
+        ratings = materialize(ratings)
+        predicted = keep(train(ratings.where(is_training()), settings).predict(with_side(ratings)))
+    error = predicted.agg(rmse(F.col("side") == "test")).first()[0]
+    return predicted.withColumn("test_rmse", F.lit(error).cast(DOUBLE))
 
 
 def compare_settings(
     ratings: DataFrame, grid: Sequence[AlsSettings] = SEARCH_GRID, parallel_fits: int = 3
 ) -> DataFrame:
     """Train each of the settings on the same split, and mark the one with the least test error."""
-    ratings = materialize(ratings)
-    trainer = Trainer(ratings.where(is_training()))
     measures = (
         F.count("*").alias("ratings"),
         F.count_if(is_training()).alias("train_ratings"),
@@ -141,7 +126,10 @@ def compare_settings(
         }
 
     trials = (partial(assess, *numbered) for numbered in enumerate(grid, 1))
-    results = concurrently(trainer.spark, *trials, at_once=parallel_fits)
+    with scratch_scope(ratings.sparkSession):
+        ratings = materialize(ratings)
+        trainer = Trainer(ratings.where(is_training()))
+        results = concurrently(trainer.spark, *trials, at_once=parallel_fits)
     tested = (result for result in results if result["test_rmse"] is not None)
     best = min(tested, key=lambda result: result["test_rmse"], default=None)
     marked = pa.Table.from_pylist([result | {"best": result is best} for result in results])
@@ -155,26 +143,26 @@ def backtest(
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Train on all but the last ``days``, and mark each listed product bought in those days."""
-    bought, seen = materialize_and_measure(
-        cleaned.withColumn("micros", F.unix_micros("invoice_date"))
-        .groupBy("customer_id", "stock_code", "quantity")
-        .agg(F.min("micros").alias("first_time"), F.max("micros").alias("last_time")),
-        latest=F.max("last_time"),
-    )
-    cutoff = F.lit(seen.latest).cast(BIGINT) - days * MICROS_PER_DAY
-    past = bought.where(F.col("first_time") < cutoff)
-    future = bought.where(F.col("last_time") >= cutoff)
-    hits = future.select("customer_id", "stock_code", F.lit(True).alias("hit")).distinct()
-    return (
-        Trainer(rate_purchases(past, count_lines=True))
-        .fit(settings)
-        .recommend(k)
-        .join(hits, ["customer_id", "stock_code"], "left")
-        .select(
-            "customer_id",
-            "position",
-            "stock_code",
-            F.col("predicted_rating").alias("score"),
-            F.col("hit").isNotNull().alias("hit"),
+    with scratch_scope(cleaned.sparkSession) as keep:
+        bought, seen = materialize_and_measure(
+            cleaned.withColumn("micros", F.unix_micros("invoice_date"))
+            .groupBy("customer_id", "stock_code", "quantity")
+            .agg(F.min("micros").alias("first_time"), F.max("micros").alias("last_time")),
+            latest=F.max("last_time"),
+        )
+        cutoff = F.lit(seen.latest).cast(BIGINT) - days * MICROS_PER_DAY
+        past = rate_purchases(bought.where(F.col("first_time") < cutoff), count_lines=True)
+        future = bought.where(F.col("last_time") >= cutoff)
+        hits = future.select("customer_id", "stock_code", F.lit(True).alias("hit")).distinct()
+        return keep(
+            train(materialize(past), settings)
+            .recommend(k)
+            .join(hits, ["customer_id", "stock_code"], "left")
+            .select(
+                "customer_id",
+                "position",
+                "stock_code",
+                F.col("predicted_rating").alias("score"),
+                F.col("hit").isNotNull().alias("hit"),
+            )
         )
-    )

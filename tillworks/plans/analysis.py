@@ -1,15 +1,11 @@
 """Jobs that analyse customers, products and revenue in the sales store."""
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tillworks.operators import lookup, products, rfm, rfm_history, sales
+from tillworks.operators import products, rfm, rfm_history, sales
 from tillworks.operators.messages import decode_messages
-from tillworks.operators.ranking import number_rows
+from tillworks.operators.report import analysis_report
 from tillworks.operators.rfm_clusters import cluster_customers
-from tillworks.parallelism import concurrently
 from tillworks.sources.inputs import read_table
 from tillworks.workspace import new_folder
 
@@ -23,21 +19,7 @@ def customer_analysis_report(
     customers and the monthly revenue.
     """
     recommended = read_table(spark, data_dir, "recommendation_documents")
-    scores, theirs = concurrently(
-        spark,
-        lambda: rfm_scores(spark, data_dir),
-        lambda: number_rows(lookup.of_customer(recommended, customer_id), ["recommendation_id"]),
-    )
-    position, entry_number = F.col("position"), F.col("row_index") + 1
-    month_number = F.row_number().over(Window.orderBy("month"))
-    sections = {
-        "rfm_histogram": (rfm.score_histogram(scores), F.col("bin") + 1, "bin", "customers"),
-        "top_products": (top_products(spark, data_dir), position, "stock_code", "line_count"),
-        "customer_recommendations": (theirs, entry_number, "stock_code", "predicted_rating"),
-        "vip_customers": (rfm.best_customers(scores), position, "customer_id", "rfm_score"),
-        "monthly_sales": (monthly_sales(spark, data_dir), month_number, "month", "revenue"),
-    }
-    return reduce(DataFrame.union, (_section(name, *parts) for name, parts in sections.items()))
+    return analysis_report(_store(spark, data_dir), recommended, customer_id)
 
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +41,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer against quartile edges from sketches, without sorting them.
+    """Score every customer against quartile edges from sketches and counts, without a full sort.
 
     The measures are exact. Only customers very close to an edge may get the neighbouring score.
     """
@@ -135,6 +117,14 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_customers(rfm_base(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the customers of each first month of purchase: how many come back, and their spend.
+
+    One row per cohort and month since its first, up to the store's last month and without gaps.
+    """
+    return sales.cohort_retention(_store(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten products on the most lines.
 
@@ -200,12 +190,3 @@ def product_detail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sale_documents")
-
-
-def _section(name: str, rows: DataFrame, position: Column, label: str, value: str) -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("section"),
-        position.cast("int").alias("position"),
-        F.col(label).cast("string").alias("label"),
-        F.col(value).cast("double").alias("value"),
-    )

@@ -1,44 +1,56 @@
 """The whole run: from CSV exports to stored recommendations and a filled sales store."""
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillworks.functions.numbers import sum_amounts
+from tillworks.operators import lookup
 from tillworks.operators.als_settings import STANDARD, AlsSettings
 from tillworks.operators.cleaning import clean_lines
-from tillworks.operators.ranking import Ordering, number_rows
+from tillworks.operators.lists import current_lists
+from tillworks.operators.products import product_details
+from tillworks.operators.ranking import LIST_LENGTH, number_rows
 from tillworks.operators.ratings import rate_purchases
+from tillworks.operators.report import analysis_report
 from tillworks.parallelism import concurrently
 from tillworks.plans import steps
-from tillworks.schemas import BIGINT, DOUBLE, LOG_POSITION, RECOMMENDATION, record
-from tillworks.sources.csv_exports import read_exports, restore_exports
-from tillworks.sources.inputs import read_table, write_table
+from tillworks.schemas import BIGINT, DOUBLE, INPUT_TABLES, LOG_POSITION, STORED_MESSAGE, record
+from tillworks.sources.csv_exports import restore_exports
+from tillworks.sources.inputs import read_table, stream_table, write_table
 from tillworks.sources.models import ModelStore
-from tillworks.sources.tables import BatchTable, Table, single_row
+from tillworks.sources.tables import HISTORY, BatchTable, Table, conformed, single_row
 from tillworks.sources.topics import DEFAULT_BATCH_SIZE, FileTopic, Topic
 from tillworks.streaming.store import BatchLog, StoreLoader
-from tillworks.workspace import materialize, materialize_and_count, new_folder
+from tillworks.workspace import materialize, materialize_and_count, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# Sales that never came through the topic are filed under this partition, their ids as offsets.
+HISTORY_PARTITION = -1
+SHORT_LIST_LENGTH = 5
+
+# Only documents that were imported have an id of their own.
+STORED_RECOMMENDATION = INPUT_TABLES["recommendation_documents"]
 PUBLICATION = record(messages=BIGINT)
-RUN_SUMMARY = record(
-    loaded=BIGINT,
-    cleaned=BIGINT,
+TRAINING = record(
     customers=BIGINT,
     products=BIGINT,
     ratings=BIGINT,
     rmse=DOUBLE,
     recommended_customers=BIGINT,
     recommendations=BIGINT,
-    published=BIGINT,
-    stored=BIGINT,
-    stored_amount=DOUBLE,
+)
+RUN_SUMMARY = record(
+    record(loaded=BIGINT, cleaned=BIGINT),
+    TRAINING,
+    record(published=BIGINT, stored=BIGINT, stored_amount=DOUBLE),
 )
 
 
@@ -46,7 +58,8 @@ RUN_SUMMARY = record(
 class Deployment:
     """Where runs send their results. Start from ``on_files`` and ``dataclasses.replace`` any part.
 
-    ``publications`` records which deliveries have been published, so that none is sent twice.
+    ``trainings`` and ``publications`` record the deliveries whose lists have been stored and whose
+    lines have been published, so that neither is done twice, whatever the store or topic.
     """
 
     spark: SparkSession
@@ -54,6 +67,7 @@ class Deployment:
     sales: Table
     recommendations: Table
     models: ModelStore
+    trainings: BatchTable
     publications: BatchTable
     batch_log: BatchLog
     checkpoint: str
@@ -68,34 +82,50 @@ class Deployment:
             spark,
             topic=FileTopic(f"{folder}/topic", batch_size),
             sales=loader.table,
-            recommendations=BatchTable(spark, f"{folder}/recommendations", RECOMMENDATION),
+            recommendations=BatchTable(spark, f"{folder}/recommendations", STORED_RECOMMENDATION),
             models=ModelStore(spark, f"{folder}/model"),
+            trainings=BatchTable(spark, f"{folder}/trainings", TRAINING),
             publications=BatchTable(spark, f"{folder}/publications", PUBLICATION),
             batch_log=loader.batch_log,
             checkpoint=loader.checkpoint,
         )
 
+    def import_history(self, sales: DataFrame, recommendations: DataFrame) -> None:
+        """Start new stores with the documents of older ones. A file store takes them only once."""
+        position = {"partition_id": F.lit(HISTORY_PARTITION), "msg_offset": F.col("document_id")}
+        sold = conformed(sales.withColumns(position), STORED_MESSAGE)
+        concurrently(
+            self.spark,
+            lambda: self.sales.append(sold, HISTORY),
+            lambda: self.recommendations.append(recommendations, HISTORY),
+        )
+
     def run(
-        self, exports: Mapping[str, str], delivery: int = 0, settings: AlsSettings = STANDARD
+        self,
+        exports: Mapping[str, str],
+        delivery: int = 0,
+        settings: AlsSettings = STANDARD,
+        list_length: int = LIST_LENGTH,
     ) -> DataFrame:
         """Take exports, given as name and path, through every stage; return one row of counts.
 
         Number each new ``delivery`` higher than the last. After a stop, run the same delivery
-        again: what it has stored or published stays as it is, and the stream resumes.
+        again: finished stages are skipped, and the stream resumes. Only a stop in the middle of
+        publishing, or of a write through a connector, can repeat rows.
         """
-        lines = materialize(read_exports(self.spark, exports))
-        steps.report_loading(lines, exports)
-        counts = steps.report_cleaning(lines)
-        cleaned = clean_lines(lines)
-        published = self.publications.read_batch(delivery).first()
-        if published and published.messages != counts.final_rows:
-            raise ValueError(f"delivery {delivery} held other lines; give these a new number")
-
-        recommended, stored = concurrently(
-            self.spark,
-            lambda: self._recommend(cleaned, delivery, settings),
-            lambda: self._carry_to_store(cleaned, delivery),
-        )
+        with scratch_scope(self.spark):
+            lines, counts = steps.load(self.spark, exports)
+            cleaned = clean_lines(lines)
+            published = self.publications.read_batch(delivery).first()
+            if published and published.messages != counts.final_rows:
+                raise ValueError(f"delivery {delivery} held other lines; give these a new number")
+            # Each task that publishes to files ends on one that a micro-batch of its own must read.
+            publishers = max(1, math.ceil(counts.final_rows / DEFAULT_BATCH_SIZE))
+            recommended, stored = concurrently(
+                self.spark,
+                lambda: self._recommend(cleaned, delivery, settings, list_length),
+                lambda: self._carry_to_store(cleaned.coalesce(publishers), delivery),
+            )
         loading = {"loaded": counts.initial_rows, "cleaned": counts.final_rows}
         return single_row(self.spark, RUN_SUMMARY, **loading, **recommended, **stored)
 
@@ -108,10 +138,48 @@ class Deployment:
         self.publications.append(single_row(self.spark, PUBLICATION, messages=messages), delivery)
         return messages
 
-    def consume(self, continuous: bool = False) -> StreamingQuery:
-        """Start the stream from the topic to the sales store, or resume it after a stop."""
+    def consume(
+        self, continuous: bool = False, messages: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Start or resume the stream from the topic, or of other ``messages``, to the store."""
         loader = StoreLoader(self.sales, self.batch_log, self.checkpoint)
-        return loader.start(self.topic.subscribe(self.spark), continuous)
+        return loader.start(messages or self.topic.subscribe(self.spark), continuous)
+
+    def sale_documents(self) -> DataFrame:
+        """The sales store as it is now. A ``document_id`` is a struct that sorts by storing."""
+        order = F.struct("batch_id", *LOG_POSITION.names)
+        return _documents(self.sales, STORED_MESSAGE).withColumn("document_id", order)
+
+    def recommendation_documents(self) -> DataFrame:
+        """The recommendation store as it is now, with such a struct as ``recommendation_id``.
+
+        Its field ``run`` is the same for all lists of one delivery.
+        """
+        stamp = F.when(F.col("recommendation_id").isNull(), F.col("stored_at")).alias("stamp")
+        best_first = ("customer_id", (-F.col("predicted_rating")).alias("cost"), "stock_code")
+        order = F.struct(F.struct("batch_id", stamp).alias("run"), "recommendation_id", *best_first)
+        stored = _documents(self.recommendations, STORED_RECOMMENDATION)
+        return stored.withColumn("recommendation_id", order)
+
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """Answer lookup requests from the stores as they are, with each customer's latest list."""
+        asked = materialize(lookup.with_customer_id(requests).select("customer_id").distinct())
+        newest_first = Window.partitionBy("customer_id").orderBy(F.desc("recommendation_id.run"))
+        latest = current_lists(
+            self.recommendation_documents()
+            .join(asked, "customer_id", "left_semi")
+            .withColumn("age", F.rank().over(newest_first))
+            .where(F.col("age") == 1)
+        )
+        entries = materialize(latest.withColumn("recommendation_id", F.col("position")))
+        listed = materialize(entries.select("stock_code").distinct())
+        products = product_details(self.sale_documents().join(listed, "stock_code", "left_semi"))
+        answers = lookup.answer_requests(requests, entries, products)
+        return answers.withColumnRenamed("recommendation_id", "position")
+
+    def report(self, customer_id: int | None = None) -> DataFrame:
+        """The five standard analyses of the stores as they are. The stream may go on meanwhile."""
+        return analysis_report(self.sale_documents(), self.recommendation_documents(), customer_id)
 
     def snapshot(self, data_dir: str) -> None:
         """Write the stores, the topic and the model as the input tables that the jobs read.
@@ -119,17 +187,13 @@ class Deployment:
         Documents get ids in the order of their batches, so a smaller id means stored earlier.
         """
 
-        def with_ids(store: Table, id_name: str, order: Ordering) -> DataFrame:
-            numbered = number_rows(store.read_with_batch_ids(), ["batch_id", *order])
-            return numbered.withColumnRenamed("row_index", id_name)
+        def numbered(documents: DataFrame, id_name: str) -> DataFrame:
+            return number_rows(documents, [id_name]).withColumn(id_name, F.col("row_index"))
 
-        model = self.models.load()
-        best_first = ["stored_at", "customer_id", F.desc("predicted_rating"), "stock_code"]
+        model, recommended = self.models.load(), self.recommendation_documents()
         tables = {
-            "sale_documents": with_ids(self.sales, "document_id", LOG_POSITION.names),
-            "recommendation_documents": with_ids(
-                self.recommendations, "recommendation_id", best_first
-            ),
+            "sale_documents": numbered(self.sale_documents(), "document_id"),
+            "recommendation_documents": numbered(recommended, "recommendation_id"),
             "topic_messages": self.topic.read(self.spark),
             "customer_factors": model.customers,
             "product_factors": model.products,
@@ -137,24 +201,29 @@ class Deployment:
         for name, rows in tables.items():
             write_table(rows, data_dir, name)
 
-    def _recommend(self, cleaned: DataFrame, delivery: int, settings: AlsSettings) -> dict:
+    def _recommend(
+        self, cleaned: DataFrame, delivery: int, settings: AlsSettings, list_length: int
+    ) -> dict:
+        if recorded := self.trainings.read_batch(delivery).first():
+            log.info("the lists of delivery %d are already stored", delivery)
+            return recorded.asDict()
         ratings, pairs = materialize_and_count(rate_purchases(cleaned))
         trained, customers, products = concurrently(
             self.spark,
-            lambda: steps.train_and_recommend(ratings, self.recommendations, settings, delivery),
+            lambda: steps.train_and_recommend(ratings, settings, list_length),
             ratings.select("customer_id").distinct().count,
             ratings.select("stock_code").distinct().count,
         )
-        self.models.save(trained.model)
-        listed, entries = trained.lists.agg(F.count_distinct("customer_id"), F.count("*")).first()
-        return {
-            "customers": customers,
-            "products": products,
-            "ratings": pairs,
-            "rmse": trained.rmse,
-            "recommended_customers": listed,
-            "recommendations": entries,
-        }
+        listed, _ = concurrently(
+            self.spark,
+            trained.lists.select("customer_id").distinct().count,
+            lambda: self.models.save(trained.model),
+        )
+        stored = steps.store_lists(trained.lists, self.recommendations, delivery)
+        values = (customers, products, pairs, trained.rmse, listed, stored)
+        counts = dict(zip(TRAINING.names, values))
+        self.trainings.append(single_row(self.spark, TRAINING, **counts), delivery)
+        return counts
 
     def _carry_to_store(self, cleaned: DataFrame, delivery: int) -> dict:
         published = self.publish(cleaned, delivery)
@@ -164,13 +233,62 @@ class Deployment:
 
 
 def end_to_end_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery: int = 0,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    list_length: int = LIST_LENGTH,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Take the archived delivery through every stage, and return one row of counts.
 
     The counts let an operator see at a glance that nothing was lost: in a new deployment, the
     cleaned, published and stored lines are equally many.
     """
-    exports = restore_exports(read_table(spark, data_dir, "export_lines"), new_folder(spark, "csv"))
-    deployment = Deployment.on_files(spark, output_dir or new_folder(spark, "run"))
-    return deployment.run(exports, delivery)
+    shop = Deployment.on_files(spark, output_dir or new_folder(spark, "run"), batch_size)
+    lines = read_table(spark, data_dir, "export_lines")
+    with scratch_scope(spark):
+        exports = restore_exports(lines, new_folder(spark, "csv"))
+        return shop.run(exports, delivery, AlsSettings(blocks=blocks), list_length)
+
+
+def live_store_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery: int = 0,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    list_length: int = SHORT_LIST_LENGTH,
+    blocks: int | None = None,
+) -> DataFrame:
+    """Run the archived delivery with short lists, and answer all lookups straight from its stores.
+
+    One row per request and listed product, or one row that says 'invalid' or 'none'.
+    """
+    folder = output_dir or new_folder(spark, "run")
+    end_to_end_run(spark, data_dir, folder, delivery, batch_size, list_length, blocks)
+    requests = read_table(spark, data_dir, "lookup_requests")
+    return Deployment.on_files(spark, folder).look_up(requests)
+
+
+def live_store_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    customer_id: int | None = None,
+) -> DataFrame:
+    """Stream the archived topic into stores that hold the history, and analyse those same stores.
+
+    The sections are those of ``customer_analysis_report``, over old and new sales together.
+    """
+    shop = Deployment.on_files(spark, output_dir or new_folder(spark, "run"))
+    history = ("sale_documents", "recommendation_documents")
+    shop.import_history(*(read_table(spark, data_dir, name) for name in history))
+    messages = stream_table(spark, data_dir, "topic_messages", spread=True)
+    shop.consume(messages=messages).awaitTermination()
+    return shop.report(customer_id)
+
+
+def _documents(store: Table, schema: StructType) -> DataFrame:
+    return conformed(store.read_with_batch_ids(), record(schema, batch_id=BIGINT))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import cleaning, delivery_checks, overlap
+from tillworks.operators import cleaning, delivery_checks, overlap, returns
 from tillworks.plans import steps
 from tillworks.sources.csv_exports import export_names, read_exports, restore_exports
 from tillworks.sources.inputs import read_table
@@ -104,4 +104,13 @@ def merge_overlapping_exports(
     table = overlap.merged_lines_table(spark, output_dir or new_folder(spark, "merged"))
     for name in export_names(lines):
         overlap.merge_export(table, lines.where(F.col("export_name") == name))
-    return table.read()
+    return table.compact()
+
+
+def net_sales_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the returns that cleaning drops to the sales that they undo.
+
+    One row per customer, product, invoice and time of sale, with the units that came back and the
+    amount for those that the customer kept.
+    """
+    return returns.net_sales(read_table(spark, data_dir, "invoice_lines"))

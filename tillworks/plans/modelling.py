@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import ratings, refitting, training
 from tillworks.operators.als_settings import STANDARD, AlsSettings
+from tillworks.operators.ranking import LIST_LENGTH
 from tillworks.plans import steps
 from tillworks.schemas import RECOMMENDATION
 from tillworks.sources.inputs import read_table
 from tillworks.sources.models import ModelStore, by_entity, read_saved_model
 from tillworks.sources.tables import BatchTable
-from tillworks.workspace import materialize, new_folder
+from tillworks.workspace import materialize, new_folder, scratch_scope
 
 
 def purchase_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +65,19 @@ def train_and_store_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     settings: AlsSettings = STANDARD,
+    list_length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Train on 80% of the ratings, report the error on the rest, and store everyone's ten best.
+    """Train on 80% of the ratings, report the error on the rest, and store everyone's best list.
 
     Lists include products already bought, since the shop's customers reorder. The placeholder
     account gets none.
     """
     store = BatchTable(spark, output_dir or new_folder(spark, "recommendations"), RECOMMENDATION)
-    return steps.train_and_recommend(materialize(_ratings(spark, data_dir)), store, settings).lists
+    with scratch_scope(spark) as keep:
+        rated = materialize(_ratings(spark, data_dir))
+        best = steps.train_and_recommend(rated, settings, list_length, keep).lists
+    steps.store_lists(best, store)
+    return best
 
 
 def als_factors(
@@ -85,14 +91,12 @@ def als_factors(
     One row per customer and per product, under their own ids. ``ModelStore`` loads the saved model
     again.
     """
-    trainer = training.Trainer(_ratings(spark, data_dir))
-    saved = ModelStore(spark, output_dir or new_folder(spark, "model")).save(trainer.fit(settings))
-    count = F.count("*").alias("ratings")
-    support = by_entity(
-        trainer.ratings.groupBy("customer_id").agg(count),
-        trainer.ratings.groupBy("stock_code").agg(count),
-    )
-    return support.join(saved, ["kind", "entity_id"])
+    models = ModelStore(spark, output_dir or new_folder(spark, "model"))
+    with scratch_scope(spark) as keep:
+        rated, count = materialize(_ratings(spark, data_dir)), F.count("*").alias("ratings")
+        saved = models.save(training.train(rated, settings))
+        support = (rated.groupBy(key).agg(count) for key in ("customer_id", "stock_code"))
+        return keep(by_entity(*support).join(saved, ["kind", "entity_id"]))
 
 
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +131,10 @@ def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None =
     One row per iteration, with the error and the regularised objective, which can only fall.
     """
     start = read_table(spark, data_dir, "product_factors")
-    model, history = refitting.warm_start(_ratings(spark, data_dir), start)
-    ModelStore(spark, output_dir or new_folder(spark, "model")).save(model)
+    models = ModelStore(spark, output_dir or new_folder(spark, "model"))
+    with scratch_scope(spark):
+        model, history = refitting.warm_start(_ratings(spark, data_dir), start)
+        models.save(model)
     return history
 
 

@@ -3,25 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import baskets, factor_model, lists
+from tillworks.operators.ranking import LIST_LENGTH
 from tillworks.plans import steps
 from tillworks.schemas import RECOMMENDATION
 from tillworks.sources.inputs import read_table
 from tillworks.sources.models import read_saved_model
 from tillworks.sources.tables import BatchTable
-from tillworks.workspace import new_folder
+from tillworks.workspace import materialize, new_folder
 
 
 def saved_model_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    list_length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Store the saved model's ten best products for every customer who has bought something.
+    """Store the saved model's best products for every customer who has bought something.
 
     This refreshes the lists without training. Customers whom the model lacks, and the placeholder
     account, get none.
     """
     model = read_saved_model(spark, data_dir).for_customers(steps.read_clean_lines(spark, data_dir))
     store = BatchTable(spark, output_dir or new_folder(spark, "recommendations"), RECOMMENDATION)
-    return steps.store_recommendations(model, store)
+    best = materialize(lists.deliverable(model.recommend(list_length)))
+    steps.store_lists(best, store)
+    return best
 
 
 def unbought_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +43,7 @@ def unbought_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly each customer's ten best products when scoring every pair costs too much.
 
-    Customers of similar taste share a shortlist that holds about 98% of their true best products. A
-    model small enough is scored exactly.
+    Customers of similar taste share a shortlist that holds about 98% of their true best products.
     """
     return read_saved_model(spark, data_dir).recommend_approximately()
 
@@ -63,8 +68,7 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ten lookalikes for each customer in the saved model, to build audiences.
 
-    Similarities are exact cosines, and about 95% of the lookalikes are among the true ten. A model
-    small enough is searched exactly.
+    Similarities are exact cosines, and about 95% of the lookalikes are among the true ten.
     """
     return factor_model.lookalike_customers(read_table(spark, data_dir, "customer_factors"))
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_day
 from tillworks.operators import list_quality, lists, lookup
+from tillworks.operators.ranking import LIST_LENGTH
 from tillworks.parallelism import concurrently
 from tillworks.plans import analysis
 from tillworks.sources.inputs import read_table
+from tillworks.sources.models import read_saved_model
 from tillworks.workspace import new_folder
 
 
@@ -71,7 +73,24 @@ def upsert_current_recommendations(
     table = lists.current_lists_table(spark, output_dir or new_folder(spark, "current"))
     lists.apply_runs(table, documents.where(run_day < newest))
     lists.apply_runs(table, documents.where(run_day == newest))
-    return table.read().drop("run_day")
+    return lists.read_current_lists(table).drop("run_day")
+
+
+def recommendation_refresh_diff(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    list_length: int = LIST_LENGTH,
+) -> DataFrame:
+    """Rewrite only the current lists that differ from the saved model's, and say how they did.
+
+    One row per rewritten list, as 'new', 'reordered' or 'changed'. A new table of current lists is
+    first filled from the store. Run again on the same table, the job finds nothing to do.
+    """
+    table = lists.current_lists_table(spark, output_dir or new_folder(spark, "current"))
+    if table.last_batch_id() is None:
+        lists.apply_runs(table, _stored(spark, data_dir))
+    return lists.refresh_lists(table, read_saved_model(spark, data_dir), list_length)
 
 
 def recommendation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

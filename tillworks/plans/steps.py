@@ -1,28 +1,30 @@
 """The stages that the end-to-end run shares with the single jobs. Each logs what it did."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.operators import cleaning, lists
 from tillworks.operators.als_settings import AlsSettings
 from tillworks.operators.factor_model import FactorModel
 from tillworks.operators.messages import encode_messages
 from tillworks.operators.ratings import is_training
-from tillworks.operators.training import Trainer
+from tillworks.operators.training import train
 from tillworks.parallelism import concurrently
+from tillworks.sources.csv_exports import read_exports
 from tillworks.sources.inputs import read_table
 from tillworks.sources.tables import Table
 from tillworks.sources.topics import Topic
-from tillworks.workspace import materialize
+from tillworks.workspace import Keep, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 
 class Recommender(NamedTuple):
-    """A trained model, its error on the held-out ratings, and the lists that were stored."""
+    """A trained model, its error on the held-out ratings, and every customer's best products."""
 
     model: FactorModel
     rmse: float | None
@@ -32,9 +34,19 @@ class Recommender(NamedTuple):
 def report_loading(lines: DataFrame, exports: Iterable[str]) -> None:
     """Report the loaded rows of each export and of all."""
     counts = dict(lines.groupBy("export_name").count().collect())
-    for name in exports:
-        log.info("export %s: %d rows", name, counts.get(name, 0))
-    log.info("all exports: %d rows", sum(counts.values()))
+    _log_loading({name: counts.get(name, 0) for name in exports})
+
+
+def load(spark: SparkSession, exports: Mapping[str, str]) -> tuple[DataFrame, Row]:
+    """Read the exports into a table. What is reported and returned is counted on the way."""
+    stages = cleaning.stage_counts()
+    sizes = F.array(*(F.count_if(F.col("export_name") == name) for name in exports))
+    lines, counts = materialize_and_measure(
+        read_exports(spark, exports), **stages, sizes=sizes.cast("array<bigint>")
+    )
+    _log_loading(dict(zip(exports, counts.sizes)))
+    _log_cleaning(counts)
+    return lines, counts
 
 
 def read_clean_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -42,35 +54,31 @@ def read_clean_lines(spark: SparkSession, data_dir: str, spread: bool = False) -
     return cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines", spread))
 
 
-def report_cleaning(lines: DataFrame) -> Row:
-    """Report and return the numbers of lines before, within and after cleaning."""
-    stages = ("initial_rows", "after_nulls", "final_rows")
-    counts = cleaning.cleaning_counts(lines).select(*stages).first()
-    log.info("cleaning: %d rows, %d without nulls, %d kept", *counts)
-    return counts
+def report_cleaning(lines: DataFrame) -> None:
+    """Report the numbers of lines before, within and after cleaning."""
+    counts = lines.agg(*(count.alias(name) for name, count in cleaning.stage_counts().items()))
+    _log_cleaning(counts.first())
 
 
 def train_and_recommend(
-    ratings: DataFrame, store: Table, settings: AlsSettings, batch_id: int | None = None
+    ratings: DataFrame, settings: AlsSettings, list_length: int, keep: Keep = materialize
 ) -> Recommender:
-    """Fit on the training side of a table of ratings, test on the rest, and store the lists."""
-    model = Trainer(ratings.where(is_training())).fit(settings)
+    """Fit on the training side of a table of ratings, test on the rest, and ``keep`` the lists."""
+    model = train(ratings.where(is_training()), settings)
     tested, best = concurrently(
         ratings.sparkSession,
         lambda: model.evaluate(ratings.where(~is_training())).first(),
-        lambda: store_recommendations(model, store, batch_id),
+        lambda: keep(lists.deliverable(model.recommend(list_length))),
     )
     log.info("held-out RMSE: %s over %d of %d ratings", tested.rmse, tested.scored, tested.ratings)
     return Recommender(model, tested.rmse, best)
 
 
-def store_recommendations(
-    model: FactorModel, store: Table, batch_id: int | None = None
-) -> DataFrame:
-    """Append every customer's best products to the store, and return these lists."""
-    best = materialize(lists.deliverable(model.recommend()))
-    log.info("stored %d recommendations", store.append(lists.as_documents(best), batch_id))
-    return best
+def store_lists(best: DataFrame, store: Table, batch_id: int | None = None) -> int:
+    """Append the lists to the store, and report and return the number of its new documents."""
+    stored = store.append(lists.as_documents(best), batch_id)
+    log.info("stored %d recommendations", stored)
+    return stored
 
 
 def publish(cleaned: DataFrame, topic: Topic) -> int:
@@ -78,3 +86,14 @@ def publish(cleaned: DataFrame, topic: Topic) -> int:
     published = topic.publish(encode_messages(cleaned))
     log.info("published %d messages", published)
     return published
+
+
+def _log_loading(counts: Mapping[str, int]) -> None:
+    for name, rows in counts.items():
+        log.info("export %s: %d rows", name, rows)
+    log.info("all exports: %d rows", sum(counts.values()))
+
+
+def _log_cleaning(counts: Row) -> None:
+    stages = (counts.initial_rows, counts.after_nulls, counts.final_rows)
+    log.info("cleaning: %d rows, %d without nulls, %d kept", *stages)

@@ -14,6 +14,7 @@ from tillworks.schemas import BIGINT, STRING, record
 from tillworks.sources.models import ModelStore
 from tillworks.sources.tables import UpsertTable
 from tillworks.streaming.consumer import UpdatingConsumer, thin_out_copies
+from tillworks.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +59,9 @@ class RecommenderRefresher(UpdatingConsumer):
         version = self.table.last_batch_id()
         if version == self.models.table.last_batch_id():
             return
-        trainer = Trainer(self.table.read(as_of=version))
-        self.models.save(trainer.fit(self.settings), version)
+        with scratch_scope(self.table.spark):
+            trainer = Trainer(materialize(self.table.read(as_of=version)))
+            self.models.save(trainer.fit(self.settings), version)
         self._fitted_ratings, self._changed_ratings = trainer.size, 0
         log.info("refitted on %d ratings after batch %d", self._fitted_ratings, version)
 

@@ -14,6 +14,9 @@ from tillworks.sources import files
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# Writes rows to a table that outlasts a ``scratch_scope``, and returns that table.
+Keep = Callable[[DataFrame], DataFrame]
+
 _workspaces: dict[tuple[str, str | None], str] = {}
 _workspaces_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -25,7 +28,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope(spark: SparkSession) -> Iterator[Keep]:
     """Keep what this thread puts in the workspace only until the block ends.
 
     The block gets a function like ``materialize`` whose tables outlast it, for its results.

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tests.llm.corpus import stored_rows, with_clashes
 from tests.support import assert_same_rows, frame

@@ -7,11 +7,10 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashes
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, scratch_tables
 from tillworks.llm import queries
 from tillworks.parallelism import concurrently
-from tillworks.session import session_settings
-from tillworks.workspace import CHECKPOINT_DIR_SETTING, materialize
+from tillworks.workspace import materialize
 
 PAGE, OTHER = prose(1, 200), prose(2, 200)
 ROWS = [
@@ -48,10 +47,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 
 def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
-    with session_settings(spark, {CHECKPOINT_DIR_SETTING: str(tmp_path / "shared")}):
-        result = corpus_pipeline.run(spark, stored(tmp_path, ROWS))
-    assert {row.doc_id for row in result.collect()} <= {1, 4, 5, None}
-    assert len(list(tmp_path.glob("shared/**/_SUCCESS"))) == 1
+    before = scratch_tables(spark)
+    result = corpus_pipeline.run(spark, stored(tmp_path, ROWS))
+    assert set() < {row.doc_id for row in result.collect()} <= {1, 4, 5, None}
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_every_job_takes_an_empty_table(spark, tmp_path):

@@ -1,12 +1,12 @@
 """Scratch space for operators of several steps, each of which may shuffle the whole corpus."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillworks.session import session_settings
-from tillworks.workspace import scratch_scope
+from tillworks.workspace import Keep, scratch_scope
 
 _STEP_SETTINGS = {
     # Once a step has written its table, nothing reads the shuffles that led to it again.
@@ -16,7 +16,7 @@ _STEP_SETTINGS = {
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Like ``scratch_scope``, and each step frees its shuffle files as soon as it has ended."""
     with scratch_scope(spark) as keep, session_settings(spark, _STEP_SETTINGS):
         yield keep

@@ -52,13 +52,22 @@ def test_odd_long_and_repeated_rows_are_measured_one_by_one(spark):
 
 
 def test_each_fault_is_named_and_clean_text_stays(spark):
-    menu, chorus = prose(2, 40).replace(" ", " | "), prose(3, 99) + "\nok" * 3
+    menu, chorus = prose(2, 40).replace(" ", " | "), prose(3, 99) + "\nok" * 4
     texts = [prose(1, 10), prose(1, 9), None, menu, chorus]
     verdicts = judge_quality(documents(spark, enumerate(texts))).select("doc_id", "kept", "failed")
     failures = [[], ["n_words"], ["n_words"], ["n_symbols"], ["n_dup_lines"]]
     assert_same_rows(verdicts, [(i, not failed, failed) for i, failed in enumerate(failures)])
 
 
+def test_a_repeated_paragraph_fails_but_a_header_repeated_as_footer_does_not(spark):
+    def framed(frame_words: int) -> str:
+        return f"{prose(1, frame_words)}\n{prose(2, 9 * frame_words)}\n{prose(1, frame_words)}"
+
+    judged = judge_quality(documents(spark, [(1, framed(12)), (2, framed(80))]))
+    passages = [f"dup_{n}gram_chars" for n in range(5, 11)]
+    assert_same_rows(judged.select("doc_id", "failed"), [(1, []), (2, passages)])
+
+
 def test_clashing_columns_are_replaced_by_judging_and_kept_by_filtering(spark):
     docs = with_clashes(documents(spark, [(1, prose(1, 50)), (2, "short")]), "Kept", "n_words")
     assert_same_rows(judge_quality(docs).select("kept", "n_words"), [(True, 50), (False, 1)])

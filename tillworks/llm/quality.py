@@ -10,31 +10,34 @@ from tillworks.llm.columns import chunked_udf, or_empty, with_fields
 from tillworks.llm.kernels import repetition
 
 LEAST_WORDS = 10
+SENTENCE_CHARS = 150
 
 
 class Rule(NamedTuple):
-    """A document fails if its measure ``part`` is over ``percent`` of its measure ``whole``."""
+    """A document fails if its measure ``part`` is over ``percent`` of ``whole``, and over ``free``.
+
+    The free amount spares a short page that has one link, or the same line as header and footer.
+    """
 
     part: str
     percent: float
     whole: str = "word_chars"
+    free: int = 0
 
 
-# The limits on lines and n-grams are those of Rae et al. 2021, "Scaling Language Models", table A1.
+# The shares of lines and n-grams are those of Rae et al. 2021, "Scaling Language Models", table A1.
 RULES = (
     Rule("n_repeat_words", 20, "n_words"),
-    Rule("n_symbols", 25, "n_words"),
-    Rule("n_dup_lines", 30, "n_lines"),
-    Rule("dup_line_chars", 20),
+    Rule("n_symbols", 25, "n_words", free=4),
+    Rule("n_dup_lines", 30, "n_lines", free=2),
+    Rule("dup_line_chars", 20, free=SENTENCE_CHARS),
     Rule("top_2gram_chars", 20),
     Rule("top_3gram_chars", 18),
     Rule("top_4gram_chars", 16),
-    Rule("dup_5gram_chars", 15),
-    Rule("dup_6gram_chars", 14),
-    Rule("dup_7gram_chars", 13),
-    Rule("dup_8gram_chars", 12),
-    Rule("dup_9gram_chars", 11),
-    Rule("dup_10gram_chars", 10),
+    *(
+        Rule(f"dup_{n}gram_chars", 20 - n, free=2 * SENTENCE_CHARS)
+        for n in repetition.PASSAGE_LENGTHS
+    ),
 )
 
 

@@ -39,7 +39,7 @@ def all_pairs(rows) -> list[tuple]:
 
 
 def test_banding_reaches_its_recall_in_theory_and_on_pairs_at_the_threshold():
-    assert JoinSettings().banding() == (24, 5)
+    assert JoinSettings().banding() == (47, 5)
     bands, rows = JoinSettings(recall=0.9).banding()
     shorter, longer = ([prose(seed, length) for seed in range(3000)] for length in (44, 54))
     left, right = (

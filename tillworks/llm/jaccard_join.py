@@ -45,8 +45,8 @@ class JoinSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    most_hashes: int = 128
+    recall: float = 1 - 1e-8
+    most_hashes: int = 256
     block_texts: int = 256
 
     def __post_init__(self):

@@ -62,17 +62,21 @@ def test_links_and_classes_equal_all_pairs(spark, block_texts):
     texts += [edited(prose(5, 9000), seed, 60) for seed in range(3)]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts, -3), (None, page), (500, page), (500, page), (500, prose(6, 20))]
-    found = similarity_classes(documents(spark, rows), JoinSettings(block_texts=block_texts))
-    assert_same_rows(found, all_pairs(rows))
+    docs, settings = documents(spark, rows), JoinSettings(block_texts=block_texts)
+    assert_same_rows(similarity_classes(docs, settings), all_pairs(rows))
+    firsts = [(doc_id,) for doc_id, class_id, _ in all_pairs(rows) if doc_id == class_id]
+    assert_same_rows(drop_near_duplicates(docs, settings).select("doc_id"), firsts)
 
 
-def test_a_tight_crowd_is_linked_without_a_single_tile(spark, monkeypatch):
+def test_crowds_of_near_copies_need_not_a_single_tile(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("a tile was verified")
 
     monkeypatch.setattr(minhash, "verify_tile", refuse)
     rows = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(600)]
     assert_same_rows(similarity_classes(documents(spark, rows)), [(n, 0, 599) for n in range(600)])
+    looser = [(seed, edited(prose(1, 200), seed, 1 + seed % 3)) for seed in range(600)]
+    assert_same_rows(drop_near_duplicates(documents(spark, looser)).select("doc_id"), [(0,)])
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):

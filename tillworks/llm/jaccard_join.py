@@ -5,8 +5,9 @@ No pair of documents ever becomes a row:
 1. Equal texts become one node that knows its number of copies.
 2. Nodes are shuffled on their band hashes. A bucket's home is its least node, and the buckets of
    one home are verified together, so a text travels to a few homes rather than to every band.
-3. In a crowded home, the texts close to a common centre provably form a clique. Their links
-   follow from its size, and only their pairs with other texts are left to verify.
+3. In a crowded home, the texts close to a common centre form a core whose inner pairs need no
+   verifying. Where links are counted, a core is a proven clique. Where only classes matter, it is
+   all texts linked to a central one.
 4. Homes are cut into tiles of bounded size. A tile returns link counts and a spanning forest.
 """
 
@@ -77,7 +78,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     is one shingle. A text without words has no links, and nor has a row without an id, whose class
     is null. Rows that agree in id and text are one document.
     """
-    return _classify(docs, settings).select("doc_id", "class_id", "n_links")
+    return _classify(docs, settings, minhash.Cliques).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -85,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Rows without an id belong to no class; one of them stays for each text.
     """
-    dropped = _classify(docs, settings).where(~F.col("is_first"))
+    dropped = _classify(docs, settings, minhash.Stars).where(~F.col("is_first"))
     rows = docs.select(F.struct(*other_columns(docs)).alias("row"), *_identity())
     distinct = top_k(rows, 1, ["digest"], within=["doc_id", "digest"])
     return distinct.join(dropped, ["doc_id", "digest"], "left_anti").select("row.*")
@@ -96,7 +97,8 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").alias("doc_id"), digest.alias("digest")]
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classify(docs: DataFrame, settings: JoinSettings, kind: type[minhash.Cliques]) -> DataFrame:
+    shape = kind(settings.shingle_words, settings.exact_threshold)
     sign = chunked_udf(
         partial(minhash.sign, settings.shingle_words, *settings.banding()),
         "size long, bands array<long>",
@@ -106,9 +108,8 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         nodes = _distinct_texts(signed)
         members = _home_members(nodes)
         candidates = _with_texts(nodes.join(members, "node", "left_semi"), docs)
-        cliques = _cliques(members, candidates, settings)
-        verified = _verify(members, candidates, cliques, settings)
-        found = verified.unionByName(cliques.select("node", "links", "least"))
+        cores = _cores(members, candidates, shape, settings.block_texts)
+        found = _verify(members, candidates, cores, settings).unionByName(cores)
         return keep(_per_document(signed, nodes, found))
 
 
@@ -142,13 +143,12 @@ def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(nodes.join(texts, ["doc_id", "digest"]).drop("doc_id", "digest").distinct())
 
 
-def _cliques(members: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The nodes in proven cliques, with their ``links`` there and the clique's ``least`` node."""
-    majority = chunked_udf(partial(minhash.majority_shingles, settings.shingle_words), "binary")
-    lies_near = chunked_udf(
-        partial(minhash.lies_near, settings.shingle_words, settings.exact_threshold), "boolean"
-    )
-    crowded = members.groupBy("home").count().where(F.col("count") > settings.block_texts)
+def _cores(
+    members: DataFrame, candidates: DataFrame, shape: minhash.Cliques, crowd: int
+) -> DataFrame:
+    """Each node in a core, with the core's ``least`` node and its other documents as ``links``."""
+    centre_of, admits = chunked_udf(shape.centres, "binary"), chunked_udf(shape.admit, "boolean")
+    crowded = members.groupBy("home").count().where(F.col("count") > crowd)
     crowds = materialize(
         members.join(materialize(crowded), "home")
         .groupBy("node")
@@ -158,10 +158,10 @@ def _cliques(members: DataFrame, candidates: DataFrame, settings: JoinSettings)
     centres = materialize(
         top_k(crowds, _TEXTS_PER_CENTRE, [F.xxhash64("node")], within=["crowd"])
         .groupBy("crowd")
-        .agg(majority(F.collect_list("text")).alias("centre"))
+        .agg(centre_of(F.sort_array(F.collect_list("text"))).alias("centre"))
     )
     near = materialize(
-        crowds.join(centres, "crowd").where(lies_near("text", "centre")).drop("text", "centre")
+        crowds.join(centres, "crowd").where(admits("text", "centre")).drop("text", "centre")
     )
     totals = near.groupBy("crowd").agg(F.min("node").alias("least"), F.sum("copies").alias("total"))
     links = F.col("total") - F.col("copies")
@@ -171,13 +171,13 @@ def _cliques(members: DataFrame, candidates: DataFrame, settings: JoinSettings)
 
 
 def _verify(
-    members: DataFrame, candidates: DataFrame, cliques: DataFrame, settings: JoinSettings
+    members: DataFrame, candidates: DataFrame, cores: DataFrame, settings: JoinSettings
 ) -> DataFrame:
     """The ``links`` and ``least`` connected node that each tile finds for its nodes."""
     weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_TEXT), F.lit(settings.block_texts))
     weighed = materialize(
-        candidates.join(cliques, "node", "left")
-        .select("node", F.coalesce("least", "node").alias("clique"), weight.alias("weight"))
+        candidates.join(cores, "node", "left")
+        .select("node", F.coalesce("least", "node").alias("core"), weight.alias("weight"))
         .join(members, "node")
     )
     length, threshold = settings.shingle_words, settings.exact_threshold
@@ -199,23 +199,23 @@ def _verify(
 def _blocks(members: DataFrame, block_texts: int) -> DataFrame:
     """Give each member a ``block`` of its home, and the number of ``partners`` it must meet.
 
-    A home's largest clique is its core and the rest its rim. The rim's blocks come first and meet
-    all blocks. The core's blocks meet only the rim's.
+    A node outside any core is one of its own. All but a home's largest core are its rim. The rim's
+    blocks come first and meet all blocks; the blocks of that core meet only the rim's.
     """
-    largest, total = F.max(F.struct("weight", "clique")), F.sum("weight")
+    largest, total = F.max(F.struct("weight", "core")), F.sum("weight")
     saves_tiles = (largest["weight"] > block_texts) | (largest["weight"] == total)
     core_weight = F.when(saves_tiles, largest["weight"]).otherwise(0)
     layouts = materialize(
-        members.groupBy("home", "clique")
+        members.groupBy("home", "core")
         .agg(total.alias("weight"))
         .groupBy("home")
         .agg(
-            F.when(core_weight > 0, largest["clique"]).alias("core"),
+            F.when(saves_tiles, largest["core"]).alias("main"),
             F.ceil(core_weight / block_texts).alias("core_blocks"),
             F.ceil((total - core_weight) / block_texts).alias("rim_blocks"),
         )
     )
-    in_core, core, rim = F.col("clique") == F.col("core"), F.col("core_blocks"), F.col("rim_blocks")
+    in_core, core, rim = F.col("core") == F.col("main"), F.col("core_blocks"), F.col("rim_blocks")
     block = F.when(in_core, rim + hash_bucket(core, "node")).otherwise(hash_bucket(rim, "node"))
     partners = F.when(in_core, rim).otherwise(rim + core)
     return (

@@ -1,5 +1,6 @@
 """Word shingles: their MinHash bands, and exact comparisons of their sets within one tile."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -36,30 +37,49 @@ def sign(length: int, bands: int, rows: int, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["size", "bands"])
 
 
-def majority_shingles(length: int, samples: pa.Array) -> pa.Array:
-    """For each list of texts, the shingles that over half of them hold, packed as bytes."""
-    packed = []
-    for texts in samples:
-        hashes, counts = shingles(texts.values, length)
-        distinct, _, shingle = _memberships(hashes, counts)
-        packed.append(distinct[2 * np.bincount(shingle) > len(counts)].tobytes())
-    return pa.array(packed, pa.binary())
+@dataclass(frozen=True)
+class Cliques:
+    """Cores whose texts are all linked to each other."""
 
+    length: int
+    threshold: Fraction
 
-def lies_near(length: int, threshold: Fraction, texts: pa.Array, centres: pa.Array) -> pa.Array:
-    """Whether each text is so near its centre that any two such texts reach the threshold.
+    def centres(self, samples: pa.Array) -> pa.Array:
+        """For each list of texts, a set of shingles in their midst, packed as bytes."""
+        centres = (self._centre(_sets(texts.values, self.length)) for texts in samples)
+        return pa.array([centre.tobytes() for centre in centres], pa.binary())
 
-    Two sets share at least the centre less what either lacks, and their union is at most the
-    centre plus what either adds. Each text may use up half of the room that this leaves.
-    """
-    hashes, counts = shingles(texts, length)
-    verdicts = []
-    for own, packed in zip(np.split(hashes, np.cumsum(counts)[:-1]), centres.to_pylist()):
-        own, centre = np.unique(own), np.frombuffer(packed, np.uint64)
-        common = len(np.intersect1d(own, centre, assume_unique=True))
-        lacks, adds = len(centre) - common, len(own) - common
-        verdicts.append(2 * (lacks + threshold * adds) <= (1 - threshold) * len(centre))
-    return pa.array(verdicts, pa.bool_())
+    def admit(self, texts: pa.Array, centres: pa.Array) -> pa.Array:
+        """Whether each text belongs to the core around its centre."""
+        verdicts = []
+        for own, packed in zip(_sets(texts, self.length), centres.to_pylist()):
+            centre = np.frombuffer(packed, np.uint64)
+            common = len(np.intersect1d(own, centre, assume_unique=True))
+            verdicts.append(self._is_near(len(centre), len(centre) - common, len(own) - common))
+        return pa.array(verdicts, pa.bool_())
+
+    def _centre(self, sets: list[np.ndarray]) -> np.ndarray:
+        distinct, counts = np.unique(np.concatenate(sets), return_counts=True)
+        return distinct[2 * counts > len(sets)]
+
+    def _is_near(self, size: int, lacks: int, adds: int) -> bool:
+        """Whether a set uses at most half of the room that the threshold leaves to a pair.
+
+        Two sets share at least the centre less what either lacks, and their union is at most the
+        centre plus what either adds.
+        """
+        return 2 * (lacks + self.threshold * adds) <= (1 - self.threshold) * size
+
+
+class Stars(Cliques):
+    """Cores whose texts are all linked to one of them. They reach twice as far as cliques."""
+
+    def _centre(self, sets: list[np.ndarray]) -> np.ndarray:
+        majority = super()._centre(sets)
+        return min(sets, key=lambda own: len(np.setxor1d(own, majority, assume_unique=True)))
+
+    def _is_near(self, size: int, lacks: int, adds: int) -> bool:
+        return size - lacks >= self.threshold * (size + adds)
 
 
 def verify_tile(length: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
@@ -71,7 +91,7 @@ def verify_tile(length: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
     )
     is_linked = _own_candidates(tile, left, right)
     if is_linked.any():
-        _, text, shingle = _memberships(*shingles(tile["text"], length))
+        shingle, text = _memberships(*shingles(tile["text"], length))
         common, sizes = _common_counts(text, shingle, left, right), np.bincount(text)
         union = sizes[left, None] + sizes[right] - common
         is_linked &= common * threshold.denominator >= union * threshold.numerator
@@ -85,19 +105,22 @@ def verify_tile(length: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
 def _own_candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The pairs whose first common band belongs to this tile's home, so each is verified once."""
     bands = flattened(tile["bands"]).reshape(len(tile), -1)
-    home_bands, cliques = np.asarray(tile["home_bands"]), np.asarray(tile["clique"])
+    home_bands, cores = np.asarray(tile["home_bands"]), np.asarray(tile["core"])
     agree = bands[left, None] == bands[right]
     is_own = agree.any(axis=2) & (home_bands[left, None] >> agree.argmax(axis=2) & 1 == 1)
-    is_own &= cliques[left, None] != cliques[right]
+    is_own &= cores[left, None] != cores[right]
     return np.triu(is_own, 1) if tile["left"][0] == tile["right"][0] else is_own
 
 
-def _memberships(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct hashes, and the distinct pairs of a text and the number of such a hash."""
-    distinct, numbers = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(numbers * len(counts) + runs.owners(counts))
-    shingle, text = np.divmod(pairs[runs.equal_runs(pairs)[0]], len(counts))
-    return distinct, text, shingle
+def _sets(texts: pa.Array, length: int) -> list[np.ndarray]:
+    hashes, counts = shingles(texts, length)
+    return [np.unique(own) for own in np.split(hashes, np.cumsum(counts)[:-1])]
+
+
+def _memberships(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle's number and a text that holds it, in order."""
+    pairs = np.sort(np.unique(hashes, return_inverse=True)[1] * len(counts) + runs.owners(counts))
+    return np.divmod(pairs[runs.equal_runs(pairs)[0]], len(counts))
 
 
 def _common_counts(

@@ -81,9 +81,9 @@ def _measures() -> Column:
 
 
 def _failures(measures: Column, rules: Sequence[Rule], least_words: int) -> Column:
+    def failure(rule: Rule) -> Column:
+        part, whole = measures[rule.part], measures[rule.whole]
+        return F.when((part > rule.free) & (100 * part > rule.percent * whole), rule.part)
+
     too_short = F.when(measures["n_words"] < least_words, "n_words")
-    broken = (
-        F.when(100 * measures[rule.part] > rule.percent * measures[rule.whole], rule.part)
-        for rule in rules
-    )
-    return F.array_compact(F.array(too_short, *broken))
+    return F.array_compact(F.array(too_short, *map(failure, rules)))

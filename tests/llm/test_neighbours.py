@@ -66,7 +66,7 @@ def test_ties_go_to_smaller_ids_and_unusable_rows_take_no_part(spark):
     odd = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [*usable[:4], (5, [2]), (1, [1, 0]), (None, [9, 9]), *enumerate(odd, 10)]
     vectors = with_clashes(frame(spark, VECTORS, rows), "vector", "content", "query_id", "rank")
-    index = VectorIndex(vectors)
+    index = VectorIndex(vectors, IndexSettings(shard_postings=1, shard_queries=1))
     assert_same_rows(index.search(vectors), brute_force(usable, 20))
     assert_same_rows(index.search(vectors, k=1), brute_force(usable, 1))
     assert index.search(vectors.limit(0)).collect() == []

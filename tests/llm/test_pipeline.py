@@ -53,7 +53,7 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
     assert len(scratch_tables(spark) - before) == 1
 
 
-def test_every_job_takes_an_empty_table(spark, tmp_path):
+def test_every_job_takes_an_empty_table_and_leaves_the_session_as_it_was(spark, tmp_path):
     jobs = [
         queries.license_scan,
         queries.packed_sequences,
@@ -65,9 +65,10 @@ def test_every_job_takes_an_empty_table(spark, tmp_path):
         queries.language_model_scores,
         corpus_pipeline.run,
     ]
-    folder = stored(tmp_path, [])
+    folder, settings = stored(tmp_path, []), spark.conf.getAll
     steps = (lambda job=job: job(spark, folder).collect() for job in jobs)
     assert concurrently(spark, *steps) == [[]] * len(jobs)
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize(

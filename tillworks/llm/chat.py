@@ -1,7 +1,7 @@
 """Chat formatting: one training text per conversation, with a loss mask over the assistant's part.
 
 A turn is written as ``<s>role``, a line feed, its text and ``</s>``. A control string inside a role
-or text has its first character replaced by a numeric reference, so no text can forge a turn and
+or text has its first character replaced by a numeric entity, so no text can forge a turn and
 every text can be restored.
 """
 
@@ -17,7 +17,7 @@ from tillworks.llm.reply_trees import BRANCH, best_branches
 TURN_START, ROLE_END, TURN_END = "<s>", "\n", "</s>"
 LEARNED_ROLE = "assistant"
 
-# The start of a reference, which must come first, then the markers of this and of common templates.
+# The start of an entity, which must come first, then the markers of this and of common templates.
 CONTROL_STRINGS = ("&#", TURN_START, TURN_END, "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|")
 
 _PAGE_CHARS = 1024
@@ -34,7 +34,7 @@ def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     A span, ``start`` to before ``end`` in code points, covers one assistant text and no marker.
     A null role or text counts as empty.
     """
-    role = _replace(_escape(or_empty("role")), ROLE_END, _reference(ROLE_END))
+    role = _replace(_escape(or_empty("role")), ROLE_END, _entity(ROLE_END))
     body, header = _escape(or_empty("text")), F.concat(F.lit(TURN_START), role, F.lit(ROLE_END))
     written = turns.select(
         *keys,
@@ -86,7 +86,7 @@ def read_back(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 
@@ -96,11 +96,11 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 def _escape(text: Column) -> Column:
     for control in CONTROL_STRINGS:
-        text = _replace(text, control, _reference(control[0]) + control[1:])
+        text = _replace(text, control, _entity(control[0]) + control[1:])
     return text
 
 
 def _unescape(text: Column) -> Column:
     for character in reversed(dict.fromkeys(each[0] for each in (*CONTROL_STRINGS, ROLE_END))):
-        text = _replace(text, _reference(character), character)
+        text = _replace(text, _entity(character), character)
     return text

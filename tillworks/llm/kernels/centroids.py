@@ -10,7 +10,7 @@ from tillworks.llm.kernels import runs
 DEGREE = 32
 BEAM = 16
 
-_ROUNDS = 4
+_PASSES = 4
 _CELLS_AT_ONCE = 1 << 18
 _PAIRS_AT_ONCE = 1 << 12
 # A point on a centroid would otherwise be infinitely nearer to it than to any other.
@@ -22,7 +22,7 @@ Visits = tuple[np.ndarray, np.ndarray, np.ndarray]
 def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
     """Bisect the points into ``count`` equal clusters, then let neighbouring ones trade points."""
     centroids = unit_rows(np.stack(list(_equal_clusters(points, count))))
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         nearest = [np.argmax(some @ centroids.T, axis=1) for some in _blocks(points, count)]
         np.add.at(centroids, np.concatenate(nearest), points)
         centroids = unit_rows(centroids)
@@ -34,7 +34,7 @@ def _equal_clusters(points: np.ndarray, count: int) -> Iterator[np.ndarray]:
         yield points.mean(axis=0)
         return
     cut, direction = len(points) * (count // 2) // count, points[-1] - points[0]
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         low, high = np.split(points[np.argsort(points @ direction, kind="stable")], [cut])
         direction = high.mean(axis=0) - low.mean(axis=0)
     yield from _equal_clusters(low, count // 2)

@@ -1,7 +1,9 @@
 """Scratch space for operators of several steps, each of which may shuffle the whole corpus."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,9 +16,31 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_lock = threading.Lock()
+_running: Counter[SparkSession] = Counter()
+_restorers: dict[SparkSession, ExitStack] = {}
+
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Like ``scratch_scope``, and each step frees its shuffle files as soon as it has ended."""
-    with scratch_scope(spark) as keep, session_settings(spark, _STEP_SETTINGS):
+    with scratch_scope(spark) as keep, _step_settings(spark):
         yield keep
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Operators may overlap in threads: the first changes the settings, the last restores them."""
+    with _lock:
+        if not _running[spark]:
+            _restorers[spark] = ExitStack()
+            _restorers[spark].enter_context(session_settings(spark, _STEP_SETTINGS))
+        _running[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _running[spark] -= 1
+            if not _running[spark]:
+                del _running[spark]
+                _restorers.pop(spark).close()

@@ -89,7 +89,8 @@ def _as_sent(name: str) -> Column:
     parsed = F.col("_payload")[name]
     quoted = F.regexp_replace("msg_value", _UP_TO_A_NUMBER, '$1"$2"')
     fetched = F.get_json_object(quoted, f"$.{name}")
-    return F.when(parsed.rlike(_RESPELLED_NUMBER), fetched).otherwise(parsed)
+    may_be_number = (parsed.contains(".") & ~parsed.contains(":")) | parsed.contains("Infinity")
+    return F.when(may_be_number & parsed.rlike(_RESPELLED_NUMBER), fetched).otherwise(parsed)
 
 
 def without_empty_lines(lines: DataFrame) -> DataFrame:

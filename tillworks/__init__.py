@@ -1,3 +1,3 @@
 """Retail sales on Spark: load and clean exports, stream them, analyse customers, recommend."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import stored_rows, with_clashes
 from tests.support import assert_same_rows, frame
@@ -73,6 +74,30 @@ def test_ties_go_to_smaller_ids_and_unusable_rows_take_no_part(spark):
     assert VectorIndex(vectors.limit(0)).search(vectors).collect() == []
 
 
+@pytest.mark.parametrize(
+    "shape",
+    [
+        lambda draw: draw.normal(size=(900, 1)),
+        lambda draw: np.ones((900, 4)),
+        lambda draw: draw.integers(1, 3, (900, 9)),
+        lambda draw: draw.normal(size=(900, 8)) * 10.0 ** draw.integers(-30, 30, (900, 1)),
+        lambda draw: 1 + 1e-6 * draw.normal(size=(900, 8)),
+    ],
+    ids=["one axis", "all equal", "many ties", "extreme lengths", "nearly equal"],
+)
+def test_degenerate_tables_reach_the_recall(spark, shape):
+    rows = list(enumerate(shape(np.random.default_rng(2)).astype(float).tolist()))
+    vectors = frame(spark, VECTORS, rows)
+    found = VectorIndex(vectors).search(vectors.where("vec_id % 20 = 0"))
+    assert recall(found, brute_force(rows, 20, 20)) >= 0.9
+
+
+def test_the_job_takes_a_table_without_any_usable_vector(spark, tmp_path):
+    for name, rows in (("empty", []), ("unusable", [(0, None), (20, [0.0])])):
+        frame(spark, VECTORS, rows).write.parquet(str(tmp_path / name / "embeddings.parquet"))
+        assert queries.nearest_neighbours(spark, str(tmp_path / name)).collect() == []
+
+
 def test_the_job_reaches_the_recall(spark, medium_shop):
     found = queries.nearest_neighbours(spark, medium_shop)
     columns = "query_id:bigint,rank:int,vec_id:bigint,score:double"

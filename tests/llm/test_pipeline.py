@@ -7,11 +7,22 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashes
-from tests.support import arrow_table, assert_same_rows, scratch_tables
+from tests.support import arrow_table, assert_same_rows, frame, scratch_tables
 from tillworks.llm import queries
 from tillworks.parallelism import concurrently
 from tillworks.workspace import materialize
 
+JOBS = [
+    queries.license_scan,
+    queries.packed_sequences,
+    queries.source_mix,
+    queries.bpe_round_trip,
+    queries.substring_dedup,
+    queries.jaccard_classes,
+    queries.quality_rules,
+    queries.language_model_scores,
+    corpus_pipeline.run,
+]
 PAGE, OTHER = prose(1, 200), prose(2, 200)
 ROWS = [
     (1, PAGE),
@@ -54,23 +65,27 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
 
 
 def test_every_job_takes_an_empty_table_and_leaves_the_session_as_it_was(spark, tmp_path):
-    jobs = [
-        queries.license_scan,
-        queries.packed_sequences,
-        queries.source_mix,
-        queries.bpe_round_trip,
-        queries.substring_dedup,
-        queries.jaccard_classes,
-        queries.quality_rules,
-        queries.language_model_scores,
-        corpus_pipeline.run,
-    ]
     folder, settings = stored(tmp_path, []), spark.conf.getAll
-    steps = (lambda job=job: job(spark, folder).collect() for job in jobs)
-    assert concurrently(spark, *steps) == [[]] * len(jobs)
+    steps = (lambda job=job: job(spark, folder).collect() for job in JOBS)
+    assert concurrently(spark, *steps) == [[]] * len(JOBS)
     assert spark.conf.getAll == settings
 
 
+def test_every_job_takes_null_columns_extreme_ids_and_broken_utf8(spark, tmp_path):
+    # The bytes that are not UTF-8 are made up.
+    broken = b"\xe2 \xff\x80" + PAGE.encode() + b" \xc2"
+    rows = [(-(2**63), broken, None), (2**63 - 1, broken, ""), *[(None, None, None)] * 2]
+    rows += [(n, prose(n, 20).encode() + b"\xfe", None) for n in range(5, 15)]
+    docs = frame(spark, "doc_id long, text binary, source string", rows)
+    docs.withColumn("text", docs.text.cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
+    steps = (lambda job=job: materialize(job(spark, str(tmp_path))) for job in JOBS)
+    results = dict(zip(JOBS, concurrently(spark, *steps)))
+    assert all(result.count() > 0 for result in results.values())
+    last = f"doc_id = {2**63 - 1}"
+    assert results[queries.substring_dedup].where(last).first().n_removed == 202
+    assert results[queries.jaccard_classes].where(last).first().class_id == -(2**63)
+
+
 @pytest.mark.parametrize(
     "stage", [corpus_pipeline.near_duplicates, corpus_pipeline.substring_dedup]
 )

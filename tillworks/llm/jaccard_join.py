@@ -98,6 +98,7 @@ def _identity() -> list[Column]:
 
 
 def _classify(docs: DataFrame, settings: JoinSettings, kind: type[minhash.Cliques]) -> DataFrame:
+    """Each row's class and whether it ``is_first`` there. ``n_links`` holds for cliques only."""
     shape = kind(settings.shingle_words, settings.exact_threshold)
     sign = chunked_udf(
         partial(minhash.sign, settings.shingle_words, *settings.banding()),

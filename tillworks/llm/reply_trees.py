@@ -25,10 +25,9 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     role and text, and those without one come last.
     """
     order = (F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    messages = turns.select(
-        F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text"
-    )
+    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
+    rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    messages = rows.select("tree_id", number.alias("message_id"), "role", "text")
     parent = F.nullif(F.col("message_id") - 1, F.lit(0))
     return messages.withColumns({"parent_id": parent, "score": F.lit(0.0)})
 

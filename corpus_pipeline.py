@@ -8,13 +8,14 @@ from tillworks.llm.jaccard_join import drop_near_duplicates
 from tillworks.llm.mixing import mix_sources
 from tillworks.llm.quality import drop_low_quality
 from tillworks.llm.queries import read_documents, token_digests
-from tillworks.llm.scratch import working_tables
+from tillworks.llm.scratch import prefer_small_batches, working_tables
 from tillworks.llm.substring_dedup import remove_repeated_passages
 from tillworks.workspace import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule; null and empty texts are too short."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -28,6 +29,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A document that loses nothing stays exactly as it was.
     """
+    prefer_small_batches(spark)
     is_cut, row = F.col("n_removed") > 0, F.col("row").withField("text", F.col("text"))
     if counted_as := dict(docs.dtypes).get("n_chars"):
         row = row.withField("n_chars", F.length("text").cast(counted_as))
@@ -46,6 +48,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, with digests of them and of the text that they decode to."""
+    prefer_small_batches(spark)
     return token_digests(docs)
 
 

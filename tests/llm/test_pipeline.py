@@ -9,6 +9,7 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import arrow_table, assert_same_rows, frame, scratch_tables
 from tillworks.llm import queries
+from tillworks.llm.scratch import prefer_small_batches
 from tillworks.parallelism import concurrently
 from tillworks.workspace import materialize
 
@@ -64,7 +65,8 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
     assert len(scratch_tables(spark) - before) == 1
 
 
-def test_every_job_takes_an_empty_table_and_leaves_the_session_as_it_was(spark, tmp_path):
+def test_every_job_takes_an_empty_table_and_restores_its_step_settings(spark, tmp_path):
+    prefer_small_batches(spark)
     folder, settings = stored(tmp_path, []), spark.conf.getAll
     steps = (lambda job=job: job(spark, folder).collect() for job in JOBS)
     assert concurrently(spark, *steps) == [[]] * len(JOBS)

@@ -14,6 +14,7 @@ from tillworks.llm.mixing import mix_sources
 from tillworks.llm.neighbours import VectorIndex
 from tillworks.llm.quality import judge_quality
 from tillworks.llm.reply_trees import thread_turns
+from tillworks.llm.scratch import prefer_small_batches
 from tillworks.llm.substring_dedup import remove_repeated_passages
 from tillworks.sources.inputs import table_path
 from tillworks.workspace import new_folder
@@ -47,7 +48,8 @@ GROUP BY doc_id
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table ``documents``."""
+    """The table ``documents``, in a session that will ``prefer_small_batches``."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(sf_dir, "documents"))
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 from tillworks.session import session_settings
 from tillworks.workspace import Keep, scratch_scope
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _STEP_SETTINGS = {
     # Once a step has written its table, nothing reads the shuffles that led to it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    _BATCH_SETTING: _BATCH_BYTES,
 }
 
 _lock = threading.Lock()
@@ -21,6 +22,16 @@ _running: Counter[SparkSession] = Counter()
 _restorers: dict[SparkSession, ExitStack] = {}
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python smaller batches, unless the session has chosen their size.
+
+    Texts fill Spark's default of 64 MB, of which each task holds several copies outside the heap.
+    A lazy result runs under the session's settings, so jobs on documents call this first.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Like ``scratch_scope``, and each step frees its shuffle files as soon as it has ended."""

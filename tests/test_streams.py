@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, utc
 from tillworks.plans import sql, streams
@@ -14,7 +15,7 @@ from tillworks.plans.catalog import JOBS
 from tillworks.schemas import INPUT_TABLES, TOPIC_MESSAGE
 from tillworks.sources.inputs import read_table
 from tillworks.sources.models import read_saved_model
-from tillworks.sources.topics import FileQueue
+from tillworks.sources.topics import FileQueue, FileTopic
 from tillworks.streaming import lookups, sales_views, store
 from tillworks.streaming.consumer import STATE_SETTINGS, recovery_drill
 
@@ -51,6 +52,23 @@ def test_state_survives_a_stop_before_the_checkpoint(spark, odd_shop, tmp_path,
     assert_same_rows(result, run_sql(odd_shop, name))
 
 
+@pytest.mark.parametrize(("batch_size", "is_shared"), [(1000, False), (100_000, True)])
+def test_several_tasks_share_a_large_micro_batch_of_one_file(
+    spark, tmp_path, batch_size, is_shared
+):
+    def count_by_task(batch, _):
+        sizes.extend(size for _, size in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    topic, sizes = FileTopic(str(tmp_path / "topic"), batch_size), []
+    copies = frame(spark, "msg_key string, msg_value string", [("key", "{}")] * 1000)
+    topic.publish(copies.coalesce(1))
+    writer = topic.subscribe(spark).writeStream.foreachBatch(count_by_task)
+    checkpoint = str(tmp_path / "checkpoint")
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    tasks = min(spark.sparkContext.defaultParallelism, 10) if is_shared else 1
+    assert (len(sizes), sum(sizes)) == (tasks, 1000) and max(sizes) < 1500 / tasks
+
+
 def test_deliveries_are_joined_across_merges_of_their_table(spark, odd_shop, tmp_path):
     consumer = sales_views.InvoiceDeliveries(spark, str(tmp_path))
     consumer.table = replace(consumer.table, runs_per_merge=2)

@@ -38,7 +38,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FileQueue:
-    """A folder of Parquet files that a stream reads at most ``batch_size`` rows at a time."""
+    """A folder of Parquet files that a stream reads at most ``batch_size`` rows at a time.
+
+    One task reads a file, but decoding its rows costs many times more. So the rows of a large
+    micro-batch are dealt out to several tasks, by a hash that any retry repeats.
+    """
 
     path: str
     batch_size: int = DEFAULT_BATCH_SIZE
@@ -59,8 +63,7 @@ class FileQueue:
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All rows of the queue, present and future, as a stream."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(self.path)
+        return self._dealt_out(self._scan(spark, schema))
 
     def replay(self, archive: DataFrame) -> DataFrame:
         """An archived log as a stream. It is queued only once, so a later start can resume."""
@@ -71,6 +74,14 @@ class FileQueue:
             self.put(archive)
         return self.stream(spark, archive.schema)
 
+    def _scan(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self._files_per_batch)
+        return reader.parquet(self.path)
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        tasks = task_count(rows.sparkSession, self.batch_size, *_MESSAGES_PER_TASK)
+        return rows.repartition(tasks, *rows.columns) if tasks > self._files_per_batch else rows
+
 
 class FileTopic(FileQueue):
     """A topic on a file system, for deployments without a message broker.
@@ -85,7 +96,7 @@ class FileTopic(FileQueue):
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The log from its earliest message."""
-        return _with_file_positions(self.stream(spark, _FILED_MESSAGE))
+        return self._dealt_out(_with_file_positions(self._scan(spark, _FILED_MESSAGE)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What the log holds now."""

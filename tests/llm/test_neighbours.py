@@ -92,6 +92,15 @@ def test_degenerate_tables_reach_the_recall(spark, shape):
     assert recall(found, brute_force(rows, 20, 20)) >= 0.9
 
 
+def test_a_vector_that_many_shards_find_takes_one_place(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(600, 24)).tolist()))
+    vectors = frame(spark, VECTORS, rows)
+    index = VectorIndex(vectors, IndexSettings(list_size=10, boundary_ratio=2, shard_postings=8))
+    assert index.list_sizes.sum() > 1.5 * len(rows)
+    everywhere = index.search(vectors.where("vec_id % 20 = 0"), ratio=1e6)
+    assert_same_rows(everywhere, brute_force(rows, 20, 20))
+
+
 def test_the_job_takes_a_table_without_any_usable_vector(spark, tmp_path):
     for name, rows in (("empty", []), ("unusable", [(0, None), (20, [0.0])])):
         frame(spark, VECTORS, rows).write.parquet(str(tmp_path / name / "embeddings.parquet"))

@@ -131,6 +131,4 @@ def _best_hits(dimension: int, k: int, queries: pa.Table, postings: pa.Table, vi
                 pairs, held = [leaders(pairs)[0]], 0
     (rows, hits), costs = leaders(pairs)
     fields = {"cost": costs, "first_id": first_ids[hits], "content": contents[hits]}
-    bounds = runs.bounds(np.bincount(rows, minlength=len(left)))
-    listed = pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
-    return pa.table({"query_id": queries["query_id"], "hits": listed})
+    return pa.table({"query_id": queries["query_id"].take(rows), **fields})

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import every_bucket, hash_bucket, random_share
@@ -32,7 +32,8 @@ NEIGHBOURS = 20
 
 _SAMPLES_PER_LIST = 8
 _BISECTIONS = 12
-_HITS = "query_id long, hits array<struct<cost: double, first_id: long, content: long>>"
+_BEST_FIRST = ("cost", "first_id", "content")
+_HITS = "query_id long, cost double, first_id long, content long"
 
 
 @dataclass(frozen=True)
@@ -169,13 +170,16 @@ class VectorIndex:
         return int(np.searchsorted(np.cumsum(np.sort(self._nearest_of)), k + 1)) + 1
 
     def _ranked(self, hits: DataFrame, k: int) -> DataFrame:
-        """Merge the shards' hits and give them their ids. One extra hit allows for the query."""
-        merged = F.sort_array(F.flatten(F.collect_list("hits")))
-        leading = F.array_distinct(F.slice(merged, 1, (k + 1) * self.settings.replicas))
+        """Merge the shards' hits and give them their ids. One extra hit allows for the query.
+
+        A query visits ever more shards as the table grows, so its hits are cut in every task and
+        never gathered in a list. A vector that several shards found takes one place.
+        """
+        place = F.dense_rank().over(Window.partitionBy("query_id").orderBy(*_BEST_FIRST))
         ids = top_k(self._ids, k + 1, ["vec_id"], within=["content"])
         scored = (
-            hits.groupBy("query_id")
-            .agg(F.inline(F.slice(leading, 1, k + 1)))
+            hits.withColumn("place", place)
+            .where(F.col("place") <= k + 1)
             .join(ids, "content")
             .where(F.col("vec_id") != F.col("query_id"))
             .repartition("query_id")

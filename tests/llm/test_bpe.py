@@ -1,5 +1,6 @@
 """Tree concatenation gives exactly the ids and texts of the tokenizers library."""
 
+import tracemalloc
 from hashlib import sha256
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tillworks.llm.kernels import subwords
 from tillworks.llm.vocabularies import read_vocabulary
 
 FRAGMENTS = [*" \n a!'s1é日🙂̖́가İΣ", "the", "ing ", "'ll", "<|endoftext|>"]
+FRAGMENTS += ["d.", ",", ".\nT", "?/"]
 RUNS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 7, 70, 150])))
 
 
@@ -41,6 +43,26 @@ def test_any_seam_gives_the_ids_of_the_whole_text(pair, fragments, leaf_chars):
     assert codec.encode(pa.array([text])).to_pylist() == joined.to_pylist()
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(" \n\r\taZs1.,;:!?'/é\u0301", max_size=40), min_size=1))
+def test_stops_and_line_feeds_in_any_order_give_the_ids_of_the_library(pair, texts):
+    _, codec, library = pair
+    expected = [round_trip(library, text)[0] for text in texts]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_texts_without_spaces_do_not_fill_the_memory(pair):
+    _, codec, _ = pair
+    texts = pa.array([f"{number}{'日本語' * 300}" for number in range(300)])
+    tracemalloc.start()
+    try:
+        codec.encode(texts)
+        still_held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert still_held < texts.nbytes / 10
+
+
 def test_odd_long_and_repeated_rows_each_give_one_row(spark, pair):
     name, _, library = pair
     long = prose(1, 3000)

@@ -2,6 +2,8 @@
 
 import unicodedata
 from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +18,12 @@ from tillworks.llm.kernels.words import text_bytes, to_texts
 FIRST_REACH = 64
 AGREEING_TOKENS = 4
 
-_REMEMBERED_PIECES = 400_000
+# Both bound a task's memory: in a script without spaces, a piece is as long as its text.
+_REMEMBERED_PIECES, _REMEMBERED_CHARS = 400_000, 24
 _PIECES_PER_CALL = 256
-_TRIAL_TEXT = "  It's 12 345 , said  the\n\n man \t of the é  hour. "
+_STOPS = ".,;:!?"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+_TRIAL_TEXT = "  It's 12 345 , said  the\n\n man \t of the é  hour. So:\nA.b,c;\n/d!\nE? "
 
 
 class Encoded(NamedTuple):
@@ -50,9 +55,9 @@ class Codec:
         self._pieces: dict[str, bytes] = {}
         self._spellings: pa.Array | None = None
         trial = self._encode_by_pieces(pa.array([_TRIAL_TEXT])).values
-        self._breaks_at_spaces = (
+        self._breaks_at_cuts = (
             self._tokenizer.pre_tokenizer is not None
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or _is_cut(token.content) for token in added)
             and np.array_equal(trial, self._ids(_TRIAL_TEXT))
         )
 
@@ -61,7 +66,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._breaks_at_spaces:
+        if self._breaks_at_cuts:
             return self._encode_by_pieces(texts)
         return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
 
@@ -99,12 +104,9 @@ class Codec:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
 
     def _encode_by_pieces(self, texts: pa.Array) -> pa.ListArray:
-        """Cut before each space that touches visible ASCII, and encode each distinct piece once."""
+        """Cut the texts where no token reaches across, and encode each distinct piece once."""
         data, text_bounds = text_bytes(texts)
-        is_visible, is_cut = (data > 32) & (data < 127), np.zeros(len(data) + 1, dtype=bool)
-        is_cut[1:-2] = (data[1:-1] == 32) & (is_visible[:-2] | is_visible[2:])
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, text_bounds)
         pieces = to_texts(data, cuts).dictionary_encode()
         ids = self._piece_ids(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices)
         bounds = ids.offsets.take(np.searchsorted(cuts, text_bounds))
@@ -112,19 +114,23 @@ class Codec:
 
     def _piece_ids(self, pieces: list[str]) -> pa.ListArray:
         known = self._pieces
-        unknown = [piece for piece in pieces if piece not in known]
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            some = unknown[start : start + _PIECES_PER_CALL]
+        packed = list(map(known.get, pieces))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(unknown, self._packed_ids([pieces[place] for place in unknown])):
+            packed[place] = ids
+            # The frequent pieces turn up early, so a full memory takes no more.
+            if len(known) < _REMEMBERED_PIECES and len(pieces[place]) <= _REMEMBERED_CHARS:
+                known[pieces[place]] = ids
+        bounds = runs.bounds(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
+        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+
+    def _packed_ids(self, pieces: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[start : start + _PIECES_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = array("i", encoding.ids).tobytes()
             bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            known.update(zip(some, (ids[first:last] for first, last in zip(bounds, bounds[1:]))))
-        packed = [known[piece] for piece in pieces]
-        # The frequent pieces turn up early, so the latest ones are forgotten first.
-        while len(known) > _REMEMBERED_PIECES:
-            known.popitem()
-        bounds = runs.bounds(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+            yield from (ids[first:last] for first, last in pairwise(bounds))
 
     def _join_all(self, leaves: list[Encoded]) -> Encoded:
         if len(leaves) == 1:
@@ -150,6 +156,26 @@ class Codec:
             reach *= 2
 
 
+def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where pieces begin. The finer they are, the more often the same one comes again.
+
+    A piece begins at a space that touches visible ASCII, at a stop that follows a letter, and
+    behind a line feed that stands between visible ASCII.
+    """
+    is_visible, is_cut = (data > 32) & (data < 127), np.zeros(len(data) + 1, dtype=bool)
+    is_letter = (data | 32 >= ord("a")) & (data | 32 <= ord("z"))
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+    is_cut[1:-1] |= is_letter[:-1] & _IS_STOP[data[1:]]
+    is_cut[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_visible[2:]
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _is_cut(token: str) -> bool:
+    """Whether a piece could begin inside a special token."""
+    return not set(token).isdisjoint(f" \n{_STOPS}")
+
+
 def _clear_edge(text: str, place: int, step: int) -> int:
     """Step out of a run of combining marks, which normalisation may reorder from end to end."""
     while 0 < place < len(text) and unicodedata.category(text[place]).startswith("M"):

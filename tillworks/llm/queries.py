@@ -14,7 +14,7 @@ from tillworks.llm.mixing import mix_sources
 from tillworks.llm.neighbours import VectorIndex
 from tillworks.llm.quality import judge_quality
 from tillworks.llm.reply_trees import thread_turns
-from tillworks.llm.scratch import prefer_small_batches
+from tillworks.llm.scratch import in_full_partitions, prefer_small_batches
 from tillworks.llm.substring_dedup import remove_repeated_passages
 from tillworks.sources.inputs import table_path
 from tillworks.workspace import new_folder
@@ -101,7 +101,7 @@ def token_digests(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's tokens, and digest its ids and the text that they decode to."""
-    return token_digests(read_documents(spark, sf_dir)).drop("token_ids")
+    return in_full_partitions(token_digests(read_documents(spark, sf_dir)).drop("token_ids"))
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

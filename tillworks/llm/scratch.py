@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.session import session_settings
 from tillworks.workspace import Keep, scratch_scope
@@ -32,6 +32,14 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def in_full_partitions(summaries: DataFrame) -> DataFrame:
+    """Regroup rows that are far smaller than the documents which they sum up.
+
+    Written as they come, they would leave a tiny file for every split of the corpus.
+    """
+    return summaries.hint("rebalance", "doc_id")
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Like ``scratch_scope``, and each step frees its shuffle files as soon as it has ended."""

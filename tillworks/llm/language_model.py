@@ -22,7 +22,7 @@ from tillworks.llm.kernels import ngrams
 from tillworks.llm.kernels.bloom import Coding
 from tillworks.llm.kernels.ngrams import PSEUDO_COUNT, Smoothing
 from tillworks.llm.kernels.words import CHUNK_BYTES, chunks
-from tillworks.llm.scratch import working_tables
+from tillworks.llm.scratch import in_full_partitions, working_tables
 from tillworks.workspace import materialize, materialize_and_measure
 
 TEXT_BYTES_PER_SHARD = 4 << 20
@@ -189,4 +189,4 @@ class LanguageModel:
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Ids may repeat, so each row gets a number, which is stable once it is written."""
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    return materialize(in_full_partitions(rows).withColumn("row", F.monotonically_increasing_id()))

@@ -107,9 +107,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the words that each document loses as repeated passages, and digest what is left."""
     spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return remove_repeated_passages(read_documents(spark, sf_dir)).select(
+    digests = remove_repeated_passages(read_documents(spark, sf_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
     )
+    return in_full_partitions(digests)
 
 
 def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Mixing meets its targets with Poisson counts, in a reproducible order, without Python tasks."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_same_rows, frame
 from tillworks.llm.mixing import mix_sources, repetition_rates, replicate
+from tillworks.session import session_settings
 
 
 @pytest.fixture
@@ -64,3 +66,17 @@ def test_odd_rows_and_clashing_columns_are_mixed_natively(spark, capsys):
     mixed.explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "InArrow" not in plan
+
+
+def test_a_hot_source_among_too_many_to_broadcast_is_salted_and_mixed_alike(spark, capsys):
+    source = F.when(F.col("id") % 3 > 0, F.col("id").cast("string"))
+    columns = {"doc_id": F.col("id"), "text": F.lit("four"), "source": source}
+    docs = spark.range(900).withColumns(columns)
+    rates = repetition_rates(docs, temperature=1.1)
+    unsalted = replicate(docs, rates.drop("size")).collect()
+    assert sum(row.source is None for row in unsalted) > 100
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = replicate(docs, rates)
+        mixed.explain()
+        assert re.search(r"Exchange hashpartitioning\(.*salt", capsys.readouterr().out)
+        assert mixed.collect() == unsalted

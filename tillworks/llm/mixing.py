@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import every_bucket, random_share
+from tillworks.functions.columns import every_bucket, hash_bucket, random_share
 from tillworks.llm.columns import or_empty, other_columns
 from tillworks.operators.joins import attach_summary
+from tillworks.parallelism import shuffle_width
 from tillworks.workspace import materialize, scratch_scope
 
 # A larger mean is drawn as a sum of several draws. Up to this one, the chance of a count beyond
@@ -52,11 +53,17 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     The result is in one global random order, that of the added ``shuffle_key``; the added
     ``replica`` tells the copies of a row apart. Both depend only on the seed, id and text, so any
     retry or partitioning gives the same mix. Rows that agree in id and text draw alike.
+
+    There may be too many sources to broadcast their rates, so large ones are salted for the join.
+    Their ``size`` in ``rates`` says which; without that column, all count as equally large.
     """
-    parts = F.ceil(F.col("rate") / LARGEST_MEAN)
+    parts, hot = F.ceil(F.col("rate") / LARGEST_MEAN), _hot_sources(rates)
     draws = materialize(
-        rates.where(F.col("rate") > 0).select(
+        _with_salts(rates.select("source", "rate").where(F.col("rate") > 0), hot)
+        .withColumn("salt", every_bucket(F.col("salts")))
+        .select(
             "source",
+            "salt",
             _poisson_distribution(F.col("rate") / parts).alias("distribution"),
             every_bucket(parts).alias("part"),
         )
@@ -66,12 +73,13 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         F.xxhash64("doc_id", "text").alias("identity"),
         "source",
     )
+    rows = _with_salts(rows, hot).withColumn("salt", hash_bucket(F.col("salts"), "identity"))
     share = random_share(seed, "identity", "part")
     count = F.size(F.filter("distribution", lambda reached: reached <= share))
     replica = F.col("part").cast("long") * _TABULATED_COUNTS + F.col("pos")
     shuffle_key = F.xxhash64("identity", replica, F.lit(seed))
     return (
-        rows.join(draws, rows["source"].eqNullSafe(draws["source"]))
+        rows.join(draws, [rows[key].eqNullSafe(draws[key]) for key in ("source", "salt")])
         .select("row", "identity", "part", F.posexplode(F.array_repeat(F.lit(True), count)))
         .select("row.*", replica.alias("replica"), shuffle_key.alias("shuffle_key"))
         .orderBy("shuffle_key")
@@ -89,6 +97,25 @@ def mix_sources(
     return replicate(docs, repetition_rates(docs, weights, temperature, epochs), seed)
 
 
+def _hot_sources(rates: DataFrame) -> DataFrame:
+    """The ``salts`` of each source with over one task's share; these are fewer than the tasks."""
+    size = F.col("size") if "size" in rates.columns else F.lit(1)
+    sizes = rates.select(_source_hash(), size.alias("size"))
+    shares = attach_summary(sizes, sizes.agg(F.sum("size").alias("all_sizes")))
+    salts = F.ceil(F.try_divide("size", "all_sizes") * shuffle_width(rates.sparkSession))
+    hot = shares.where(salts > 1).groupBy("source_hash").agg(F.max(salts).alias("salts"))
+    return materialize(hot)
+
+
+def _with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    hashed = rows.select("*", _source_hash())
+    return hashed.join(F.broadcast(hot), "source_hash", "left").fillna({"salts": 1})
+
+
+def _source_hash() -> Column:
+    return F.xxhash64(F.col("source").cast("string")).alias("source_hash")
+
+
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
     named = {source: float(weight) for source, weight in weights.items() if source is not None}
     lookup = F.create_map(*(F.lit(item) for pair in named.items() for item in pair))

@@ -62,6 +62,21 @@ def test_notices_are_placed_in_code_points_however_often_and_late_they_come():
     assert [match[:2] for match in matches(f"{MIT} {MIT} {MIT}")] == [("MIT", 1.0)] * 3
 
 
+@pytest.mark.parametrize(
+    ("line", "names"),
+    [
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: LGPL-3.0-only", ["LGPL-3.0"]),
+        ("<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->", ["CC-BY-NC-SA-4.0"]),
+        ("/* SPDX-License-Identifier: BSD-3-Clause */", ["BSD-3-Clause"]),
+        ("// SPDX-License-Identifier: BSD-4-Clause", []),
+        ("Every file needs an SPDX-License-Identifier line.", []),
+    ],
+)
+def test_a_tag_in_a_source_file_names_its_licence(line, names):
+    assert [match[0] for match in matches(f"{line}\n{prose(1, 40)}")] == names
+
+
 def test_odd_rows_own_templates_and_clashing_columns(spark):
     rows = [*enumerate([*ODD_TEXTS, "my house", "rules start"]), *[(None, "House rules!")] * 2]
     docs = with_clashes(documents(spark, rows), "matches", "Licenses")

@@ -34,6 +34,10 @@ writing, software distributed under the License is distributed on an "AS IS" BAS
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
+
 _GNU = (
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
@@ -56,7 +60,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-TEMPLATES = (
+_NOTICES = (
     ("MIT", _MIT),
     ("MIT", "under the MIT License"),
     ("ISC", _ISC),
@@ -64,7 +68,10 @@ TEMPLATES = (
     ("BSD-3-Clause", f"{_BSD_CLAUSES} {_BSD_THIRD_CLAUSE}"),
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-2.0", _MPL_HEADER),
     ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
@@ -79,3 +86,12 @@ TEMPLATES = (
         for notice in (f"CC {short} 4.0", f"Creative Commons {spelled} 4.0")
     ),
 )
+
+# Source files often carry only a tag. Of one that combines licences, at most one is reported.
+_TAGS = [
+    (name, f"SPDX-License-Identifier: {name}")
+    for name in dict(_NOTICES)
+    if not name.startswith("LicenseRef")
+]
+
+TEMPLATES = (*_NOTICES, *_TAGS)

@@ -8,9 +8,8 @@ from tillworks.llm.jaccard_join import drop_near_duplicates
 from tillworks.llm.mixing import mix_sources
 from tillworks.llm.quality import drop_low_quality
 from tillworks.llm.queries import read_documents, token_digests
-from tillworks.llm.scratch import prefer_small_batches, working_tables
+from tillworks.llm.scratch import prefer_small_batches, working_tables, written_once
 from tillworks.llm.substring_dedup import remove_repeated_passages
-from tillworks.workspace import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,14 +60,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages; each is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    *earlier, (_, last) = STAGES
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages; each is written as Parquet and read by the next.
+
+    In scratch space, a stage's table goes as soon as the next one is written. In ``output_dir``
+    all stay, and running again goes on after the last stage that is complete there, even if the
+    documents have changed since.
+    """
+    return _table_after(len(STAGES), spark, sf_dir, output_dir)
+
+
+def _table_after(count: int, spark: SparkSession, sf_dir: str, output_dir: str | None) -> DataFrame:
+    def compute() -> DataFrame:
+        return stage(spark, _table_after(count - 1, spark, sf_dir, output_dir), sf_dir)
+
+    if count == 0:
+        return read_documents(spark, sf_dir)
+    name, stage = STAGES[count - 1]
     with working_tables(spark) as keep:
-        for _, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        if output_dir is None:
+            return keep(compute())
+        return written_once(spark, f"{output_dir}/{name}", sf_dir.rstrip("/"), compute)
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:

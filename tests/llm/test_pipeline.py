@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
@@ -65,6 +66,36 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
     assert len(scratch_tables(spark) - before) == 1
 
 
+def test_a_stage_finds_no_table_of_the_run_but_its_own_input(spark, tmp_path, monkeypatch):
+    def count_tables(spark, docs, sf_dir):
+        held.append(len(scratch_tables(spark) - before))
+        return docs
+
+    before, held = scratch_tables(spark), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, count_tables) for name in "abcd"])
+    assert corpus_pipeline.run(spark, stored(tmp_path, ROWS)).count() == len(ROWS)
+    assert held == [0, 1, 1, 1]
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def fail_in_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("made-up stop").cast("string"))
+
+    def run_with_broken(*broken: str):
+        replaced = [(name, fail_in_writing if name in broken else own) for name, own in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", replaced)
+        return corpus_pipeline.run(spark, folder, output)
+
+    stages, folder, output = corpus_pipeline.STAGES, stored(tmp_path, ROWS), f"{tmp_path}/stages"
+    undisturbed = corpus_pipeline.run(spark, folder)
+    with pytest.raises(Exception, match="made-up stop"):
+        run_with_broken("substring_dedup")
+    assert_same_rows(run_with_broken("quality_rules", "near_duplicates"), undisturbed)
+    assert_same_rows(run_with_broken(*dict(stages)), undisturbed)
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run(spark, f"{folder}/other", output)
+
+
 def test_every_job_takes_an_empty_table_and_restores_its_step_settings(spark, tmp_path):
     prefer_small_batches(spark)
     folder, settings = stored(tmp_path, []), spark.conf.getAll

@@ -1,13 +1,16 @@
 """Scratch space for operators of several steps, each of which may shuffle the whole corpus."""
 
+import json
 import threading
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.session import session_settings
+from tillworks.sources import files
 from tillworks.workspace import Keep, scratch_scope
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
@@ -47,6 +50,25 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
         yield keep
 
 
+def written_once(
+    spark: SparkSession, folder: str, origin: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table in ``folder``, computed from ``origin`` and written unless an earlier run did so.
+
+    Each attempt gets a new subfolder and counts only once a record names it, so what a stopped run
+    left is neither read nor removed. A folder that was filled from another origin is refused.
+    """
+    record_path = f"{folder}/_complete.json"
+    if not files.exists(spark, record_path):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        compute().write.parquet(f"{folder}/{attempt}")
+        files.publish_text(spark, record_path, json.dumps({"origin": origin, "table": attempt}))
+    record = json.loads(files.read_text(spark, record_path))
+    if record["origin"] != origin:
+        raise ValueError(f"{folder} holds results for {record['origin']}, not for {origin}")
+    return spark.read.parquet(f"{folder}/{record['table']}")
+
+
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
     """Operators may overlap in threads: the first changes the settings, the last restores them."""

@@ -13,7 +13,7 @@ from tillworks.parallelism import concurrently, task_count
 
 def test_task_code_loads_where_the_package_is_not_installed():
     shipped = [
-        arrays.distinct_per_batch,
+        arrays.without_close_copies,
         least_squares.relay_builder("customer_id", "stock_code", 0.01),
         least_squares.solver("stock_code", 0.01),
         pair_counts.band_reader(4, 2, pair_counts.strongest(1, cosine=True)),

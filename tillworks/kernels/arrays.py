@@ -43,11 +43,21 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the rows that repeat within each batch."""
+def without_close_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop a row's copies within a batch, and then for as long as every next batch holds one.
+
+    No more rows are remembered than one batch has.
+    """
+    repeating = []
     for batch in batches:
-        equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from equal_rows.aggregate([]).to_batches()
+        rows = pa.Table.from_batches([*repeating, batch])
+        placed = rows.append_column("_place", pa.array(np.arange(len(rows))))
+        spans = placed.group_by(rows.column_names, use_threads=False).aggregate(
+            [("_place", "min"), ("_place", "max")]
+        )
+        first, last = np.asarray(spans["_place_min"]), np.asarray(spans["_place_max"])
+        yield from rows.take(first[first >= len(rows) - len(batch)]).to_batches()
+        repeating = rows.take(first[first < last]).to_batches()
 
 
 def take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.kernels.arrays import distinct_per_batch
+from tillworks.kernels.arrays import without_close_copies
 from tillworks.sources import files
 from tillworks.sources.tables import HISTORY, Table, UpsertTable
 from tillworks.workspace import scratch_scope
@@ -103,10 +103,10 @@ class UpdatingConsumer(Consumer):
 def thin_out_copies(stream: DataFrame) -> DataFrame:
     """Drop equal rows that lie close together in a task. Call this before ``dropDuplicates``.
 
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task. This stateless
-    step shrinks a flood of copies by orders of magnitude first.
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task. After this
+    stateless step, a row that floods the stream leaves each task only once.
     """
-    return stream.mapInArrow(distinct_per_batch, stream.schema)
+    return stream.mapInArrow(without_close_copies, stream.schema)
 
 
 class _PlannedStop(Exception):

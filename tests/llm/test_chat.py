@@ -81,3 +81,9 @@ def test_stored_conversations_and_none_at_all(spark, small_shop):
     found = queries.chat_digests(frame(spark, TURNS, rows))
     assert_same_rows(found.select(found.columns[:5]), digests(rows))
     assert queries.chat_digests(frame(spark, TURNS, [])).collect() == []
+
+
+def test_the_chosen_texts_are_shuffled_once(spark, capsys):
+    messages = [(1, 1, None, "user", "ask", 0.0), (1, 2, 1, "assistant", "answer", 1.0)]
+    chat.format_reply_trees(frame(spark, MESSAGES, messages)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -25,7 +25,10 @@ _PAGE_CHARS = 1024
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Format each of the ``best_branches`` of every reply tree as one conversation."""
-    return format_conversations(best_branches(messages, branches), BRANCH)
+    # Partitioned by all keys, the texts would be shuffled twice: Spark normalises a floating-point
+    # key for the window, and then no longer knows that partitioning as the aggregate's.
+    turns = best_branches(messages, branches).repartition("tree_id", "leaf_id")
+    return format_conversations(turns, BRANCH)
 
 
 def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:

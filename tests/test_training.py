@@ -6,9 +6,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillworks.operators import ratings as rating_operators
+from tillworks.operators import training
+from tillworks.operators.als_settings import AlsSettings
 from tillworks.plans import modelling, streams
 from tillworks.plans.steps import read_clean_lines
 from tillworks.schemas import RECOMMENDATION
@@ -103,6 +106,28 @@ def test_the_search_uses_one_split_and_marks_the_least_error(spark, small_shop):
     assert list(rows.best) == list(rows.index == rows.test_rmse.idxmin())
 
 
+def test_few_product_blocks_give_the_errors_of_many(spark, small_shop, monkeypatch):
+    def noting_blocks(**parameters):
+        blocks.append((parameters["numUserBlocks"], parameters["numItemBlocks"]))
+        return ALS(**parameters)
+
+    blocks = []
+    monkeypatch.setattr(training, "ALS", noting_blocks)
+    monkeypatch.setattr(training, "task_count", lambda *_: 8)
+    ratings = rating_operators.rate_purchases(read_clean_lines(spark, small_shop))
+    grid = [AlsSettings(iterations=3), AlsSettings(iterations=3, blocks=8)]
+    few, many = training.compare_settings(ratings, grid, parallel_fits=1).collect()
+    assert blocks == [(8, 3), (8, 8)]
+    assert few.train_rmse == pytest.approx(many.train_rmse)
+    assert few.test_rmse == pytest.approx(many.test_rmse)
+
+
+def test_product_blocks_multiply_only_to_stay_within_their_size():
+    assert training.product_blocks(1_000, customer_blocks=1) == 1
+    assert training.product_blocks(50_000_000, customer_blocks=400) == 3
+    assert training.product_blocks(3_000_000_000, customer_blocks=800) == 100
+
+
 def test_the_backtest_sees_only_the_past_and_beats_popularity(spark, medium_shop):
     lists = modelling.als_implicit_backtest(spark, medium_shop).toPandas()
     lines = run_sql(medium_shop, "clean_sales").to_pandas().dropna()

@@ -1,5 +1,6 @@
 """Training the recommender, and testing it on ratings and purchases that it has not seen."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,7 +14,7 @@ from tillworks.operators.als_settings import IMPLICIT, SEARCH_GRID, STANDARD, Al
 from tillworks.operators.factor_model import FactorModel, rmse
 from tillworks.operators.ranking import LIST_LENGTH
 from tillworks.operators.ratings import RatingMatrix, is_training, rate_purchases, with_side
-from tillworks.parallelism import concurrently, task_count
+from tillworks.parallelism import concurrently, shuffle_width, task_count
 from tillworks.schemas import (
     BIGINT,
     BOOLEAN,
@@ -28,6 +29,8 @@ from tillworks.workspace import Keep, materialize, materialize_and_measure, scra
 
 MIN_RATINGS_PER_BLOCK = 40_000
 MAX_RATINGS_PER_BLOCK = 5_000_000
+MIN_PRODUCT_BLOCKS = 3
+MAX_RATINGS_PER_PRODUCT_BLOCK = 30_000_000
 CHECKPOINT_INTERVAL = 6
 BACKTEST_DAYS = 90
 
@@ -44,6 +47,17 @@ SEARCH_RESULT = record(
 )
 
 
+def product_blocks(ratings: int, customer_blocks: int) -> int:
+    """Few blocks of products, with more only where one would outgrow a task's memory.
+
+    Every iteration sends a customer's vector to each block that holds one of their products, and
+    those copies are most of what training shuffles. Solving the many customers is most of the
+    work, and that keeps its own number of blocks.
+    """
+    needed = math.ceil(ratings / MAX_RATINGS_PER_PRODUCT_BLOCK)
+    return min(customer_blocks, max(MIN_PRODUCT_BLOCKS, needed))
+
+
 class Trainer:
     """Indexes ``(customer_id, stock_code, rating)`` rows once, for any number of fits by MLlib.
 
@@ -55,6 +69,7 @@ class Trainer:
         self.size, self._matrix = concurrently(
             self.spark, ratings.count, lambda: RatingMatrix.of(ratings)
         )
+        self._indexed = materialize(self._matrix.indexed.select("user_idx", "item_idx", "rating"))
 
     def fit(self, settings: AlsSettings = STANDARD, keep: Keep = materialize) -> FactorModel:
         """Train on all the ratings, and ``keep`` the vectors. Without any, the model is empty."""
@@ -76,9 +91,9 @@ class Trainer:
             seed=settings.seed,
             nonnegative=True,
             numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numItemBlocks=settings.blocks or product_blocks(self.size, blocks),
             checkpointInterval=CHECKPOINT_INTERVAL,
-        ).fit(self._matrix.indexed)
+        ).fit(self._indexed)
 
         def under_own_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
             key, number = index.columns
@@ -122,14 +137,20 @@ def compare_settings(
             "setting": number,
             "model_rank": settings.rank,
             "regularisation": settings.regularisation,
-            **trainer.fit(settings).predict(ratings).agg(*measures).first().asDict(),
+            **trainer.fit(settings).predict(by_customer).agg(*measures).first().asDict(),
         }
 
     trials = (partial(assess, *numbered) for numbered in enumerate(grid, 1))
     with scratch_scope(ratings.sparkSession):
         ratings = materialize(ratings)
         trainer = Trainer(ratings.where(is_training()))
-        results = concurrently(trainer.spark, *trials, at_once=parallel_fits)
+        # Laid out once for the join with each model's customers, which then moves only vectors.
+        by_customer = ratings.repartition(shuffle_width(trainer.spark), "customer_id")
+        by_customer = by_customer.sortWithinPartitions("customer_id").persist()
+        try:
+            results = concurrently(trainer.spark, *trials, at_once=parallel_fits)
+        finally:
+            by_customer.unpersist()
     tested = (result for result in results if result["test_rmse"] is not None)
     best = min(tested, key=lambda result: result["test_rmse"], default=None)
     marked = pa.Table.from_pylist([result | {"best": result is best} for result in results])

@@ -105,6 +105,19 @@ def test_a_stop_after_every_write_repeats_nothing_in_a_merging_store(spark, odd_
     assert loader.batch_log.summary().first().running_total == loader.read().count()
 
 
+def test_a_batch_is_logged_once_and_without_a_spark_job(spark, tmp_path):
+    context, path = spark.sparkContext, str(tmp_path / "log, with space")
+    context.setLocalProperty("spark.jobGroup.id", "logging")
+    try:
+        batch_log = store.BatchLog(spark, path)
+        assert [batch_log.add(0, 5), batch_log.add(1, 0), batch_log.add(2, 7)] == [5, 5, 12]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert store.BatchLog(spark, path).add(2, 7) == 12
+    assert rows_of(batch_log.table.read_with_batch_ids()) == [(0, 5, 1), (5, 5, 0), (7, 12, 2)]
+    assert context.statusTracker().getJobIdsForGroup("logging") == []
+
+
 def test_customer_measures_read_each_message_once(spark, odd_shop, tmp_path):
     consumer = sales_views.CustomerMeasures(spark, str(tmp_path))
     query = consumer.start(replay(spark, odd_shop, tmp_path))

@@ -65,6 +65,14 @@ def test_after_two_hundred_batches_a_read_opens_few_folders(spark, tmp_path):
     assert rows_of(table.read_batch(7)) == [("a", 7)] and table.append(table.read(), 7) == 1
 
 
+def test_appended_rows_are_not_merged_again_at_every_doubling(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), PAIR)
+    for batch_id in range(32):
+        table.append(single_row(spark, PAIR, key="a", value=batch_id))
+    assert rows_of(table.read_with_batch_ids()) == [("a", n, n) for n in range(32)]
+    assert spark.read.parquet(table.path).count() == 2 * 32
+
+
 def test_small_upserts_leave_a_large_table_alone_until_they_outgrow_it(spark, tmp_path, pairs):
     table = UpsertTable(spark, str(tmp_path), PAIR, keys=["key"], runs_per_merge=3)
     table.upsert(pairs(*((str(key), 0) for key in range(100))))

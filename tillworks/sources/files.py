@@ -32,7 +32,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+    if not (matches := file_system.globStatus(glob)):
+        return []
+    # The paths come over as one text, since every call into the JVM is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -42,6 +46,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which readers see either whole or not at all."""
     file_system, target = _locate(spark, path)

@@ -7,19 +7,24 @@ has one writer at a time.
 
 Recent runs are merged once there are enough of them, and an older run joins in only when the newer
 ones have outgrown it. So a read opens few folders, and a row is rewritten only each time that the
-rows around it have doubled.
+rows around it have multiplied.
 """
 
+import io
 import json
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import PurePosixPath
 from typing import ClassVar, NamedTuple, Protocol
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.schemas import BIGINT, STRING, record
@@ -83,6 +88,10 @@ class _Run(NamedTuple):
     rows: int
 
 
+def _run_folder(label: str) -> str:
+    return f"run={label}_{uuid.uuid4().hex}"
+
+
 class _Version(NamedTuple):
     batch_id: int | None
     batch: _Run | None
@@ -107,11 +116,15 @@ class BatchTable:
 
         Without a ``batch_id`` they become the next batch.
         """
-        return self._commit(rows, batch_id, keeps_earlier=True)
+        return self._commit(partial(self._write_batch, rows), batch_id, keeps_earlier=True)
+
+    def append_row(self, values: Mapping[str, object], batch_id: int | None = None) -> None:
+        """Like ``append``, for one row of a log without partitions. It needs no Spark job."""
+        self._commit(partial(self._write_row, values), batch_id, keeps_earlier=True)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Like ``append``, but the rows supersede all earlier ones; return the table."""
-        self._commit(rows, batch_id, keeps_earlier=False)
+        self._commit(partial(self._write_batch, rows), batch_id, keeps_earlier=False)
         return self.read()
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -144,7 +157,9 @@ class BatchTable:
         folders = files.find(self.spark, self.path, "run=*")
         return [folder for folder in folders if PurePosixPath(folder).name not in live]
 
-    def _commit(self, rows: DataFrame, batch_id: int | None, keeps_earlier: bool) -> int:
+    def _commit(
+        self, write: Callable[[str], _Run], batch_id: int | None, keeps_earlier: bool
+    ) -> int:
         last_id, _, runs = self._latest()
         if batch_id is None:
             batch_id = 0 if last_id is None else last_id + 1
@@ -152,19 +167,28 @@ class BatchTable:
             if stored := self._version(batch_id):
                 return stored.batch.rows
             raise ValueError(f"batch {batch_id} comes too late: {self.path} holds batch {last_id}")
-        batch = self._write(rows.select(*self.schema.names), str(batch_id))
+        batch = write(str(batch_id))
         runs = [run for run in [*(runs if keeps_earlier else ()), batch] if run.rows]
         listing = json.dumps({"batch": batch, "runs": self._merge_newest(runs)})
         files.publish_text(self.spark, self._version_path(batch_id), listing)
         return batch.rows
 
+    @property
+    def _outgrowth(self) -> int:
+        """How many times a run's rows must follow it before a merge begins with it.
+
+        Merging appended rows only saves folders, and the next batch waits for it, so it is rare.
+        """
+        return self.runs_per_merge // 2
+
     def _merge_newest(self, runs: list[_Run]) -> list[_Run]:
         first = len(runs)
         for start in reversed(range(len(runs) - self.runs_per_merge + 1)):
             oldest, *newer = (run.rows for run in runs[start:])
             if oldest > sum(newer) or max(oldest, *newer) >= self._FULL_RUN:
                 break
-            first = start
+            if oldest * self._outgrowth <= sum(newer):
+                first = start
         if not (newest := runs[first:]):
             return runs
         merged = self._resolve(self._load(newest), len(newest))
@@ -178,9 +202,18 @@ class BatchTable:
         def write(counted: DataFrame) -> None:
             counted.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
 
-        folder = f"run={label}_{uuid.uuid4().hex}"
+        folder = _run_folder(label)
         return _Run(folder, write_counted(rows, write))
 
+    def _write_batch(self, rows: DataFrame, label: str) -> _Run:
+        return self._write(rows.select(*self.schema.names), label)
+
+    def _write_row(self, values: Mapping[str, object], label: str) -> _Run:
+        folder, content = _run_folder(label), io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([values], to_arrow_schema(self.schema)), content)
+        files.write_bytes(self.spark, f"{self.path}/{folder}/row.parquet", content.getvalue())
+        return _Run(folder, 1)
+
     def _load(self, runs: Sequence[_Run]) -> DataFrame:
         schema = record(self.schema, batch_id=BIGINT)
         if not runs:
@@ -227,6 +260,11 @@ class UpsertTable(BatchTable):
     # However large a run is, merging rids it of replaced rows.
     _FULL_RUN: ClassVar[float] = math.inf
 
+    @property
+    def _outgrowth(self) -> int:
+        """Every read pays for the replaced rows, so they are merged away early."""
+        return 1
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Insert the rows of new keys, replace those of known ones, and return their number."""
         return self.append(rows, batch_id)

@@ -10,7 +10,7 @@ from tillworks.functions.numbers import sum_amounts, sum_counts
 from tillworks.functions.times import message_time
 from tillworks.operators.messages import decode_messages, without_empty_lines
 from tillworks.schemas import BIGINT, LOG_POSITION, SOLD_LINE, STORED_MESSAGE, STRING, record
-from tillworks.sources.tables import BatchTable, Table, single_row
+from tillworks.sources.tables import BatchTable, Table
 from tillworks.streaming.consumer import Consumer, thin_out_copies
 
 log = logging.getLogger(__name__)
@@ -26,8 +26,7 @@ class BatchLog:
     def add(self, batch_id: int, records: int) -> int:
         """Log a batch, unless it is logged already, and return the running total."""
         total = records + self._running_total(batch_id - 1)
-        row = single_row(self.table.spark, self.table.schema, records=records, running_total=total)
-        self.table.append(row, batch_id)
+        self.table.append_row({"records": records, "running_total": total}, batch_id)
         self._total_after = {batch_id: total}
         return total
 

@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -78,6 +80,22 @@ def scratch_tables(spark: SparkSession) -> set[str]:
     return {folder for folder, _, names in os.walk(workspace(spark)) if "_SUCCESS" in names}
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and count the rows that all its stages write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    attempts = (scheduler.statusStore().lastStageAttempt(stage) for stage in stages)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)

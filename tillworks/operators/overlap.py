merge_overlapping_exports: stop reshuffling lines that cannot change

Symptom: Merging three exports of 31 MB in all wrote and read 719 MB of shuffle, and each further export moved the whole table again.
Evidence: The last merge shuffled every stored line to pick winners (133 MB) and again with the export (228 MB); compacting shuffled them all once more (196 MB).
Fix: A stored line is shuffled only if the export, or when compacting another batch, has lines of its day, and the merge's own max() finds the current count. The broadcast list of days holds at most 65,536 integers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 877 s, shuffle 7.74 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 3.10 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4345 -> 3703 s, shuffle 47.38 -> 20.69 GB, spill 1.16 -> 2.65 GB, read 14.05 -> 19.42 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 885 -> 1141 MB; with hot keys, at 1 GB of input CPU 1060 -> 917 s, shuffle 7.89 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 3.30 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -2,18 +2,25 @@
 
 Lines have no key, so two rows are the same line if all their fields are equal, with null equal to
 null. A line may truly repeat within one export, which is why copies are counted, not dropped.
+
+Equal lines bear the same day, so two sources need to be compared only on the days that both have.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import hash_bucket
 from tillworks.functions.numbers import sum_amounts
 from tillworks.operators.cleaning import is_clean, line_amount
 from tillworks.schemas import BIGINT, EXPORTED_LINE, record
 from tillworks.sources.tables import UpsertTable
 
+# Days are hashed to so many numbers, which bounds a broadcast list of them whatever the date texts
+# are. Days that get the same number only have their lines compared needlessly.
+DAY_BUCKETS = 2**16
+
 
 def overlap_audit(lines: DataFrame, exports: Sequence[str]) -> DataFrame:
     """For every two of the named exports, the lines, rows and revenue that they share.
@@ -49,19 +56,53 @@ def overlap_audit(lines: DataFrame, exports: Sequence[str]) -> DataFrame:
     )
 
 
-def merged_lines_table(spark: SparkSession, path: str) -> UpsertTable:
+class MergedLines(UpsertTable):
+    """An upsert table of lines, which picks winners only on the days that several batches have."""
+
+    def read(self, as_of: int | None = None, with_replaced: bool = False) -> DataFrame:
+        """The table's rows. ``with_replaced`` leaves replaced ones in, and so needs no shuffle."""
+        if with_replaced:
+            return self._load(self._latest(as_of).runs).drop("batch_id")
+        return super().read(as_of)
+
+    def _resolve(self, rows: DataFrame, runs: int) -> DataFrame:
+        if runs < 2:
+            return rows
+        shared_days = (
+            rows.groupBy(_day().alias("day"))
+            .agg((F.min("batch_id") < F.max("batch_id")).alias("is_shared"))
+            .where("is_shared")
+        )
+        winners = super()._resolve(_join_days(rows, shared_days, "left_semi"), runs)
+        return winners.unionByName(_join_days(rows, shared_days, "left_anti"))
+
+
+def merged_lines_table(spark: SparkSession, path: str) -> MergedLines:
     """The table of distinct lines, each with the most ``copies`` that any one export holds."""
     schema = record(EXPORTED_LINE, copies=BIGINT)
-    return UpsertTable(spark, path, schema, keys=EXPORTED_LINE.names)
+    return MergedLines(spark, path, schema, keys=EXPORTED_LINE.names)
 
 
-def merge_export(table: UpsertTable, export: DataFrame) -> None:
+def merge_export(table: MergedLines, export: DataFrame) -> None:
     """Write an export's new lines and raised counts. Neither order nor a repeat matters."""
     own = export.select(*EXPORTED_LINE.names, F.lit(1).alias("arrived"))
+    own_days = export.select(_day().alias("day")).distinct()
+    # Counts only ever rise, so the highest one stored for a line is its current one.
+    stored = _join_days(table.read(with_replaced=True), own_days, "left_semi")
     table.upsert(
-        own.unionByName(table.read(), allowMissingColumns=True)
+        own.unionByName(stored, allowMissingColumns=True)
         .groupBy(*EXPORTED_LINE.names)
         .agg(F.count("arrived").alias("arrived"), F.zeroifnull(F.max("copies")).alias("known"))
         .where(F.col("arrived") > F.col("known"))
         .withColumnRenamed("arrived", "copies")
     )
+
+
+def _day() -> Column:
+    """A number for the day as a line writes it. Null and unreadable dates get one too."""
+    written_day = F.substring_index(F.substring("invoice_date", 1, len("MM/dd/yyyy")), " ", 1)
+    return hash_bucket(DAY_BUCKETS, written_day)
+
+
+def _join_days(lines: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    return lines.join(F.broadcast(days.select("day")), _day() == F.col("day"), how)

@@ -1,17 +1,28 @@
 """Upkeep of the append-only sales store: reconciling it with the topic, backfilling, compacting.
 
-Two lines are equal if all nine fields are, with null equal to null. Every comparison here is an
-aggregation by those fields, so a line with very many copies shrinks before it is shuffled.
+Two lines are equal if all nine fields are, with null equal to null. A line with very many copies
+always meets an aggregation by those fields first, so it shrinks before it is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import hash_bucket
 from tillworks.functions.times import message_time, month_label, utc_month
 from tillworks.operators.messages import without_empty_lines
-from tillworks.schemas import SOLD_LINE
+from tillworks.parallelism import shuffle_width
+from tillworks.schemas import DOUBLE, SOLD_LINE
 from tillworks.workspace import materialize_and_measure
 
+# A share of the store with more documents per distinct line is combined before it is sorted.
+MAX_SORTED_COPIES = 1.25
+
+# The documents that a task sorts and writes: enough for a file, and few enough for its memory.
+MIN_DOCUMENTS_PER_TASK = 50_000
+MAX_DOCUMENTS_PER_TASK = 1_000_000
+
 
 def reconcile(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
     """Per invoice, the copies of lines that only the topic has, and those only the store has."""
@@ -47,21 +58,65 @@ def unstored_lines(topic_lines: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def compacted(documents: DataFrame) -> DataFrame:
-    """The first stored copy of each non-empty line, with its ``copies`` and its UTC ``month``."""
+    """The first stored copy of each non-empty line, with its ``copies`` and its UTC ``month``.
+
+    One shuffle into ranges of dates brings equal lines together. ISO texts sort by time, so it also
+    gives each month few files, while the line's hash spreads a date that is too large for one task.
+    """
+    lines, size = _with_floods_combined(without_empty_lines(documents))
     month = month_label(utc_month(message_time(F.col("invoice_date"))))
+    place = ("invoice_date", F.xxhash64(*SOLD_LINE.names))
+    others = (name for name in SOLD_LINE.names if name != "invoice_date")
+    # A window shares its sort with the writer, while an aggregation would hold the rows again.
+    same_line = Window.partitionBy("month", *place, *others).orderBy("document_id")
+    all_copies = same_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        without_empty_lines(documents)
-        .groupBy(*SOLD_LINE.names)
-        .agg(F.min("document_id").alias("document_id"), F.count("*").alias("copies"))
+        lines.repartitionByRange(_sorting_tasks(documents.sparkSession, size), *place)
+        .withColumn("month", F.coalesce(month, F.lit("unknown")))
         .select(
             "document_id",
             *SOLD_LINE.names,
-            "copies",
-            F.coalesce(month, F.lit("unknown")).alias("month"),
+            F.sum("copies").over(all_copies).alias("copies"),
+            "month",
+            F.row_number().over(same_line).alias("position"),
         )
+        .where(F.col("position") == 1)
+        .drop("position")
     )
 
 
+def _with_floods_combined(documents: DataFrame) -> tuple[DataFrame, int]:
+    """The documents with the ``copies`` that each stands for, and about how many are left.
+
+    Lines are hashed into shares of about a task's size, and only the shares that are full of
+    copies pay for an aggregation. The estimates choose a row's way, never its result.
+    """
+    share = hash_bucket(shuffle_width(documents.sparkSession), *SOLD_LINE.names)
+    sizes = (
+        documents.select(share.alias("share"), F.xxhash64(*SOLD_LINE.names).alias("line"))
+        .groupBy("share")
+        .agg(F.count("*").alias("documents"), F.approx_count_distinct("line").alias("lines"))
+        .collect()
+    )
+    flooded = {row.share for row in sizes if row.documents > MAX_SORTED_COPIES * row.lines}
+    combined = (
+        documents.where(share.isin(flooded))
+        .groupBy(*SOLD_LINE.names)
+        .agg(F.min("document_id").alias("document_id"), F.count("*").alias("copies"))
+    )
+    # Grouping turns -0.0 into 0.0. Adding zero does the same for the rows that are not grouped.
+    doubles = {to.name: F.col(to.name) + 0.0 for to in SOLD_LINE if to.dataType == DOUBLE}
+    single = documents.where(~share.isin(flooded)).withColumns({**doubles, "copies": F.lit(1)})
+    size = sum(row.lines if row.share in flooded else row.documents for row in sizes)
+    return combined.union(single.select(*combined.columns)), size
+
+
+def _sorting_tasks(spark: SparkSession, documents: int) -> int:
+    """Twice the usual number, as ranges are uneven and hold copies too; more for a large store."""
+    usual = min(2 * shuffle_width(spark), math.ceil(documents / MIN_DOCUMENTS_PER_TASK))
+    return max(1, usual, math.ceil(documents / MAX_DOCUMENTS_PER_TASK))
+
+
 def _with_reach(topic_lines: DataFrame) -> tuple[DataFrame, Column]:
     """The topic's lines, decoded once, and whether a document's date allows it to be among them.
 

@@ -121,10 +121,7 @@ def compact_sales_store(
     """
     kept = store_upkeep.compacted(read_table(spark, data_dir, "sale_documents"))
     path = output_dir or new_folder(spark, "compacted")
-    # Rebalancing gives each month few files, yet spreads a month that is too large for one task.
-    return BatchTable(spark, path, kept.schema, partition_by=["month"]).replace(
-        kept.hint("rebalance", "month")
-    )
+    return BatchTable(spark, path, kept.schema, partition_by=["month"]).replace(kept)
 
 
 def _topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:

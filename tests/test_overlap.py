@@ -57,3 +57,28 @@ def test_a_replaced_count_does_not_let_a_later_export_lower_the_current_one(spar
     assert_same_rows(table.read(as_of=0).select("copies"), [(1,)])
     assert_same_rows(table.read_with_batch_ids().select("copies", "batch_id"), [(3, 1)])
     assert_same_rows(table.compact().select("copies"), [(3,)])
+
+
+def test_an_audit_does_not_shuffle_lines_outside_the_overlap(spark, barely_overlapping):
+    expected = [
+        ("a", "b", 1001, 1002, 1, 1, 2.0),
+        ("a", "c", 1001, 1003, 1, 1, 2.0),
+        ("b", "c", 1002, 1003, 1, 2, 4.0),
+    ]
+
+    def audit() -> None:
+        assert_same_rows(JOBS["export_overlap_audit"](spark, barely_overlapping), expected)
+
+    assert 0 < shuffled_rows(spark, audit) < 300
+
+
+def test_an_audit_matches_lines_with_odd_dates_and_missing_values(spark, oddly_overlapping):
+    audit = JOBS["export_overlap_audit"](spark, oddly_overlapping)
+    assert_same_rows(audit, run_sql(oddly_overlapping, "export_overlap_audit"))
+
+
+def test_an_audit_pairs_exactly_the_named_exports_even_if_they_share_no_day(spark):
+    rows = [line("a"), line("a"), line("unnamed"), line("b", None)]
+    audit = overlap.overlap_audit(frame(spark, "invoice_lines", rows), ["b", "a", "empty"])
+    expected = [("a", "b", 2, 1), ("a", "empty", 2, 0), ("b", "empty", 1, 0)]
+    assert_same_rows(audit, [(*pair, 0, 0, 0.0) for pair in expected])

export_overlap_audit: compare lines only on days that exports share

Symptom: Auditing three exports of 31 MB in all wrote and read 222 MB of shuffle for a result of three rows.
Evidence: One stage wrote all of it, 3.72 million whole lines, although about two thirds lie on days that only one export has and so cannot be shared.
Fix: Rows are first counted per day and export from two columns. Only lines of shared days are then shuffled and compared, still on all eight fields; the other days add their counts. The broadcast list of days holds at most 65,536 integers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 371 -> 262 s, shuffle 2.43 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 1755 -> 798 s, shuffle 15.07 -> 5.47 GB, spill 10.53 -> 0.00 GB, read 1.88 -> 2.03 GB, longest task 63 -> 27 s, peak JVM execution memory of a task 1275 -> 805 MB; with hot keys, at 1 GB of input CPU 363 -> 268 s, shuffle 2.46 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -16,6 +16,7 @@ from tillworks.functions.numbers import sum_amounts
 from tillworks.operators.cleaning import is_clean, line_amount
 from tillworks.schemas import BIGINT, EXPORTED_LINE, record
 from tillworks.sources.tables import UpsertTable
+from tillworks.workspace import materialize
 
 # Days are hashed to so many numbers, which bounds a broadcast list of them whatever the date texts
 # are. Days that get the same number only have their lines compared needlessly.
@@ -25,19 +26,28 @@ DAY_BUCKETS = 2**16
 def overlap_audit(lines: DataFrame, exports: Sequence[str]) -> DataFrame:
     """For every two of the named exports, the lines, rows and revenue that they share.
 
-    The lines are shuffled once and reduced to their patterns of copies per export, such as
-    ``[1, 0, 1]``. Only those few patterns are compared export by export.
+    The lines of days that several exports have are shuffled once and reduced to their patterns of
+    copies per export, such as ``[1, 0, 1]``. Only those few patterns are compared export by export.
     """
     names = sorted(exports)
-    copies = F.array(*(F.count_if(F.col("export_name") == name) for name in names))
+    counts = (F.count_if(F.col("export_name") == name) for name in names)
+    copies = F.array(*counts).cast("array<bigint>").alias("copies")
+    days = materialize(lines.groupBy(_day().alias("day")).agg(copies))
+    is_shared = F.size(F.array_remove("copies", 0)) > 1
+    # A day of a single export adds only to that export's rows, as one unshared line would.
+    unshared = days.where(~is_shared).select(
+        "copies", F.lit(1).alias("lines"), F.lit(0.0).alias("revenue")
+    )
     patterns = (
-        lines.groupBy(*EXPORTED_LINE.names)
-        .agg(copies.cast("array<bigint>").alias("copies"))
+        _join_days(lines, days.where(is_shared), "left_semi")
+        .groupBy(*EXPORTED_LINE.names)
+        .agg(copies)
         .groupBy("copies")
         .agg(
             F.count("*").alias("lines"),
             sum_amounts(F.when(is_clean(), line_amount())).alias("revenue"),
         )
+        .unionByName(unshared)
     )
     shared = F.least("copies_a", "copies_b")
     name_of = F.lit(names).cast("array<string>")
